@@ -21,7 +21,14 @@ ATTACK_MARK = "\N{SYRINGE}"
 _BEFORE_TIME = " - - ["
 _AFTER_TIME = '] "'
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
-_LINE_SHAPE = rf'(?s)\A\S++ - - \[\d\d/{_MONTH}/\d{{4}} \d\d:\d\d:\d\d\] "\S++ .* HTTP/1\.1" \d{{3}}\z'
+_ENDING = r'HTTP/1\.1" \d{3}\z'
+_ENDING_LENGTH = len(' HTTP/1.1" 200')
+_BEGINNING = rf'\A\S++ - - \[\d\d/{_MONTH}/\d{{4}} \d\d:\d\d:\d\d\] "\S++ (?!{_ENDING})'
+
+
+def _bytes(text: Column, start: Column | int, length: Column | int) -> Column:
+    """A substring by byte positions, which spares Spark from counting characters."""
+    return F.substring(text.cast("binary"), start, length).cast("string")
 
 
 def format_access_log(
@@ -50,15 +57,15 @@ def logged_ip(line: Column) -> Column:
 
 def logged_time(line: Column) -> Column:
     """The time of a line; null exactly when the line is not well-formed."""
-    start = F.octet_length(logged_ip(line)) + (len(_BEFORE_TIME) + 1)
-    text = F.substring(line.cast("binary"), start, len(LOG_TIME_FORMAT)).cast("string")
-    return F.when(line.rlike(_LINE_SHAPE), F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)))
+    has_shape = line.rlike(_BEGINNING) & _bytes(line, -_ENDING_LENGTH, _ENDING_LENGTH).rlike(rf"\A {_ENDING}")
+    text = _bytes(line, F.octet_length(logged_ip(line)) + (len(_BEFORE_TIME) + 1), len(LOG_TIME_FORMAT))
+    return F.when(has_shape, F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)))
 
 
 def logged_request(line: Column) -> Column:
     """The text ``METHOD TARGET HTTP/1.1`` of a well-formed line."""
-    skipped = F.length(logged_ip(line)) + len(_BEFORE_TIME + LOG_TIME_FORMAT + _AFTER_TIME)
-    return F.substring(line, skipped + 1, F.length(line) - skipped - len('" 200'))
+    skipped = F.octet_length(logged_ip(line)) + len(_BEFORE_TIME + LOG_TIME_FORMAT + _AFTER_TIME)
+    return _bytes(line, skipped + 1, F.octet_length(line) - skipped - len('" 200'))
 
 
 def logged_status(line: Column) -> Column:
@@ -91,13 +98,17 @@ def percent_decode(text: Column) -> Column:
 
 def extract_payload(decoded: Column, param: str = SYMBOL_PARAM) -> Column:
     """The text between the first ``symbol=`` and the last `` HTTP/1.1`` after it, or null."""
-    with_protocol = F.regexp_extract(decoded, rf"(?s)\Q{param}=\E(.*\Q{PROTOCOL}\E|)", 1)
-    return F.when(with_protocol != "", drop_protocol(with_protocol))
+    marker = f"{param}="
+    # A missing marker makes its side as long as the whole text, and so the length negative.
+    before = F.octet_length(F.substring_index(decoded, marker, 1)) + len(marker.encode())
+    after = F.octet_length(F.substring_index(decoded, PROTOCOL, -1)) + len(PROTOCOL)
+    length = F.octet_length(decoded) - before - after
+    return F.when(length >= 0, _bytes(decoded, before + 1, length))
 
 
 def drop_protocol(text: Column) -> Column:
     """A text that ends in `` HTTP/1.1``, without that ending."""
-    return F.substring(text, 1, F.length(text) - len(PROTOCOL))
+    return _bytes(text, 1, F.octet_length(text) - len(PROTOCOL))
 
 
 def query_parameter(query: Column, param: str = SYMBOL_PARAM) -> Column:

@@ -12,6 +12,7 @@ from logwarden.models.splits import SEED, TEST_SHARE, split_exact
 from logwarden.models.vocabulary import labelled_examples
 from logwarden.storage.catalog import open_table
 from logwarden.storage.folders import Folder
+from logwarden.storage.scratch import materialize
 
 
 class Quarantine:
@@ -28,7 +29,8 @@ class Quarantine:
     def add(self, suspects: DataFrame) -> DataFrame:
         """Add those of the distinct suspects that are not known yet, and return them."""
         self._export()
-        added = self.table.append_unseen(_with_lookup_columns(suspects), ["line_key"], clustered_by="ts")
+        keyed = materialize(_with_lookup_columns(suspects)) if self.table.loads() else _with_lookup_columns(suspects)
+        added = self.table.append_unseen(keyed, ["line_key"], clustered_by="ts")
         self._export()
         return added
 

@@ -18,14 +18,13 @@ from logwarden.models.vocabulary import term_frequencies
 from logwarden.operators.frames import stack
 from logwarden.operators.joins import lookup
 from logwarden.operators.ranking import top_rows
-from logwarden.storage.scratch import materialize
 
 SMOOTHING_CANDIDATES = (0.01, 0.1, 0.5, 1.0, 2.0)
 
 
 def holdout_predictions(examples: DataFrame, test: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """The held-out examples, each with the ``attack_type`` given by a model fitted on the rest."""
-    split = materialize(split_exact(examples, ["example_id"], test, seed))
+    split = split_exact(examples, ["example_id"], test, seed)
     classifier = Classifier(naive_bayes_fit(split, held_out=F.col("is_test")))
     return naive_bayes_predict(split.where("is_test").drop("is_test"), classifier)
 
@@ -57,15 +56,17 @@ def holdout_report(examples: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def _score_without_example(model: NaiveBayesModel, position: int, label: str) -> Column:
-    """An example's score for one class under the column ``alpha``, had the example not been trained on."""
-    size, alpha = model.classes[label], F.col("alpha")
-    own = (F.col("class_label") == label).cast("bigint")
+def _scores_without_example(model: NaiveBayesModel, alpha: float) -> Column:
+    """An aggregate over an example's terms: its score for each class, had it not been trained on."""
     n, length = F.col("n"), F.sum("n")
-    evidence = F.sum(n * F.log(F.col("counts")[position] - own * n + alpha))
-    normaliser = length * F.log(size.n_tokens - own * length + alpha * model.n_terms)
-    # The logarithm of 0 is null, which rules out a class that has no other example.
-    return F.log(size.n_examples - own) + F.coalesce(evidence - normaliser, F.lit(0.0))
+    scores = []
+    for position, (label, size) in enumerate(model.classes.items()):
+        own = (F.col("class_label") == label).cast("bigint")
+        evidence = F.sum(n * F.log(F.col("counts")[position] - own * n + alpha))
+        normaliser = length * F.log(size.n_tokens + alpha * model.n_terms - own * length)
+        # The logarithm of 0 is null, which rules out a class that has no other example.
+        scores.append(F.log(size.n_examples - own) + F.coalesce(evidence - normaliser, F.lit(0.0)))
+    return F.array(*scores).cast("array<double>")
 
 
 def smoothing_search(
@@ -78,16 +79,19 @@ def smoothing_search(
     model = naive_bayes_fit(examples)
     labels = list(model.classes)
     ids = ["example_id", "class_label"]
-    scores = F.array(*(_score_without_example(model, i, label) for i, label in enumerate(labels)))
+    trials = [
+        F.struct(F.lit(float(alpha)).alias("alpha"), _scores_without_example(model, alpha).alias("scores"))
+        for alpha in alphas
+    ]
     truth, verdict = F.col("class_label"), F.col("attack_type")
     outcomes = (
         lookup(term_frequencies(examples, ids), model.counts_by_term(), ["term"])
         # One more row per example keeps those that have no token.
         .unionByName(examples.select(*ids), allowMissingColumns=True)
         .where(F.lit(model.n_examples > 1))
-        .withColumn("alpha", F.explode(F.lit([float(alpha) for alpha in alphas])))
-        .groupBy(*ids, "alpha")
-        .agg(scores.cast("array<double>").alias("scores"))
+        .groupBy(*ids)
+        .agg(F.array(*trials).alias("trials"))
+        .select("class_label", F.inline_outer("trials"))
         .withColumn("attack_type", best_label(labels, F.col("scores")))
         .groupBy("alpha")
         .agg(

@@ -11,11 +11,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.operators.ordering import number_rows
-
 TEST_SHARE = 0.2
 SEED = 42
 
+_DRAW_DIGITS = 32
+_ABOVE_ALL_DRAWS = "g"
+
 
 def _draw(ids: Sequence[str], seed: int) -> Column:
     """A uniform random number in [0, 1), as hexadecimal digits."""
@@ -38,9 +39,30 @@ def split_random(df: DataFrame, ids: Sequence[str], test: float = TEST_SHARE, se
     return df.withColumn("is_test", is_held_out(ids, test, seed))
 
 
+def _limit_for(df: DataFrame, draw: Column, share: Fraction) -> str:
+    """The number below which exactly ceil(share * N) of the N draws lie.
+
+    It is narrowed down three digits at a time, from histograms of at most 4,096 rows. Nothing is sorted,
+    and a few passes over the ids are enough for any table.
+    """
+    limit, missing = "", None
+    while missing != 0:
+        if len(limit) >= _DRAW_DIGITS:
+            raise ValueError("an exact split needs unique ids")
+        leading = F.substring(draw, 1, len(limit) + 3)
+        histogram = sorted(df.where(draw.startswith(limit)).groupBy(leading).count().collect())
+        if missing is None:
+            missing = math.ceil(share * sum(size for _, size in histogram))
+        limit = _ABOVE_ALL_DRAWS
+        for digits, size in histogram:
+            if size > missing:
+                limit = digits
+                break
+            missing -= size
+    return limit
+
+
 def split_exact(df: DataFrame, ids: Sequence[str], test: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``is_test``, true for exactly ceil(test * N) of the N rows. The choice is not stratified."""
-    n_test = math.ceil(_exact_share(test) * df.count())
-    drawn = df.withColumn("_draw", _draw(ids, seed))
-    shuffled = number_rows(drawn, [], ["_draw", *ids], F.substring("_draw", 1, 3), "_place")
-    return shuffled.select(*df.columns, (F.col("_place") <= n_test).alias("is_test"))
+    draw = _draw(ids, seed)
+    return df.withColumn("is_test", draw < _limit_for(df, draw, _exact_share(test)))

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.operators.ordering import carry_forward, quantile_block
 from logwarden.storage.scratch import materialize, scratch_folder
 
 BROADCAST_LIMIT_SETTING = "spark.logwarden.broadcastLimitBytes"
@@ -62,19 +61,3 @@ def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "l
         whole = F.lit(True)
         return lookup(rows.withColumn("_all", whole), entries.withColumn("_all", whole), ["_all"], how).drop("_all")
     return Lookup(entries, on).join(rows, how)
-
-
-def as_of_join(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Give each probe the ``value`` of its key's latest event at or before its ``time``, else null.
-
-    Both frames hold at most one row per key and time, so callers aggregate repeats first. Probes and
-    events are merged into one timeline rather than paired, which keeps the work linear.
-    """
-    timeline = materialize(
-        probes.withColumn("_is_probe", F.lit(True)).unionByName(
-            events.select(*keys, time, value, F.lit(False).alias("_is_probe")), allowMissingColumns=True
-        )
-    )
-    block = quantile_block(timeline, F.unix_micros(time))
-    filled = carry_forward(timeline, keys, [time, "_is_probe"], block, value)
-    return filled.where("_is_probe").drop("_is_probe")

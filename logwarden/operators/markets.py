@@ -7,8 +7,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 from logwarden.functions.logs import query_parameter
 from logwarden.functions.strict_json import members
 from logwarden.functions.times import MICROS_PER_SECOND
+from logwarden.operators.as_of import as_of_join
 from logwarden.operators.frames import with_column_once
-from logwarden.operators.joins import as_of_join, lookup
+from logwarden.operators.joins import lookup
 from logwarden.operators.messages import array_elements
 from logwarden.operators.ranking import top_rows, with_falling_rank
 from logwarden.operators.requests import distinct_requests, price_requests
@@ -95,15 +96,18 @@ def demand_against_market(lines: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def quotes_at_request_time(lines: DataFrame, quotes: DataFrame) -> DataFrame:
     """Give each logged request the newest of ``fetched_quotes`` known at its time, and that quote's age."""
-    requests = materialize(timed_symbols(lines).select("seq", "symbol", "ts"))
-    precedence = F.struct("seq", *_prominence(), -F.col("pos"))
+    requests = materialize(timed_symbols(lines).select("seq", "symbol", "ts")).withColumn("second", F.unix_seconds("ts"))
+    # Logged times are whole seconds, so a quote counts from the first whole second that it does not follow.
+    known_from = F.unix_seconds(F.timestamp_micros(F.unix_micros("fetched_at") + (MICROS_PER_SECOND - 1)))
+    precedence = F.struct("fetched_at", "seq", *_prominence(), -F.col("pos"))
     prices = (
         filter_has_symbol(quotes)
-        .groupBy(F.lower("symbol").alias("symbol"), F.col("fetched_at").alias("ts"))
-        .agg(F.max_by(F.struct("asset_id", "price_usd", "fetched_at"), precedence).alias("quote"))
+        .withColumn("second", known_from)
+        .groupBy(F.lower("symbol").alias("symbol"), "second")
+        .agg(F.max_by(F.struct("asset_id", "price_usd", "second"), precedence).alias("quote"))
     )
-    answers = as_of_join(requests.select("symbol", "ts").distinct(), prices, ["symbol"], "ts", "quote")
-    age = F.floor((F.unix_micros("ts") - F.unix_micros("quote.fetched_at")) / MICROS_PER_SECOND)
-    return lookup(requests, answers.dropna(subset=["quote"]), ["symbol", "ts"]).select(
+    answers = as_of_join(requests.select("symbol", "second").distinct(), prices, ["symbol"], "quote")
+    age = F.col("second") - F.col("quote.second")
+    return lookup(requests, answers.dropna(subset=["quote"]), ["symbol", "second"]).select(
         "seq", "symbol", "ts", "quote.asset_id", "quote.price_usd", age.alias("age_s")
     )

@@ -11,10 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from logwarden.operators.joins import lookup
 from logwarden.session import shuffle_partitions
 from logwarden.storage.scratch import materialize
 
-_BLOCKS_PER_PARTITION = 8
+_BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 16_384
 
 
@@ -30,25 +31,31 @@ def _number_array(numbers: Sequence[float], element_type: str = "double") -> Col
     return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")
 
 
-def quantile_block(df: DataFrame, position: Column) -> Column:
-    """Blocks with about equally many rows along a numeric column, however its values are spread.
+def quantile_cuts(df: DataFrame, position: Column) -> list[float]:
+    """Values that cut a numeric column into blocks of about equally many rows, however it is spread.
 
-    This reads the column once to place the cuts. They affect balance only, never results.
+    This reads the column once. The cuts affect balance only, never results.
     """
-    position = position.cast("double")
     count = min(_BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_BLOCKS)
     shares = _number_array([i / count for i in range(1, count)])
-    cuts = sorted(set(df.agg(F.percentile_approx(position, shares, 2 * count)).first()[0] or []))
-    if not cuts:
-        return F.lit(0)
-    cut_array = _number_array(cuts)
+    return sorted(set(df.agg(F.percentile_approx(position.cast("double"), shares, 2 * count)).first()[0] or []))
+
+
+def block_number(position: Column, cuts: Sequence[float]) -> Column:
+    """How many of the sorted cuts a value has reached, by binary search."""
+    position, cut_array = position.cast("double"), _number_array(cuts)
     strides = _number_array([2**power for power in reversed(range(len(cuts).bit_length()))], "int")
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(position >= F.try_element_at(cut_array, further), further).otherwise(passed)
+    def advance(reached: Column, stride: Column) -> Column:
+        further = reached + stride
+        return F.when(position >= F.try_element_at(cut_array, further), further).otherwise(reached)
 
-    return F.aggregate(strides, F.lit(0), bisect)
+    return F.aggregate(strides, F.lit(0), advance)
+
+
+def quantile_block(df: DataFrame, position: Column) -> Column:
+    """The ``block_number`` of a column among its own ``quantile_cuts``."""
+    return block_number(position, quantile_cuts(df, position))
 
 
 def running_total(
@@ -126,7 +133,7 @@ def count_breaks(
     across = Window.partitionBy(*keys).orderBy("_block")
     current, previous = F.col("_state"), F.col("_previous")
     inner_break = F.when(previous.isNotNull(), breaks(previous, current)).otherwise(0)
-    counted = (
+    counted = materialize(
         df.withColumns({"_block": block, "_state": state})
         .withColumn("_previous", F.last(current, ignorenulls=True).over(_before(within)))
         .withColumn("_inner", F.sum(inner_break).over(_so_far(within)))
@@ -146,7 +153,7 @@ def count_breaks(
     )
     opening = F.when(F.coalesce(current, previous).isNotNull(), F.col("_opening")).otherwise(0)
     total = F.col("_earlier") + opening + F.col("_inner")
-    return counted.join(offsets, [*keys, "_block"], "left").select(*df.columns, total.alias(name))
+    return lookup(counted, offsets, [*keys, "_block"]).select(*df.columns, total.alias(name))
 
 
 def exact_percentiles(
@@ -181,9 +188,9 @@ def exact_percentiles(
     )
     within = _so_far(Window.partitionBy(*keys, "_block").orderBy(value))
     return (
-        blocked.groupBy(*keys, "_block", value)
+        lookup(blocked, wanted_blocks, [*keys, "_block"], "inner")
+        .groupBy(*wanted_blocks.columns, value)
         .agg(F.sum("_weight").alias("_size"))
-        .join(wanted_blocks, [*keys, "_block"])
         .withColumn("_passed", F.col("_offset") + F.sum("_size").over(within))
         .groupBy(*keys, "n")
         .agg(*(F.min(F.when(reaches(passed, p), F.col(value))).alias(name) for name, p in percents.items()))

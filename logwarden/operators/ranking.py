@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwarden.functions.metrics import signed_log
 from logwarden.operators.joins import lookup
-from logwarden.operators.ordering import quantile_block, running_total
+from logwarden.operators.ordering import running_total
+
+_BLOCKS_PER_LOG_UNIT = 64
 
 
 def top_rows(df: DataFrame, k: int, order: Sequence[Column | str], keys: Sequence[str] = ()) -> DataFrame:
@@ -38,8 +41,11 @@ def latest_row(df: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = (
 
 
 def with_falling_rank(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows with a greater ``value``; null where the value is null."""
+    """Add 1 plus the number of rows with a greater ``value``; null where the value is null.
+
+    Only the distinct values are sorted, in blocks on a logarithmic scale, which suits counts and sizes.
+    """
     tally = df.dropna(subset=[value]).groupBy(value).agg(F.count("*").alias("_ties"))
-    block = -quantile_block(tally, F.col(value))
+    block = -F.floor(signed_log(F.col(value)) * _BLOCKS_PER_LOG_UNIT)
     ranked = running_total(tally, [], [F.desc(value)], block, {"_through": F.col("_ties")})
     return lookup(df, ranked.select(value, (F.col("_through") - F.col("_ties") + 1).alias(name)), [value])

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.logs import PRICE_PATH, format_access_log
 from logwarden.functions.metrics import CPU_BAND, Band, request_latency
-from logwarden.functions.times import MICROS_PER_SECOND, MINUTE
-from logwarden.operators.joins import as_of_join
-from logwarden.operators.ordering import exact_percentiles, quantile_block
+from logwarden.functions.times import MINUTE
+from logwarden.operators.as_of import recent_as_of_join
+from logwarden.operators.ordering import exact_percentiles, quantile_block, quantile_cuts
 from logwarden.operators.samples import valid_samples
+from logwarden.storage.scratch import materialize
 
 _REPORTED_PERCENTILES = {"p50_s": 50, "p95_s": 95, "p99_s": 99}
 
@@ -60,9 +61,10 @@ def _daily_latencies(requests: DataFrame, key: str) -> DataFrame:
 
 def daily_latency_percentiles(requests: DataFrame, key: str = "host") -> DataFrame:
     """Exact, uninterpolated response time percentiles and the maximum, per key and day."""
-    block = quantile_block(finished_requests(requests), F.col("latency_s"))
+    latencies = materialize(_daily_latencies(requests, key).drop("request_id"))
+    block = quantile_block(latencies, F.col("latency_s"))
     percents = {**_REPORTED_PERCENTILES, "max_s": 100}
-    return exact_percentiles(_daily_latencies(requests, key), [key, "request_date"], "latency_s", block, percents)
+    return exact_percentiles(latencies, [key, "request_date"], "latency_s", block, percents)
 
 
 def estimated_latency_percentiles(requests: DataFrame, key: str = "url_path", error: float = 0.0005) -> DataFrame:
@@ -89,16 +91,12 @@ def latency_by_cpu_state(
         .groupBy("host", F.col("started_at").alias("ts"))
         .agg(F.count("*").alias("n"), F.sum("latency_s").alias("total_s"), F.max("latency_s").alias("max_s"))
     )
-    readings = (
-        valid_samples(cpu_samples, "cpu_pct")
-        .groupBy("host", "ts")
-        .agg(F.struct("ts", F.max_by("cpu_pct", "seq").alias("cpu_pct")).alias("reading"))
-    )
-    is_fresh = F.unix_micros("ts") - F.unix_micros("reading.ts") <= max_age * MICROS_PER_SECOND
-    state = F.when(is_fresh, band.state(F.col("reading.cpu_pct"))).otherwise("unknown")
+    samples = valid_samples(cpu_samples, "cpu_pct")
+    readings = samples.groupBy("host", "ts").agg(F.max_by("cpu_pct", "seq").alias("cpu_pct"))
+    cuts = quantile_cuts(samples.select("ts").union(requests.select("started_at")), F.unix_micros("ts"))
     return (
-        as_of_join(instants, readings, ["host"], "ts", "reading")
-        .groupBy("host", state.alias("cpu_state"))
+        recent_as_of_join(instants, readings, ["host"], "cpu_pct", max_age, cuts)
+        .groupBy("host", F.coalesce(band.state(F.col("cpu_pct")), F.lit("unknown")).alias("cpu_state"))
         .agg(
             F.sum("n").alias("n_requests"),
             (F.sum("total_s") / F.sum("n")).alias("mean_latency_s"),

@@ -12,6 +12,7 @@ from logwarden.functions.times import DATE_TIME_FORMAT
 from logwarden.operators.messages import CPU_MEMBER, TIME_MEMBER
 from logwarden.operators.metric_lines import MetricLayout, format_metric_lines
 from logwarden.operators.ordering import number_rows, quantile_block
+from logwarden.session import shuffle_partitions
 from logwarden.storage.folders import Folder
 
 KEEP_NULL_MEMBERS = {"ignoreNullFields": "false"}
@@ -37,7 +38,7 @@ def sink_metric_csv(samples: DataFrame, folder: str, layout: MetricLayout) -> Da
     place = [layout.key, "file_date"]
     fields = [F.substring_index("line", ",", side).alias(name) for name, side in zip(layout.fields, (1, -1), strict=True)]
     (
-        lines.hint("rebalance", *place)
+        lines.repartitionByRange(shuffle_partitions(samples.sparkSession), *place, "ts", "seq")
         .sortWithinPartitions(*place, "ts", "seq")
         .select(*place, *fields)
         .write.partitionBy(*place)

@@ -67,10 +67,10 @@ class Table:
 
         ``clustered_by`` names a column on which rows with equal keys agree and that tends to rise
         from load to load, such as a time. Only the stored files that overlap the new rows in it are
-        read, so the cost follows the size of the load rather than that of the table.
+        read, so the cost follows the size of the load rather than that of the table. Finding that
+        overlap computes ``rows`` an extra time.
         """
         if self.loads():
-            rows = materialize(rows)
             column = F.col(clustered_by)
             least, greatest = rows.agg(F.min(column), F.max(column)).first()
             nearby = self.read().where(column.between(F.lit(least), F.lit(greatest)) | column.isNull())
