@@ -1,0 +1,246 @@
+"""The command line."""
+
+import argparse
+import datetime
+import inspect
+import logging
+import posixpath
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logwarden.functions.metrics import CPU_BAND, HIGH_ACTIVITY, Band
+from logwarden.jobs.histories import clear_request_history
+from logwarden.jobs.quarantine import Quarantine, ensure_model, screen_log
+from logwarden.operators.symbols import popular_symbol
+from logwarden.plans.index import available_reports
+from logwarden.session import build_session
+from logwarden.sinks.files import HISTORY_FORMATS, export_history_json
+from logwarden.sinks.outbox import Outbox
+from logwarden.sinks.senders import sender_for
+from logwarden.sources.files import scan_labelled_corpus, scan_log_text
+from logwarden.storage.catalog import TABLES, open_table
+from logwarden.streaming.feeds import Feed
+from logwarden.streaming.service import DEFAULT_INTERVALS, MonitoringService, ServiceConfig
+
+type Command = Callable[[SparkSession, argparse.Namespace], int | None]
+
+_RECEIVER_HELP = "base URL to post messages to, or URI or absolute path of a folder to write them to"
+
+
+def _popular_symbol(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Report the most requested symbol of a log."""
+    leaders = popular_symbol(scan_log_text(spark, args.log), args.top).collect()
+    print("\n".join(f"{leader.symbol}: {leader.n} requests" for leader in leaders) or "No symbol was requested.")
+
+
+def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Classify a whole log once and quarantine its new suspects."""
+    corpus = scan_labelled_corpus(spark, args.corpus, file_format=args.corpus_format)
+    model = ensure_model(corpus, posixpath.join(args.output, "model"))
+    quarantine = Quarantine(spark, args.output, args.quarantine)
+    screen_log(scan_log_text(spark, args.log), model, quarantine)
+    print(f"{quarantine.table.read_last_load().count()} new suspects")
+
+
+def _run_service(spark: SparkSession, config: ServiceConfig, once: bool) -> None:
+    with MonitoringService(spark, config) as service:
+        if once:
+            service.run_once()
+            service.status().show(truncate=False)
+        else:
+            service.run()
+
+
+def _run_job(spark: SparkSession, args: argparse.Namespace, **settings: object) -> None:
+    config = ServiceConfig(args.output, jobs=[args.job], intervals={args.job: args.interval}, **settings)
+    _run_service(spark, config, args.once)
+
+
+def _live_counts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a running count of requests per symbol."""
+    _run_job(spark, args, access_log=Feed(args.input, args.feed))
+
+
+def _popularity(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep reporting the most requested symbol of all time."""
+    _run_job(spark, args, access_log=Feed(args.input, args.feed))
+
+
+def _detection(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Classify requests as they arrive and quarantine each distinct suspect."""
+    log = Feed(args.input, args.feed)
+    _run_job(spark, args, access_log=log, corpus=args.corpus, model=args.model, quarantine=args.quarantine)
+
+
+def _tracking(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow a quarantine folder and print who sent each suspect request, and when."""
+    _run_job(spark, args, quarantine=args.input, tracker_files=args.files_per_cycle)
+
+
+def _cpu_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow CPU files and send each reading outside the band once."""
+    files, band = Feed(args.input, args.feed, args.base_date), Band(args.low, args.high)
+    _run_job(spark, args, cpu_files=files, band=band, skip_existing=args.skip_existing, receiver=args.receiver)
+
+
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow files of users online and publish whether each site will be quiet or busy."""
+    files = Feed(args.input, args.feed, args.base_date)
+    _run_job(spark, args, online_files=files, threshold=args.threshold, receiver=args.receiver)
+
+
+def _service(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the live jobs side by side from a TOML configuration."""
+    _run_service(spark, ServiceConfig.from_toml(args.config), args.once)
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Send what is waiting in a job's outbox; the exit status is 1 if anything remains."""
+    n_unsent = Outbox(spark, args.output).deliver(sender_for(args.receiver), args.passes)
+    print(f"{n_unsent} messages remain unsent")
+    return 1 if n_unsent else 0
+
+
+def _present(df: DataFrame, args: argparse.Namespace) -> None:
+    if args.save:
+        df.write.parquet(args.save)
+    else:
+        df.show(args.rows, truncate=80)
+
+
+def _show(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show or save the current content of a job's table."""
+    _present(open_table(spark, args.output, args.table).read(), args)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export a stored history as JSON lines in order of arrival."""
+    export_history_json(open_table(spark, args.output, args.table).read(), args.target, HISTORY_FORMATS[args.table])
+
+
+def _clear_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Empty the request history of all hosts; logs and the quarantine stay as they are."""
+    clear_request_history(spark, args.output)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a report or backfill over an archive."""
+    report = available_reports()[args.name]
+    options = {"output": args.output} if "output" in inspect.signature(report).parameters else {}
+    _present(report(spark, args.archive, **options), args)
+
+
+def _add_live_commands(add_command: Callable[[str, Command], argparse.ArgumentParser]) -> None:
+    def add_job(job: str, command: Command, feeds: Sequence[str] = ()) -> argparse.ArgumentParser:
+        parser = add_command(job.replace("_", "-"), command)
+        parser.set_defaults(job=job)
+        parser.add_argument("input", help="folder to follow")
+        parser.add_argument("--output", required=True, help=f"the job keeps its state in OUTPUT/{job}")
+        parser.add_argument(
+            "--interval", type=float, default=DEFAULT_INTERVALS[job], help="seconds per cycle (default %(default)s)"
+        )
+        parser.add_argument("--once", action="store_true", help="catch up with the input and end")
+        if feeds:
+            parser.add_argument("--feed", choices=feeds, default=feeds[0], help="how lines come (default %(default)s)")
+        return parser
+
+    def add_metric_job(job: str, command: Command) -> argparse.ArgumentParser:
+        parser = add_job(job, command, ["growing", "parquet"])
+        parser.add_argument("--base-date", type=datetime.date.fromisoformat, help="day on which undated files began")
+        parser.add_argument("--receiver", help=_RECEIVER_HELP)
+        return parser
+
+    log_feeds = ["text", "growing", "parquet"]
+    add_job("live_counts", _live_counts, log_feeds)
+    add_job("popularity", _popularity, log_feeds)
+
+    parser = add_job("detection", _detection, log_feeds)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--model", help="saved attack model")
+    source.add_argument("--corpus", help="Parquet table of labelled payloads to fit a model on, once")
+    parser.add_argument("--quarantine", help="text folder to add suspects to")
+
+    parser = add_job("tracking", _tracking)
+    parser.add_argument("--files-per-cycle", type=int, default=1, help="0 for all (default %(default)s)")
+
+    parser = add_metric_job("cpu_alerts", _cpu_alerts)
+    parser.add_argument("--low", type=float, default=CPU_BAND.low, help="lowest normal load (default %(default)s)")
+    parser.add_argument("--high", type=float, default=CPU_BAND.high, help="highest normal load (default %(default)s)")
+    parser.add_argument("--skip-existing", action="store_true", help="no alerts for lines present at the first start")
+
+    parser = add_metric_job("forecast", _forecast)
+    parser.add_argument("--threshold", type=float, default=HIGH_ACTIVITY, help="users from which a site is busy")
+
+    parser = add_command("service", _service)
+    parser.add_argument("config")
+    parser.add_argument("--once", action="store_true", help="catch up with the input and end")
+
+
+def _add_batch_commands(add_command: Callable[[str, Command], argparse.ArgumentParser]) -> None:
+    def add_presentation(parser: argparse.ArgumentParser) -> None:
+        parser.add_argument("--rows", type=int, default=20, help="rows to show (default %(default)s)")
+        parser.add_argument("--save", help="write all rows to this new Parquet folder instead")
+
+    parser = add_command("popular-symbol", _popular_symbol)
+    parser.add_argument("log", help="text file or folder")
+    parser.add_argument("--top", type=int, default=1, help="symbols to report (default %(default)s)")
+
+    parser = add_command("screen", _screen)
+    parser.add_argument("log", help="text file or folder")
+    parser.add_argument("--corpus", required=True, help="table of example_id, payload and class_label")
+    parser.add_argument("--corpus-format", choices=["parquet", "json", "csv"], default="parquet")
+    parser.add_argument("--output", required=True, help="folder for the model and the quarantine table")
+    parser.add_argument("--quarantine", help="text folder to add suspects to")
+
+    parser = add_command("deliver", _deliver)
+    parser.add_argument("output", help="the job's folder")
+    parser.add_argument("receiver", help=_RECEIVER_HELP)
+    parser.add_argument("--passes", type=int, default=3, help="attempts per message (default %(default)s)")
+
+    parser = add_command("show", _show)
+    parser.add_argument("output", help="the job's folder")
+    parser.add_argument("table", choices=TABLES, metavar="table", help="one of: %(choices)s")
+    add_presentation(parser)
+
+    parser = add_command("export", _export)
+    parser.add_argument("output", help="the job's folder")
+    parser.add_argument("table", choices=HISTORY_FORMATS)
+    parser.add_argument("target", help="new folder for the JSON files")
+
+    parser = add_command("clear-history", _clear_history)
+    parser.add_argument("output", help="the job's folder")
+
+    reports = available_reports()
+    parser = add_command("report", _report)
+    parser.epilog = "\n".join(f"{name}\n    {report.__doc__.splitlines()[0]}" for name, report in reports.items())
+    parser.add_argument("name", choices=reports, metavar="name", help="one of the reports below")
+    parser.add_argument("archive", help="folder of Parquet tables")
+    parser.add_argument("--output", help="keep the tables and files of a backfill in this folder")
+    add_presentation(parser)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. A command's help text is its function's docstring."""
+    parser = argparse.ArgumentParser(prog="logwarden", description="Log, security and telemetry analytics on Spark.")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add_command(name: str, command: Command) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(
+            name, help=command.__doc__, description=command.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        subparser.set_defaults(command=command)
+        return subparser
+
+    _add_live_commands(add_command)
+    _add_batch_commands(add_command)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("logwarden").setLevel(logging.INFO)
+    return args.command(build_session(master=args.master), args) or 0

@@ -7,17 +7,15 @@ from logwarden.jobs.metric_loader import MetricLoader
 from logwarden.operators.cpu import READING_KEYS, cpu_alerts
 from logwarden.operators.metric_lines import CPU_CSV
 from logwarden.sinks.outbox import Outbox, sink_anomaly_alerts
-from logwarden.sinks.senders import Sender
 from logwarden.storage.catalog import open_table
 
 
 class CpuMonitor:
-    """Keeps the CPU history, the table ``cpu_alerts`` and an outbox. With a sender, it also delivers."""
+    """Keeps the CPU history, the table ``cpu_alerts`` and an outbox."""
 
-    def __init__(self, spark: SparkSession, output: str, band: Band = CPU_BAND, sender: Sender | None = None) -> None:
+    def __init__(self, spark: SparkSession, output: str, band: Band = CPU_BAND) -> None:
         self.output = output
         self.band = band
-        self.sender = sender
         self.loader = MetricLoader(spark, output, CPU_CSV)
         self.alerts = open_table(spark, output, "cpu_alerts")
         self.outbox = Outbox(spark, output)
@@ -27,5 +25,3 @@ class CpuMonitor:
         samples = self.loader.load(lines, cycle)
         new_alerts = self.alerts.append_unseen(cpu_alerts(samples, self.band), READING_KEYS, "ts", cycle)
         sink_anomaly_alerts(new_alerts, self.outbox, cycle)
-        if self.sender:
-            self.outbox.deliver(self.sender)

@@ -12,30 +12,23 @@ from logwarden.models.forecast import forecast_activity
 from logwarden.models.splits import TEST_SHARE
 from logwarden.operators.metric_lines import ONLINE_CSV
 from logwarden.sinks.outbox import Outbox, sink_prediction_publish
-from logwarden.sinks.senders import Sender
 from logwarden.storage.catalog import open_table
 
 
 class Forecaster:
-    """Keeps the samples, the table ``prediction_history`` and an outbox. With a sender, it also delivers.
+    """Keeps the samples, the table ``prediction_history`` and an outbox.
 
     Each numbered cycle adds its input to the history, refits on all of it and publishes. Running a
     cycle again completes it and publishes nothing twice. ``test`` is as in ``forecast_activity``.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        threshold: float = HIGH_ACTIVITY,
-        test: float = TEST_SHARE,
-        sender: Sender | None = None,
+        self, spark: SparkSession, output: str, threshold: float = HIGH_ACTIVITY, test: float = TEST_SHARE
     ) -> None:
         self.spark = spark
         self.output = output
         self.threshold = threshold
         self.test = test
-        self.sender = sender
         self.predictions = open_table(spark, output, "prediction_history")
         self.outbox = Outbox(spark, output)
 
@@ -57,6 +50,4 @@ class Forecaster:
         forecasts = forecast_activity(samples, self.threshold, test=self.test, ids=ids)
         published = self.predictions.append(forecasts.dropna(subset=["level"]).withColumn("cycle", F.lit(cycle)), cycle)
         sink_prediction_publish(published, self.outbox, cycle)
-        if self.sender:
-            self.outbox.deliver(self.sender)
         return forecasts

@@ -1,6 +1,6 @@
 """Stored histories of requests, samples and assets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators.joins import lookup
@@ -58,8 +58,9 @@ def update_request_history(requests: DataFrame, output: str) -> None:
     history.replace(candidates.where(is_kept).drop("cleared_by").distinct())
 
 
-def clear_request_history(history: Table) -> None:
-    """Empty a history for all hosts. It stays readable and accepts new rows."""
+def clear_request_history(spark: SparkSession, output: str) -> None:
+    """Empty ``request_history`` for all hosts. It stays readable and accepts new rows."""
+    history = open_table(spark, output, "request_history")
     history.replace(history.read().limit(0))
 
 

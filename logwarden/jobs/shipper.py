@@ -5,6 +5,7 @@ shipper copies every new line once into the table ``shipped_lines``, which a str
 """
 
 import datetime
+import re
 import urllib.parse
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ from logwarden.sources.files import scan_metric_lines
 from logwarden.storage.catalog import open_table
 
 
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path for Spark's readers, which would take some characters for wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", urllib.parse.unquote(uri))
+
+
 class LineShipper:
     """Ships the lines that were appended to the uncompressed text files at a path.
 
@@ -42,7 +48,7 @@ class LineShipper:
         changed = known.join(listing.select("_metadata.file_path", "length")).where(
             F.col("length") != F.coalesce("known.n_bytes", F.lit(0))
         )
-        paths = [urllib.parse.unquote(row.file_path) for row in changed.select("file_path").collect()]
+        paths = [_literal_path(row.file_path) for row in changed.select("file_path").collect()]
         if not paths:
             return
 

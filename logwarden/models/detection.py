@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.logs import annotate_attack
+from logwarden.functions.logs import annotate_attack, extract_payload
 from logwarden.functions.text import tokenize_payload
 from logwarden.functions.times import HOUR, slot_start
 from logwarden.models.naive_bayes import Classifier, naive_bayes_predict, with_payload_key
 from logwarden.models.novelty import fit_spelling_model, with_surprise
 from logwarden.operators.access_log import logged_payloads, well_formed
+from logwarden.operators.frames import with_column_once
 from logwarden.operators.joins import lookup
 from logwarden.operators.ordering import number_all_rows
 from logwarden.storage.scratch import materialize
@@ -82,6 +83,17 @@ def attacker_profiles(lines: DataFrame, classifier: Classifier) -> DataFrame:
     return volume.join(reach, "ip").join(main_types, "ip")
 
 
+def audit_quarantine(quarantined: DataFrame, classifier: Classifier) -> DataFrame:
+    """How the model classes each host's quarantined lines; those classed normal were likely false alarms."""
+    payloads = with_column_once(quarantined, "payload", extract_payload(F.col("line"))).dropna(subset=["payload"])
+    return (
+        naive_bayes_predict(payloads, classifier)
+        .groupBy("host", "attack_type")
+        .agg(F.count("*").alias("n_lines"))
+        .withColumn("share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy("host")))
+    )
+
+
 def payload_tallies(lines: DataFrame) -> DataFrame:
     """Each distinct logged ``payload`` with its ``n_lines``, stored because its users read it twice."""
     return materialize(logged_payloads(lines).groupBy("payload").agg(F.count("*").alias("n_lines")))

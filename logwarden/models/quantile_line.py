@@ -22,6 +22,7 @@ from logwarden.storage.scratch import materialize
 _CELLS_PER_AXIS = 128
 _GOLDEN_RATIO = (math.sqrt(5) - 1) / 2
 _SEARCH_STEPS = 72
+_SOLUTION_SCHEMA = "key string, slope double, intercept double, bound double"
 
 
 def _best_line(x: np.ndarray, y: np.ndarray, weight: np.ndarray, quantile: float) -> tuple[float, float, float]:
@@ -64,17 +65,53 @@ def _cell(axis: str) -> Column:
     return F.floor(F.try_divide(signed_log(F.col(axis)) - low, high - low) * _CELLS_PER_AXIS)
 
 
+def _weighted_mean(value: Column) -> Column:
+    """A mean through decimals, whose sum does not depend on the order of the rows."""
+    return F.sum((value * F.col("weight")).cast("decimal(38, 12)")).cast("double") / F.sum("weight")
+
+
 def _centroid(axis: str) -> Column:
-    """A weighted mean through decimals, whose sum does not depend on the order of the rows."""
-    total = F.sum((F.col(axis) * F.col("weight")).cast("decimal(38, 10)"))
-    mean = total.cast("double") / F.sum("weight")
-    return F.least(F.greatest(mean, F.min(axis)), F.max(axis)).alias(axis)
+    return F.least(F.greatest(_weighted_mean(F.col(axis)), F.min(axis)), F.max(axis)).alias(axis)
 
 
 def _residual(line: Column) -> Column:
     return F.col("y") - (line.intercept + line.slope * F.col("x"))
 
 
+def _initial_grids(points: DataFrame) -> DataFrame:
+    """Per key, the extent of its points and the lines ``tried`` so far, along which its cells are split."""
+    return points.groupBy("key").agg(
+        F.min("x").alias("x_min"),
+        F.max("x").alias("x_max"),
+        F.min("y").alias("y_min"),
+        F.max("y").alias("y_max"),
+        F.array().cast("array<struct<slope: double, intercept: double>>").alias("tried"),
+    )
+
+
+def _solve_on_cells(points: DataFrame, grids: Lookup, quantile: float) -> DataFrame:
+    """Per key, the best line for the centroids of its cells, and that line's loss there: the ``bound``."""
+    sides = F.transform("tried", lambda line: F.signum(_residual(line)))
+    return (
+        grids.join(points, "inner")
+        .groupBy("key", _cell("x"), _cell("y"), sides)
+        .agg(_centroid("x"), _centroid("y"), F.sum("weight").alias("weight"))
+        .select("key", "x", "y", "weight")
+        .groupBy("key")
+        .applyInPandas(lambda cells: _solve(cells, quantile), _SOLUTION_SCHEMA)
+    )
+
+
+def _with_true_loss(points: DataFrame, lines: DataFrame, quantile: float) -> DataFrame:
+    residual = _residual(F.struct("slope", "intercept"))
+    loss = F.greatest(quantile * residual, (quantile - 1) * residual)
+    return (
+        lookup(points, lines, ["key"], "inner")
+        .groupBy(*lines.columns)
+        .agg(F.sum("weight").alias("n"), _weighted_mean(loss).alias("mean_loss"))
+    )
+
+
 def fit_quantile_lines(
     df: DataFrame,
     x: str,
@@ -93,35 +130,17 @@ def fit_quantile_lines(
     if not 0 < quantile < 1 or relative_tolerance <= 0 or absolute_tolerance <= 0:
         raise ValueError("the quantile must lie between 0 and 1, and both tolerances above 0")
     points = materialize(df.select(key, x, y, F.lit(weight)).toDF("key", "x", "y", "weight"))
-    ranges = [extreme(axis).alias(f"{axis}_{extreme.__name__}") for axis in "xy" for extreme in (F.min, F.max)]
-    no_lines = F.array().cast("array<struct<slope: double, intercept: double>>")
-    unfinished = points.groupBy("key").agg(*ranges, no_lines.alias("tried"))
-
     line = F.struct("slope", "intercept")
-    loss = F.greatest(quantile * _residual(line), (quantile - 1) * _residual(line))
-    sides = F.transform("tried", lambda tried: F.signum(_residual(tried)))
     is_close = F.col("mean_loss") <= F.col("bound") * (1 + relative_tolerance) + absolute_tolerance
-    finished = []
-    while True:
+    # A line that comes up twice splits no cell, so only floating-point error separates it from its bound.
+    is_finished = is_close | F.array_contains("tried", line)
+
+    unfinished, finished = _initial_grids(points), []
+    while not finished or not unfinished.isEmpty():
         grids = Lookup(unfinished, ["key"])
-        lines = (
-            grids.join(points, "inner")
-            .groupBy("key", _cell("x"), _cell("y"), sides)
-            .agg(_centroid("x"), _centroid("y"), F.sum("weight").alias("weight"))
-            .select("key", "x", "y", "weight")
-            .groupBy("key")
-            .applyInPandas(lambda cells: _solve(cells, quantile), "key string, slope double, intercept double, bound double")
-        )
-        judged = materialize(
-            lookup(points, lines, ["key"], "inner")
-            .groupBy(*lines.columns)
-            .agg(F.sum("weight").alias("n"), (F.sum(F.col("weight") * loss) / F.sum("weight")).alias("mean_loss"))
-            .join(grids.entries, "key")
-            # A line that comes up twice splits no cell, so only floating-point error separates it from its bound.
-            .withColumn("is_finished", is_close | F.array_contains("tried", line))
-        )
-        finished.append(judged.where("is_finished").select(F.col("key").alias(key), "n", "slope", "intercept", "mean_loss"))
-        unfinished = judged.where("not is_finished").withColumn("tried", F.array_append("tried", line))
-        unfinished = unfinished.select(*grids.entries.columns)
-        if unfinished.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
+        lines = _solve_on_cells(points, grids, quantile)
+        judged = materialize(_with_true_loss(points, lines, quantile).join(grids.entries, "key"))
+        finished.append(judged.where(is_finished))
+        refined = judged.where(~is_finished).withColumn("tried", F.array_append("tried", line))
+        unfinished = refined.select(*grids.entries.columns)
+    return reduce(DataFrame.union, finished).select(F.col("key").alias(key), "n", "slope", "intercept", "mean_loss")

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.functions.logs import logged_time
 from logwarden.functions.metrics import CPU_BAND, Band
 from logwarden.functions.times import HOUR, slot_start
 from logwarden.operators.access_log import well_formed
 from logwarden.operators.frames import stack
+from logwarden.operators.metric_lines import CPU_CSV, ONLINE_CSV, MetricLayout, classify_lines
 from logwarden.operators.ranking import latest_row
 from logwarden.operators.requests import timed_requests
 from logwarden.operators.samples import find_gaps, valid_samples
@@ -67,3 +69,31 @@ def hourly_health(
     measures = stacked.drop("host", "hour_start").columns
     panel = stacked.groupBy("host", "hour_start").agg(*(F.max(name).alias(name) for name in measures))
     return panel.fillna(0, ["n_requests", "n_cpu_samples", "n_out_of_band", "n_suspect"])
+
+
+def line_quality(
+    lines: DataFrame, suspect_lines: DataFrame, cpu_lines: DataFrame, online_lines: DataFrame
+) -> DataFrame:
+    """Per raw feed and host, how many lines arrived and how many of them no job can read.
+
+    Blank lines and headers are expected in metric files, so they do not count as unreadable there.
+    """
+
+    def log(df: DataFrame) -> DataFrame:
+        return df.select("host", logged_time(F.col("line")).isNull().alias("is_bad"))
+
+    def metrics(df: DataFrame, layout: MetricLayout) -> DataFrame:
+        return classify_lines(df, layout).select(layout.key, F.col("line_kind") == "bad").toDF("host", "is_bad")
+
+    feeds = {
+        "access_log": log(lines),
+        "suspect_log": log(suspect_lines),
+        "cpu_files": metrics(cpu_lines, CPU_CSV),
+        "online_files": metrics(online_lines, ONLINE_CSV),
+    }
+    return (
+        stack(feeds, "feed")
+        .groupBy("feed", "host")
+        .agg(F.count("*").alias("n_lines"), F.count_if("is_bad").alias("n_unreadable"))
+        .withColumn("unreadable_share", F.col("n_unreadable") / F.col("n_lines"))
+    )

@@ -9,29 +9,24 @@ from logwarden.functions.text import WORD_TOKENS
 from logwarden.models import evaluation
 from logwarden.models.naive_bayes import NaiveBayesModel, naive_bayes_fit
 from logwarden.models.splits import SEED, TEST_SHARE, split_exact
-from logwarden.models.vocabulary import fit_vocabulary, index_vocabulary, labelled_examples
-from logwarden.sources.archive import load_table
+from logwarden.models.vocabulary import fit_vocabulary, index_vocabulary
+from logwarden.sources.archive import load_examples, load_table
 from logwarden.sources.replay import STREAM_PORTIONS, Replay, backfill
 from logwarden.storage.catalog import open_table
 from logwarden.storage.scratch import output_or_scratch
 from logwarden.streaming.security import latest_model_path, stream_model_updates
 
 
-def archived_examples(spark: SparkSession, archive: str) -> DataFrame:
-    """The archive's usable training examples."""
-    return labelled_examples(load_table(spark, archive, "payload_corpus"))
-
-
 def payload_vocabulary(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Collect, number and save the terms of the corpus."""
     table = open_table(spark, output_or_scratch(spark, output), "vocabulary")
-    table.replace(index_vocabulary(fit_vocabulary(archived_examples(spark, archive))))
+    table.replace(index_vocabulary(fit_vocabulary(load_examples(spark, archive))))
     return table.read()
 
 
 def corpus_holdout_split(spark: SparkSession, archive: str, test: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Which examples are held out: an exact share, chosen at random but repeatably."""
-    return split_exact(archived_examples(spark, archive).select("example_id", "class_label"), ["example_id"], test, seed)
+    return split_exact(load_examples(spark, archive).select("example_id", "class_label"), ["example_id"], test, seed)
 
 
 def attack_model_fit(
@@ -39,13 +34,13 @@ def attack_model_fit(
 ) -> DataFrame:
     """Fit the attack model on all examples, save it in the folder ``model`` and return its parameters."""
     path = posixpath.join(output_or_scratch(spark, output), "model")
-    model = naive_bayes_fit(archived_examples(spark, archive), path, alpha, pattern)
+    model = naive_bayes_fit(load_examples(spark, archive), path, alpha, pattern)
     return model.parameters().select("class_label", "term", "n", "log_weight", "log_prior")
 
 
 def attack_holdout_report(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Save the verdict on each held-out example, and report precision, recall and F1 per class."""
-    examples = archived_examples(spark, archive)
+    examples = load_examples(spark, archive)
     predictions = open_table(spark, output_or_scratch(spark, output), "holdout_predictions")
     predictions.replace(evaluation.holdout_predictions(examples))
     return evaluation.holdout_report(examples, predictions.read())
@@ -53,12 +48,12 @@ def attack_holdout_report(spark: SparkSession, archive: str, output: str | None
 
 def attack_smoothing_search(spark: SparkSession, archive: str) -> DataFrame:
     """Leave-one-out results for several amounts of smoothing."""
-    return evaluation.smoothing_search(archived_examples(spark, archive))
+    return evaluation.smoothing_search(load_examples(spark, archive))
 
 
 def attack_telling_terms(spark: SparkSession, archive: str) -> DataFrame:
     """The twenty terms that speak most for each attack class."""
-    return evaluation.telling_terms(naive_bayes_fit(archived_examples(spark, archive)))
+    return evaluation.telling_terms(naive_bayes_fit(load_examples(spark, archive)))
 
 
 def stream_attack_model_update(

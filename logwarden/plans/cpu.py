@@ -13,6 +13,7 @@ from logwarden.operators import cpu
 from logwarden.operators.messages import ingest_anomaly_json, unpack_anomaly_messages
 from logwarden.operators.metric_lines import CPU_CSV
 from logwarden.operators.ranking import tail_rows
+from logwarden.operators.samples import count_samples
 from logwarden.sinks.outbox import Outbox, sink_anomaly_alerts
 from logwarden.sinks.senders import MESSAGE_SCHEMA, FolderSender, RetryDrill
 from logwarden.sources.archive import load_table
@@ -82,7 +83,7 @@ def alert_delivery(spark: SparkSession, archive: str, output: str | None = None)
     """Rehearse an outage: deliver all alerts to a folder although each first attempt fails, and return what arrived."""
     output = output_or_scratch(spark, output)
     outbox, receiver = Outbox(spark, output), (Folder(spark, output) / "received").create()
-    sink_anomaly_alerts(cpu.cpu_alerts(load_table(spark, archive, "cpu_samples")), outbox)
+    sink_anomaly_alerts(cpu_alert_list(spark, archive), outbox)
     outbox.deliver(RetryDrill(FolderSender(receiver.uri)), max_passes=5, pause_s=0)
     return unpack_anomaly_messages(spark.read.schema(MESSAGE_SCHEMA).json(receiver.path))
 
@@ -92,6 +93,16 @@ def anomaly_inbox(spark: SparkSession, archive: str, output: str | None = None)
     return load_anomaly_posts(load_table(spark, archive, "anomaly_posts"), output_or_scratch(spark, output)).accepted
 
 
+def cpu_sample_counts(spark: SparkSession, archive: str) -> DataFrame:
+    """How many CPU samples each host has sent, usable or not."""
+    return count_samples(load_table(spark, archive, "cpu_samples"), ["host"])
+
+
+def cpu_alert_list(spark: SparkSession, archive: str, after_seq: int | None = None) -> DataFrame:
+    """Each distinct out-of-band reading, optionally only among the samples after a position."""
+    return cpu.cpu_alerts(load_table(spark, archive, "cpu_samples"), after_seq=after_seq)
+
+
 def cpu_alerts_unsent(spark: SparkSession, archive: str) -> DataFrame:
     """The alerts that the service has not received yet."""
     received = ingest_anomaly_json(load_table(spark, archive, "anomaly_posts"))
@@ -111,7 +122,7 @@ def cpu_alert_episodes(spark: SparkSession, archive: str) -> DataFrame:
 
 def cpu_alert_traffic(spark: SparkSession, archive: str) -> DataFrame:
     """Each alert with the traffic and the quarantined requests of the five minutes before it."""
-    alerts = cpu.cpu_alerts(load_table(spark, archive, "cpu_samples")).select(*cpu.READING_KEYS)
+    alerts = cpu_alert_list(spark, archive).select(*cpu.READING_KEYS)
     return cpu.traffic_before_alerts(
         alerts, load_table(spark, archive, "access_log"), load_table(spark, archive, "suspect_log")
     )

@@ -19,6 +19,10 @@ FILE_ALERTS = f"SELECT DISTINCT host, ts, cpu_pct FROM {CPU_LINES} WHERE {_OUT_O
 
 SAMPLE_ALERTS = f"SELECT host, ts, cpu_pct FROM {CPU_ALERTS}"
 
+ALERT_LIST = f"SELECT * FROM {CPU_ALERTS}"
+
+SAMPLE_COUNTS = "SELECT host, count(*) AS n FROM cpu_samples GROUP BY host"
+
 LOADED_SAMPLE_COUNTS = f"""
 SELECT host, count(*) AS n_samples, count(*) FILTER ({_OUT_OF_BAND}) AS n_out_of_band, max(seq) AS last_seq
 FROM cpu_samples GROUP BY host

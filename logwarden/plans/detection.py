@@ -14,8 +14,7 @@ from logwarden.models import detection
 from logwarden.models.naive_bayes import Classifier, naive_bayes_fit
 from logwarden.models.vocabulary import count_vectorize, fit_vocabulary
 from logwarden.operators.access_log import decode_payloads, logged_payloads
-from logwarden.plans.attack_model import archived_examples
-from logwarden.sources.archive import load_table, table_path
+from logwarden.sources.archive import load_examples, load_table, table_path
 from logwarden.sources.files import scan_labelled_corpus, scan_log_text, stream_text_dir
 from logwarden.sources.replay import STREAM_PORTIONS, Replay, backfill, restore_log_files
 from logwarden.storage.catalog import open_table
@@ -25,7 +24,7 @@ from logwarden.streaming import security as live
 
 
 def _classifier(spark: SparkSession, archive: str, pattern: str = WORD_TOKENS) -> Classifier:
-    return Classifier(naive_bayes_fit(archived_examples(spark, archive), pattern=pattern))
+    return Classifier(naive_bayes_fit(load_examples(spark, archive), pattern=pattern))
 
 
 def _model_and_log(spark: SparkSession, archive: str, portions: int) -> tuple[str, Replay]:
@@ -33,7 +32,7 @@ def _model_and_log(spark: SparkSession, archive: str, portions: int) -> tuple[st
     model_path = scratch_folder(spark, "model").path
     _, log = run_together(
         spark,
-        lambda: naive_bayes_fit(archived_examples(spark, archive), model_path),
+        lambda: naive_bayes_fit(load_examples(spark, archive), model_path),
         lambda: Replay(load_table(spark, archive, "access_log"), portions, as_text=True),
     )
     return model_path, log
@@ -46,7 +45,7 @@ def payload_decode(spark: SparkSession, archive: str) -> DataFrame:
 
 def payload_term_counts(spark: SparkSession, archive: str) -> DataFrame:
     """Each logged payload as counts of the terms that the corpus holds."""
-    vocabulary = fit_vocabulary(archived_examples(spark, archive))
+    vocabulary = fit_vocabulary(load_examples(spark, archive))
     return count_vectorize(logged_payloads(load_table(spark, archive, "access_log")), vocabulary, ["seq"])
 
 
@@ -74,6 +73,16 @@ def quarantine_merge(spark: SparkSession, archive: str, output: str | None = Non
     return quarantine.add(suspects).select("decoded", "attack_type", "seq", "host")
 
 
+def distinct_suspects(spark: SparkSession, archive: str) -> DataFrame:
+    """Each distinct suspect request of the log, with its class and first arrival; nothing is stored."""
+    return detection.detect_attacks(load_table(spark, archive, "access_log"), _classifier(spark, archive))
+
+
+def quarantine_audit(spark: SparkSession, archive: str) -> DataFrame:
+    """The unlabelled lines of the archived quarantine by class, to see how many were false alarms."""
+    return detection.audit_quarantine(load_table(spark, archive, "suspect_log"), _classifier(spark, archive))
+
+
 def attack_payload_scores(spark: SparkSession, archive: str) -> DataFrame:
     """The score of each distinct logged payload for each class."""
     payloads = detection.payload_tallies(load_table(spark, archive, "access_log"))
@@ -90,14 +99,14 @@ def attack_model_with_punctuation(spark: SparkSession, archive: str) -> DataFram
 
 def classifier_blind_spots(spark: SparkSession, archive: str) -> DataFrame:
     """The logged payloads of which the model knows no token."""
-    vocabulary = fit_vocabulary(archived_examples(spark, archive))
+    vocabulary = fit_vocabulary(load_examples(spark, archive))
     return detection.blind_spots(load_table(spark, archive, "access_log"), vocabulary)
 
 
 def unusual_payload_ranking(spark: SparkSession, archive: str) -> DataFrame:
     """The payloads that pass as normal, the least ordinary first, to reveal new kinds of attack."""
     lines = load_table(spark, archive, "access_log")
-    return detection.unusual_payloads(lines, archived_examples(spark, archive), _classifier(spark, archive))
+    return detection.unusual_payloads(lines, load_examples(spark, archive), _classifier(spark, archive))
 
 
 def attack_timeline(spark: SparkSession, archive: str) -> DataFrame:

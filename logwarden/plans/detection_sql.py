@@ -6,6 +6,7 @@ from logwarden.plans.shared_sql import (
     SPLIT_EXAMPLES,
     WORDS_AND_PUNCTUATION,
     parsed,
+    payload_of,
     scores,
     tokens,
     verdicts,
@@ -33,10 +34,17 @@ SELECT decoded, payload, count(*) AS n_lines, attack_type,
 FROM requests JOIN {verdicts("requests", SPLIT_EXAMPLES)} USING (payload) GROUP BY decoded, payload, attack_type
 """
 
-UNKNOWN_SUSPECTS = f"""
+FIRST_SIGHTINGS = f"""
 WITH {_CLASSIFIED}
-SELECT decoded, attack_type, min(seq) AS seq, arg_min(host, seq) AS host
-FROM suspects WHERE decoded NOT IN (SELECT line FROM suspect_log) GROUP BY decoded, attack_type
+SELECT decoded, attack_type, min(seq) AS seq, arg_min(host, seq) AS host FROM suspects GROUP BY decoded, attack_type
+"""
+
+UNKNOWN_SUSPECTS = f"SELECT * FROM ({FIRST_SIGHTINGS}) WHERE decoded NOT IN (SELECT line FROM suspect_log)"
+
+QUARANTINE_BY_CLASS = f"""
+WITH quarantined AS MATERIALIZED (SELECT host, {payload_of("line")} AS payload FROM suspect_log)
+SELECT host, attack_type, count(*) AS n_lines, n_lines / sum(n_lines) OVER (PARTITION BY host) AS share
+FROM quarantined JOIN {verdicts("quarantined")} USING (payload) GROUP BY host, attack_type
 """
 
 DISTINCT_SUSPECTS = f"WITH {_CLASSIFIED} SELECT DISTINCT decoded, payload, attack_type FROM suspects"

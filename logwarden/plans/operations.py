@@ -31,11 +31,17 @@ def sample_gaps(spark: SparkSession, archive: str) -> DataFrame:
     return health.metric_gaps(load_table(spark, archive, "cpu_samples"), load_table(spark, archive, "online_samples"))
 
 
+def raw_line_quality(spark: SparkSession, archive: str) -> DataFrame:
+    """The share of unreadable lines in each host's raw feeds, to find broken writers."""
+    names = ("access_log", "suspect_log", "cpu_csv_lines", "online_csv_lines")
+    return health.line_quality(*(load_table(spark, archive, name) for name in names))
+
+
 def host_health_panel(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Build and save the hourly table behind the monitoring panel."""
-    feeds = (load_table(spark, archive, name) for name in ("api_requests", "cpu_samples", "suspect_log", "online_samples"))
+    names = ("api_requests", "cpu_samples", "suspect_log", "online_samples")
     panel = open_table(spark, output_or_scratch(spark, output), "health_panel")
-    panel.replace(health.hourly_health(*feeds))
+    panel.replace(health.hourly_health(*(load_table(spark, archive, name) for name in names)))
     return panel.read()
 
 

@@ -1,6 +1,14 @@
 """DuckDB SQL for the results of ``logwarden.plans.operations``."""
 
-from logwarden.plans.shared_sql import CPU_SAMPLES, ONLINE_SAMPLES, REQUESTS, SUSPECT_LOG
+from logwarden.plans.shared_sql import (
+    CPU_LINES,
+    CPU_SAMPLES,
+    ONLINE_LINES,
+    ONLINE_SAMPLES,
+    REQUESTS,
+    SUSPECT_LOG,
+    parsed,
+)
 
 LATEST_READINGS = f"""
 SELECT *
@@ -18,6 +26,16 @@ SELECT metric, host, lag(gap_end) OVER (PARTITION BY metric, host ORDER BY gap_e
 FROM times QUALIFY gap_s > 300
 """
 
+LINE_QUALITY = f"""
+WITH lines(feed, host, is_bad) AS (
+    SELECT 'access_log', host, NOT is_valid FROM {parsed("access_log")}
+    UNION ALL SELECT 'suspect_log', host, NOT is_valid FROM {parsed("suspect_log")}
+    UNION ALL SELECT 'cpu_files', host, line_kind = 'bad' FROM {CPU_LINES}
+    UNION ALL SELECT 'online_files', site, line_kind = 'bad' FROM {ONLINE_LINES})
+SELECT feed, host, count(*) AS n_lines, count(*) FILTER (is_bad) AS n_unreadable, avg(is_bad::INT) AS unreadable_share
+FROM lines GROUP BY feed, host
+"""
+
 HEALTH_PANEL = f"""
 WITH feeds AS (
     SELECT host, started_at AS ts, request_id, latency_s FROM {REQUESTS}

@@ -37,3 +37,8 @@ def table_path(archive: str, name: str) -> str:
 def load_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """Read one table of the archive with its declared schema."""
     return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(archive, name))
+
+
+def load_examples(spark: SparkSession, archive: str) -> DataFrame:
+    """The archive's training examples that have both a payload and a label."""
+    return load_table(spark, archive, "payload_corpus").dropna()

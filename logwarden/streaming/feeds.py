@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.jobs.shipper import LineShipper
 from logwarden.sources.files import stream_parquet_dir, stream_text_dir
-from logwarden.storage.scratch import scratch_scope
 from logwarden.streaming.runner import start_timer
 
 FEED_KINDS = ("text", "growing", "parquet")
@@ -41,14 +40,9 @@ class Feed:
         shipped = self._shipper(spark, spool).lines.folder.create()
         return stream_parquet_dir(spark, shipped.path, schema.format("host")).withColumnRenamed("host", key)
 
-    def start(self, spark: SparkSession, spool: str, every: str | None) -> StreamingQuery | None:
-        """For a growing feed, ship what is there now and, given ``every``, return a timer that keeps shipping."""
-        if self.kind != "growing":
-            return None
-        shipper = self._shipper(spark, spool)
-        with scratch_scope(spark):
-            shipper.ship()
-        return start_timer(spark, spool, "shipper", shipper.ship, every) if every else None
+    def start_shipping(self, spark: SparkSession, spool: str, every: str | None) -> StreamingQuery | None:
+        """Ship what a growing feed holds now and, given ``every``, return a timer that keeps shipping."""
+        return start_timer(spark, spool, "shipper", self._shipper(spark, spool).ship, every)
 
     def _shipper(self, spark: SparkSession, spool: str) -> LineShipper:
         return LineShipper(spark, self.path, spool, self.base_date)

@@ -80,8 +80,14 @@ def stream_to_table(stream: DataFrame, output: str, name: str, every: str | None
     return start_job(stream, output, name, handle, every, mode)
 
 
-def start_timer(spark: SparkSession, output: str, name: str, action: Callable[[], object], every: str) -> StreamingQuery:
-    """Run an action on a streaming trigger, so that it is watched and stopped like any other job."""
+def start_timer(
+    spark: SparkSession, output: str, name: str, action: Callable[[], object], every: str | None
+) -> StreamingQuery | None:
+    """Run an action now and then, given ``every``, on a trigger that is watched and stopped like any job."""
+    with scratch_scope(spark):
+        action()
+    if every is None:
+        return None
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start_job(ticks, output, name, lambda _ticks, _cycle: action(), every)
 

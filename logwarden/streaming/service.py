@@ -1,15 +1,13 @@
-"""The monitoring service: the live jobs side by side, from one configuration, restarted when they stop."""
+"""The monitoring service: the live jobs side by side, from one configuration."""
 
-import logging
 import posixpath
-import time
 import tomllib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from pathlib import Path
+from typing import Self
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,33 +17,48 @@ from logwarden.jobs.cpu_monitor import CpuMonitor
 from logwarden.jobs.forecaster import Forecaster
 from logwarden.jobs.quarantine import ensure_model
 from logwarden.operators.frames import stack
+from logwarden.sinks.outbox import Outbox
 from logwarden.sinks.senders import sender_for
 from logwarden.sources.files import scan_labelled_corpus, stream_text_dir
 from logwarden.storage.catalog import open_table
 from logwarden.storage.folders import Folder
 from logwarden.streaming.feeds import Feed
 from logwarden.streaming.metrics import stream_cpu_monitor, stream_forecast_refresh
+from logwarden.streaming.runner import start_timer
 from logwarden.streaming.security import stream_attack_detection, stream_suspect_fields
+from logwarden.streaming.supervisor import SupervisedJob, Supervisor
 from logwarden.streaming.traffic import stream_symbol_counts, stream_top_symbol
 
-log = logging.getLogger(__name__)
-
-# Seconds between the cycles of each job.
+# The jobs, each with the table that shows its work.
+RESULT_TABLES = {
+    "live_counts": "symbol_counts",
+    "popularity": "symbol_leaders",
+    "cpu_alerts": "cpu_alerts",
+    "forecast": "prediction_history",
+    "detection": "quarantine",
+    "tracking": "tracked_suspects",
+}
+# Seconds between the cycles of each job, and of the two helpers that serve them.
 DEFAULT_INTERVALS = {
     "live_counts": 1,
     "popularity": 10,
-    "detection": 5,
-    "tracking": 5,
     "cpu_alerts": 5,
     "forecast": 300,
+    "detection": 5,
+    "tracking": 5,
     "shipping": 5,
+    "delivery": 5,
 }
-_MAX_RESTART_PAUSE_S = 300
 
 
 @dataclass(frozen=True)
 class ServiceConfig:
-    """Locations and settings of the service. A job runs if its inputs are given and ``jobs`` allows it."""
+    """Locations and settings of the service. A job runs if it is among ``jobs`` and its inputs are given.
+
+    Detection loads ``model`` or, if that is missing, fits one on ``corpus``. It writes to the text
+    folder ``quarantine``, which tracking follows, ``tracker_files`` files per cycle. Alerts and levels
+    go to ``receiver``, a base URL or a folder; without one they wait in their outboxes.
+    """
 
     output: str
     access_log: Feed | None = None
@@ -55,7 +68,7 @@ class ServiceConfig:
     model: str | None = None
     quarantine: str | None = None
     receiver: str | None = None
-    jobs: tuple[str, ...] = tuple(DEFAULT_INTERVALS)
+    jobs: Sequence[str] = tuple(RESULT_TABLES)
     intervals: Mapping[str, float] = field(default_factory=dict)
     band: Band = CPU_BAND
     threshold: float = HIGH_ACTIVITY
@@ -65,144 +78,80 @@ class ServiceConfig:
     max_failures: int | None = None
 
     def __post_init__(self) -> None:
-        if unknown := {*self.jobs, *self.intervals} - set(DEFAULT_INTERVALS):
+        if unknown := (set(self.jobs) - set(RESULT_TABLES)) | (set(self.intervals) - set(DEFAULT_INTERVALS)):
             raise ValueError(f"unknown jobs: {sorted(unknown)}")
         if any(feed and feed.kind == "text" for feed in (self.cpu_files, self.online_files)):
             raise ValueError("metric lines must keep their order: use a growing or a parquet feed")
 
     @classmethod
-    def from_toml(cls, path: str) -> "ServiceConfig":
+    def from_toml(cls, path: str) -> Self:
         """Read a configuration whose keys are the fields of this class."""
         settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         nested = {"access_log": Feed, "cpu_files": Feed, "online_files": Feed, "band": Band}
         return cls(**{key: nested[key](**value) if key in nested else value for key, value in settings.items()})
 
 
-@dataclass
-class _Job:
-    """One supervised job: how to start it with a given pause, and the table that shows its work."""
-
-    start: Callable[[str | None], StreamingQuery | None]
-    output: str
-    table: str
-    interval_s: float
-    query: StreamingQuery | None = None
-    n_starts: int = 0
-    n_failures: int = 0
-    not_before: float = 0.0
-
-    @property
-    def is_running(self) -> bool:
-        return self.query is not None and self.query.isActive
-
-
-class MonitoringService:
-    """Runs the configured jobs in one Spark application, each with its own folder, checkpoint and timer."""
+class MonitoringService(Supervisor):
+    """Supervises the configured jobs. Each has its own timer, and its own folder under the output folder."""
 
     def __init__(self, spark: SparkSession, config: ServiceConfig) -> None:
         self.spark = spark
         self.config = config
-        self.sender = sender_for(config.receiver) if config.receiver else None
-        # In the order in which data flows, so that one pass over them catches up with all input.
-        self.jobs: dict[str, _Job] = {}
-        for name in ("access_log", "cpu_files", "online_files"):
-            feed = getattr(config, name)
-            if feed and feed.kind == "growing":
-                self._add(name, "shipped_lines", partial(feed.start, spark), timer="shipping")
-        available = {
-            "live_counts": (config.access_log, "symbol_counts", self._start_live_counts),
-            "popularity": (config.access_log, "symbol_leaders", self._start_popularity),
-            "cpu_alerts": (config.cpu_files, "cpu_alerts", self._start_cpu_alerts),
-            "forecast": (config.online_files, "prediction_history", self._start_forecast),
-            "detection": (config.access_log and (config.corpus or config.model), "quarantine", self._start_detection),
-            "tracking": (config.quarantine, "tracked_suspects", self._start_tracking),
-        }
-        for name, (has_input, table, start) in available.items():
-            if has_input and name in config.jobs:
-                self._add(name, table, start, timer=name)
-
-    def __enter__(self) -> "MonitoringService":
-        return self
-
-    def __exit__(self, *_error: object) -> None:
-        self.stop()
-
-    def revive(self) -> None:
-        """Start every job that is not running.
-
-        One that keeps failing without finishing a cycle waits twice as long each time. If the
-        configuration sets ``max_failures``, the service gives up after that many.
-        """
-        for name, job in self.jobs.items():
-            if job.is_running or time.monotonic() < job.not_before:
-                continue
-            if job.query:
-                log.warning("job %s has stopped: %s", name, job.query.exception())
-            if job.query and job.query.lastProgress:
-                job.n_failures = 0
-            if job.n_failures == self.config.max_failures:
-                raise RuntimeError(f"job {name} has failed {job.n_failures} times in a row")
-            job.not_before = time.monotonic() + min(2**job.n_failures - 1, _MAX_RESTART_PAUSE_S)
-            job.n_failures += 1
-            job.n_starts += 1
-            job.query = None
-            try:
-                job.query = job.start(f"{round(job.interval_s * 1000)} milliseconds")
-            except (PySparkException, OSError):
-                log.exception("job %s could not be started", name)
-
-    def run(self, until: Callable[[], bool] = lambda: False, check_s: float = 1.0) -> None:
-        """Keep all jobs running on their timers until the condition holds, by default for ever."""
-        self.revive()
-        while not until():
-            time.sleep(check_s)
-            self.revive()
-
-    def has_caught_up(self) -> bool:
-        """Wait until each running job has consumed its input, and tell whether all of them were running."""
-        for job in self.jobs.values():
-            if not job.is_running:
-                return False
-            if job.table != "shipped_lines":
-                try:
-                    job.query.processAllAvailable()
-                except PySparkException:
-                    return False
-        return True
-
-    def run_once(self) -> None:
-        """Let each job in turn catch up with its input and end. A failure is raised, not retried."""
-        for job in self.jobs.values():
-            job.n_starts += 1
-            job.query = job.start(None)
-            if job.query:
-                job.query.awaitTermination()
-
-    def stop(self) -> None:
-        """Stop all jobs. Their checkpoints let a later run go on from here."""
-        for job in self.jobs.values():
-            if job.query:
-                job.query.stop()
+        main_jobs = self._main_jobs()
+        if not main_jobs:
+            raise ValueError("the configuration gives no job its inputs")
+        super().__init__(self._shippers() | main_jobs | self._deliveries(main_jobs), config.max_failures)
 
     def status(self) -> DataFrame:
-        """Per ``job``: its interval, how often it was started, and its main table with that table's row count."""
-        counts = {
-            name: open_table(self.spark, job.output, job.table)
-            .read()
-            .agg(
+        """Per ``job``: its interval, how often it was started, and its result table with that table's size."""
+
+        def summary(name: str) -> DataFrame:
+            job, table = self.jobs[name], RESULT_TABLES[name]
+            rows = open_table(self.spark, self._folder(name), table).read()
+            return rows.agg(
                 F.lit(float(job.interval_s)).alias("interval_s"),
                 F.lit(job.n_starts).alias("n_starts"),
-                F.lit(job.table).alias("result_table"),
+                F.lit(table).alias("result_table"),
                 F.count("*").alias("n_rows"),
             )
-            for name, job in self.jobs.items()
+
+        summaries = {name: summary(name) for name in RESULT_TABLES if name in self.jobs}
+        return stack(summaries, "job").select("job", "interval_s", "n_starts", "result_table", "n_rows")
+
+    def _main_jobs(self) -> dict[str, SupervisedJob]:
+        config = self.config
+        candidates = {
+            "live_counts": (config.access_log, self._start_live_counts),
+            "popularity": (config.access_log, self._start_popularity),
+            "cpu_alerts": (config.cpu_files, self._start_cpu_alerts),
+            "forecast": (config.online_files, self._start_forecast),
+            "detection": (config.access_log and (config.corpus or config.model), self._start_detection),
+            "tracking": (config.quarantine, self._start_tracking),
+        }
+        return {
+            name: self._job(name, partial(start, self._folder(name)))
+            for name, (has_inputs, start) in candidates.items()
+            if has_inputs and name in config.jobs
         }
-        return stack(counts, "job").select("job", "interval_s", "n_starts", "result_table", "n_rows")
 
-    def _add(self, name: str, table: str, start: Callable[..., StreamingQuery | None], timer: str) -> None:
-        output = self._folder(name)
-        interval_s = self.config.intervals.get(timer, DEFAULT_INTERVALS[timer])
-        self.jobs[name] = _Job(partial(start, output), output, table, interval_s)
+    def _shippers(self) -> dict[str, SupervisedJob]:
+        feeds = {name: getattr(self.config, name) for name in ("access_log", "cpu_files", "online_files")}
+        return {
+            f"{name}_shipping": self._job("shipping", partial(feed.start_shipping, self.spark, self._folder(name)))
+            for name, feed in feeds.items()
+            if feed and feed.kind == "growing"
+        }
+
+    def _deliveries(self, main_jobs: Mapping[str, SupervisedJob]) -> dict[str, SupervisedJob]:
+        return {
+            f"{name}_delivery": self._job("delivery", partial(self._start_delivery, self._folder(name)))
+            for name in ("cpu_alerts", "forecast")
+            if self.config.receiver and name in main_jobs
+        }
+
+    def _job(self, kind: str, start: Callable[[str | None], StreamingQuery | None]) -> SupervisedJob:
+        interval_s = self.config.intervals.get(kind, DEFAULT_INTERVALS[kind])
+        return SupervisedJob(start, interval_s, is_timer=kind not in RESULT_TABLES)
 
     def _folder(self, name: str) -> str:
         return posixpath.join(self.config.output, name)
@@ -216,6 +165,14 @@ class MonitoringService:
     def _start_popularity(self, output: str, every: str | None) -> StreamingQuery:
         return stream_top_symbol(self._lines("access_log"), output, every)
 
+    def _start_cpu_alerts(self, output: str, every: str | None) -> StreamingQuery:
+        monitor = CpuMonitor(self.spark, output, self.config.band)
+        return stream_cpu_monitor(self._lines("cpu_files"), monitor, every, self.config.skip_existing)
+
+    def _start_forecast(self, output: str, every: str | None) -> StreamingQuery:
+        forecaster = Forecaster(self.spark, output, self.config.threshold)
+        return stream_forecast_refresh(self._lines("online_files", key="site"), forecaster, every)
+
     def _start_detection(self, output: str, every: str | None) -> StreamingQuery:
         model_path = self.config.model or posixpath.join(output, "model")
         if self.config.corpus:
@@ -227,10 +184,6 @@ class MonitoringService:
         lines = stream_text_dir(self.spark, folder.path, self.config.tracker_files)
         return stream_suspect_fields(lines, output, every, self.config.console_rows)
 
-    def _start_cpu_alerts(self, output: str, every: str | None) -> StreamingQuery:
-        monitor = CpuMonitor(self.spark, output, self.config.band, self.sender)
-        return stream_cpu_monitor(self._lines("cpu_files"), monitor, every, self.config.skip_existing)
-
-    def _start_forecast(self, output: str, every: str | None) -> StreamingQuery:
-        forecaster = Forecaster(self.spark, output, self.config.threshold, sender=self.sender)
-        return stream_forecast_refresh(self._lines("online_files", key="site"), forecaster, every)
+    def _start_delivery(self, output: str, every: str | None) -> StreamingQuery | None:
+        deliver = partial(Outbox(self.spark, output).deliver, sender_for(self.config.receiver))
+        return start_timer(self.spark, output, "delivery", deliver, every)

@@ -1,16 +1,22 @@
 """Helpers shared by the tests."""
 
 import datetime
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.sources.archive import SCHEMAS, table_path
+from logwarden.storage.folders import Folder
 
 START = datetime.datetime(2025, 1, 5, tzinfo=datetime.UTC)
 
@@ -103,3 +109,47 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before(table: str) -> Iterator[None]:
+    """Expect the enclosed job to be stopped when it is about to publish into a folder of this name."""
+    move = Folder.move_to
+
+    def move_or_stop(source: Folder, target: Folder) -> None:
+        if f"/{table}/" in target.path:
+            raise Stopped(table)
+        move(source, target)
+
+    with mock.patch.object(Folder, "move_to", move_or_stop), pytest.raises((Stopped, StreamingQueryException)) as raised:
+        yield
+    assert raised.type is Stopped or Stopped.__name__ in str(raised.value)
+
+
+def lines_frame(spark: SparkSession, lines: Sequence[str], first_seq: int = 0) -> DataFrame:
+    """Log lines of one host, numbered in order."""
+    numbered = [(seq, "web", line) for seq, line in enumerate(lines, first_seq)]
+    return spark.createDataFrame(numbered, SCHEMAS["access_log"])
+
+
+def cpu_lines_frame(spark: SparkSession, lines: Sequence[str], first_seq: int = 0) -> DataFrame:
+    """The lines of one CPU file that was begun on the tests' first day, numbered in order."""
+    numbered = [(seq, 1, "web", START.date(), line) for seq, line in enumerate(lines, first_seq)]
+    return spark.createDataFrame(numbered, SCHEMAS["cpu_csv_lines"])
+
+
+def apply(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, kind: str = "string") -> list:
+    """A column function's result for each value."""
+    df = spark.createDataFrame(list(enumerate(values)), f"seq int, value {kind}")
+    return column(df.withColumn("result", function(F.col("value"))), "result")
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
