@@ -213,6 +213,7 @@ def _add_batch_commands(add_command: Callable[[str, Command], argparse.ArgumentP
 
     reports = available_reports()
     parser = add_command("report", _report)
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
     parser.epilog = "\n".join(f"{name}\n    {report.__doc__.splitlines()[0]}" for name, report in reports.items())
     parser.add_argument("name", choices=reports, metavar="name", help="one of the reports below")
     parser.add_argument("archive", help="folder of Parquet tables")
@@ -227,9 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add_command(name: str, command: Command) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(
-            name, help=command.__doc__, description=command.__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
-        )
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 

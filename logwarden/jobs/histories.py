@@ -50,8 +50,8 @@ def update_request_history(requests: DataFrame, output: str) -> None:
     spark = requests.sparkSession
     history, clears = (open_table(spark, output, name) for name in ("request_history", "history_clears"))
     is_clearing = (F.col("http_method") == CLEAR_METHOD) & (F.col("url_path") == CLEAR_PATH)
-    clearings = requests.where(is_clearing).withColumnRenamed("request_id", "cleared_by")
-    clears.replace(append_history(clears.read(), clearings).groupBy("host").agg(F.max("cleared_by").alias("cleared_by")))
+    clearings = append_history(clears.read(), requests.where(is_clearing).withColumnRenamed("request_id", "cleared_by"))
+    clears.replace(clearings.groupBy("host").agg(F.max("cleared_by").alias("cleared_by")))
 
     is_kept = F.col("cleared_by").isNull() | (F.col("request_id") > F.col("cleared_by"))
     candidates = lookup(append_history(history.read(), price_requests(requests)), clears.read(), ["host"])

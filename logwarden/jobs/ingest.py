@@ -24,14 +24,14 @@ class Loaded(NamedTuple):
     rejected: DataFrame
 
 
-def _load(parsed: DataFrame, is_good: Column, output: str, tables: Sequence[str], keys: Sequence[str] = ("seq",)) -> Loaded:
+def _load(parsed: DataFrame, is_good: Column, output: str, tables: Sequence[str]) -> Loaded:
     spark = parsed.sparkSession
     accepted, rejected = (open_table(spark, output, name) for name in tables)
     return Loaded(
         *run_together(
             spark,
-            lambda: accepted.append_unseen(parsed.where(is_good), keys, clustered_by="seq"),
-            lambda: rejected.append_unseen(parsed.where(~is_good), keys, clustered_by="seq"),
+            lambda: accepted.append_unseen(parsed.where(is_good), ["seq"], clustered_by="seq"),
+            lambda: rejected.append_unseen(parsed.where(~is_good), ["seq"], clustered_by="seq"),
         )
     )
 

@@ -25,7 +25,7 @@ def filter_suspects(classified: DataFrame, normal: str = NORMAL_CLASS) -> DataFr
 
 def suspect_lines(lines: DataFrame, classifier: Classifier, normal: str = NORMAL_CLASS) -> DataFrame:
     """The raw lines whose payload is classed as an attack, with ``decoded``, ``payload`` and ``attack_type``."""
-    return naive_bayes_predict(logged_payloads(lines), classifier, keep=F.col("attack_type") != normal)
+    return filter_suspects(naive_bayes_predict(logged_payloads(lines), classifier), normal)
 
 
 def detect_attacks(lines: DataFrame, classifier: Classifier) -> DataFrame:
@@ -102,12 +102,12 @@ def payload_tallies(lines: DataFrame) -> DataFrame:
 def compare_classifiers(lines: DataFrame, old: Classifier, new: Classifier) -> DataFrame:
     """How many logged lines and payloads get each pair of verdicts from two classifiers."""
     payloads = payload_tallies(lines)
-    judged = with_payload_key(payloads)
-    for name, classifier in (("old_type", old), ("new_type", new)):
-        verdicts = classifier.verdicts(payloads).select("payload_key", F.col("attack_type").alias(name))
-        judged = judged.join(verdicts, "payload_key")
-    return judged.groupBy("old_type", "new_type").agg(
-        F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_payloads")
+    before = old.verdicts(payloads, keep=["n_lines"]).withColumnRenamed("attack_type", "old_type")
+    after = new.verdicts(payloads).select("payload_key", F.col("attack_type").alias("new_type"))
+    return (
+        before.join(after, "payload_key")
+        .groupBy("old_type", "new_type")
+        .agg(F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_payloads"))
     )
 
 

@@ -22,10 +22,12 @@ _DECIMALS = 9
 
 def _distances(centres: Sequence[Centre]) -> Column:
     """The squared distance from the array ``_point`` to each centre."""
-    return F.transform(
-        F.from_json(F.lit(str([list(centre) for centre in centres])), "array<array<double>>"),
-        lambda centre: F.aggregate(F.zip_with("_point", centre, lambda a, b: a - b), F.lit(0.0), lambda s, d: s + d * d),
-    )
+
+    def distance(centre: Centre) -> Column:
+        offsets = [F.col("_point")[i] - coordinate for i, coordinate in enumerate(centre)]
+        return sum(offset * offset for offset in offsets)
+
+    return F.array(*map(distance, centres))
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:

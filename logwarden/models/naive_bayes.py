@@ -10,14 +10,14 @@ in one process.
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.text import WORD_TOKENS, text_key, tokenize_payload
-from logwarden.operators.joins import Lookup, lookup
+from logwarden.operators.joins import Lookup
 from logwarden.storage.folders import Folder
 from logwarden.storage.scratch import scratch_folder
 
@@ -181,21 +181,20 @@ class Classifier:
         weights = model.counts_by_term().select("term", F.array(*log_weights).cast("array<double>").alias("weights"))
         self._weights = Lookup(weights, ["term"])
 
-    def verdicts(self, payloads: DataFrame) -> DataFrame:
+    def verdicts(self, payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Judge distinct payloads: ``payload_key``, ``scores`` by label, ``is_informed`` and ``attack_type``.
 
-        A payload without a known token is not informed; the class sizes alone decide it.
+        A payload without a known token is not informed; the class sizes alone decide it. The columns
+        in ``keep`` are passed on, and should be small, since each token carries them.
         """
-        tokens = with_payload_key(payloads).select(
-            "payload_key", F.explode_outer(tokenize_payload("payload", self.model.pattern)).alias("term")
-        )
+        terms = F.explode_outer(tokenize_payload("payload", self.model.pattern))
         scores = [
             self.model.log_prior(label) + F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0))
             for i, label in enumerate(self.labels)
         ]
         return (
-            self._weights.join(tokens)
-            .groupBy("payload_key")
+            self._weights.join(with_payload_key(payloads).select("payload_key", *keep, terms.alias("term")))
+            .groupBy("payload_key", *keep)
             .agg(F.array(*scores).cast("array<double>").alias("scores"), (F.count("weights") > 0).alias("is_informed"))
             .withColumn("attack_type", best_label(self.labels, F.col("scores")))
         )
@@ -215,12 +214,9 @@ def with_payload_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("payload_key", text_key(F.col("payload")))
 
 
-def naive_bayes_predict(rows: DataFrame, classifier: Classifier, keep: Column | None = None) -> DataFrame:
-    """Add the likeliest ``attack_type`` to rows with a ``payload``, scoring each distinct payload once.
-
-    ``keep``, a condition on ``attack_type``, drops the other rows within the join rather than after it.
-    """
-    verdicts = classifier.verdicts(rows.select("payload").distinct()).select("payload_key", "attack_type")
-    if keep is not None:
-        verdicts = verdicts.where(keep)
-    return lookup(with_payload_key(rows), verdicts, ["payload_key"], "inner").select(*rows.columns, "attack_type")
+def naive_bayes_predict(rows: DataFrame, classifier: Classifier) -> DataFrame:
+    """Add the likeliest ``attack_type`` to the rows that have a ``payload``, scoring each distinct one once."""
+    payloads = rows.groupBy("payload").agg(F.count("*").alias("_n_rows"))
+    verdicts = classifier.verdicts(payloads, keep=["_n_rows"]).select("payload_key", "attack_type", "_n_rows")
+    by_payload = Lookup(verdicts, ["payload_key"], frequency="_n_rows")
+    return by_payload.join(with_payload_key(rows), "inner").select(*rows.columns, "attack_type")

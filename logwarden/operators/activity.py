@@ -97,9 +97,9 @@ def audit_levels(
 ) -> DataFrame:
     """Count each site's published ``low`` and ``high`` levels by the level that really followed."""
     levels = ("low", "high")
-    published = predictions.where(F.col("level").isin(*levels)).select("site", F.col("received_at").alias("ts"), "level")
+    posted = predictions.where(F.col("level").isin(*levels)).select("site", F.col("received_at").alias("ts"), "level")
     seconds = per_second(
-        samples.select("site", "ts", "online").unionByName(published, allowMissingColumns=True),
+        samples.select("site", "ts", "online").unionByName(posted, allowMissingColumns=True),
         ["site"],
         tallies={level: F.count_if(F.col("level") == level) for level in levels},
     )

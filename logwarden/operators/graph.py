@@ -48,9 +48,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     for step in count():
-        trees = edges.hint("rebalance", "target").mapInPandas(
-            partial(_spanning_forests, step=step), "node string, root string"
-        )
+        # Sorted, so that a task that is run again after a lost executor builds the same forests.
+        arranged = edges.hint("rebalance", "target").sortWithinPartitions("target", "source")
+        trees = arranged.mapInPandas(partial(_spanning_forests, step=step), "node string, root string")
         # A node has one row per forest that holds it, so this window is small for hubs too.
         forest = materialize(trees.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         levels.append(forest.select("node", "component").distinct())

@@ -96,7 +96,7 @@ def demand_against_market(lines: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def quotes_at_request_time(lines: DataFrame, quotes: DataFrame) -> DataFrame:
     """Give each logged request the newest of ``fetched_quotes`` known at its time, and that quote's age."""
-    requests = materialize(timed_symbols(lines).select("seq", "symbol", "ts")).withColumn("second", F.unix_seconds("ts"))
+    requests = materialize(timed_symbols(lines).select("seq", "symbol", F.unix_seconds("ts").alias("second")))
     # Logged times are whole seconds, so a quote counts from the first whole second that it does not follow.
     known_from = F.unix_seconds(F.timestamp_micros(F.unix_micros("fetched_at") + (MICROS_PER_SECOND - 1)))
     precedence = F.struct("fetched_at", "seq", *_prominence(), -F.col("pos"))
@@ -107,7 +107,7 @@ def quotes_at_request_time(lines: DataFrame, quotes: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct("asset_id", "price_usd", "second"), precedence).alias("quote"))
     )
     answers = as_of_join(requests.select("symbol", "second").distinct(), prices, ["symbol"], "quote")
-    age = F.col("second") - F.col("quote.second")
+    age = (F.col("second") - F.col("quote.second")).alias("age_s")
     return lookup(requests, answers.dropna(subset=["quote"]), ["symbol", "second"]).select(
-        "seq", "symbol", "ts", "quote.asset_id", "quote.price_usd", age.alias("age_s")
+        "seq", "symbol", F.timestamp_seconds("second").alias("ts"), "quote.asset_id", "quote.price_usd", age
     )

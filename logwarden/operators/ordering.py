@@ -17,6 +17,8 @@ from logwarden.storage.scratch import materialize
 
 _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 16_384
+_SAMPLES_PER_BLOCK = 20
+_MIN_SAMPLES = 500
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -31,14 +33,17 @@ def _number_array(numbers: Sequence[float], element_type: str = "double") -> Col
     return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")
 
 
-def quantile_cuts(df: DataFrame, position: Column) -> list[float]:
+def quantile_cuts(df: DataFrame, position: Column, blocks: int | None = None) -> list[float]:
     """Values that cut a numeric column into blocks of about equally many rows, however it is spread.
 
-    This reads the column once. The cuts affect balance only, never results.
+    By default there are a few blocks per shuffle partition. The cuts come from a sample of bounded
+    size; they affect balance only, never results. A frame without values has none.
     """
-    count = min(_BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_BLOCKS)
-    shares = _number_array([i / count for i in range(1, count)])
-    return sorted(set(df.agg(F.percentile_approx(position.cast("double"), shares, 2 * count)).first()[0] or []))
+    blocks = blocks or min(_BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_BLOCKS)
+    wanted = max(_SAMPLES_PER_BLOCK * blocks, _MIN_SAMPLES)
+    sampled = df.select(position.cast("double")).sample(wanted / max(df.count(), wanted), seed=0)
+    values = sorted(value for (value,) in sampled.dropna().collect())
+    return [values[len(values) * i // blocks] for i in range(1, blocks)] if values else []
 
 
 def block_number(position: Column, cuts: Sequence[float]) -> Column:

@@ -38,8 +38,8 @@ def online_history_append(spark: SparkSession, archive: str, output: str | None
 def history_json_export(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Export each site's samples in order of arrival to the folder ``json``, and return the records."""
     path = posixpath.join(output_or_scratch(spark, output), "json")
-    exported = export_history_json(load_table(spark, archive, "online_samples"), path, HISTORY_FORMATS["online_samples"])
-    return exported.select(
+    history = load_table(spark, archive, "online_samples")
+    return export_history_json(history, path, HISTORY_FORMATS["online_samples"]).select(
         "site", F.col("position").alias("pos"), "seq", F.to_json("record", KEEP_NULL_MEMBERS).alias("json_text")
     )
 

@@ -62,7 +62,8 @@ def stream_attack_model_update(
     """Backfill the live model, and return its parameters for the classes and terms seen together."""
     output = output_or_scratch(spark, output)
     corpus = load_table(spark, archive, "payload_corpus")
-    backfill(lambda examples: stream_model_updates(examples, output, every=None), Replay(corpus, portions, "example_id"))
+    labelling = Replay(corpus, portions, order="example_id")
+    backfill(lambda examples: stream_model_updates(examples, output, every=None), labelling)
     path = latest_model_path(spark, output)
     model = NaiveBayesModel.load(spark, path) if path else naive_bayes_fit(corpus.limit(0))
     return model.parameters().where(F.col("n") > 0).select("class_label", "term", "n", "class_rows", "log_weight")

@@ -3,7 +3,8 @@
 from logwarden.plans.shared_sql import EXAMPLES, SPLIT_EXAMPLES, model, tokens, verdicts
 
 VOCABULARY = f"""
-SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_index, count(*) AS n, count(DISTINCT example_id) AS n_examples
+SELECT term, row_number() OVER (ORDER BY term) - 1 AS term_index, count(*) AS n,
+       count(DISTINCT example_id) AS n_examples
 FROM (SELECT example_id, unnest({tokens()}) AS term FROM {EXAMPLES}) GROUP BY term
 """
 
@@ -56,7 +57,8 @@ FROM chosen GROUP BY alpha
 TELLING_TERMS = f"""
 WITH {model()}
 SELECT attack.class_label,
-       row_number() OVER (PARTITION BY attack.class_label ORDER BY (attack.n + 1) / (usual.n + 1) DESC, term)::INT AS place,
+       row_number() OVER (
+           PARTITION BY attack.class_label ORDER BY (attack.n + 1) / (usual.n + 1) DESC, term)::INT AS place,
        term, attack.n AS n_class, usual.n AS n_normal, exp(attack.log_weight - usual.log_weight) AS weight_ratio
 FROM weights attack JOIN weights usual USING (term)
 WHERE usual.class_label = 'normal_request' AND attack.class_label <> 'normal_request' AND attack.n > 0

@@ -24,7 +24,9 @@ from logwarden.storage.scratch import output_or_scratch
 from logwarden.streaming import metrics as live
 
 
-def cpu_csv_ingest(spark: SparkSession, archive: str, output: str | None = None, infer_types: bool = False) -> DataFrame:
+def cpu_csv_ingest(
+    spark: SparkSession, archive: str, output: str | None = None, infer_types: bool = False
+) -> DataFrame:
     """Load the raw CPU files into a typed, dated history, and report what each line was."""
     lines = load_table(spark, archive, "cpu_csv_lines")
     return load_metric_lines(lines, output_or_scratch(spark, output), CPU_CSV, infer_types)
@@ -73,7 +75,11 @@ def stream_cpu_alerts(
 
 
 def stream_cpu_alerts_bounded_state(
-    spark: SparkSession, archive: str, output: str | None = None, portions: int = STREAM_PORTIONS, lateness: str = "1 hour"
+    spark: SparkSession,
+    archive: str,
+    output: str | None = None,
+    portions: int = STREAM_PORTIONS,
+    lateness: str = "1 hour",
 ) -> DataFrame:
     """Backfill the live alerts with a memory of only ``lateness``; later samples may be dropped."""
     return stream_cpu_alerts(spark, archive, output, portions, lateness)

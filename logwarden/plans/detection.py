@@ -141,7 +141,7 @@ def detect_and_track(
     def detect_then_track(lines: DataFrame) -> StreamingQuery:
         live.stream_attack_detection(lines, model_path, output, every=None, text_folder=folder).awaitTermination()
         quarantined = stream_text_dir(spark, folder, max_files=None)
-        return live.stream_suspect_fields(quarantined, output, every=None, console_rows=0)
+        return live.stream_suspect_fields(quarantined, output, every=None, echo=False)
 
     backfill(detect_then_track, log)
     return open_table(spark, output, "tracked_suspects").read().select("line", "ip_address", "ts", "status_code")

@@ -20,7 +20,8 @@ SITE_LINES = f"SELECT site, {_LINE} FROM {USABLE_SAMPLES} GROUP BY site"
 HOLDOUT_SCORES = f"""
 SELECT seq, site, avg_last, avg_next, is_test, if(is_test, intercept + slope * avg_last, NULL) AS prediction,
        {level("prediction")} AS level
-FROM {USABLE_SAMPLES} LEFT JOIN (SELECT site, {_LINE} FROM {USABLE_SAMPLES} WHERE NOT is_test GROUP BY site) USING (site)
+FROM {USABLE_SAMPLES}
+LEFT JOIN (SELECT site, {_LINE} FROM {USABLE_SAMPLES} WHERE NOT is_test GROUP BY site) USING (site)
 """
 
 FILE_FORECASTS = f"""
@@ -48,7 +49,8 @@ lines AS (
     FROM (SELECT DISTINCT site, test_date FROM usable) today
     JOIN usable past ON past.site = today.site AND past.t < epoch(today.test_date) - 300
     GROUP BY today.site, today.test_date)
-SELECT site, test_date, n AS n_train, count(*) AS n_test, avg(abs(intercept + slope * avg_last - avg_next)) AS model_mae,
+SELECT site, test_date, n AS n_train, count(*) AS n_test,
+       avg(abs(intercept + slope * avg_last - avg_next)) AS model_mae,
        avg(abs(avg_last - avg_next)) AS naive_mae,
        count(*) FILTER ((intercept + slope * avg_last >= 30) = (avg_next >= 30)) AS n_level_right
 FROM usable JOIN lines USING (site, test_date) GROUP BY site, test_date, n

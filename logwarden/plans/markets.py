@@ -13,7 +13,8 @@ from logwarden.storage.scratch import output_or_scratch
 
 def quote_lookup(spark: SparkSession, archive: str) -> DataFrame:
     """The answer to each request for a symbol: its leading quote, or 404."""
-    return markets.lookup_market(load_table(spark, archive, "api_requests"), load_table(spark, archive, "market_quotes"))
+    quotes = load_table(spark, archive, "market_quotes")
+    return markets.lookup_market(load_table(spark, archive, "api_requests"), quotes)
 
 
 def top_markets(spark: SparkSession, archive: str, per_page: int = 20, page: int = 1) -> DataFrame:
@@ -23,7 +24,8 @@ def top_markets(spark: SparkSession, archive: str, per_page: int = 20, page: int
 
 def market_snapshot_ingest(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Load the saved replies of the price source into the quote history."""
-    return load_market_replies(load_table(spark, archive, "market_snapshots"), output_or_scratch(spark, output)).accepted
+    replies = load_table(spark, archive, "market_snapshots")
+    return load_market_replies(replies, output_or_scratch(spark, output)).accepted
 
 
 def market_quote_upsert(

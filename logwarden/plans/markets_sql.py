@@ -10,8 +10,8 @@ _LEADING_QUOTES = """(
 
 QUOTE_ANSWERS = f"""
 WITH encoded AS (
-    SELECT request_id,
-           replace(list_filter(string_split(url_query, '&'), lambda p: starts_with(p, 'symbol='))[-1][8:], '+', ' ') AS text
+    SELECT request_id, list_filter(string_split(url_query, '&'), lambda p: starts_with(p, 'symbol=')) AS parameters,
+           replace(parameters[-1][8:], '+', ' ') AS text
     FROM {REQUESTS} WHERE http_method = 'GET' AND url_path = '/api/cryptos')
 SELECT request_id, symbol, if(asset_id IS NULL, 404, 200) AS status_code, asset_id, asset_name, price_usd, market_cap
 FROM (SELECT request_id, lower({decoded("text")}) AS symbol FROM encoded WHERE text <> '')

@@ -23,7 +23,9 @@ _BACKFILL_INTERVALS = dict.fromkeys(DEFAULT_INTERVALS, 0.25)
 
 def latest_readings(spark: SparkSession, archive: str) -> DataFrame:
     """Each host's newest CPU load and count of users online."""
-    return health.latest_readings(load_table(spark, archive, "cpu_samples"), load_table(spark, archive, "online_samples"))
+    return health.latest_readings(
+        load_table(spark, archive, "cpu_samples"), load_table(spark, archive, "online_samples")
+    )
 
 
 def sample_gaps(spark: SparkSession, archive: str) -> DataFrame:
@@ -63,7 +65,9 @@ def metric_csv_export(spark: SparkSession, archive: str, output: str | None = No
     return cpu.unionByName(online)
 
 
-def monitoring_service_run(spark: SparkSession, archive: str, output: str | None = None, portions: int = 1) -> DataFrame:
+def monitoring_service_run(
+    spark: SparkSession, archive: str, output: str | None = None, portions: int = 1
+) -> DataFrame:
     """Backfill all six jobs of the monitoring service side by side, and return the status of each."""
     output = output_or_scratch(spark, output)
     quarantine = posixpath.join(output, "suspect_log")
@@ -83,7 +87,7 @@ def monitoring_service_run(spark: SparkSession, archive: str, output: str | None
         quarantine=quarantine,
         intervals=_BACKFILL_INTERVALS,
         tracker_files=None,
-        console_rows=0,
+        print_suspects=False,
         max_failures=3,
     )
     with MonitoringService(spark, config) as service:

@@ -13,8 +13,8 @@ from logwarden.plans.shared_sql import (
 LATEST_READINGS = f"""
 SELECT *
 FROM (SELECT DISTINCT ON (host) host, ts AS cpu_ts, cpu_pct FROM {CPU_SAMPLES} ORDER BY ts DESC, seq DESC)
-FULL JOIN (SELECT DISTINCT ON (site) site AS host, ts AS online_ts, online FROM {ONLINE_SAMPLES} ORDER BY ts DESC, seq DESC)
-    USING (host)
+FULL JOIN (SELECT DISTINCT ON (site) site AS host, ts AS online_ts, online
+           FROM {ONLINE_SAMPLES} ORDER BY ts DESC, seq DESC) USING (host)
 """
 
 SAMPLE_GAPS = f"""

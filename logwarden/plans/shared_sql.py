@@ -47,7 +47,8 @@ def decoded(text: str) -> str:
     return f"""if(contains({text}, '%'), array_to_string(list_transform(
         regexp_extract_all({text}, '(?is){_ENCODED_CHARACTER}|{_BROKEN_CHARACTER}|[^%]+|%'),
         lambda piece: CASE WHEN regexp_full_match(piece, '(?i){_ENCODED_CHARACTER}') THEN url_decode(piece)
-                           WHEN starts_with(piece, '%') AND piece <> '%' THEN chr(65533) ELSE piece END), ''), {text})"""
+                           WHEN starts_with(piece, '%') AND piece <> '%' THEN chr(65533)
+                           ELSE piece END), ''), {text})"""
 
 
 def payload_of(text: str) -> str:
@@ -149,7 +150,8 @@ ONLINE_LINES = f"""(
     SELECT *, value_text::BIGINT AS online FROM {dated_lines("online_csv_lines", "time,online", 1, r"\d{1,9}")})"""
 
 POSTED_ANOMALIES = f"""(
-    SELECT seq, pos, host, CASE WHEN regexp_full_match(stamp, '{_DATE_TIME}') THEN TRY_CAST(stamp AS TIMESTAMP) END AS ts,
+    SELECT seq, pos, host,
+           CASE WHEN regexp_full_match(stamp, '{_DATE_TIME}') THEN TRY_CAST(stamp AS TIMESTAMP) END AS ts,
            {member("element", "Cpu_data", "DOUBLE")} AS cpu_pct
     FROM (SELECT *, {member("element", "time", "VARCHAR")} AS stamp FROM {elements("anomaly_posts")}))"""
 POSTED_LEVELS = f"""(

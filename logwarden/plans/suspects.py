@@ -14,19 +14,12 @@ from logwarden.streaming.security import stream_suspect_fields
 
 
 def suspect_tracking(
-    spark: SparkSession,
-    archive: str,
-    output: str | None = None,
-    portions: int = STREAM_PORTIONS,
-    console_rows: int | None = 5,
+    spark: SparkSession, archive: str, output: str | None = None, portions: int = STREAM_PORTIONS, echo: bool = True
 ) -> DataFrame:
-    """Backfill the tracker, and return who sent each quarantined request, and when.
-
-    An archive is too long to watch, so the console gets a preview; ``console_rows=None`` prints every row.
-    """
+    """Backfill the tracker, which prints and returns who sent each quarantined request, and when."""
     output = output_or_scratch(spark, output)
     log = Replay(load_table(spark, archive, "suspect_log"), portions, as_text=True)
-    backfill(lambda lines: stream_suspect_fields(lines, output, every=None, console_rows=console_rows), log)
+    backfill(lambda lines: stream_suspect_fields(lines, output, every=None, echo=echo), log)
     return open_table(spark, output, "tracked_suspects").read()
 
 

@@ -45,3 +45,8 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The bytes that the session allows a broadcast table; negative if it allows none."""
+    return spark._jconf.autoBroadcastJoinThreshold()

@@ -36,7 +36,7 @@ def sink_metric_csv(samples: DataFrame, folder: str, layout: MetricLayout) -> Da
     """
     lines = format_metric_lines(samples, layout).withColumn("file_date", F.to_date("ts"))
     place = [layout.key, "file_date"]
-    fields = [F.substring_index("line", ",", side).alias(name) for name, side in zip(layout.fields, (1, -1), strict=True)]
+    fields = [F.split("line", ",")[i].alias(name) for i, name in enumerate(layout.fields)]
     (
         lines.repartitionByRange(shuffle_partitions(samples.sparkSession), *place, "ts", "seq")
         .sortWithinPartitions(*place, "ts", "seq")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logwarden.operators.ordering import quantile_cuts
 from logwarden.sources.files import stream_parquet_dir, stream_text_dir
 from logwarden.storage.scratch import scratch_folder
 
@@ -19,13 +20,13 @@ def portion_filters(rows: DataFrame, count: int, order: str = "seq") -> list[Col
     """Conditions that cut the rows into ``count`` consecutive portions of about equal size."""
     if count < 1:
         raise ValueError("there must be at least one portion")
-    position = F.col(order)
-    shares = [(i + 1) / count for i in range(count)]
-    *cuts, _ = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * count
-    if not cuts:
+    if count == 1:
         return [F.lit(True)]
-    middle = [(position > start) & (position <= end) for start, end in pairwise(cuts)]
-    return [position <= cuts[0], *middle, position > cuts[-1]]
+    position = F.col(order)
+    # Whole numbers let the conditions reach the scan.
+    cuts = [int(cut) for cut in quantile_cuts(rows, position, count)] or [0] * (count - 1)
+    middle = [(position >= start) & (position < end) for start, end in pairwise(cuts)]
+    return [position < cuts[0], *middle, position >= cuts[-1]]
 
 
 class Replay:

@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logwarden.sinks.console import print_rows
 from logwarden.storage.catalog import open_table
 from logwarden.storage.folders import Folder
-from logwarden.storage.scratch import scratch_scope
+from logwarden.storage.scratch import materialize, scratch_scope
 from logwarden.storage.tables import KeyedTable
 
 type BatchHandler = Callable[[DataFrame, int], object]
@@ -21,7 +22,9 @@ _STATE_SETTINGS = {
 }
 # On a mounted file system, the default checkpoint writer starts several processes for each rename.
 _MOUNTED_CHECKPOINT_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -92,6 +95,10 @@ def start_timer(
     return start_job(ticks, output, name, lambda _ticks, _cycle: action(), every)
 
 
-def sink_console(stream: DataFrame, output: str, every: str | None = "5 seconds", max_rows: int = 20) -> StreamingQuery:
-    """Show the first new rows of each cycle, to look into any stream that appends."""
-    return start_job(stream, output, "console", lambda batch, _cycle: batch.show(max_rows, truncate=False), every)
+def sink_console(stream: DataFrame, output: str, every: str | None = "5 seconds") -> StreamingQuery:
+    """Print the new rows of any stream that appends."""
+
+    def show(batch: DataFrame, cycle: int) -> None:
+        print_rows(materialize(batch), f"cycle {cycle}")
+
+    return start_job(stream, output, "console", show, every)

@@ -1,7 +1,6 @@
 """Live attack detection, tracking of suspects, and upkeep of the attack model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.functions.text import WORD_TOKENS
@@ -10,6 +9,7 @@ from logwarden.models.detection import detect_attacks
 from logwarden.models.naive_bayes import Classifier, NaiveBayesModel, count_terms, merge_counts, save_model
 from logwarden.models.vocabulary import labelled_examples
 from logwarden.operators.access_log import suspect_fields
+from logwarden.sinks.console import print_rows
 from logwarden.storage.catalog import open_table
 from logwarden.storage.folders import Folder
 from logwarden.streaming.runner import start_job
@@ -26,25 +26,23 @@ def stream_attack_detection(
     spark = lines.sparkSession
     classifier = Classifier(NaiveBayesModel.load(spark, model_path))
     quarantine = Quarantine(spark, output, text_folder)
-    return start_job(
-        lines, output, "attack_detection", lambda batch, _cycle: quarantine.add(detect_attacks(batch, classifier)), every
-    )
+
+    def screen(batch: DataFrame, _cycle: int) -> None:
+        quarantine.add(detect_attacks(batch, classifier))
+
+    return start_job(lines, output, "attack_detection", screen, every)
 
 
 def stream_suspect_fields(
-    lines: DataFrame, output: str, every: str | None = "5 seconds", console_rows: int | None = None
+    lines: DataFrame, output: str, every: str | None = "5 seconds", echo: bool = True
 ) -> StreamingQuery:
-    """Append the sender, time and request of each quarantined line to ``tracked_suspects``, and print them.
-
-    Rows are printed as JSON, so that control characters in a payload cannot reach the terminal, and are
-    fetched one partition at a time. ``console_rows`` limits the printing, not the table, in each cycle.
-    """
+    """Append the sender, time and request of each quarantined line to ``tracked_suspects``, and print it."""
     tracked = open_table(lines.sparkSession, output, "tracked_suspects")
 
     def track(batch: DataFrame, cycle: int) -> None:
-        printable = tracked.append(batch, cycle).select(F.to_json(F.struct("*")))
-        for (text,) in printable.toLocalIterator() if console_rows is None else printable.take(console_rows):
-            print(text)
+        added = tracked.append(batch, cycle)
+        if echo:
+            print_rows(added, "suspect")
 
     return start_job(suspect_fields(lines), output, "tracked_suspects", track, every)
 

@@ -74,7 +74,7 @@ class ServiceConfig:
     threshold: float = HIGH_ACTIVITY
     skip_existing: bool = False
     tracker_files: int | None = 1
-    console_rows: int | None = None
+    print_suspects: bool = True
     max_failures: int | None = None
 
     def __post_init__(self) -> None:
@@ -182,7 +182,7 @@ class MonitoringService(Supervisor):
     def _start_tracking(self, output: str, every: str | None) -> StreamingQuery:
         folder = Folder(self.spark, self.config.quarantine).create()
         lines = stream_text_dir(self.spark, folder.path, self.config.tracker_files)
-        return stream_suspect_fields(lines, output, every, self.config.console_rows)
+        return stream_suspect_fields(lines, output, every, self.config.print_suspects)
 
     def _start_delivery(self, output: str, every: str | None) -> StreamingQuery | None:
         deliver = partial(Outbox(self.spark, output).deliver, sender_for(self.config.receiver))

@@ -25,12 +25,18 @@ HOSTS = ["hot", "hot", "hot", "web b/2=%", "wéb-3"]
 IPS = ["10.0.0.1", "10.0.0.1", "10.0.0.10", "10.0.0.2", "::1", "2001:db8::é", "-"]
 SYMBOLS = ["eth", "eth", "eth", "ETH", "Eth", "btc", "BTC", "sol", "eth-2&x=1", "", "nosuch", "a+b", "9"]
 ATTACKS = {
-    "xss": ["<script>alert(1)</script>", '<img src=x onerror="alert(2)">', "<svg\r\nonload=alert(3)>", "<b>ПРИВЕТ 世界</b>"],
+    "xss": [
+        "<script>alert(1)</script>",
+        '<img src=x onerror="alert(2)">',
+        "<svg\r\nonload=alert(3)>",
+        "<b>ПРИВЕТ 世界</b>",
+    ],
     "sql_injection": ["' or 1=1 --", "x' union select name from users HTTP/1.1 --", "'; drop table users\t#"],
     "sql_injection_attempt": ["select select select price from items", "select " + "name, " * 400 + "1 from users"],
 }
 RAW_PAYLOADS = [
-    *["5%", "%zz%41", "%2527", "%FF%fe", "%ED%A0%80", "%E2%82", "%F0%9F%AA%99", "%c3%a9", "%00", "%+1", "%3Cscript%3E%250A"],
+    *["5%", "%zz%41", "%2527", "%FF%fe", "%ED%A0%80", "%E2%82"],
+    *["%F0%9F%AA%99", "%c3%a9", "%00", "%+1", "%3Cscript%3E%250A"],
     *["'", "/**/", "a b", "a b c", 'a HTTP/1.1" 404', "x&symbol=eth", "a\u2028b\u0085c", "select\\Efrom"],
 ]
 ODD_LINES = [
@@ -68,6 +74,8 @@ ODD_LINES = [
     log_line().replace("10.0.0.1", "10.0\t0.1"),
 ]
 ODD_BODIES = [None, "", " ", "null", "[]", "{}", "[1,]", "[NaN]", "[1] x", "[1]]", "[1],5", "<html>", "[[", '"[1]"']
+CPU_TEXTS = ["2.9", "3", "3.0", "20.5", "50", "50.01", "071.50", "71.5"]
+ONLINE_TEXTS = ["0", "12", "29", "30", "031", "64"]
 STEPS = [0, 0, 1, 3, 59, 60, 61, 299, 300, 301, 1799, 1800, 1801, 3600]
 
 
@@ -125,7 +133,8 @@ def _metric_lines(rng: random.Random, header: str, values: Sequence[str]) -> lis
         return separator.join([time, value] if header.startswith("time") else [value, time])
 
     dirt = ["", "  ", "\t", header, header + " ", ",", line("10:00", ""), line("", "1"), line("10:00", "n/a")]
-    dirt += [line(time, "1") for time in ("24:00", "10:60", "10:00:60", "9:00", "2025-02-30 10:00:00", "2025-01-05 10:00")]
+    dirt += [line(time, "1") for time in ("24:00", "10:60", "10:00:60", "9:00")]
+    dirt += [line(time, "1") for time in ("2025-02-30 10:00:00", "2025-01-05 10:00")]
     dirt += [line("10:00", value) for value in ("-1", "1.", ".5", "1e2", '"1"', "1,2", "\t1", "1234567890", "٣")]
     steps = [0, 1, 60, 60, 60, 120, 301, -30, 20_000, -43_200, -43_201]
     clocks = {file_id: rng.randrange(80_000, 86_400) for file_id in range(5)}
@@ -182,8 +191,9 @@ def _anomaly_posts(rng: random.Random, samples: Sequence[tuple]) -> list[tuple]:
 def _prediction_posts(rng: random.Random) -> list[tuple]:
     bodies = [*ODD_BODIES, *['{"prediction": "low"}', '{"prediction": "high"}'] * 12]
     bodies += ['{"prediction": ""}', '{"prediction": " H\\u00f6ch"}', '{"prediction": 1}', '{"prediction": null}']
-    bodies += ['{"prediction": 1, "prediction": "low"}', '{"prediction": "low", "prediction": {}}', '{"Prediction": "low"}']
-    bodies += ["{'prediction': 'low'}", '[{"prediction": "low"}]', '{"prediction": "low"} x', '{"prediction": "low"}{}']
+    bodies += ['{"prediction": 1, "prediction": "low"}', '{"prediction": "low", "prediction": {}}']
+    bodies += ['{"Prediction": "low"}', "{'prediction': 'low'}", '[{"prediction": "low"}]']
+    bodies += ['{"prediction": "low"} x', '{"prediction": "low"}{}']
     return [(rng.choice([*HOSTS, "mute"]), at(second + 0.9), rng.choice(bodies)) for second in _times(rng, 400)]
 
 
@@ -239,8 +249,8 @@ def write_hostile_archive(folder: str, seed: int = 7) -> str:
     feeds = {
         "access_log": access_log,
         "suspect_log": _log(rng, 400, encode=False) + known,
-        "cpu_csv_lines": _metric_lines(rng, "Cpu_data,time", ["2.9", "3", "3.0", "20.5", "50", "50.01", "071.50", "71.5"]),
-        "online_csv_lines": _metric_lines(rng, "time,online", ["0", "12", "29", "30", "031", "64"]),
+        "cpu_csv_lines": _metric_lines(rng, "Cpu_data,time", CPU_TEXTS),
+        "online_csv_lines": _metric_lines(rng, "time,online", ONLINE_TEXTS),
         "cpu_samples": cpu_samples,
         "online_samples": _online_samples(rng),
         "anomaly_posts": _anomaly_posts(rng, cpu_samples),

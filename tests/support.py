@@ -125,7 +125,10 @@ def stopping_before(table: str) -> Iterator[None]:
             raise Stopped(table)
         move(source, target)
 
-    with mock.patch.object(Folder, "move_to", move_or_stop), pytest.raises((Stopped, StreamingQueryException)) as raised:
+    with (
+        mock.patch.object(Folder, "move_to", move_or_stop),
+        pytest.raises((Stopped, StreamingQueryException)) as raised,
+    ):
         yield
     assert raised.type is Stopped or Stopped.__name__ in str(raised.value)
 

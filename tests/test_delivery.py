@@ -53,7 +53,8 @@ def test_only_status_200_counts_as_accepted():
 
     sender = sender_for("http://service.invalid/api/")
     message = Message("id", "cpu_anomalies", "web", "[1]", 1)
-    with mock.patch("urllib.request.urlopen", side_effect=[reply(200), reply(202), urllib.error.URLError("down")]) as call:
+    replies = [reply(200), reply(202), urllib.error.URLError("down")]
+    with mock.patch("urllib.request.urlopen", side_effect=replies) as call:
         assert sender([message] * 3) == [True, False, False]
     request = call.call_args.args[0]
     assert isinstance(sender, HttpSender)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logwarden.operators import ordering
 from logwarden.operators.as_of import as_of_join, recent_as_of_join
 from logwarden.operators.graph import connected_components
-from logwarden.operators.joins import BROADCAST_LIMIT_SETTING, Lookup, lookup
+from logwarden.operators.joins import lookup
 from logwarden.operators.ranking import latest_row, tail_rows, with_falling_rank
 from logwarden.operators.windows import range_sum, with_range_windows, with_run_bounds
 from tests.support import assert_rows, at, physical_plan, rows, settings
@@ -138,10 +138,9 @@ def test_a_lookup_too_large_to_broadcast_joins_like_any_other(spark, how):
     key = F.when(F.col("id") % 3 == 0, 8).when(F.col("id") % 100 != 1, F.col("id"))
     facts = spark.range(6_000).select("id", key.alias("key"))
     entries = spark.range(0, 20_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("answer"))
-    with settings(spark, {BROADCAST_LIMIT_SETTING: 50_000, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        large = Lookup(entries, ["key"])
-        joined = large.join(facts, how)
-        assert not large.is_small
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = lookup(facts, entries, ["key"], how)
+        assert ") Union" in physical_plan(joined)
         assert physical_plan(joined).count(") SortMergeJoin") == 1
         assert_rows(joined, rows(facts.join(entries, "key", how)))
 

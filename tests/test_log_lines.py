@@ -19,7 +19,7 @@ PIECES = st.one_of(ESCAPED_BYTES, st.sampled_from(["%", "+", "%2", "%ED", "%A0",
 
 
 def test_the_two_symbol_rules_differ_in_method_extent_and_emptiness(spark):
-    lines = [log_line("eth-2&x=1"), log_line(""), "no marker", log_line("eth", method="POST"), "/api/cryptos?symbol=cut"]
+    lines = [log_line("eth-2&x=1"), log_line(""), "other", log_line("eth", method="POST"), "/api/cryptos?symbol=cut"]
     assert apply(spark, logs.extract_symbol_regex, lines) == ["eth", "", "", "", ""]
     assert apply(spark, logs.extract_symbol_delimited, lines) == ["eth-2&x=1", "", None, "eth", "cut"]
     assert column(requested_symbols(lines_frame(spark, lines)), "symbol") == ["eth"]
@@ -39,7 +39,8 @@ def test_a_tie_for_first_place_goes_to_the_lowest_symbol(spark):
 
 def test_decoding_happens_once_and_keeps_plus_and_malformed_escapes(spark):
     texts = ["a+b", "5%", "%zz%41", "%2527", "%FF", "%ED%A0%80", "%-1+%20", None]
-    assert apply(spark, logs.percent_decode, texts) == ["a+b", "5%", "%zzA", "%27", "\ufffd", "\ufffd" * 3, "%-1+ ", None]
+    decoded = ["a+b", "5%", "%zzA", "%27", "\ufffd", "\ufffd" * 3, "%-1+ ", None]
+    assert apply(spark, logs.percent_decode, texts) == decoded
 
 
 @examples(max_examples=8, deadline=None, database=None)

@@ -11,7 +11,13 @@ from logwarden.operators.activity import window_means
 from logwarden.operators.cpu import cpu_alerts
 from logwarden.operators.markets import parse_market_replies, top_markets
 from logwarden.operators.messages import anomaly_messages, ingest_anomaly_json, ingest_prediction_json
-from logwarden.operators.metric_lines import CPU_CSV, classify_lines, format_metric_lines, infer_layout, parse_sample_time
+from logwarden.operators.metric_lines import (
+    CPU_CSV,
+    classify_lines,
+    format_metric_lines,
+    infer_layout,
+    parse_sample_time,
+)
 from logwarden.sources.archive import SCHEMAS
 from tests.hostile_archive import MARKET_QUOTES
 from tests.support import apply, assert_rows, at, column, cpu_lines_frame, rows
@@ -118,8 +124,8 @@ def test_a_level_must_be_a_string_in_a_body_that_is_wholly_json(spark):
 
 def test_a_bad_element_does_not_affect_its_neighbours(spark):
     bodies = ['[7, {"time": "2025-01-05 00:00:03", "Cpu_data": "1"}, {"time": "00:03", "Cpu_data": 71}]', "[]", "[1"]
-    expected = [(0, None, 0, None, None), (0, None, 1, at(3), None), (0, None, 2, None, 71.0), (2, "[1", None, None, None)]
-    assert_rows(ingest_anomaly_json(posts(spark, bodies)), expected)
+    elements = [(0, None, 0, None, None), (0, None, 1, at(3), None), (0, None, 2, None, 71.0)]
+    assert_rows(ingest_anomaly_json(posts(spark, bodies)), [*elements, (2, "[1", None, None, None)])
 
 
 def test_refused_replies_and_elements_say_why(spark):

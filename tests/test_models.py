@@ -88,9 +88,9 @@ def test_term_weights_equal_those_of_mllib(spark, small_archive):
     )
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="features").fit(numbered)
     theta = NaiveBayes().fit(vectorizer.transform(numbered)).theta.toArray()
-    expected = [(labels[i], vectorizer.vocabulary[j], float(weight)) for (i, j), weight in np.ndenumerate(theta[:, :40])]
-    frequent = model.parameters().where(F.col("term").isin(vectorizer.vocabulary[:40]))
-    assert_rows(frequent.select("class_label", "term", "log_weight"), expected)
+    terms = vectorizer.vocabulary
+    expected = [(labels[i], terms[j], float(weight)) for (i, j), weight in np.ndenumerate(theta)]
+    assert_rows(model.parameters().select("class_label", "term", "log_weight"), expected)
 
 
 def test_leave_one_out_equals_refitting_for_each_example(spark):

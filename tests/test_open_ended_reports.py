@@ -6,7 +6,17 @@ import urllib.parse
 import numpy as np
 import pytest
 
-from logwarden.plans import cpu, cpu_sql, detection, forecast, forecast_sql, requests, requests_sql, traffic, traffic_sql
+from logwarden.plans import (
+    cpu,
+    cpu_sql,
+    detection,
+    forecast,
+    forecast_sql,
+    requests,
+    requests_sql,
+    traffic,
+    traffic_sql,
+)
 from tests.hostile_archive import write_archive
 from tests.support import assert_matches_sql, assert_rows, column, log_line, rows, run_sql, sql_rows
 

@@ -35,7 +35,12 @@ def test_a_tail_is_cut_before_the_shuffle(spark, small_archive):
 
 @pytest.mark.parametrize(
     "report",
-    [markets.top_markets, detection.payload_decode, detection.payload_term_counts, activity.activity_window_means_pooled],
+    [
+        markets.top_markets,
+        detection.payload_decode,
+        detection.payload_term_counts,
+        activity.activity_window_means_pooled,
+    ],
     ids=lambda report: report.__name__,
 )
 def test_the_large_input_is_neither_shuffled_nor_passed_to_python(spark, small_archive, report):

@@ -2,7 +2,6 @@
 
 import pytest
 
-from logwarden.operators.joins import BROADCAST_LIMIT_SETTING
 from logwarden.plans import (
     activity,
     activity_sql,
@@ -147,5 +146,5 @@ def test_backfill_does_not_depend_on_its_portions(spark, hostile_archive, report
 
 @each_report(markets.quote_lookup, detection.attack_timeline, activity.activity_window_means_pooled)
 def test_report_is_the_same_when_nothing_fits_a_broadcast(spark, hostile_archive, report):
-    with settings(spark, {BROADCAST_LIMIT_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_matches_sql(report(spark, hostile_archive), hostile_archive, SQL_OF[report])

@@ -141,7 +141,7 @@ def test_the_tracker_takes_one_file_per_cycle_and_prints_every_row(spark, tmp_pa
     (folder / "second.txt").write_text("cut\n")
     security.stream_suspect_fields(stream_text_dir(spark, str(folder)), output, None).awaitTermination()
     printed = capsys.readouterr().out
-    assert sorted(json.loads(row)["line"] for row in printed.splitlines()) == sorted([*lines, "cut"])
+    assert sorted(json.loads(row)["line"] for row in printed.split("suspect ")[1:]) == sorted([*lines, "cut"])
     assert "\x1b" not in printed
     assert open_table(spark, output, "tracked_suspects").loads() == [0, 1]
 
