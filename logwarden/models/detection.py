@@ -134,11 +134,17 @@ def blind_spots(lines: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def unusual_payloads(
     lines: DataFrame, examples: DataFrame, classifier: Classifier, normal: str = NORMAL_CLASS
 ) -> DataFrame:
-    """Rank every non-empty payload that the classifier passes by how unlike the normal examples it is spelt."""
+    """Rank every non-empty payload that the classifier passes by how unusually it is spelt.
+
+    What is usual is learned from the normal examples and from the passed payloads themselves, so common
+    habits of clients that the corpus lacks do not crowd the top. Each payload counts once, so an attack
+    cannot become usual by being repeated.
+    """
     payloads = _payload_sightings(lines)
     passed = classifier.verdicts(payloads).where(F.col("attack_type") == normal).select("payload_key", "is_informed")
-    spelling = fit_spelling_model(examples.where(F.col("class_label") == normal))
     candidates = materialize(with_payload_key(payloads).join(passed, "payload_key").drop("payload_key"))
-    return number_all_rows(with_surprise(candidates, spelling), [F.desc("surprise"), "payload"], "place").select(
+    ordinary = examples.where(F.col("class_label") == normal).select("payload").union(candidates.select("payload"))
+    scored = with_surprise(candidates, fit_spelling_model(ordinary))
+    return number_all_rows(scored, [F.desc("surprise"), "payload"], "place").select(
         "place", "payload", "surprise", F.col("is_informed").alias("has_known_term"), "n_lines", "n_hosts", "first_seq"
     )
