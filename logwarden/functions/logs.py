@@ -23,7 +23,7 @@ _AFTER_TIME = '] "'
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 _ENDING = r'HTTP/1\.1" \d{3}\z'
 _ENDING_LENGTH = len(' HTTP/1.1" 200')
-_BEGINNING = rf'\A\S++ - - \[\d\d/{_MONTH}/\d{{4}} \d\d:\d\d:\d\d\] "\S++ (?!{_ENDING})'
+_BEGINNING = rf'\A\S++ - - \[\d\d/{_MONTH}/(?!0000)\d{{4}} \d\d:\d\d:\d\d\] "\S++ (?!{_ENDING})'
 
 
 def _bytes(text: Column, start: Column | int, length: Column | int) -> Column:

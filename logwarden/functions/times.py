@@ -9,7 +9,7 @@ DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
 DATE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-DATE_TIME_PATTERN = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+DATE_TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
 def whole_second(ts: Column | str) -> Column:

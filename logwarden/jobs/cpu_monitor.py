@@ -1,6 +1,7 @@
 """The CPU monitor: from raw lines to one message for each reading outside the band."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.functions.metrics import CPU_BAND, Band
 from logwarden.jobs.metric_loader import MetricLoader
@@ -17,11 +18,18 @@ class CpuMonitor:
         self.output = output
         self.band = band
         self.loader = MetricLoader(spark, output, CPU_CSV)
-        self.alerts = open_table(spark, output, "cpu_alerts")
+        self._alerts = open_table(spark, output, "cpu_alerts")
         self.outbox = Outbox(spark, output)
 
     def poll(self, lines: DataFrame, cycle: int) -> None:
         """Act on the new lines of one cycle. Running a cycle again completes it and repeats nothing."""
-        samples = self.loader.load(lines, cycle)
-        new_alerts = self.alerts.append_unseen(cpu_alerts(samples, self.band), READING_KEYS, "ts", cycle)
+        self.loader.load_and(lambda samples: self._raise_alerts(samples, cycle), lines, cycle)
+
+    def alerts(self) -> DataFrame:
+        """All alerts raised so far."""
+        return self._alerts.read().select(*READING_KEYS)
+
+    def _raise_alerts(self, samples: DataFrame, cycle: int) -> None:
+        alerts = cpu_alerts(samples, self.band).withColumn("second", F.unix_seconds("ts"))
+        new_alerts = self._alerts.append_unseen(alerts, READING_KEYS, clustered_by="second", load=cycle)
         sink_anomaly_alerts(new_alerts, self.outbox, cycle)

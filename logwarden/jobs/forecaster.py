@@ -35,8 +35,8 @@ class Forecaster:
     def refresh_from_lines(self, lines: DataFrame, cycle: int) -> DataFrame:
         """Run a cycle on new lines of the raw files, and return every site's forecast."""
         loader = MetricLoader(self.spark, self.output, ONLINE_CSV)
-        loader.load(lines, cycle)
-        return self._publish(loader.history.read(), ["file_id", "seq"], cycle)
+        ids = ["file_id", "seq"]
+        return loader.load_and(lambda _added: self._publish(loader.history.read(), ids, cycle), lines, cycle)
 
     def refresh_from_samples(self, samples: DataFrame, cycle: int) -> DataFrame:
         """Run a cycle on new typed samples, and return every site's forecast."""

@@ -1,5 +1,7 @@
 """Loading lines of metric CSV files into a typed, dated history, portion by portion."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +36,28 @@ class MetricLoader:
         self.positions = open_table(spark, output, f"{layout.metric}_positions")
 
     def load(self, lines: DataFrame, load: int | None = None) -> DataFrame:
-        """Load lines and return the samples added. A stream passes its batch number as ``load``."""
+        """Load lines and return the samples added. A stream passes its cycle's number as ``load``."""
+        return self.load_and(lambda samples: samples, lines, load)
+
+    def load_and[T](self, use: Callable[[DataFrame], T], lines: DataFrame, load: int | None = None) -> T:
+        """As ``load``, but pass the added samples to ``use`` while the positions are still being saved."""
         if load is None:
             load = self._finish_interrupted_load()
-        known = self.positions.read()
+        spark, known = lines.sparkSession, self.positions.read()
         lines = lookup(lines, known, ["file_id"]) if load else lines.join(known.limit(0), "file_id", "left")
-        samples = parse_sample_time(lines.where(_is_beyond("last_sample")), self.layout, resume=F.col("last_clock"))
-        bad = classify_lines(lines.where(_is_beyond("last_reject")), self.layout).where(F.col("line_kind") == "bad")
-        added, _ = run_together(
-            lines.sparkSession, lambda: self.history.append(samples, load), lambda: self.rejects.append(bad, load)
-        )
-        self._save_positions(load)
-        return added.withColumn(self.layout.value, F.col(self.layout.value).cast(self.layout.value_type))
+
+        def store_samples() -> DataFrame:
+            new_lines = lines.where(_is_beyond("last_sample"))
+            return self.history.append(parse_sample_time(new_lines, self.layout, resume=F.col("last_clock")), load)
+
+        def store_rejects() -> DataFrame:
+            classified = classify_lines(lines.where(_is_beyond("last_reject")), self.layout)
+            return self.rejects.append(classified.where(F.col("line_kind") == "bad"), load)
+
+        added, _ = run_together(spark, store_samples, store_rejects)
+        typed = added.withColumn(self.layout.value, F.col(self.layout.value).cast(self.layout.value_type))
+        result, _ = run_together(spark, lambda: use(typed), lambda: self._save_positions(load))
+        return result
 
     def _finish_interrupted_load(self) -> int:
         load = self.positions.next_load()

@@ -29,8 +29,10 @@ class Quarantine:
     def add(self, suspects: DataFrame) -> DataFrame:
         """Add those of the distinct suspects that are not known yet, and return them."""
         self._export()
-        keyed = materialize(_with_lookup_columns(suspects)) if self.table.loads() else _with_lookup_columns(suspects)
-        added = self.table.append_unseen(keyed, ["line_key"], clustered_by="ts")
+        keyed = _with_lookup_columns(suspects)
+        if self.table.loads():
+            keyed = materialize(keyed)
+        added = self.table.append_unseen(keyed, ["line_key"], clustered_by="second")
         self._export()
         return added
 
@@ -42,7 +44,7 @@ class Quarantine:
 def _with_lookup_columns(suspects: DataFrame) -> DataFrame:
     """Equal lines have equal times, so a repeat is looked for only among the keys of its own period."""
     decoded = F.col("decoded")
-    return suspects.withColumns({"line_key": text_key(decoded), "ts": logged_time(decoded)})
+    return suspects.withColumns({"line_key": text_key(decoded), "second": F.unix_seconds(logged_time(decoded))})
 
 
 def ensure_model(corpus: DataFrame, path: str, test: float = TEST_SHARE, seed: int = SEED) -> NaiveBayesModel:

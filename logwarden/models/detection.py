@@ -29,12 +29,18 @@ def suspect_lines(lines: DataFrame, classifier: Classifier, normal: str = NORMAL
 
 
 def detect_attacks(lines: DataFrame, classifier: Classifier) -> DataFrame:
-    """Each distinct suspect once. If lines have ``seq`` and ``host``, those of its first arrival come along."""
-    suspects = suspect_lines(lines, classifier)
-    if {"seq", "host"} <= set(lines.columns):
-        first_arrival = F.min(F.struct("seq", "host")).alias("first")
-        return suspects.groupBy("decoded", "attack_type").agg(first_arrival).select("decoded", "attack_type", "first.*")
-    return suspects.select("decoded", "attack_type").distinct()
+    """Each distinct suspect of a raw log once: its ``decoded`` line and ``attack_type``."""
+    return suspect_lines(lines, classifier).select("decoded", "attack_type").distinct()
+
+
+def first_sightings(lines: DataFrame, classifier: Classifier) -> DataFrame:
+    """As ``detect_attacks``, with the ``seq`` and ``host`` of each suspect's first arrival."""
+    return (
+        suspect_lines(lines, classifier)
+        .groupBy("decoded", "attack_type")
+        .agg(F.min(F.struct("seq", "host")).alias("first"))
+        .select("decoded", "attack_type", "first.*")
+    )
 
 
 def label_lines(lines: DataFrame, classifier: Classifier, normal: str = NORMAL_CLASS) -> DataFrame:

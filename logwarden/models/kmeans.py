@@ -2,12 +2,11 @@
 
 MLlib starts from random centres, which depend on how the rows are partitioned. This starts from
 equally large groups along one dimension, and Lloyd's steps can only improve on those. Each step is
-one aggregation that returns at most ``k * k`` rows.
+one aggregation that returns ``k`` rows.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,23 +34,43 @@ def _nearest(centres: Sequence[Centre]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _mean(value: Column) -> Column:
+    """A rounded mean that stays within the values, so that equal points are exactly their own centre."""
+    return F.least(F.greatest(F.round(F.avg(value), _DECIMALS), F.min(value)), F.max(value))
+
+
 def _recentre(points: DataFrame, group: Column, former: Column, width: int) -> tuple[list[Centre], int]:
     """The means of the non-empty groups, and the number of points whose group is not the former one."""
-    means = F.array(*(F.avg(F.col("_point")[i]) for i in range(width)))
-    rows = (
+    centre = F.array(*(_mean(F.col("_point")[i]) for i in range(width)))
+    groups = (
         points.select("_point", group.alias("group"), former.alias("former"))
         .groupBy("group")
-        .agg(means.alias("centre"), F.count_if(F.col("group") != F.col("former")).alias("moved"))
+        .agg(centre.alias("centre"), F.count_if(F.col("group") != F.col("former")).alias("moved"))
         .collect()
     )
-    centres = [tuple(np.round(row.centre, _DECIMALS).tolist()) for row in sorted(rows)]
-    return centres, sum(row.moved for row in rows)
+    return [tuple(row.centre) for row in sorted(groups)], sum(row.moved for row in groups)
 
 
 def _farthest_point(points: DataFrame, centres: Sequence[Centre]) -> Centre | None:
     """The point that lies farthest from all centres, unless every point is one of them."""
     gap, point = points.agg(F.max(F.struct(F.array_min(_distances(centres)), "_point"))).first()[0]
-    return tuple(point) if gap > 10.0 ** (1 - 2 * _DECIMALS) else None
+    return tuple(point) if gap > 0 else None
+
+
+def _settle(points: DataFrame, centres: list[Centre], k: int, max_moved: float) -> tuple[Column, list[Centre]]:
+    """Take Lloyd's steps until hardly a point would move; return that grouping and its means."""
+    grouping = None
+    while True:
+        nearest = _nearest(centres)
+        means, moved = _recentre(points, nearest, nearest if grouping is None else grouping, len(centres[0]))
+        if len(means) < k and (spare := _farthest_point(points, means)):
+            centres, grouping = [*means, spare], None
+        elif len(means) < len(centres):
+            centres, grouping = means, None
+        elif grouping is None or moved > max_moved:
+            centres, grouping = means, nearest
+        else:
+            return grouping, centres
 
 
 def cluster(
@@ -62,30 +81,18 @@ def cluster(
     There are ``k`` non-empty clusters, or as many as there are distinct points. The steps end when at
     most ``settled_share`` of the points lie nearer to the mean of another cluster than to their own.
     """
-    width, axis = len(dimensions), list(dimensions).index(order_by)
     points = materialize(df.withColumn("_point", F.array(*(F.round(column, _DECIMALS) for column in dimensions))))
     n_points = points.count()
     if not n_points:
         return df.withColumn(name, F.lit(0))
 
-    position = F.col("_point")[axis]
-    ranked = number_rows(points, [], [position, "_point"], quantile_block(points, position), "_place")
+    axis = list(dimensions).index(order_by)
+    level = F.col("_point")[axis]
+    ranked = number_rows(points, [], [level, "_point"], quantile_block(points, level), "_place")
     equal_group = F.floor((F.col("_place") - 1) * k / n_points)
-    centres, _ = _recentre(ranked, equal_group, equal_group, width)
-    assignment = None
-    while True:
-        nearest = _nearest(centres)
-        means, moved = _recentre(points, nearest, nearest if assignment is None else assignment, width)
-        if len(means) < k and (spare := _farthest_point(points, means)):
-            centres, assignment = [*means, spare], None
-        elif len(means) < len(centres):
-            centres, assignment = means, None
-        elif assignment is None or moved > settled_share * n_points:
-            centres, assignment = means, nearest
-        else:
-            break
+    start, _ = _recentre(ranked, equal_group, equal_group, len(dimensions))
+    grouping, centres = _settle(points, start, k, settled_share * n_points)
 
-    # Here ``centres`` are the means of ``assignment``, the grouping that the last step hardly changed.
     by_level = sorted(centres, key=lambda centre: (centre[axis], centre))
     numbers = F.lit([by_level.index(centre) for centre in centres])
-    return points.select(*df.columns, F.get(numbers, assignment).alias(name))
+    return points.select(*df.columns, F.get(numbers, grouping).alias(name))

@@ -4,27 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.logs import extract_symbol_regex
-from logwarden.functions.times import MINUTE, time_slot
+from logwarden.functions.times import MINUTE
 from logwarden.operators.access_log import well_formed
 from logwarden.operators.joins import Lookup
-from logwarden.operators.windows import range_sum, with_range_windows, with_run_bounds
+from logwarden.operators.windows import range_sum, run_times, to_spans, with_range_windows, with_run_bounds
 from logwarden.storage.scratch import materialize
 
 
 def client_sessions(lines: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
     """One row per visit: a client's requests with no pause of more than ``gap`` seconds."""
-    second = F.unix_seconds("ts")
     symbol = F.nullif(F.lower(extract_symbol_regex(F.col("line"))), F.lit(""))
-    spans = materialize(
-        well_formed(lines)
-        .groupBy("ip", "host", symbol.alias("symbol"), time_slot(second, gap).alias("slot"))
-        .agg(F.min(second).alias("first_second"), F.max(second).alias("last_second"), F.count("*").alias("n"))
-    )
+    spans = materialize(to_spans(well_formed(lines).withColumn("symbol", symbol), ["ip", "host", "symbol"], gap))
     return (
         with_run_bounds(spans, ["ip"], gap)
-        .groupBy(
-            "ip", F.timestamp_seconds("run_first").alias("first_ts"), F.timestamp_seconds("run_last").alias("last_ts")
-        )
+        .groupBy("ip", *run_times())
         .agg(
             F.sum("n").alias("n_requests"),
             F.count_distinct("symbol").alias("n_symbols"),

@@ -5,12 +5,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.functions.times import DAY, HOUR
+from logwarden.functions.times import DATE_TIME_PATTERN, DAY, HOUR
 from logwarden.operators.frames import with_column_once
 from logwarden.operators.ordering import count_breaks, quantile_block
 from logwarden.operators.samples import valid_samples
 
-_TIME_PATTERN = r"(?:\d\d:\d\d(?::\d\d)?|\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)"
+_TIME_PATTERN = rf"(?:\d\d:\d\d(?::\d\d)?|{DATE_TIME_PATTERN})"
 _MIDNIGHT_STEP = 12 * HOUR
 
 

@@ -57,6 +57,20 @@ def range_mean(total: str, count: str, window: WindowSpec, start: int, end: int)
     return F.try_divide(range_sum(total, window, start, end), range_sum(count, window, start, end))
 
 
+def to_spans(events: DataFrame, columns: Sequence[str], gap: int) -> DataFrame:
+    """Reduce events with a ``ts`` to spans: their count ``n``, ``first_second`` and ``last_second``.
+
+    A span holds the events that agree in ``columns`` within one slot of ``gap`` seconds, so none of
+    them hides a longer pause.
+    """
+    second = F.unix_seconds("ts")
+    return (
+        events.groupBy(*columns, time_slot(second, gap).alias("slot"))
+        .agg(F.count("*").alias("n"), F.min(second).alias("first_second"), F.max(second).alias("last_second"))
+        .drop("slot")
+    )
+
+
 def occupied_slots(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
     """Reduce spans (``first_second``, ``last_second``) to one per key and ``slot`` of ``gap`` seconds.
 
@@ -84,3 +98,8 @@ def with_run_bounds(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFram
         .select(*keys, "slot", "run_first", "run_last")
     )
     return lookup(spans.withColumn("slot", time_slot(first, gap)), runs, [*keys, "slot"]).drop("slot")
+
+
+def run_times(first: str = "run_first", last: str = "run_last") -> tuple[Column, Column]:
+    """The ends of a run as the timestamps ``first_ts`` and ``last_ts``."""
+    return F.timestamp_seconds(first).alias("first_ts"), F.timestamp_seconds(last).alias("last_ts")

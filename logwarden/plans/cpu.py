@@ -57,7 +57,7 @@ def cpu_alert_monitor(
     monitor = CpuMonitor(spark, output_or_scratch(spark, output))
     files = Replay(load_table(spark, archive, "cpu_csv_lines"), portions)
     backfill(lambda lines: live.stream_cpu_monitor(lines, monitor, every=None), files)
-    return monitor.alerts.read()
+    return monitor.alerts()
 
 
 def stream_cpu_alerts(
@@ -71,7 +71,7 @@ def stream_cpu_alerts(
     output = output_or_scratch(spark, output)
     readings = Replay(load_table(spark, archive, "cpu_samples"), portions)
     backfill(lambda samples: live.stream_cpu_alerts(samples, output, every=None, lateness=lateness), readings)
-    return open_table(spark, output, "cpu_alerts").read()
+    return open_table(spark, output, "sample_alerts").read()
 
 
 def stream_cpu_alerts_bounded_state(

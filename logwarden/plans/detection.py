@@ -68,14 +68,14 @@ def quarantine_merge(spark: SparkSession, archive: str, output: str | None = Non
     _, suspects = run_together(
         spark,
         lambda: quarantine.adopt(load_table(spark, archive, "suspect_log")),
-        lambda: detection.detect_attacks(load_table(spark, archive, "access_log"), _classifier(spark, archive)),
+        lambda: detection.first_sightings(load_table(spark, archive, "access_log"), _classifier(spark, archive)),
     )
     return quarantine.add(suspects).select("decoded", "attack_type", "seq", "host")
 
 
 def distinct_suspects(spark: SparkSession, archive: str) -> DataFrame:
     """Each distinct suspect request of the log, with its class and first arrival; nothing is stored."""
-    return detection.detect_attacks(load_table(spark, archive, "access_log"), _classifier(spark, archive))
+    return detection.first_sightings(load_table(spark, archive, "access_log"), _classifier(spark, archive))
 
 
 def quarantine_audit(spark: SparkSession, archive: str) -> DataFrame:

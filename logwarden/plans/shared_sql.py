@@ -4,8 +4,9 @@ These state each rule in the plainest way, with whole-key windows and range join
 the scalable Spark plans rather than repeat them.
 """
 
+_YEAR = r"(?:[1-9]\d\d\d|0[1-9]\d\d|00[1-9]\d|000[1-9])"
 _LINE = (
-    r'(?s)^(\S+) - - \[(\d\d/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4} \d\d:\d\d:\d\d)\] '
+    rf'(?s)^(\S+) - - \[(\d\d/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/{_YEAR} \d\d:\d\d:\d\d)\] '
     r'"(\S+) (.*) HTTP/1\.1" (\d{3})$'
 )
 _TAIL = "%[89ab][0-9a-f]"
@@ -19,7 +20,7 @@ _BROKEN_CHARACTER = (
     f"|%(?:f0%[9ab][0-9a-f]|f4%8[0-9a-f]|f[1-3]{_TAIL})(?:{_TAIL})?|%[0-9a-f][0-9a-f]"
 )
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_DATE_TIME = rf"\d{{4}}-\d\d-\d\d {_CLOCK}:[0-5]\d"
+_DATE_TIME = rf"{_YEAR}-\d\d-\d\d {_CLOCK}:[0-5]\d"
 
 WORDS = r"[\p{L}\p{N}_]{2,}"
 WORDS_AND_PUNCTUATION = WORDS + r"|[!-/:-@\[-^`{-~]"

@@ -50,7 +50,7 @@ def stream_suspect_bursts(
     output = output_or_scratch(spark, output)
     log = Replay(load_table(spark, archive, "suspect_log"), portions)
     backfill(lambda lines: incidents.stream_suspect_bursts(lines, output, every=None), log)
-    return incidents.current_bursts(spark, output)
+    return open_table(spark, output, "suspect_bursts").read()
 
 
 def stream_suspect_cpu_matches(

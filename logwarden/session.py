@@ -50,3 +50,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def broadcast_threshold(spark: SparkSession) -> int:
     """The bytes that the session allows a broadcast table; negative if it allows none."""
     return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one local process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

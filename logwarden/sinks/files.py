@@ -49,7 +49,7 @@ def sink_metric_csv(samples: DataFrame, folder: str, layout: MetricLayout) -> Da
 
 @dataclass(frozen=True)
 class HistoryFormat:
-    """How a history is exported: whose it is, its order (led by a number or time) and the JSON of a row."""
+    """How a history is exported: whose it is, its order (led by a number) and the JSON of a row."""
 
     key: str
     order: tuple[str, ...]
@@ -70,7 +70,7 @@ HISTORY_FORMATS = {
     "anomalies": HistoryFormat("host", ("seq", "pos"), _timed_record(DATE_TIME_FORMAT, "cpu_pct", CPU_MEMBER)),
     "request_log": HistoryFormat("host", ("request_id",), lambda: F.col("line")),
     "latencies": HistoryFormat("host", ("request_id",), lambda: F.col("latency_s")),
-    "quarantine": HistoryFormat("host", ("ts", "seq", "line_key"), _suspect_record),
+    "quarantine": HistoryFormat("host", ("second", "seq", "line_key"), _suspect_record),
 }
 
 

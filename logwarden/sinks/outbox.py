@@ -48,7 +48,8 @@ class Outbox:
     def _pending_before(self, end: int) -> DataFrame:
         last_pass = self.deliveries.read_last_load()
         any_receipt = last_pass.select("next_outbox_load").first()
-        new = self.messages.read(range(any_receipt.next_outbox_load if any_receipt else 0, end))
+        start = any_receipt.next_outbox_load if any_receipt else 0
+        new = self.messages.read_numbered().where(F.col("load").between(start, end - 1)).drop("load")
         failed = last_pass.where("not is_sent").withColumn("attempt", F.col("attempt") + 1)
         return new.withColumn("attempt", F.lit(1)).unionByName(failed.select(*Message._fields))
 

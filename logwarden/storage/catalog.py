@@ -1,4 +1,8 @@
-"""The tables that the jobs keep, each in a folder of its name under a job's output folder."""
+"""The tables that the jobs keep, each in a folder of its name under a job's output folder.
+
+Tables that jobs search by time also hold it as an epoch ``second``: Spark's default Parquet encoding of
+timestamps has no statistics, so only a number lets a reader skip files.
+"""
 
 from dataclasses import dataclass
 
@@ -49,16 +53,22 @@ TABLES = {
     ),
     # Security
     "quarantine": TableSpec(
-        "decoded string, attack_type string, seq bigint, host string, ts timestamp, line_key string"
+        "decoded string, attack_type string, seq bigint, host string, second bigint, line_key string"
     ),
     "tracked_suspects": TableSpec(
         "line string, is_valid boolean, ip_address string, ts timestamp, request string, status_code int"
     ),
     "suspect_bursts": TableSpec(
+        "ip string, first_ts timestamp, last_ts timestamp, n_lines bigint, n_hosts bigint",
+        keys=("ip", "first_ts", "last_ts"),
+    ),
+    "burst_spans": TableSpec(
         "ip string, first_second bigint, last_second bigint, host string, n bigint",
         keys=("ip", "first_second", "last_second", "host"),
     ),
-    "load_events": TableSpec("feed string, seq bigint, host string, ip string, ts timestamp, cpu_pct double"),
+    "load_events": TableSpec(
+        "feed string, seq bigint, host string, ip string, ts timestamp, cpu_pct double, second bigint"
+    ),
     "load_matches": TableSpec(
         "seq bigint, host string, ip string, ts timestamp, n_high bigint, peak_pct double", keys=("seq",)
     ),
@@ -80,7 +90,8 @@ TABLES = {
     # CPU
     "cpu_samples": TableSpec("seq bigint, host string, ts timestamp, cpu_pct double"),
     "cpu_samples_position": TableSpec("last_seq bigint"),
-    "cpu_alerts": TableSpec("host string, ts timestamp, cpu_pct double"),
+    "cpu_alerts": TableSpec("host string, ts timestamp, cpu_pct double, second bigint"),
+    "sample_alerts": TableSpec("host string, ts timestamp, cpu_pct double"),
     "anomalies": TableSpec("seq bigint, pos int, host string, ts timestamp, cpu_pct double"),
     "rejected_anomaly_posts": TableSpec("seq bigint, host string, received_at timestamp, body string"),
     "health_panel": TableSpec(

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwarden.session import is_single_machine
 from logwarden.storage.folders import Folder, TemporaryFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -24,7 +25,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="logwarden-"))
     return context.getCheckpointDir()

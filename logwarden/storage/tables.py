@@ -22,7 +22,10 @@ def _numbers(folder: Folder, name: str) -> list[int]:
 
 
 class Table:
-    """A table to which loads are appended, or whose whole content is replaced."""
+    """A table to which loads are appended, or whose whole content is replaced.
+
+    Rows are fitted to the schema by name: other columns are dropped, and missing ones are null.
+    """
 
     def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()) -> None:
         self.folder = folder
@@ -37,12 +40,13 @@ class Table:
         """The lowest load number that is still free."""
         return max(self.loads(), default=-1) + 1
 
-    def read(self, loads: range | None = None) -> DataFrame:
-        """The current content, or that of a range of loads. Later writes do not change the returned frame."""
-        rows = self._scan(self._version())
-        if loads is not None:
-            rows = rows.where(F.col("load").between(loads.start, loads.stop - 1))
-        return rows.drop("load")
+    def read(self) -> DataFrame:
+        """The current content. Later writes do not change the returned frame."""
+        return self.read_numbered().drop("load")
+
+    def read_numbered(self) -> DataFrame:
+        """The current content, with the ``load`` that added each row."""
+        return self._scan(self._version())
 
     def read_load(self, load: int) -> DataFrame:
         """The rows that one load added."""
@@ -65,10 +69,10 @@ class Table:
     ) -> DataFrame:
         """Append the rows whose keys are not stored yet, and return them.
 
-        ``clustered_by`` names a column on which rows with equal keys agree and that tends to rise
-        from load to load, such as a time. Only the stored files that overlap the new rows in it are
-        read, so the cost follows the size of the load rather than that of the table. Finding that
-        overlap computes ``rows`` an extra time.
+        ``clustered_by`` names a number on which rows with equal keys agree and that tends to rise from
+        load to load. Only the stored files that overlap the new rows in it are read, so the cost
+        follows the span of the load rather than the size of the table. Finding that span computes
+        ``rows`` an extra time.
         """
         if self.loads():
             column = F.col(clustered_by)
@@ -120,7 +124,7 @@ class KeyedTable:
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` may pick rows by their key columns before they are shuffled."""
-        changes = self._changes._scan(self._changes._version())
+        changes = self._changes.read_numbered()
         if narrow:
             changes = narrow(changes)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("load"))

@@ -5,7 +5,7 @@ need a watermark, which drops such rows, or hold a whole key in one task. These
 tables instead, and each cycle recomputes only the part that its rows can affect.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,58 +15,45 @@ from logwarden.operators.access_log import well_formed
 from logwarden.operators.cpu import load_after_requests, to_readings
 from logwarden.operators.frames import stack
 from logwarden.operators.joins import Lookup, lookup
-from logwarden.operators.windows import with_run_bounds
+from logwarden.operators.windows import run_times, to_spans, with_run_bounds
 from logwarden.storage.catalog import open_table
 from logwarden.storage.scratch import materialize
 from logwarden.storage.tables import KeyedTable
 from logwarden.streaming.runner import start_job
 
 
-def _bursts_within_reach(bursts: KeyedTable, spans: DataFrame, gap: int) -> DataFrame:
-    """The stored bursts that the new spans could extend: those of the same addresses and period."""
+def _spans_within_reach(stored: KeyedTable, spans: DataFrame, gap: int) -> DataFrame:
+    """The stored spans that new ones could extend: those of the same addresses and period."""
     earliest, latest = spans.agg(F.min("first_second") - gap, F.max("last_second") + gap).first()
     overlaps = (F.col("last_second") >= F.lit(earliest)) & (F.col("first_second") <= F.lit(latest))
-    return bursts.read(lambda rows: lookup(rows.where(overlaps), spans.select("ip").distinct(), ["ip"], "left_semi"))
+    return stored.read(lambda rows: lookup(rows.where(overlaps), spans.select("ip").distinct(), ["ip"], "left_semi"))
 
 
 def stream_suspect_bursts(
     lines: DataFrame, output: str, every: str | None = "5 seconds", gap: int = 5 * MINUTE
 ) -> StreamingQuery:
-    """Keep each address's bursts of quarantined lines, with no pause over ``gap`` seconds, up to date.
+    """Keep in ``suspect_bursts`` each address's runs of quarantined lines with no pause over ``gap`` seconds.
 
-    ``suspect_bursts`` has one row for each current burst and host; ``current_bursts`` sums over hosts.
-    A burst that a later line extends or unites with another is deleted in the same step.
+    A burst that a later line extends, or unites with another, is deleted in the step that adds its
+    successor. ``burst_spans`` holds the same bursts host by host, so that hosts can be counted anew.
     """
-    bursts = open_table(lines.sparkSession, output, "suspect_bursts")
+    bursts, stored_spans = (open_table(lines.sparkSession, output, name) for name in ("suspect_bursts", "burst_spans"))
 
     def merge(batch: DataFrame, cycle: int) -> None:
-        second = F.unix_seconds("ts")
-        spans = materialize(
-            batch.groupBy("ip", "host", time_slot(second, gap).alias("slot"))
-            .agg(F.min(second).alias("first_second"), F.max(second).alias("last_second"), F.count("*").alias("n"))
-            .drop("slot")
-        )
-        stored = _bursts_within_reach(bursts, spans, gap) if cycle else spans.limit(0)
-        placed = with_run_bounds(stack({"stored": stored, "new": spans}, "origin"), ["ip"], gap)
-        merged = placed.groupBy(
-            "ip", F.col("run_first").alias("first_second"), F.col("run_last").alias("last_second"), "host"
-        ).agg(F.sum("n").alias("n"))
+        new = materialize(to_spans(batch, ["ip", "host"], gap))
+        old = _spans_within_reach(stored_spans, new, gap) if cycle else new.limit(0)
+        placed = with_run_bounds(stack({"old": old, "new": new}, "age"), ["ip"], gap)
         has_grown = (F.col("first_second") != F.col("run_first")) | (F.col("last_second") != F.col("run_last"))
-        bursts.upsert(merged, cycle, deleted=placed.where((F.col("origin") == "stored") & has_grown))
-
-    return start_job(well_formed(lines).select("ip", "host", "ts"), output, "suspect_bursts", merge, every)
+        outgrown = placed.where((F.col("age") == "old") & has_grown)
+        merged = placed.groupBy("ip", "run_first", "run_last", "host").agg(F.sum("n").alias("n"))
 
+        totals = merged.groupBy("ip", *run_times()).agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_hosts"))
+        superseded = outgrown.select("ip", *run_times("first_second", "last_second")).distinct()
+        # The spans go last: until they are stored, running this cycle again gives the same bursts.
+        bursts.upsert(totals, cycle, deleted=superseded)
+        stored_spans.upsert(merged.toDF("ip", "first_second", "last_second", "host", "n"), cycle, deleted=outgrown)
 
-def current_bursts(spark: SparkSession, output: str) -> DataFrame:
-    """One row for each burst that ``stream_suspect_bursts`` holds."""
-    return (
-        open_table(spark, output, "suspect_bursts")
-        .read()
-        .groupBy(
-            "ip", F.timestamp_seconds("first_second").alias("first_ts"), F.timestamp_seconds("last_second").alias("last_ts")
-        )
-        .agg(F.sum("n").alias("n_lines"), F.count("*").alias("n_hosts"))
-    )
+    return start_job(well_formed(lines).select("ip", "host", "ts"), output, "suspect_bursts", merge, every)
 
 
 def _events_around(history: DataFrame, new_events: DataFrame, seconds: int) -> DataFrame:
@@ -75,19 +62,16 @@ def _events_around(history: DataFrame, new_events: DataFrame, seconds: int) -> D
     With slots as long as the matching span, an event affects requests in its own slot and the one
     before, and those in turn depend on readings up to the slot after.
     """
-
-    def slot(shift: Column | int = 0) -> Column:
-        return (time_slot(F.unix_seconds("ts"), seconds) + shift).alias("slot")
-
+    second = F.col("second")
+    slot = time_slot(second, seconds)
     neighbourhood = Lookup(
         new_events.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("host", slot(F.col("shift")))
+        .groupBy("host", (slot + F.col("shift")).alias("slot"))
         .agg(F.bool_or(F.col("shift") <= 0).alias("is_affected")),
         ["host", "slot"],
     )
-    first, last = neighbourhood.entries.agg(F.min("slot") * seconds, (F.max("slot") + 1) * seconds).first()
-    in_period = F.col("ts").between(*(F.timestamp_seconds(F.lit(end).cast("bigint")) for end in (first, last)))
-    return neighbourhood.join(history.where(in_period).withColumn("slot", slot()), "inner")
+    start, end = neighbourhood.entries.agg(F.min("slot") * seconds, (F.max("slot") + 1) * seconds).first()
+    return neighbourhood.join(history.where(second.between(F.lit(start), F.lit(end))).withColumn("slot", slot), "inner")
 
 
 def stream_load_matches(
@@ -99,12 +83,10 @@ def stream_load_matches(
     seconds: int = MINUTE,
 ) -> StreamingQuery:
     """Keep in ``load_matches`` the quarantined lines that a load above ``high`` follows within ``seconds``."""
-    spark = lines.sparkSession
-    history, matches = (open_table(spark, output, name) for name in ("load_events", "load_matches"))
-    feeds = {"requests": well_formed(lines).drop("line"), "readings": to_readings(samples).where(F.col("cpu_pct") > high)}
+    history, matches = (open_table(lines.sparkSession, output, name) for name in ("load_events", "load_matches"))
 
     def rematch(batch: DataFrame, cycle: int) -> None:
-        new_events = history.append(batch, cycle)
+        new_events = history.append(batch.withColumn("second", F.unix_seconds("ts")), cycle)
         if cycle:
             events = _events_around(history.read(), new_events, seconds)
         else:
@@ -113,4 +95,8 @@ def stream_load_matches(
         requests = events.where(is_request & F.col("is_affected")).select("seq", "host", "ip", "ts")
         matches.upsert(load_after_requests(requests, events.where(~is_request), seconds), cycle)
 
+    feeds = {
+        "requests": well_formed(lines).drop("line"),
+        "readings": to_readings(samples).where(F.col("cpu_pct") > high),
+    }
     return start_job(stack(feeds, "feed"), output, "load_matches", rematch, every)

@@ -14,10 +14,21 @@ from logwarden.storage.folders import Folder
 from logwarden.streaming.runner import start_job, stream_to_table
 
 
+def _first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the cycle in which it first arrives.
+
+    ``dropDuplicates`` would send every copy of a stuck reading to one task. An aggregation merges copies
+    before the shuffle, and a row is new exactly if all of its copies belong to one cycle.
+    """
+    is_new = F.min("_cycle_time") == F.max("_cycle_time")
+    stamped = stream.withColumn("_cycle_time", F.current_timestamp())
+    return stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def stream_cpu_alerts(
     samples: DataFrame, output: str, every: str | None = "5 seconds", band: Band = CPU_BAND, lateness: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct out-of-band reading of a stream of typed samples to ``cpu_alerts``, once.
+    """Append each distinct out-of-band reading of a stream of typed samples to ``sample_alerts``, once.
 
     By default every alert is remembered, so that no sample is ever too late. With a ``lateness`` such
     as ``"1 hour"``, older alerts are forgotten, and samples that far behind the newest alert are dropped.
@@ -25,7 +36,7 @@ def stream_cpu_alerts(
     alerts = to_readings(filter_out_of_band(samples, band)).select(*READING_KEYS)
     if lateness:
         alerts = alerts.withWatermark("ts", lateness)
-    return stream_to_table(alerts.dropDuplicates(), output, "cpu_alerts", every)
+    return stream_to_table(_first_occurrences(alerts), output, "sample_alerts", every)
 
 
 def stream_cpu_monitor(
@@ -44,11 +55,17 @@ def stream_cpu_monitor(
 
 
 def stream_forecast_refresh(
-    arrivals: DataFrame, forecaster: Forecaster, every: str | None = "300 seconds"
+    samples: DataFrame, forecaster: Forecaster, every: str | None = "300 seconds"
+) -> StreamingQuery:
+    """Refit and publish the forecast in each cycle that brings typed samples."""
+    return start_job(samples, forecaster.output, "forecast", forecaster.refresh_from_samples, every)
+
+
+def stream_file_forecasts(
+    lines: DataFrame, forecaster: Forecaster, every: str | None = "300 seconds"
 ) -> StreamingQuery:
-    """Refit and publish the forecast in each cycle that brings typed samples or raw lines."""
-    refresh = forecaster.refresh_from_lines if "line" in arrivals.columns else forecaster.refresh_from_samples
-    return start_job(arrivals, forecaster.output, "forecast", refresh, every)
+    """Refit and publish the forecast in each cycle that brings lines of the raw files."""
+    return start_job(lines, forecaster.output, "forecast", forecaster.refresh_from_lines, every)
 
 
 def stream_latest_prediction(posts: DataFrame, output: str, every: str | None = "5 seconds") -> StreamingQuery:

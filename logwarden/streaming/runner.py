@@ -1,11 +1,13 @@
 """Starting streaming jobs in one consistent way."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logwarden.session import is_single_machine
 from logwarden.sinks.console import print_rows
 from logwarden.storage.catalog import open_table
 from logwarden.storage.folders import Folder
@@ -26,23 +28,28 @@ _MOUNTED_CHECKPOINT_SETTINGS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_settings_lock = threading.Lock()
 
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the duration, those settings that the session has not chosen itself."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        missing = [key for key in settings if spark.conf.get(key, None) is None]
         for key in missing:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in missing:
+                spark.conf.unset(key)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder, every: str | None) -> StreamingQuery:
-    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Each state partition costs every cycle a commit, and Spark's default of 200 is meant for clusters.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     if checkpoint.scheme == "file":
         settings |= _MOUNTED_CHECKPOINT_SETTINGS
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -50,17 +57,15 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder, ev
         return timed.start(checkpointLocation=checkpoint.path)
 
 
-def start_job(
-    stream: DataFrame, output: str, name: str, handle: BatchHandler, every: str | None, mode: str = "append"
-) -> StreamingQuery:
-    """Pass each micro-batch and its number to ``handle``, which must tolerate getting the last one again."""
+def start_job(stream: DataFrame, output: str, name: str, handle: BatchHandler, every: str | None) -> StreamingQuery:
+    """Pass each cycle's new or changed rows and its number to ``handle``, which may get the last one again."""
     spark = stream.sparkSession
 
     def run_cycle(batch: DataFrame, cycle: int) -> None:
         with scratch_scope(spark):
             handle(batch, cycle)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(run_cycle)
+    writer = stream.writeStream.outputMode("update").foreachBatch(run_cycle)
     return _start(spark, writer, Folder(spark, output) / "checkpoints" / name, every)
 
 
@@ -70,9 +75,9 @@ def drain(batch: DataFrame) -> None:
 
 
 def stream_to_table(stream: DataFrame, output: str, name: str, every: str | None) -> StreamingQuery:
-    """Keep a catalog table current: upsert changed rows if it has keys, else append new ones."""
+    """Keep a catalog table current: the rows that a cycle emits are upserted if it has keys, else appended."""
     table = open_table(stream.sparkSession, output, name)
-    mode, store = ("update", table.upsert) if isinstance(table, KeyedTable) else ("append", table.append)
+    store = table.upsert if isinstance(table, KeyedTable) else table.append
 
     def handle(batch: DataFrame, cycle: int) -> None:
         if cycle < table.next_load():
@@ -80,7 +85,7 @@ def stream_to_table(stream: DataFrame, output: str, name: str, every: str | None
         else:
             store(batch, cycle)
 
-    return start_job(stream, output, name, handle, every, mode)
+    return start_job(stream, output, name, handle, every)
 
 
 def start_timer(
@@ -96,7 +101,7 @@ def start_timer(
 
 
 def sink_console(stream: DataFrame, output: str, every: str | None = "5 seconds") -> StreamingQuery:
-    """Print the new rows of any stream that appends."""
+    """Print the new or changed rows of any stream."""
 
     def show(batch: DataFrame, cycle: int) -> None:
         print_rows(materialize(batch), f"cycle {cycle}")

@@ -23,7 +23,7 @@ from logwarden.sources.files import scan_labelled_corpus, stream_text_dir
 from logwarden.storage.catalog import open_table
 from logwarden.storage.folders import Folder
 from logwarden.streaming.feeds import Feed
-from logwarden.streaming.metrics import stream_cpu_monitor, stream_forecast_refresh
+from logwarden.streaming.metrics import stream_cpu_monitor, stream_file_forecasts
 from logwarden.streaming.runner import start_timer
 from logwarden.streaming.security import stream_attack_detection, stream_suspect_fields
 from logwarden.streaming.supervisor import SupervisedJob, Supervisor
@@ -171,7 +171,7 @@ class MonitoringService(Supervisor):
 
     def _start_forecast(self, output: str, every: str | None) -> StreamingQuery:
         forecaster = Forecaster(self.spark, output, self.config.threshold)
-        return stream_forecast_refresh(self._lines("online_files", key="site"), forecaster, every)
+        return stream_file_forecasts(self._lines("online_files", key="site"), forecaster, every)
 
     def _start_detection(self, output: str, every: str | None) -> StreamingQuery:
         model_path = self.config.model or posixpath.join(output, "model")

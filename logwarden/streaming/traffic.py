@@ -50,7 +50,7 @@ def stream_top_symbol(lines: DataFrame, output: str, every: str | None = "10 sec
         for leader in top_symbols(leaders, k).collect():
             log.info("most requested symbol: %s with %d requests", leader.symbol, leader.n)
 
-    return start_job(count_by_symbol(requested_symbols(lines)), output, "symbol_leaders", report, every, "update")
+    return start_job(count_by_symbol(requested_symbols(lines)), output, "symbol_leaders", report, every)
 
 
 def current_leaders(spark: SparkSession, output: str) -> DataFrame:

@@ -3,11 +3,13 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from logwarden import build_session
+from logwarden.operators import ordering
 from tests.hostile_archive import write_archive, write_hostile_archive
 
 
@@ -25,6 +27,13 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def tiny_blocks() -> Iterator[None]:
+    """Cut even the tests' archives into blocks; only frames of a few rows take the single-block way."""
+    with mock.patch.object(ordering, "MIN_BLOCK_ROWS", 20):
+        yield
+
+
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "output")

@@ -62,6 +62,8 @@ ODD_LINES = [
     log_line().replace("05/Jan/2025", "29/Feb/2024"),
     log_line().replace("05/Jan/2025", "29/Feb/2025"),
     log_line().replace("2025", "1969"),
+    log_line().replace("2025", "0000"),
+    log_line("%3Cscript%3E").replace("2025", "9999"),
     log_line("%3Cscript%3E").replace("2025", "1500"),
     log_line().replace("00:00:00", "24:00:00"),
     log_line().replace("00:00:00", "00:00:60"),
@@ -134,7 +136,7 @@ def _metric_lines(rng: random.Random, header: str, values: Sequence[str]) -> lis
 
     dirt = ["", "  ", "\t", header, header + " ", ",", line("10:00", ""), line("", "1"), line("10:00", "n/a")]
     dirt += [line(time, "1") for time in ("24:00", "10:60", "10:00:60", "9:00")]
-    dirt += [line(time, "1") for time in ("2025-02-30 10:00:00", "2025-01-05 10:00")]
+    dirt += [line(time, "1") for time in ("2025-02-30 10:00:00", "2025-01-05 10:00", "0000-01-01 10:00:00")]
     dirt += [line("10:00", value) for value in ("-1", "1.", ".5", "1e2", '"1"', "1,2", "\t1", "1234567890", "٣")]
     steps = [0, 1, 60, 60, 60, 120, 301, -30, 20_000, -43_200, -43_201]
     clocks = {file_id: rng.randrange(80_000, 86_400) for file_id in range(5)}

@@ -59,7 +59,7 @@ def test_exported_samples_read_back_with_host_and_date(spark, tmp_path, layout,
         ),
         (
             "quarantine",
-            [("new", "xss", None, None, at(2), "new"), ("old", None, None, None, at(1), "old")],
+            [("new", "xss", None, None, 2, "new"), ("old", None, None, None, 1, "old")],
             ["old", "new \U0001f489 Type of attack: xss \U0001f489"],
         ),
     ],

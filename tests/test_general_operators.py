@@ -33,12 +33,13 @@ def frame(spark, series):
     return spark.createDataFrame(records, "key string, seq bigint, value bigint")
 
 
-@pytest.fixture(scope="module")
-def block(frame):
-    return ordering.quantile_block(frame, F.col("seq"))
+@pytest.fixture(scope="module", params=["many blocks", "one block"])
+def block(frame, request):
+    return ordering.quantile_block(frame if request.param == "many blocks" else frame.limit(1), F.col("seq"))
 
 
-def test_blocks_are_balanced_and_follow_the_order(frame, block):
+def test_blocks_are_balanced_and_follow_the_order(frame):
+    block = ordering.quantile_block(frame, F.col("seq"))
     blocks = [number for _, number in sorted(rows(frame.select("seq", block)))]
     assert blocks == sorted(blocks)
     assert max(Counter(blocks).values()) <= len(blocks) / 8

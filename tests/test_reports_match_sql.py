@@ -1,5 +1,7 @@
 """Every exact report gives the rows of its DuckDB SQL, on sample data, edge cases and no data at all."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from logwarden.plans import (
@@ -117,10 +119,23 @@ def each_report(*reports):
     return pytest.mark.parametrize("report", reports, ids=lambda report: report.__name__)
 
 
-@pytest.mark.parametrize("archive", ["small", "hostile"], indirect=True)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_archive, hostile_archive):
+    """The outcomes of the selected comparisons. Each is a chain of tiny jobs, so several run at a time."""
+    archives = {"small": small_archive, "hostile": hostile_archive}
+
+    def compare(report, data):
+        assert_matches_sql(report(spark, archives[data]), archives[data], SQL_OF[report])
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["report"], case["data"]): pool.submit(compare, **case) for case in selected}
+
+
+@pytest.mark.parametrize("data", ["small", "hostile"])
 @each_report(*SQL_OF)
-def test_report_matches_its_sql(spark, archive, report):
-    assert_matches_sql(report(spark, archive), archive, SQL_OF[report])
+def test_report_matches_its_sql(comparisons, report, data):
+    comparisons[report, data].result()
 
 
 @each_report(

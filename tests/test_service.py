@@ -36,7 +36,7 @@ def test_all_six_jobs_side_by_side_give_the_results_of_their_sql(spark, hostile_
     assert not spark.streams.active
 
 
-def test_a_stopped_job_is_restarted_and_goes_on_following_a_growing_file(spark, tmp_path, output):
+def test_stopped_jobs_are_restarted_and_go_on_following_a_growing_file(spark, tmp_path, output):
     log = tmp_path / "access.txt"
     log.write_text(log_line("eth") + "\n")
     intervals = {"live_counts": 0.2, "shipping": 0.2}
@@ -45,11 +45,12 @@ def test_a_stopped_job_is_restarted_and_goes_on_following_a_growing_file(spark,
     checks_left = iter(range(120, -1, -1))
     with MonitoringService(spark, config) as service:
         service.run(until=service.has_caught_up)
-        service.jobs["live_counts"].query.stop()
+        for job in service.jobs.values():
+            job.query.stop()
         with log.open("a") as file:
             file.write(log_line("eth") + "\n")
         service.run(until=lambda: not counts.read().where("n > 1").isEmpty() or not next(checks_left))
-    assert service.jobs["live_counts"].n_starts == 2
+    assert [job.n_starts for job in service.jobs.values()] == [2, 2]
     assert_rows(counts.read(), [("eth", 2)])
 
 

@@ -81,13 +81,26 @@ def test_a_record_shipped_again_in_a_later_cycle_counts_once(spark, inbox, outpu
     assert_rows(open_table(spark, output, "response_times").read(), [("web", "/", 2, 2.0, 3.0)])
 
 
+def test_an_alert_is_raised_once_through_stops_and_very_late_repeats(spark, inbox, output):
+    samples = inbox("cpu_samples")
+    samples.add((1, "web", at(0), 0.0), (2, "web", at(0.5), 0.0), (3, "web", at(900_000), 90.0))
+    with stopping_before("sample_alerts"):
+        metrics.stream_cpu_alerts(samples.stream(), output, None).awaitTermination()
+    metrics.stream_cpu_alerts(samples.stream(), output, None).awaitTermination()
+    forget_last_commit(output)
+    samples.add((4, "web", at(0), -0.0), (5, "web", at(0), 1.0))
+    metrics.stream_cpu_alerts(samples.stream(), output, None).awaitTermination()
+    alerts = open_table(spark, output, "sample_alerts").read()
+    assert_rows(alerts.drop("host"), [(at(0), 0.0), (at(0), 1.0), (at(900_000), 90.0)])
+
+
 def test_a_lateness_bounds_the_memory_without_repeating_alerts(spark, inbox, output):
     samples = inbox("cpu_samples")
     for seconds in ([0, 5, 7_200], [0, 3_600, 3_601, 7_200]):
         samples.add(*((0, "web", at(second), 90.0) for second in seconds))
         query = metrics.stream_cpu_alerts(samples.stream(), output, None, lateness="1 hour")
         query.awaitTermination()
-    assert_rows(open_table(spark, output, "cpu_alerts").read().select("ts"), zip(map(at, [0, 5, 3_601, 7_200])))
+    assert_rows(open_table(spark, output, "sample_alerts").read().select("ts"), zip(map(at, [0, 5, 3_601, 7_200])))
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
@@ -96,7 +109,7 @@ def test_lines_present_at_the_first_start_can_be_skipped_yet_date_later_ones(spa
     for seq, line in enumerate(["90, 23:59:00", "91, 00:01:00"]):
         lines.add((seq, 1, "web", START.date(), line))
         metrics.stream_cpu_monitor(lines.stream(), monitor, None, skip_existing=True).awaitTermination()
-    assert_rows(monitor.alerts.read(), [("web", at(86_460), 91.0)])
+    assert_rows(monitor.alerts(), [("web", at(86_460), 91.0)])
 
 
 def test_a_late_line_unites_two_bursts(spark, inbox, output):
@@ -104,10 +117,13 @@ def test_a_late_line_unites_two_bursts(spark, inbox, output):
     log.add((1, "a", log_line(second=0)), (2, "b", log_line(second=600)), (3, "a", log_line(second=901)))
     incidents.stream_suspect_bursts(log.stream(), output, None).awaitTermination()
     log.add((4, "a", log_line(second=300)))
+    with stopping_before("burst_spans"):
+        incidents.stream_suspect_bursts(log.stream(), output, None).awaitTermination()
     incidents.stream_suspect_bursts(log.stream(), output, None).awaitTermination()
     forget_last_commit(output)
     incidents.stream_suspect_bursts(log.stream(), output, None).awaitTermination()
-    assert_rows(incidents.current_bursts(spark, output).drop("ip"), [(at(0), at(600), 3, 2), (at(901), at(901), 1, 1)])
+    bursts = open_table(spark, output, "suspect_bursts").read()
+    assert_rows(bursts.drop("ip"), [(at(0), at(600), 3, 2), (at(901), at(901), 1, 1)])
 
 
 def test_either_side_of_a_match_may_arrive_first(spark, inbox, output):
