@@ -1,6 +1,6 @@
 """Small helpers for shaping frames."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,3 +20,13 @@ def stack(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """All rows of the frames, with each frame's name in the column ``tag`` and nulls for missing columns."""
     tagged = (frame.withColumn(tag, F.lit(name)) for name, frame in frames.items())
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tagged)
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in ``others``.
+
+    This is an outer join rather than an anti join, which Spark may push below an aggregation of
+    ``rows``. All copies of a repeated row would then be shuffled to one task before they are merged.
+    """
+    present = others.select(*keys).distinct().withColumn("_is_present", F.lit(True))
+    return rows.join(present, list(keys), "left").where(F.col("_is_present").isNull()).select(*rows.columns)

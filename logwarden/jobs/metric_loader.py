@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.concurrency import run_together
-from logwarden.operators.frames import stack
+from logwarden.frames import stack
 from logwarden.operators.joins import lookup
 from logwarden.operators.metric_lines import (
     MetricLayout,

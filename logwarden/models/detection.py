@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwarden.frames import with_column_once
 from logwarden.functions.logs import annotate_attack, extract_payload
 from logwarden.functions.text import tokenize_payload
 from logwarden.functions.times import HOUR, slot_start
 from logwarden.models.naive_bayes import Classifier, naive_bayes_predict, with_payload_key
 from logwarden.models.novelty import fit_spelling_model, with_surprise
 from logwarden.operators.access_log import logged_payloads, well_formed
-from logwarden.operators.frames import with_column_once
 from logwarden.operators.joins import lookup
 from logwarden.operators.ordering import number_all_rows
 from logwarden.storage.scratch import materialize

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.frames import stack
 from logwarden.models.detection import NORMAL_CLASS
 from logwarden.models.naive_bayes import (
     Classifier,
@@ -15,7 +16,6 @@ from logwarden.models.naive_bayes import (
 )
 from logwarden.models.splits import SEED, TEST_SHARE, split_exact
 from logwarden.models.vocabulary import term_frequencies
-from logwarden.operators.frames import stack
 from logwarden.operators.joins import lookup
 from logwarden.operators.ranking import top_rows
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.frames import with_column_once
 from logwarden.functions.text import WORD_TOKENS, tokenize_payload
-from logwarden.operators.frames import with_column_once
 from logwarden.operators.joins import lookup
 from logwarden.operators.ordering import number_all_rows
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.frames import with_column_once
 from logwarden.functions.logs import (
     drop_protocol,
     extract_payload,
@@ -12,7 +13,6 @@ from logwarden.functions.logs import (
     logged_time,
     percent_decode,
 )
-from logwarden.operators.frames import with_column_once
 
 
 def _with_time(lines: DataFrame) -> DataFrame:

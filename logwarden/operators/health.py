@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.frames import stack
 from logwarden.functions.logs import logged_time
 from logwarden.functions.metrics import CPU_BAND, Band
 from logwarden.functions.times import HOUR, slot_start
 from logwarden.operators.access_log import well_formed
-from logwarden.operators.frames import stack
 from logwarden.operators.metric_lines import CPU_CSV, ONLINE_CSV, MetricLayout, classify_lines
 from logwarden.operators.ranking import latest_row
 from logwarden.operators.requests import timed_requests

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
+from logwarden.frames import with_column_once
 from logwarden.functions.logs import query_parameter
 from logwarden.functions.strict_json import members
 from logwarden.functions.times import MICROS_PER_SECOND
 from logwarden.operators.as_of import as_of_join
-from logwarden.operators.frames import with_column_once
 from logwarden.operators.joins import lookup
 from logwarden.operators.messages import array_elements
 from logwarden.operators.ranking import top_rows, with_falling_rank

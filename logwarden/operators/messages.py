@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from logwarden.frames import with_column_once
 from logwarden.functions.strict_json import member, parse_array, parse_document
 from logwarden.functions.times import DATE_TIME_FORMAT, HOUR, parse_date_time, slot_start
-from logwarden.operators.frames import with_column_once
 
 # Topics, named after the service's endpoints, and the members of their messages.
 ANOMALY_TOPIC = "cpu_anomalies"

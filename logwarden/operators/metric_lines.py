@@ -5,8 +5,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.frames import with_column_once
 from logwarden.functions.times import DATE_TIME_PATTERN, DAY, HOUR
-from logwarden.operators.frames import with_column_once
 from logwarden.operators.ordering import count_breaks, quantile_block
 from logwarden.operators.samples import valid_samples
 

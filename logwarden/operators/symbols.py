@@ -5,10 +5,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwarden.frames import with_column_once
 from logwarden.functions.logs import extract_symbol_delimited, extract_symbol_regex
 from logwarden.functions.times import HOUR, slot_start
 from logwarden.operators.access_log import well_formed
-from logwarden.operators.frames import with_column_once
 from logwarden.operators.ranking import top_rows
 from logwarden.session import shuffle_partitions
 from logwarden.storage.scratch import materialize

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logwarden.frames import without_keys
 from logwarden.storage.folders import Folder
 from logwarden.storage.scratch import materialize
 
@@ -78,7 +79,7 @@ class Table:
             column = F.col(clustered_by)
             least, greatest = rows.agg(F.min(column), F.max(column)).first()
             nearby = self.read().where(column.between(F.lit(least), F.lit(greatest)) | column.isNull())
-            rows = rows.join(nearby.select(*keys).distinct(), list(keys), "left_anti")
+            rows = without_keys(rows, nearby, keys)
         return self.append(rows, load)
 
     def replace(self, rows: DataFrame, load: int | None = None) -> None:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logwarden.frames import stack
 from logwarden.functions.metrics import CPU_BAND
 from logwarden.functions.times import MINUTE, time_slot
 from logwarden.operators.access_log import well_formed
 from logwarden.operators.cpu import load_after_requests, to_readings
-from logwarden.operators.frames import stack
 from logwarden.operators.joins import Lookup, lookup
 from logwarden.operators.windows import run_times, to_spans, with_run_bounds
 from logwarden.storage.catalog import open_table

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logwarden.frames import stack
 from logwarden.functions.metrics import CPU_BAND, HIGH_ACTIVITY, Band
 from logwarden.jobs.cpu_monitor import CpuMonitor
 from logwarden.jobs.forecaster import Forecaster
 from logwarden.jobs.quarantine import ensure_model
-from logwarden.operators.frames import stack
 from logwarden.sinks.outbox import Outbox
 from logwarden.sinks.senders import sender_for
 from logwarden.sources.files import scan_labelled_corpus, stream_text_dir
