@@ -16,8 +16,8 @@ _ACCEPTED_TYPES = {
 }
 
 
-def parse_document(body: Column) -> Column:
-    """The variant of a body that is, as a whole, one strict JSON value; else null.
+def parse_document(body: Column, as_type: str = "variant") -> Column:
+    """The content of a body that is, as a whole, one strict JSON value of the given type; else null.
 
     Spark's parser stops after the first value and ignores what follows it. Reading the body as the
     first element of an array that must go on with the body's own hash makes any such rest an error.
@@ -25,12 +25,12 @@ def parse_document(body: Column) -> Column:
     seal = F.xxhash64(body)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
     is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", "variant"))
+    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", as_type))
 
 
 def parse_array(body: Column) -> Column:
     """The elements of a body that is one strict JSON array; else null."""
-    return F.try_variant_get(parse_document(body), "$", "array<variant>")
+    return parse_document(body, "array<variant>")
 
 
 def member(value: Column, name: str, data_type: DataType) -> Column:

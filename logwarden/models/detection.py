@@ -9,7 +9,7 @@ from logwarden.functions.text import tokenize_payload
 from logwarden.functions.times import HOUR, slot_start
 from logwarden.models.naive_bayes import Classifier, naive_bayes_predict, with_payload_key
 from logwarden.models.novelty import fit_spelling_model, with_surprise
-from logwarden.operators.access_log import logged_payloads, well_formed
+from logwarden.operators.access_log import decode_payloads, logged_payloads, well_formed
 from logwarden.operators.joins import lookup
 from logwarden.operators.ordering import number_all_rows
 from logwarden.storage.scratch import materialize
@@ -66,27 +66,33 @@ def attack_timeline(lines: DataFrame, classifier: Classifier) -> DataFrame:
     )
 
 
-def attacker_profiles(lines: DataFrame, classifier: Classifier) -> DataFrame:
+def attacker_profiles(lines: DataFrame, classifier: Classifier, normal: str = NORMAL_CLASS) -> DataFrame:
     """For each client with a suspect request: how much it sent, of what kind, when and to how many hosts."""
-    attacks = materialize(
-        well_formed(suspect_lines(lines, classifier))
-        .groupBy("ip", "host", "attack_type")
+    is_suspect = F.col("attack_type") != normal
+    # A client's harmless lines are only counted, so they share one row whatever their host.
+    tallies = materialize(
+        well_formed(naive_bayes_predict(decode_payloads(lines), classifier))
+        .groupBy("ip", "attack_type", F.when(is_suspect, F.col("host")).alias("host"))
         .agg(F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
-    reach = attacks.groupBy("ip").agg(
-        F.sum("n").alias("n_suspect"),
-        F.count_distinct("host").alias("n_hosts"),
-        F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
+    reach = (
+        tallies.where(is_suspect)
+        .groupBy("ip")
+        .agg(
+            F.sum("n").alias("n_suspect"),
+            F.count_distinct("host").alias("n_hosts"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
     )
-    main_types = (
-        attacks.groupBy("ip", "attack_type")
+    commonest_attack = F.min_by("attack_type", F.when(is_suspect, F.struct(-F.col("n"), "attack_type")))
+    mix = (
+        tallies.groupBy("ip", "attack_type")
         .agg(F.sum("n").alias("n"))
         .groupBy("ip")
-        .agg(F.min_by("attack_type", F.struct(-F.col("n"), "attack_type")).alias("main_type"))
+        .agg(F.sum("n").alias("n_requests"), commonest_attack.alias("main_type"))
     )
-    volume = well_formed(lines).groupBy("ip").agg(F.count("*").alias("n_requests"))
-    return volume.join(reach, "ip").join(main_types, "ip")
+    return mix.join(reach, "ip").select("ip", "n_requests", "n_suspect", "n_hosts", "first_ts", "last_ts", "main_type")
 
 
 def audit_quarantine(quarantined: DataFrame, classifier: Classifier) -> DataFrame:

@@ -215,8 +215,8 @@ def with_payload_key(rows: DataFrame) -> DataFrame:
 
 
 def naive_bayes_predict(rows: DataFrame, classifier: Classifier) -> DataFrame:
-    """Add the likeliest ``attack_type`` to the rows that have a ``payload``, scoring each distinct one once."""
+    """Add the likeliest ``attack_type``, null for a row without ``payload``. Each distinct one is scored once."""
     payloads = rows.groupBy("payload").agg(F.count("*").alias("_n_rows"))
     verdicts = classifier.verdicts(payloads, keep=["_n_rows"]).select("payload_key", "attack_type", "_n_rows")
     by_payload = Lookup(verdicts, ["payload_key"], frequency="_n_rows")
-    return by_payload.join(with_payload_key(rows), "inner").select(*rows.columns, "attack_type")
+    return by_payload.join(with_payload_key(rows)).select(*rows.columns, "attack_type")

@@ -93,6 +93,8 @@ class Folder:
         ``write`` fills a sibling whose leading underscore hides it from Spark's readers, and one
         rename then makes it visible. A job that stops half-way leaves nothing that can be read.
         """
+        if self.exists():
+            raise FileExistsError(self.path)
         draft = Folder(self.spark, self._location.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
         write(draft.path)
         draft.move_to(self)
