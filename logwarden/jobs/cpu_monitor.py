@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.metrics import CPU_BAND, Band
+from logwarden.jobs.appending import append_unseen
 from logwarden.jobs.metric_loader import MetricLoader
 from logwarden.operators.cpu import READING_KEYS, cpu_alerts
 from logwarden.operators.metric_lines import CPU_CSV
@@ -31,5 +32,5 @@ class CpuMonitor:
 
     def _raise_alerts(self, samples: DataFrame, cycle: int) -> None:
         alerts = cpu_alerts(samples, self.band).withColumn("second", F.unix_seconds("ts"))
-        new_alerts = self._alerts.append_unseen(alerts, READING_KEYS, clustered_by="second", load=cycle)
+        new_alerts = append_unseen(self._alerts, alerts, READING_KEYS, clustered_by="second", load=cycle)
         sink_anomaly_alerts(new_alerts, self.outbox, cycle)

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.metrics import HIGH_ACTIVITY
+from logwarden.functions.times import HOUR
 from logwarden.jobs.histories import append_online_samples
 from logwarden.jobs.metric_loader import MetricLoader
-from logwarden.models.forecast import forecast_activity
+from logwarden.models.forecast import forecast_from_summaries, hourly_summaries
 from logwarden.models.splits import TEST_SHARE
 from logwarden.operators.metric_lines import ONLINE_CSV
+from logwarden.operators.neighbourhood import Neighbourhood
 from logwarden.sinks.outbox import Outbox, sink_prediction_publish
 from logwarden.storage.catalog import open_table
+from logwarden.storage.tables import Table
 
 
 class Forecaster:
-    """Keeps the samples, the table ``prediction_history`` and an outbox.
+    """Keeps the samples, a summary of each site's hours, the table ``prediction_history`` and an outbox.
 
-    Each numbered cycle adds its input to the history, refits on all of it and publishes. Running a
-    cycle again completes it and publishes nothing twice. ``test`` is as in ``forecast_activity``.
+    Each numbered cycle adds its input to the history, summarises anew the hours that it touches, fits
+    the lines on the summaries of all hours, and publishes. Running a cycle again completes it and
+    publishes nothing twice. ``test`` is as in ``hourly_summaries`` and must stay the same for one folder.
     """
 
     def __init__(
@@ -29,25 +33,33 @@ class Forecaster:
         self.output = output
         self.threshold = threshold
         self.test = test
+        self.summaries = open_table(spark, output, "activity_hours")
         self.predictions = open_table(spark, output, "prediction_history")
         self.outbox = Outbox(spark, output)
 
     def refresh_from_lines(self, lines: DataFrame, cycle: int) -> DataFrame:
         """Run a cycle on new lines of the raw files, and return every site's forecast."""
         loader = MetricLoader(self.spark, self.output, ONLINE_CSV)
-        ids = ["file_id", "seq"]
-        return loader.load_and(lambda _added: self._publish(loader.history.read(), ids, cycle), lines, cycle)
+        return loader.load_and(lambda _added: self._refresh(loader.history, ["file_id", "seq"], cycle), lines, cycle)
 
     def refresh_from_samples(self, samples: DataFrame, cycle: int) -> DataFrame:
         """Run a cycle on new typed samples, and return every site's forecast."""
-        return self._publish(append_online_samples(samples, self.output, "typed", cycle), ["seq"], cycle)
+        append_online_samples(samples, self.output, "typed", cycle)
+        return self._refresh(open_table(self.spark, self.output, "online_samples"), ["seq"], cycle)
 
     def latest(self) -> DataFrame:
         """The forecasts that the last cycle published."""
         return self.predictions.read_last_load()
 
-    def _publish(self, samples: DataFrame, ids: Sequence[str], cycle: int) -> DataFrame:
-        forecasts = forecast_activity(samples, self.threshold, test=self.test, ids=ids)
+    def _refresh(self, history: Table, ids: Sequence[str], cycle: int) -> DataFrame:
+        self.summaries.upsert(self._changed_hours(history, ids, cycle), cycle)
+        forecasts = forecast_from_summaries(self.summaries.read(), self.threshold)
         published = self.predictions.append(forecasts.dropna(subset=["level"]).withColumn("cycle", F.lit(cycle)), cycle)
         sink_prediction_publish(published, self.outbox, cycle)
         return forecasts
+
+    def _changed_hours(self, history: Table, ids: Sequence[str], cycle: int) -> DataFrame:
+        if cycle == 0:
+            return hourly_summaries(history.read(), self.test, ids=ids)
+        touched = Neighbourhood(history.read_load(cycle), ["site"], HOUR, back=1, ahead=1)
+        return touched.affected(hourly_summaries(touched.needed(history.read()), self.test, ids=ids))

@@ -3,34 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.jobs.appending import append_unseen, export_last_load
 from logwarden.operators.joins import lookup
 from logwarden.operators.markets import fetched_quotes
 from logwarden.operators.ranking import latest_row
 from logwarden.operators.requests import price_requests, request_log_lines, timed_requests
 from logwarden.operators.samples import append_history, incremental_new_rows
-from logwarden.sinks.files import sink_access_log
 from logwarden.storage.catalog import open_table
-from logwarden.storage.tables import Table
 
 # The call that empties a host's request history.
 CLEAR_METHOD = "DELETE"
 CLEAR_PATH = "/api/logs"
 
 
-def export_last_load(table: Table, column: str, folder: str) -> None:
-    """Write one column of a table's last load to a log folder, unless that was done already.
-
-    Called before an append as well as after it, this makes up for a run that stopped in between.
-    """
-    for load in table.loads()[-1:]:
-        sink_access_log(table.read_load(load).select(F.col(column).alias("line")), folder, f"load-{load}")
-
-
 def log_requests(requests: DataFrame, output: str, log_folder: str) -> DataFrame:
     """Append the log line of each new price request to ``request_log`` and to a folder of text files."""
     table = open_table(requests.sparkSession, output, "request_log")
     export_last_load(table, "line", log_folder)
-    added = table.append_unseen(request_log_lines(requests), ["request_id"], clustered_by="request_id")
+    added = append_unseen(table, request_log_lines(requests), ["request_id"], clustered_by="request_id")
     export_last_load(table, "line", log_folder)
     return added
 
@@ -39,7 +29,7 @@ def record_latencies(requests: DataFrame, output: str, digits: int = 2) -> DataF
     """Append the rounded response time of each new price request to ``latencies``."""
     latencies = timed_requests(price_requests(requests), "host", digits=digits)
     table = open_table(requests.sparkSession, output, "latencies")
-    return table.append_unseen(latencies, ["request_id"], clustered_by="request_id")
+    return append_unseen(table, latencies, ["request_id"], clustered_by="request_id")
 
 
 def update_request_history(requests: DataFrame, output: str) -> None:
@@ -84,11 +74,10 @@ def load_new_cpu_samples(samples: DataFrame, output: str) -> None:
         save_position()
 
 
-def append_online_samples(samples: DataFrame, output: str, origin: str, load: int | None = None) -> DataFrame:
-    """Append samples, repeats and nulls included, to ``online_samples``, and return the whole history."""
+def append_online_samples(samples: DataFrame, output: str, origin: str, load: int | None = None) -> None:
+    """Append samples, repeats and nulls included, to ``online_samples``."""
     history = open_table(samples.sparkSession, output, "online_samples")
-    history.append(samples.withColumn("origin", F.lit(origin)), load)
-    return history.read()
+    history.append(samples.withColumns({"origin": F.lit(origin), "second": F.unix_seconds("ts")}), load)
 
 
 def seed_assets(quotes: DataFrame, output: str) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.concurrency import run_together
+from logwarden.jobs.appending import append_unseen
 from logwarden.operators.access_log import parse_access_log
 from logwarden.operators.markets import parse_market_replies
 from logwarden.operators.messages import ingest_anomaly_json, ingest_prediction_json
@@ -30,8 +31,8 @@ def _load(parsed: DataFrame, is_good: Column, output: str, tables: Sequence[str]
     return Loaded(
         *run_together(
             spark,
-            lambda: accepted.append_unseen(parsed.where(is_good), ["seq"], clustered_by="seq"),
-            lambda: rejected.append_unseen(parsed.where(~is_good), ["seq"], clustered_by="seq"),
+            lambda: append_unseen(accepted, parsed.where(is_good), ["seq"], clustered_by="seq"),
+            lambda: append_unseen(rejected, parsed.where(~is_good), ["seq"], clustered_by="seq"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.concurrency import run_together
-from logwarden.frames import stack
+from logwarden.operators.frames import stack
 from logwarden.operators.joins import lookup
 from logwarden.operators.metric_lines import (
     MetricLayout,
@@ -41,14 +41,14 @@ class MetricLoader:
 
     def load_and[T](self, use: Callable[[DataFrame], T], lines: DataFrame, load: int | None = None) -> T:
         """As ``load``, but pass the added samples to ``use`` while the positions are still being saved."""
-        if load is None:
-            load = self._finish_interrupted_load()
+        load = self._resume(load)
         spark, known = lines.sparkSession, self.positions.read()
-        lines = lookup(lines, known, ["file_id"]) if load else lines.join(known.limit(0), "file_id", "left")
+        # Before the first load there are no positions, and joining nothing costs no job.
+        lines = lookup(lines, known, ["file_id"]) if load else lines.join(known, "file_id", "left")
 
         def store_samples() -> DataFrame:
-            new_lines = lines.where(_is_beyond("last_sample"))
-            return self.history.append(parse_sample_time(new_lines, self.layout, resume=F.col("last_clock")), load)
+            samples = parse_sample_time(lines.where(_is_beyond("last_sample")), self.layout, resume=F.col("last_clock"))
+            return self.history.append(samples.withColumn("second", F.unix_seconds("ts")), load)
 
         def store_rejects() -> DataFrame:
             classified = classify_lines(lines.where(_is_beyond("last_reject")), self.layout)
@@ -59,12 +59,12 @@ class MetricLoader:
         result, _ = run_together(spark, lambda: use(typed), lambda: self._save_positions(load))
         return result
 
-    def _finish_interrupted_load(self) -> int:
-        load = self.positions.next_load()
-        if max(self.history.next_load(), self.rejects.next_load()) <= load:
-            return load
-        self._save_positions(load)
-        return load + 1
+    def _resume(self, load: int | None) -> int:
+        """The number to load under. A load that was interrupted, and is not being repeated, is closed first."""
+        unsaved = self.positions.next_load()
+        if load != unsaved and max(self.history.next_load(), self.rejects.next_load()) > unsaved:
+            self._save_positions(unsaved)
+        return self.positions.next_load() if load is None else load
 
     def _save_positions(self, load: int) -> None:
         """Move the positions of the files in a load, going by what was really stored."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.logs import logged_time
 from logwarden.functions.text import text_key
-from logwarden.jobs.histories import export_last_load
+from logwarden.jobs.appending import append_unseen, export_last_load
 from logwarden.models.detection import filter_suspects, label_lines
 from logwarden.models.naive_bayes import Classifier, NaiveBayesModel, naive_bayes_fit
 from logwarden.models.splits import SEED, TEST_SHARE, split_exact
@@ -32,7 +32,7 @@ class Quarantine:
         keyed = _with_lookup_columns(suspects)
         if self.table.loads():
             keyed = materialize(keyed)
-        added = self.table.append_unseen(keyed, ["line_key"], clustered_by="second")
+        added = append_unseen(self.table, keyed, ["line_key"], clustered_by="second")
         self._export()
         return added
 

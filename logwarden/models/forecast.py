@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.metrics import HIGH_ACTIVITY, label_activity
-from logwarden.functions.times import DAY, time_slot
+from logwarden.functions.times import DAY, HOUR, time_slot
 from logwarden.models.regression import (
     assemble_features,
     expanding_regression_fit,
+    line_columns,
     line_value,
     linear_regression_fit,
     linear_regression_predict,
+    merge_moments,
+    with_own_moments,
 )
 from logwarden.models.splits import SEED, TEST_SHARE, is_held_out, split_random
 from logwarden.operators.activity import HORIZON, spread_to_samples, usable_seconds
@@ -45,31 +48,36 @@ def score_held_out(examples: DataFrame, lines: DataFrame, threshold: float = HIG
     )
 
 
-def forecast_activity(
-    samples: DataFrame,
-    threshold: float = HIGH_ACTIVITY,
-    horizon: int = HORIZON,
-    test: float = TEST_SHARE,
-    seed: int = SEED,
-    ids: Sequence[str] = ("seq",),
+def hourly_summaries(
+    samples: DataFrame, test: float = TEST_SHARE, seed: int = SEED, ids: Sequence[str] = ("seq",)
 ) -> DataFrame:
-    """One forecast for each site that has usable samples.
+    """All that the forecast needs to know of each site's hour, which begins at ``second``.
 
-    A share ``test`` of the samples, chosen by their ``ids``, is held out of the fit, and the latest of
-    those is scored. With ``test=0`` the line is fitted on all samples and the very latest is scored.
-    A site that lacks samples to fit or to score has only ``n_usable``.
+    That is ``n_usable``, the moments of the training samples, and the ``latest`` sample to score. A
+    share ``test`` of the samples, chosen by their ``ids``, is held out of the fit, and only those are
+    scored. With ``test=0``, all samples serve both purposes.
     """
     n_test = F.count_if(is_held_out(ids, test, seed)) if test else F.lit(0)
-    seconds = materialize(usable_seconds(samples, horizon=horizon, tallies={"n_test": n_test}))
-    scored_second = F.when(F.col("n_test") > 0, F.col("second")) if test else F.col("second")
-    latest = seconds.groupBy("site").agg(
-        F.sum("n").alias("n_usable"),
-        F.timestamp_seconds(F.max(scored_second)).alias("ts"),
-        F.max_by("avg_last", scored_second).alias("avg_last"),
+    seconds = usable_seconds(samples, tallies={"n_test": n_test}).withColumn("hour", time_slot(F.col("second"), HOUR))
+    is_scored = F.col("n_test") > 0 if test else F.lit(True)
+    latest = F.max(F.when(is_scored, F.struct("second", "avg_last")))
+    hours = merge_moments(
+        with_own_moments(seconds, "avg_last", "avg_next", weight=F.col("n") - F.col("n_test")),
+        keys=["site", "hour"],
+        order="second",
+        extras=[F.sum("n").alias("n_usable"), latest.alias("latest")],
+    )
+    return hours.withColumn("second", F.col("hour") * HOUR).drop("hour")
+
+
+def forecast_from_summaries(summaries: DataFrame, threshold: float = HIGH_ACTIVITY) -> DataFrame:
+    """Each site's line and its value at the latest scored sample. Lacking either, it has only ``n_usable``."""
+    extras = [F.sum("n_usable").alias("n_usable"), F.max("latest").alias("latest")]
+    sites = merge_moments(summaries, ["site"], "second", extras).select(
+        "site", "n_usable", *line_columns(), F.timestamp_seconds("latest.second").alias("ts"), "latest.avg_last"
     )
-    lines = fit_site_lines(seconds, weight=F.col("n") - F.col("n_test"))
     prediction = line_value("avg_last")
-    return latest.join(lines, "site", "left").select(
+    return sites.select(
         "site",
         "n_usable",
         *(F.when(prediction.isNotNull(), F.col(name)).alias(name) for name in ("slope", "intercept", "ts", "avg_last")),
@@ -78,6 +86,13 @@ def forecast_activity(
     )
 
 
+def forecast_activity(
+    samples: DataFrame, threshold: float = HIGH_ACTIVITY, test: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """From typed samples to one forecast for each site that has usable ones; nothing is stored."""
+    return forecast_from_summaries(hourly_summaries(samples, test, seed), threshold)
+
+
 def backtest_forecast(samples: DataFrame, threshold: float = HIGH_ACTIVITY, horizon: int = HORIZON) -> DataFrame:
     """Per site and day, the error of a line fitted only on the past beside that of repeating the last mean.
 

@@ -1,8 +1,8 @@
-"""Least-squares lines, one per key, from a single pass of aggregates.
+"""Weighted least-squares lines, one per key, from moments that can be merged.
 
-Rows carry a whole-number weight, so callers can fit on one row per distinct point. Spark's variance
-and covariance are numerically stable but take no weights; they are therefore computed for each
-distinct weight, and those few groups are combined by the law of total covariance.
+A set of points is summed up by its ``mass`` (total weight), the means of x and y, the variance and
+range of x, and the covariance. Sets merge by the law of total covariance, on offsets from one of
+their means, so large values with a small spread lose no precision.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,13 +13,25 @@ from pyspark.sql import functions as F
 from logwarden.operators.joins import lookup
 
 
-def _moments(points: DataFrame, x: str, y: str, keys: Sequence[str], weight: Column, parts: Sequence[str]) -> DataFrame:
-    """Moments per key, part and weight. Means are also given as offsets from the key's first group."""
-    from_first = Window.partitionBy(*keys).orderBy(*parts, "_weight")
-    origins = {f"{axis}_origin": F.first(f"{axis}_mean", ignorenulls=True).over(from_first) for axis in "xy"}
+def with_own_moments(points: DataFrame, x: str, y: str, weight: Column) -> DataFrame:
+    """Add the moments of each row taken alone; they are null for a row without weight."""
+    moments = {
+        "mass": weight,
+        "x_mean": F.col(x),
+        "y_mean": F.col(y),
+        "x_variance": F.lit(0.0),
+        "covariance": F.lit(0.0),
+        "x_min": F.col(x),
+        "x_max": F.col(x),
+    }
+    return points.withColumns({name: F.when(weight > 0, moment) for name, moment in moments.items()})
+
+
+def _moments_by_weight(points: DataFrame, x: str, y: str, keys: Sequence[str], weight: Column) -> DataFrame:
+    """Spark's variance and covariance take no weights, so they are computed for each whole-number weight."""
     return (
         points.withColumn("_weight", weight.cast("bigint"))
-        .groupBy(*keys, *parts, "_weight")
+        .groupBy(*keys, "_weight")
         .agg(
             F.sum("_weight").alias("mass"),
             F.avg(x).alias("x_mean"),
@@ -29,25 +41,48 @@ def _moments(points: DataFrame, x: str, y: str, keys: Sequence[str], weight: Col
             F.min(x).alias("x_min"),
             F.max(x).alias("x_max"),
         )
-        .withColumns(origins)
     )
 
 
-def _line(scope: Callable[[Column], Column]) -> list[Column]:
-    """``n``, ``slope`` and ``intercept`` over the ``_moments`` rows to which ``scope`` applies an aggregate."""
-    n = scope(F.sum("mass"))
+def _with_origins(parts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return parts.withColumns({f"_{axis}0": F.first(f"{axis}_mean", ignorenulls=True).over(in_order) for axis in "xy"})
+
+
+def _merged(scope: Callable[[Column], Column]) -> list[Column]:
+    """The moments of the union of the parts over which ``scope`` applies an aggregate."""
+    mass = scope(F.sum("mass"))
 
     def mean(value: Column) -> Column:
-        return scope(F.sum(F.col("mass") * value)) / n
+        return scope(F.sum(F.col("mass") * value)) / mass
 
-    dx, dy = F.col("x_mean") - F.col("x_origin"), F.col("y_mean") - F.col("y_origin")
+    dx, dy = F.col("x_mean") - F.col("_x0"), F.col("y_mean") - F.col("_y0")
     x_shift, y_shift = mean(dx), mean(dy)
-    variance = mean(F.col("x_variance") + dx * dx) - x_shift * x_shift
-    covariance = mean(F.col("covariance") + dx * dy) - x_shift * y_shift
-    x_varies = (scope(F.min("x_min")) < scope(F.max("x_max"))) & (variance > 0)
-    slope = F.when(x_varies, covariance / variance).otherwise(0.0)
-    intercept = scope(F.max("y_origin")) + y_shift - slope * (scope(F.max("x_origin")) + x_shift)
-    return [n.alias("n"), slope.alias("slope"), intercept.alias("intercept")]
+    return [
+        mass.alias("mass"),
+        (scope(F.max("_x0")) + x_shift).alias("x_mean"),
+        (scope(F.max("_y0")) + y_shift).alias("y_mean"),
+        (mean(F.col("x_variance") + dx * dx) - x_shift * x_shift).alias("x_variance"),
+        (mean(F.col("covariance") + dx * dy) - x_shift * y_shift).alias("covariance"),
+        scope(F.min("x_min")).alias("x_min"),
+        scope(F.max("x_max")).alias("x_max"),
+    ]
+
+
+def merge_moments(parts: DataFrame, keys: Sequence[str], order: str, extras: Sequence[Column] = ()) -> DataFrame:
+    """One row of moments, and of any ``extras`` aggregates, per key.
+
+    A key's parts are sorted by ``order`` in one task, so merge in stages if there can be very many.
+    """
+    return _with_origins(parts, keys, [order]).groupBy(*keys).agg(*_merged(lambda aggregate: aggregate), *extras)
+
+
+def line_columns() -> list[Column]:
+    """``n``, ``slope`` and ``intercept`` from moments. A constant x gives slope 0 and the mean of y."""
+    x_varies = (F.col("x_min") < F.col("x_max")) & (F.col("x_variance") > 0)
+    slope = F.when(x_varies, F.col("covariance") / F.col("x_variance")).otherwise(0.0)
+    intercept = F.col("y_mean") - slope * F.col("x_mean")
+    return [F.col("mass").alias("n"), slope.alias("slope"), intercept.alias("intercept")]
 
 
 def linear_regression_fit(
@@ -55,11 +90,11 @@ def linear_regression_fit(
 ) -> DataFrame:
     """Each key's total weight ``n`` and the ``slope`` and ``intercept`` of its line of ``y`` on ``x``.
 
-    A constant ``x`` gives slope 0 and the mean of ``y``. A key without weight gets no row.
+    Weights are whole numbers, such as how often a point occurs. A key without weight gets no row.
     """
     weight = F.lit(weight)
-    moments = _moments(train.dropna(subset=[x, y]).where(weight > 0), x, y, keys, weight, parts=[])
-    return moments.groupBy(*keys).agg(*_line(lambda aggregate: aggregate)).dropna(subset=["n"])
+    parts = _moments_by_weight(train.dropna(subset=[x, y]).where(weight > 0), x, y, keys, weight)
+    return merge_moments(parts, keys, "_weight").select(*keys, *line_columns()).dropna(subset=["n"])
 
 
 def expanding_regression_fit(
@@ -72,8 +107,9 @@ def expanding_regression_fit(
     points = train.unionByName(wanted.select(*keys, period), allowMissingColumns=True)
     so_far = Window.partitionBy(*keys).orderBy(period)
     return (
-        _moments(points, x, y, keys, weight, parts=[period])
-        .select(*keys, period, *_line(lambda aggregate: aggregate.over(so_far)))
+        _with_origins(_moments_by_weight(points, x, y, [*keys, period], weight), keys, [period, "_weight"])
+        .select(*keys, period, *_merged(lambda aggregate: aggregate.over(so_far)))
+        .select(*keys, period, *line_columns())
         .dropna(subset=["n"])
         .distinct()
     )

@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame building blocks.
 
-``joins``, ``as_of``, ``ordering``, ``windows``, ``ranking`` and ``graph`` are general,
-and are written so that one key may hold a large share of all rows. The other modules use them to answer
-questions about the service.
+``frames``, ``joins``, ``as_of``, ``ordering``, ``windows``, ``neighbourhood``, ``ranking`` and ``graph`` are
+general, and are written so that one key may hold a large share of all rows. The other modules use them to
+answer questions about the service.
 """

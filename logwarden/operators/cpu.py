@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.frames import stack, without_keys
 from logwarden.functions.metrics import CPU_BAND, Band
 from logwarden.functions.times import HOUR, MINUTE, slot_start, time_slot, whole_second
 from logwarden.operators.access_log import well_formed
+from logwarden.operators.frames import stack, without_keys
 from logwarden.operators.joins import lookup
 from logwarden.operators.ordering import count_breaks, exact_percentiles, quantile_block
 from logwarden.operators.samples import incremental_new_rows, valid_samples

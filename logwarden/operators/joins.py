@@ -36,10 +36,11 @@ class Lookup:
         self.frequency = frequency
         self.entries = spark.read.schema(entries.schema).parquet(folder.path)
         self.n_bytes = folder.size()
+        self.is_small = self.n_bytes <= broadcast_threshold(spark)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the entries; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
-        if self.n_bytes <= broadcast_threshold(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.entries), self.on, how)
         frequent = F.broadcast(self._frequent_key_hashes(rows))
         if frequent.isEmpty():

@@ -32,7 +32,8 @@ def online_history_append(spark: SparkSession, archive: str, output: str | None
     output = output_or_scratch(spark, output)
     append_online_samples(load_table(spark, archive, "online_samples"), output, origin="typed")
     dated = parse_sample_time(load_table(spark, archive, "online_csv_lines"), ONLINE_CSV)
-    return append_online_samples(dated, output, origin="csv")
+    append_online_samples(dated, output, origin="csv")
+    return open_table(spark, output, "online_samples").read().drop("second")
 
 
 def history_json_export(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:

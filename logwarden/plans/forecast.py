@@ -34,6 +34,11 @@ def stream_forecast_refresh(
     return forecaster.latest().select("site", "n_usable", "ts", "avg_last", "prediction", "level")
 
 
+def sample_forecast(spark: SparkSession, archive: str) -> DataFrame:
+    """Each site's forecast from the typed samples, with a fifth held out; nothing is stored or published."""
+    return forecast.forecast_activity(load_table(spark, archive, "online_samples"))
+
+
 def activity_training_set(spark: SparkSession, archive: str) -> DataFrame:
     """The forecast's feature and label rows, split at random into training and test rows."""
     examples = forecast.training_set(load_table(spark, archive, "online_samples"))

@@ -10,6 +10,7 @@ def _usable(samples: str, ids: str) -> str:
 
 _LINE = """count(*) AS n, if(min(avg_last) = max(avg_last), 0, regr_slope(avg_next, avg_last)) AS slope,
            avg(avg_next) - slope * avg(avg_last) AS intercept"""
+_LATEST = "date_trunc('second', max(ts)) AS ts, arg_max(avg_last, t) AS avg_last"
 
 USABLE_SAMPLES = _usable(ONLINE_SAMPLES, "seq")
 
@@ -24,22 +25,22 @@ FROM {USABLE_SAMPLES}
 LEFT JOIN (SELECT site, {_LINE} FROM {USABLE_SAMPLES} WHERE NOT is_test GROUP BY site) USING (site)
 """
 
-FILE_FORECASTS = f"""
-WITH usable AS MATERIALIZED {_usable(ONLINE_LINES, "file_id, seq")},
+_HOLDOUT_FORECASTS = f"""
 forecasts AS (
     SELECT site, slope, intercept, ts, avg_last, intercept + slope * avg_last AS prediction
     FROM (SELECT site, {_LINE} FROM usable WHERE NOT is_test GROUP BY site)
-    JOIN (SELECT site, max(ts) AS ts, arg_max(avg_last, ts) AS avg_last FROM usable WHERE is_test GROUP BY site)
-        USING (site))
+    JOIN (SELECT site, {_LATEST} FROM usable WHERE is_test GROUP BY site) USING (site))
 SELECT *, {level("prediction")} AS level
 FROM (SELECT site, count(*) AS n_usable FROM usable GROUP BY site) LEFT JOIN forecasts USING (site)
 """
 
+FILE_FORECASTS = f"WITH usable AS MATERIALIZED {_usable(ONLINE_LINES, 'file_id, seq')}, {_HOLDOUT_FORECASTS}"
+
+SAMPLE_FORECASTS = f"WITH usable AS MATERIALIZED {USABLE_SAMPLES}, {_HOLDOUT_FORECASTS}"
+
 LATEST_FORECASTS = f"""
 SELECT site, n AS n_usable, ts, avg_last, intercept + slope * avg_last AS prediction, {level("prediction")} AS level
-FROM ({SITE_LINES}) JOIN (
-    SELECT site, date_trunc('second', max(ts)) AS ts, arg_max(avg_last, t) AS avg_last
-    FROM {USABLE_SAMPLES} GROUP BY site) USING (site)
+FROM ({SITE_LINES}) JOIN (SELECT site, {_LATEST} FROM {USABLE_SAMPLES} GROUP BY site) USING (site)
 """
 
 BACKTEST = f"""

@@ -16,6 +16,8 @@ REQUIRED_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Each live job has its own pool, so a long cycle of one does not hold up the others.
+    "spark.scheduler.mode": "FAIR",
     # Timed jobs build the same plans in every cycle: keep their compiled code, and do not
     # record a Python call site for each column.
     "spark.sql.codegen.cache.maxEntries": "2000",

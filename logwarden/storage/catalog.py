@@ -22,7 +22,7 @@ class TableSpec:
 
 
 _QUOTE = "asset_id bigint, symbol string, asset_name string, price_usd double, market_cap bigint"
-_SAMPLE_ORIGIN = "seq bigint, file_id bigint, clock bigint, midnights bigint"
+_SAMPLE_ORIGIN = "second bigint, seq bigint, file_id bigint, clock bigint, midnights bigint"
 _FILE_POSITION = TableSpec(
     "file_id bigint, last_sample bigint, last_reject bigint, "
     "last_clock struct<seq: bigint, clock: bigint, midnights: bigint>",
@@ -99,7 +99,12 @@ TABLES = {
         "mean_cpu_pct double, n_out_of_band bigint, n_suspect bigint, mean_online double"
     ),
     # Activity
-    "online_samples": TableSpec("origin string, seq bigint, site string, ts timestamp, online bigint"),
+    "online_samples": TableSpec("origin string, seq bigint, site string, ts timestamp, online bigint, second bigint"),
+    "activity_hours": TableSpec(
+        "site string, second bigint, n_usable bigint, latest struct<second: bigint, avg_last: double>, mass bigint, "
+        "x_mean double, y_mean double, x_variance double, covariance double, x_min double, x_max double",
+        keys=("site", "second"),
+    ),
     "activity_lines": TableSpec("site string, n bigint, slope double, intercept double"),
     "prediction_history": TableSpec(
         "cycle bigint, site string, n_usable bigint, slope double, intercept double, ts timestamp, "

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logwarden.frames import without_keys
 from logwarden.storage.folders import Folder
 from logwarden.storage.scratch import materialize
 
@@ -65,23 +64,6 @@ class Table:
             folder.publish(lambda draft: self._write(rows, draft))
         return self._scan(folder).drop("load")
 
-    def append_unseen(
-        self, rows: DataFrame, keys: Sequence[str], clustered_by: str, load: int | None = None
-    ) -> DataFrame:
-        """Append the rows whose keys are not stored yet, and return them.
-
-        ``clustered_by`` names a number on which rows with equal keys agree and that tends to rise from
-        load to load. Only the stored files that overlap the new rows in it are read, so the cost
-        follows the span of the load rather than the size of the table. Finding that span computes
-        ``rows`` an extra time.
-        """
-        if self.loads():
-            column = F.col(clustered_by)
-            least, greatest = rows.agg(F.min(column), F.max(column)).first()
-            nearby = self.read().where(column.between(F.lit(least), F.lit(greatest)) | column.isNull())
-            rows = without_keys(rows, nearby, keys)
-        return self.append(rows, load)
-
     def replace(self, rows: DataFrame, load: int | None = None) -> None:
         """Make ``rows`` the whole content. They may be computed from the present content."""
         load, is_new = self._claim(load)
@@ -103,8 +85,9 @@ class Table:
     def _scan(self, folder: Folder) -> DataFrame:
         spark = folder.spark
         schema = StructType(list(self.schema)).add("load", "long")
-        paths = [folder.path] if folder.exists() else []
-        return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+        if not folder.exists():
+            return spark.range(0).limit(0).to(schema)
+        return spark.read.schema(schema).parquet(folder.path).select(*schema.names)
 
 
 class KeyedTable:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwarden.frames import stack
 from logwarden.functions.metrics import CPU_BAND
-from logwarden.functions.times import MINUTE, time_slot
+from logwarden.functions.times import MINUTE
 from logwarden.operators.access_log import well_formed
 from logwarden.operators.cpu import load_after_requests, to_readings
-from logwarden.operators.joins import Lookup, lookup
+from logwarden.operators.frames import stack
+from logwarden.operators.joins import lookup
+from logwarden.operators.neighbourhood import Neighbourhood
 from logwarden.operators.windows import run_times, to_spans, with_run_bounds
 from logwarden.storage.catalog import open_table
 from logwarden.storage.scratch import materialize
@@ -56,24 +57,6 @@ def stream_suspect_bursts(
     return start_job(well_formed(lines).select("ip", "host", "ts"), output, "suspect_bursts", merge, every)
 
 
-def _events_around(history: DataFrame, new_events: DataFrame, seconds: int) -> DataFrame:
-    """The stored events needed to redo the requests that new events affect; those have ``is_affected``.
-
-    With slots as long as the matching span, an event affects requests in its own slot and the one
-    before, and those in turn depend on readings up to the slot after.
-    """
-    second = F.col("second")
-    slot = time_slot(second, seconds)
-    neighbourhood = Lookup(
-        new_events.withColumn("shift", F.explode(F.lit([-1, 0, 1])))
-        .groupBy("host", (slot + F.col("shift")).alias("slot"))
-        .agg(F.bool_or(F.col("shift") <= 0).alias("is_affected")),
-        ["host", "slot"],
-    )
-    start, end = neighbourhood.entries.agg(F.min("slot") * seconds, (F.max("slot") + 1) * seconds).first()
-    return neighbourhood.join(history.where(second.between(F.lit(start), F.lit(end))).withColumn("slot", slot), "inner")
-
-
 def stream_load_matches(
     lines: DataFrame,
     samples: DataFrame,
@@ -86,13 +69,13 @@ def stream_load_matches(
     history, matches = (open_table(lines.sparkSession, output, name) for name in ("load_events", "load_matches"))
 
     def rematch(batch: DataFrame, cycle: int) -> None:
-        new_events = history.append(batch.withColumn("second", F.unix_seconds("ts")), cycle)
+        events = affected = history.append(batch.withColumn("second", F.unix_seconds("ts")), cycle)
         if cycle:
-            events = _events_around(history.read(), new_events, seconds)
-        else:
-            events = new_events.withColumn("is_affected", F.lit(True))
+            touched = Neighbourhood(events, ["host"], seconds, back=0, ahead=1)
+            events = touched.needed(history.read())
+            affected = touched.affected(events)
         is_request = F.col("feed") == "requests"
-        requests = events.where(is_request & F.col("is_affected")).select("seq", "host", "ip", "ts")
+        requests = affected.where(is_request).select("seq", "host", "ip", "ts")
         matches.upsert(load_after_requests(requests, events.where(~is_request), seconds), cycle)
 
     feeds = {

@@ -62,6 +62,7 @@ def start_job(stream: DataFrame, output: str, name: str, handle: BatchHandler, e
     spark = stream.sparkSession
 
     def run_cycle(batch: DataFrame, cycle: int) -> None:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
         with scratch_scope(spark):
             handle(batch, cycle)
 

@@ -51,7 +51,7 @@ def test_exported_samples_read_back_with_host_and_date(spark, tmp_path, layout,
     [
         ("request_log", [(2, "web", "second"), (1, "web", "first")], ["first", "second"]),
         ("latencies", [(1, "web", 0.21), (2, "web", None)], [0.21, None]),
-        ("online_samples", [("typed", 1, "web", at(60), None)], [{"time": "00:01", "users_online": None}]),
+        ("online_samples", [("typed", 1, "web", at(60), None, 60)], [{"time": "00:01", "users_online": None}]),
         (
             "anomalies",
             [(1, 1, "web", None, 2.0), (1, 0, "web", at(3), 71.5)],

@@ -11,6 +11,7 @@ from logwarden.operators import ordering
 from logwarden.operators.as_of import as_of_join, recent_as_of_join
 from logwarden.operators.graph import connected_components
 from logwarden.operators.joins import lookup
+from logwarden.operators.neighbourhood import Neighbourhood
 from logwarden.operators.ranking import latest_row, tail_rows, with_falling_rank
 from logwarden.operators.windows import range_sum, with_range_windows, with_run_bounds
 from tests.support import assert_rows, at, physical_plan, rows, settings
@@ -115,6 +116,14 @@ def test_a_long_span_bridges_the_slots_it_covers(spark):
     assert_rows(runs, [(*span, 0, 1_300) for span in spans[:3]] + [(1_601, 1_700, 1_601, 1_700)])
 
 
+def test_a_neighbourhood_covers_what_new_rows_affect_and_what_that_needs(spark):
+    history = spark.createDataFrame([(key, 10 * slot) for key in "ab" for slot in range(12)], ["key", "second"])
+    touched = Neighbourhood(spark.createDataFrame([("a", 55)], ["key", "second"]), ["key"], 10, back=2, ahead=1)
+    assert_rows(touched.affected(history), [("a", second) for second in range(40, 80, 10)])
+    assert_rows(touched.needed(history), [("a", second) for second in range(20, 90, 10)])
+    assert Neighbourhood(history.limit(0), ["key"], 10, back=1, ahead=1).needed(history).isEmpty()
+
+
 @pytest.mark.parametrize("max_age", [None, 900])
 def test_as_of_joins(spark, max_age):
     rng = random.Random(4)

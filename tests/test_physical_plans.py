@@ -33,6 +33,12 @@ def test_a_tail_is_cut_before_the_shuffle(spark, small_archive):
     assert plan.index("WindowGroupLimit") < plan.index("Exchange")
 
 
+def test_repeated_readings_are_merged_before_they_meet_the_sent_alerts(spark, small_archive):
+    plan = nodes(cpu.cpu_alerts_unsent(spark, small_archive))
+    [join] = [node for node in plan if node.endswith("Join")]
+    assert "HashAggregate" not in plan[plan.index(join) :]
+
+
 @pytest.mark.parametrize(
     "report",
     [

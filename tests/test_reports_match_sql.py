@@ -103,6 +103,7 @@ SQL_OF = {
     activity.published_level_audit: activity_sql.LEVEL_AUDIT,
     forecast.activity_forecast: forecast_sql.FILE_FORECASTS,
     forecast.stream_forecast_refresh: forecast_sql.LATEST_FORECASTS,
+    forecast.sample_forecast: forecast_sql.SAMPLE_FORECASTS,
     forecast.activity_training_set: forecast_sql.TRAINING_SET,
     forecast.activity_regression_fit: forecast_sql.SITE_LINES,
     forecast.activity_holdout_scores: forecast_sql.HOLDOUT_SCORES,
@@ -154,7 +155,12 @@ def test_report_copes_with_empty_tables(spark, empty_archive, report):
     assert_matches_sql(report(spark, empty_archive), empty_archive, SQL_OF[report])
 
 
-@each_report(suspects.stream_suspect_bursts, suspects.stream_suspect_cpu_matches, requests.request_history_clear)
+@each_report(
+    suspects.stream_suspect_bursts,
+    suspects.stream_suspect_cpu_matches,
+    forecast.stream_forecast_refresh,
+    requests.request_history_clear,
+)
 def test_backfill_does_not_depend_on_its_portions(spark, hostile_archive, report):
     assert_matches_sql(report(spark, hostile_archive, portions=5), hostile_archive, SQL_OF[report])
 

@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 from logwarden.concurrency import run_together
+from logwarden.jobs.appending import append_unseen
 from logwarden.storage.catalog import TABLES, open_table
 from logwarden.storage.folders import Folder
 from logwarden.storage.scratch import materialize, scratch_folder, scratch_scope, shared_root
@@ -61,7 +62,7 @@ def test_replacing_does_not_disturb_an_earlier_reader(table, frame):
 
 def test_unseen_rows_are_found_with_and_without_a_clustering_value(table, frame):
     table.append(frame((1, "a"), (None, "b"), (9, "c")))
-    added = table.append_unseen(frame((1, "a"), (None, "b"), (2, "d")), ["value"], clustered_by="key")
+    added = append_unseen(table, frame((1, "a"), (None, "b"), (2, "d")), ["value"], clustered_by="key")
     assert_rows(added, [(2, "d")])
 
 
