@@ -1,5 +1,6 @@
 """Ways of appending to a table that make a repeated or resumed run harmless."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,9 @@ def append_unseen(
 def export_last_load(table: Table, column: str, folder: str) -> None:
     """Write one column of a table's last load to a log folder, unless that was done already.
 
-    Called before an append as well as after it, this makes up for a run that stopped in between.
+    Called before an append as well as after it, this makes up for a run that stopped in between. The
+    files are named after the table's location too, so several jobs can feed one folder.
     """
+    writer = uuid.uuid5(uuid.NAMESPACE_URL, table.folder.uri).hex[:12]
     for load in table.loads()[-1:]:
-        sink_access_log(table.read_load(load).select(F.col(column).alias("line")), folder, f"load-{load}")
+        sink_access_log(table.read_load(load).select(F.col(column).alias("line")), folder, f"{writer}-load-{load}")

@@ -40,7 +40,7 @@ class FolderSender:
 
     def __call__(self, messages: Sequence[Message]) -> list[bool]:
         if messages:
-            file_system, folder = fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
+            file_system, folder = fs.FileSystem.from_uri(self.uri)
             name = f"messages-{uuid.uuid4().hex}.json"
             draft = posixpath.join(folder, f"_{name}")
             file_system.create_dir(folder)

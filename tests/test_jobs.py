@@ -108,6 +108,13 @@ def test_a_suspect_is_one_line_of_text_even_with_line_breaks(spark, output, tmp_
     assert_rows(scan_log_text(spark, quarantine.text_folder), [(log_line("a%0D%0Ab"),)])
 
 
+def test_two_detectors_can_feed_one_folder(spark, tmp_path):
+    for name in ("first", "second"):
+        suspects = spark.createDataFrame([(name, "xss")], ["decoded", "attack_type"])
+        Quarantine(spark, str(tmp_path / name), str(tmp_path / "text")).add(suspects)
+    assert_rows(scan_log_text(spark, str(tmp_path / "text")), [("first",), ("second",)])
+
+
 @pytest.mark.parametrize("report", [detection.attack_detection, detection.quarantine_merge])
 def test_a_second_scan_quarantines_nothing(spark, hostile_archive, output, report):
     report(spark, hostile_archive, output)

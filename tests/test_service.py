@@ -12,7 +12,7 @@ from logwarden.storage.catalog import open_table
 from logwarden.streaming.feeds import Feed
 from logwarden.streaming.service import MonitoringService, ServiceConfig
 from logwarden.streaming.supervisor import SupervisedJob, Supervisor
-from tests.support import assert_rows, log_line, sql_rows
+from tests.support import assert_rows, at, log_line, sql_rows
 
 
 def received_bodies(folder):
@@ -119,3 +119,17 @@ class TestCommandLine:
         assert "latency_s" in capsys.readouterr().out
         assert list(tmp_path.glob("saved/part-*"))
         assert list(tmp_path.glob("json/part-*"))
+
+    def test_raw_files_can_be_looked_at_and_loaded(self, spark, tmp_path, output, capsys):
+        texts = {"online": "23:59, 57\n00:00, 58\n", "replies": '[{"asset_id": 1}, 2]', "log": log_line()}
+        for name, text in texts.items():
+            (tmp_path / name).mkdir()
+            (tmp_path / name / "file.txt").write_text(text)
+        main(["tail", str(tmp_path / "log"), "--once"])
+        main(["preview-metrics", "online", str(tmp_path / "online"), "--no-header"])
+        main(["load-metrics", "online", str(tmp_path / "online"), "--output", output, "--base-date", "2025-01-04"])
+        main(["load-quotes", str(tmp_path / "replies"), "--output", output])
+        printed = capsys.readouterr().out
+        assert all(part in printed for part in ('"url_query":"symbol=eth"', "|23:59|", "1 new quotes, 1 refused"))
+        history = open_table(spark, output, "online_history").read()
+        assert_rows(history.select("ts", "online"), [(at(-60), 57), (at(0), 58)])
