@@ -12,6 +12,7 @@ from logwarden.models.naive_bayes import (
     best_label,
     naive_bayes_fit,
     naive_bayes_predict,
+    with_payload_key,
 )
 from logwarden.models.splits import SEED, TEST_SHARE, split_exact
 from logwarden.models.vocabulary import term_frequencies
@@ -56,17 +57,30 @@ def holdout_report(examples: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def _scores_without_example(model: NaiveBayesModel, alpha: float) -> Column:
-    """An aggregate over an example's terms: its score for each class, had it not been trained on."""
+def _leave_one_out_scores(examples: DataFrame, model: NaiveBayesModel, alphas: Sequence[float]) -> DataFrame:
+    """Per distinct example and ``alpha``: its ``copies``, and its ``scores`` had one of them been left out."""
+    distinct = examples.groupBy("payload", "class_label").agg(F.count("*").alias("copies"))
+    ids = ["payload_key", "class_label", "copies"]
     n, length = F.col("n"), F.sum("n")
-    scores = []
-    for position, (label, size) in enumerate(model.classes.items()):
-        own = (F.col("class_label") == label).cast("bigint")
-        evidence = F.sum(n * F.log(F.col("counts")[position] - own * n + alpha))
-        normaliser = length * F.log(size.n_tokens + alpha * model.n_terms - own * length)
-        # The logarithm of 0 is null, which rules out a class that has no other example.
-        scores.append(F.log(size.n_examples - own) + F.coalesce(evidence - normaliser, F.lit(0.0)))
-    return F.array(*scores).cast("array<double>")
+    is_own = [(F.col("class_label") == label).cast("bigint") for label in model.classes]
+    elsewhere = {f"_elsewhere_{i}": F.col("counts")[i] - own * n for i, own in enumerate(is_own)}
+
+    def trial(alpha: float) -> Column:
+        scores = []
+        for size, own, count in zip(model.classes.values(), is_own, elsewhere, strict=True):
+            evidence = F.sum(n * F.log(F.col(count) + alpha))
+            normaliser = length * F.log(size.n_tokens + alpha * model.n_terms - own * length)
+            # The logarithm of 0 is null, which rules out a class that has no other example.
+            scores.append(F.log(size.n_examples - own) + F.coalesce(evidence - normaliser, F.lit(0.0)))
+        return F.struct(F.lit(float(alpha)).alias("alpha"), F.array(*scores).cast("array<double>").alias("scores"))
+
+    return (
+        lookup(term_frequencies(with_payload_key(distinct), ids), model.counts_by_term(), ["term"])
+        .withColumns(elsewhere)
+        .groupBy(*ids)
+        .agg(F.array(*map(trial, alphas)).alias("trials"))
+        .select("class_label", "copies", F.inline_outer("trials"))
+    )
 
 
 def smoothing_search(
@@ -75,31 +89,25 @@ def smoothing_search(
     """Leave-one-out accuracy for each smoothing; ``is_best`` marks the winner, the highest on a tie.
 
     Nothing is refitted: leaving an example out is the same as taking its own counts off the model's.
+    A corpus of one example gives no rows, since nothing is left to classify it by.
     """
     model = naive_bayes_fit(examples)
-    labels = list(model.classes)
-    ids = ["example_id", "class_label"]
-    trials = [
-        F.struct(F.lit(float(alpha)).alias("alpha"), _scores_without_example(model, alpha).alias("scores"))
-        for alpha in alphas
-    ]
     truth, verdict = F.col("class_label"), F.col("attack_type")
+
+    def count_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
     outcomes = (
-        lookup(term_frequencies(examples, ids), model.counts_by_term(), ["term"])
-        # One more row per example keeps those that have no token.
-        .unionByName(examples.select(*ids), allowMissingColumns=True)
-        .where(F.lit(model.n_examples > 1))
-        .groupBy(*ids)
-        .agg(F.array(*trials).alias("trials"))
-        .select("class_label", F.inline_outer("trials"))
-        .withColumn("attack_type", best_label(labels, F.col("scores")))
+        _leave_one_out_scores(examples, model, alphas)
+        .withColumn("attack_type", best_label(list(model.classes), F.col("scores")))
         .groupBy("alpha")
         .agg(
-            F.count("*").alias("n_examples"),
-            F.count_if(verdict == truth).alias("n_correct"),
-            F.count_if((truth != normal) & (verdict == normal)).alias("n_missed"),
-            F.count_if((truth == normal) & (verdict != normal)).alias("n_false_alarms"),
+            F.sum("copies").alias("n_examples"),
+            count_if(verdict == truth).alias("n_correct"),
+            count_if((truth != normal) & (verdict == normal)).alias("n_missed"),
+            count_if((truth == normal) & (verdict != normal)).alias("n_false_alarms"),
         )
+        .where(F.col("n_examples") > 1)
     )
     ranked = top_rows(outcomes, len(alphas), [F.desc("n_correct"), F.desc("alpha")])
     return ranked.select(*outcomes.columns, (F.col("place") == 1).alias("is_best"))

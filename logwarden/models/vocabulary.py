@@ -19,7 +19,8 @@ def labelled_examples(corpus: DataFrame) -> DataFrame:
 def term_frequencies(texts: DataFrame, keep: Sequence[str], pattern: str = WORD_TOKENS) -> DataFrame:
     """One row per text and ``term`` of its ``payload``, with the term's count ``n`` and the ``keep`` columns.
 
-    Sorting a text's tokens puts equal ones side by side, so they are counted without a shuffle.
+    A text without tokens has one row with a null term. Sorting a text's tokens puts equal ones side by
+    side, so they are counted without a shuffle.
     """
     tokens, run_ends = F.col("_tokens"), F.col("_run_ends")
     marked = F.transform(tokens, lambda token, i: F.when(~token.eqNullSafe(F.get(tokens, i + 1)), i))
@@ -33,13 +34,13 @@ def term_frequencies(texts: DataFrame, keep: Sequence[str], pattern: str = WORD_
     return (
         with_column_once(texts, "_tokens", F.sort_array(tokenize_payload("payload", pattern)))
         .withColumn("_run_ends", F.array_compact(marked))
-        .select(*keep, F.inline(runs))
+        .select(*keep, F.inline_outer(runs))
     )
 
 
 def fit_vocabulary(examples: DataFrame, pattern: str = WORD_TOKENS) -> DataFrame:
     """Every ``term``, however rare, with its occurrences ``n`` and the ``n_examples`` that hold it."""
-    frequencies = term_frequencies(examples, [], pattern)
+    frequencies = term_frequencies(examples, [], pattern).dropna()
     return frequencies.groupBy("term").agg(F.sum("n").alias("n"), F.count("*").alias("n_examples"))
 
 

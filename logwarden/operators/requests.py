@@ -12,6 +12,7 @@ from logwarden.functions.logs import PRICE_PATH, format_access_log
 from logwarden.functions.metrics import CPU_BAND, Band, request_latency
 from logwarden.functions.times import MINUTE
 from logwarden.operators.as_of import recent_as_of_join
+from logwarden.operators.frames import stack
 from logwarden.operators.ordering import exact_percentiles, quantile_block, quantile_cuts
 from logwarden.operators.samples import valid_samples
 from logwarden.storage.scratch import materialize
@@ -35,10 +36,14 @@ def request_log_lines(requests: DataFrame) -> DataFrame:
     return distinct_requests(price_requests(requests).withColumn("line", format_access_log(*fields)), "host", "line")
 
 
+def with_latency(requests: DataFrame, digits: int | None = None) -> DataFrame:
+    """Add ``latency_s``, rounded to ``digits`` decimals if given; null for a request that never finished."""
+    return requests.withColumn("latency_s", request_latency("started_at", "ended_at", digits))
+
+
 def timed_requests(requests: DataFrame, *columns: str, digits: int | None = None) -> DataFrame:
-    """Each request once, with the given columns and its ``latency_s``; null if it never finished."""
-    timed = requests.withColumn("latency_s", request_latency("started_at", "ended_at", digits))
-    return distinct_requests(timed, *columns, "latency_s")
+    """Each request once, with the given columns and its ``latency_s``."""
+    return distinct_requests(with_latency(requests, digits), *columns, "latency_s")
 
 
 def finished_requests(requests: DataFrame, *columns: str) -> DataFrame:
@@ -55,6 +60,23 @@ def latency_stats(latencies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def merge_latency_stats(known: DataFrame, added: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``latency_stats`` of two sets of requests together, for the keys that occur in ``added``."""
+    n = F.col("total_requests")
+    return (
+        stack({"known": known, "added": added}, "source")
+        .groupBy(*keys)
+        .agg(
+            F.sum(n).alias("total_requests"),
+            (F.sum(n * F.col("average_response_time")) / F.sum(n)).alias("average_response_time"),
+            F.max("max_response_time").alias("max_response_time"),
+            F.bool_or(F.col("source") == "added").alias("has_changed"),
+        )
+        .where("has_changed")
+        .drop("has_changed")
+    )
+
+
 def _daily_latencies(requests: DataFrame, key: str) -> DataFrame:
     return finished_requests(requests.withColumn("request_date", F.to_date("started_at")), key, "request_date")
 

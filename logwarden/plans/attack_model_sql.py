@@ -55,12 +55,12 @@ FROM chosen GROUP BY alpha
 """
 
 TELLING_TERMS = f"""
-WITH {model()}
-SELECT attack.class_label,
-       row_number() OVER (
-           PARTITION BY attack.class_label ORDER BY (attack.n + 1) / (usual.n + 1) DESC, term)::INT AS place,
-       term, attack.n AS n_class, usual.n AS n_normal, exp(attack.log_weight - usual.log_weight) AS weight_ratio
-FROM weights attack JOIN weights usual USING (term)
-WHERE usual.class_label = 'normal_request' AND attack.class_label <> 'normal_request' AND attack.n > 0
+WITH {model()},
+usual AS (SELECT term, sum(if(class_label = 'normal_request', n, 0))::BIGINT AS n_normal FROM weights GROUP BY term)
+SELECT class_label,
+       row_number() OVER (PARTITION BY class_label ORDER BY (n + 1) / (n_normal + 1) DESC, term)::INT AS place,
+       term, n AS n_class, n_normal,
+       exp(log_weight) / ((n_normal + 1) / (SELECT sum(n_normal + 1) FROM usual)) AS weight_ratio
+FROM weights JOIN usual USING (term) WHERE class_label <> 'normal_request' AND n > 0
 QUALIFY place <= 20
 """

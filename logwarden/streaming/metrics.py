@@ -11,20 +11,10 @@ from logwarden.operators.cpu import READING_KEYS, filter_out_of_band, to_reading
 from logwarden.operators.messages import ingest_prediction_json
 from logwarden.operators.ranking import latest_row
 from logwarden.storage.folders import Folder
+from logwarden.streaming.dedup import first_occurrences
 from logwarden.streaming.runner import start_job, stream_to_table
 
 
-def _first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the cycle in which it first arrives.
-
-    ``dropDuplicates`` would send every copy of a stuck reading to one task. An aggregation merges copies
-    before the shuffle, and a row is new exactly if all of its copies belong to one cycle.
-    """
-    is_new = F.min("_cycle_time") == F.max("_cycle_time")
-    stamped = stream.withColumn("_cycle_time", F.current_timestamp())
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
-
-
 def stream_cpu_alerts(
     samples: DataFrame, output: str, every: str | None = "5 seconds", band: Band = CPU_BAND, lateness: str | None = None
 ) -> StreamingQuery:
@@ -36,7 +26,7 @@ def stream_cpu_alerts(
     alerts = to_readings(filter_out_of_band(samples, band)).select(*READING_KEYS)
     if lateness:
         alerts = alerts.withWatermark("ts", lateness)
-    return stream_to_table(_first_occurrences(alerts), output, "sample_alerts", every)
+    return stream_to_table(first_occurrences(alerts), output, "sample_alerts", every)
 
 
 def stream_cpu_monitor(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.functions.times import MINUTE, slot_start
-from logwarden.operators.requests import finished_requests, latency_stats
+from logwarden.operators.requests import latency_stats, merge_latency_stats, with_latency
 from logwarden.operators.symbols import (
     count_by_symbol,
     requested_symbols,
@@ -16,6 +16,7 @@ from logwarden.operators.symbols import (
     verbatim_symbols,
 )
 from logwarden.storage.catalog import open_table
+from logwarden.streaming.dedup import first_occurrences
 from logwarden.streaming.runner import drain, start_job, stream_to_table
 
 log = logging.getLogger(__name__)
@@ -60,5 +61,14 @@ def current_leaders(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_response_times(requests: DataFrame, output: str, every: str | None = "10 seconds") -> StreamingQuery:
     """Keep in ``response_times`` the figures of each host and path, counting each request once."""
-    stats = latency_stats(finished_requests(requests, "host", "url_path"), ["host", "url_path"])
-    return stream_to_table(stats, output, "response_times", every)
+    figures = open_table(requests.sparkSession, output, "response_times")
+
+    def add(new_requests: DataFrame, cycle: int) -> None:
+        if cycle < figures.next_load():
+            drain(new_requests)
+        else:
+            added = latency_stats(new_requests, figures.keys)
+            figures.upsert(merge_latency_stats(figures.read(), added, figures.keys), cycle)
+
+    finished = with_latency(requests).select("request_id", *figures.keys, "latency_s").dropna(subset=["latency_s"])
+    return start_job(first_occurrences(finished), output, "response_times", add, every)

@@ -26,7 +26,8 @@ from logwarden.plans import (
     traffic,
     traffic_sql,
 )
-from tests.support import assert_matches_sql, settings
+from tests.hostile_archive import write_archive
+from tests.support import assert_matches_sql, log_line, settings
 
 SQL_OF = {
     traffic.popular_symbol: traffic_sql.POPULAR_SYMBOL,
@@ -155,6 +156,13 @@ def test_report_copes_with_empty_tables(spark, empty_archive, report):
     assert_matches_sql(report(spark, empty_archive), empty_archive, SQL_OF[report])
 
 
+@each_report(attack_model.attack_telling_terms, attack_model.attack_smoothing_search, detection.attack_detection)
+def test_report_copes_with_a_corpus_of_one_attack(spark, tmp_path, report):
+    tables = {"payload_corpus": [(1, "alert(1)", "xss")], "access_log": [(1, "web", log_line())]}
+    archive = write_archive(str(tmp_path), tables)
+    assert_matches_sql(report(spark, archive), archive, SQL_OF[report])
+
+
 @each_report(
     suspects.stream_suspect_bursts,
     suspects.stream_suspect_cpu_matches,
