@@ -8,11 +8,10 @@ node, so a hub is no burden.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import batched, count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,22 +22,27 @@ from logwarden.storage.scratch import materialize
 _BATCHES_PER_FOREST = 100
 
 
-def _spanning_forest(edges: pd.DataFrame, step: int) -> pd.DataFrame:
-    """Each node of the edges with the root of its tree: the node whose hash for this step is lowest."""
-    codes, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
-    by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{step:016d}"), kind="stable")
-    ends = np.argsort(by_hash)[codes].reshape(2, -1)
+def _spanning_forest(edges: pa.Table) -> pa.RecordBatch:
+    """Each ``node`` of the edges with the ``root`` of its tree: the node with the lowest draw."""
+    endpoints = pa.concat_arrays([*edges["source"].chunks, *edges["target"].chunks]).dictionary_encode()
+    nodes, codes = endpoints.dictionary, endpoints.indices.to_numpy()
+    draws = np.empty(len(nodes), np.int64)
+    draws[codes] = np.concatenate([edges["source_draw"], edges["target_draw"]])
+    by_draw = np.argsort(draws, kind="stable")
+
+    ends = np.argsort(by_draw)[codes].reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():
+        # Hang each root under the lowest one that it touches, then point every node at its new root.
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root[root] != root).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes[by_hash], "root": nodes[by_hash][root]})
+    return pa.record_batch({"node": nodes.take(by_draw), "root": nodes.take(by_draw[root])})
 
 
-def _spanning_forests(batches: Iterable[pd.DataFrame], step: int) -> Iterator[pd.DataFrame]:
+def _spanning_forests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in batched(batches, _BATCHES_PER_FOREST):
-        yield _spanning_forest(pd.concat(chunk), step)
+        yield _spanning_forest(pa.Table.from_batches(chunk))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,7 +54,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         # Sorted, so that a task that is run again after a lost executor builds the same forests.
         arranged = edges.hint("rebalance", "target").sortWithinPartitions("target", "source")
-        trees = arranged.mapInPandas(partial(_spanning_forests, step=step), "node string, root string")
+        draws = {f"{end}_draw": F.xxhash64(end, F.lit(step)) for end in ("source", "target")}
+        trees = arranged.withColumns(draws).mapInArrow(_spanning_forests, "node string, root string")
         # A node has one row per forest that holds it, so this window is small for hubs too.
         forest = materialize(trees.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         levels.append(forest.select("node", "component").distinct())

@@ -117,6 +117,7 @@ def heavy_symbols(lines: DataFrame, share: float = 0.005, error: float = 0.0005)
         .withColumn("shard", F.spark_partition_id() % shuffle_partitions(lines.sparkSession))
         .groupBy("shard")
         .agg(F.expr(f"approx_top_k_accumulate(symbol, {counters})").alias("sketch"), F.count("*").alias("n"))
+        # With a constant key, an empty log gives no sketch rather than one that cannot be read.
         .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("n_total"))
     )

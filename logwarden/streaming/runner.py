@@ -54,7 +54,7 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder, ev
         settings |= _MOUNTED_CHECKPOINT_SETTINGS
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _defaults(spark, settings):
-        return timed.start(checkpointLocation=checkpoint.path)
+        return timed.start(queryName=checkpoint.path, checkpointLocation=checkpoint.path)
 
 
 def start_job(stream: DataFrame, output: str, name: str, handle: BatchHandler, every: str | None) -> StreamingQuery:

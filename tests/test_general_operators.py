@@ -171,3 +171,8 @@ def test_components_survive_long_chains_and_hubs_when_tasks_see_few_edges(spark)
     for node, component in labels:
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted([chain, sorted([*star, "hub"]), ["loop"], ["a", "b"]])
+
+
+def test_nodes_that_differ_only_after_a_null_byte_stay_apart(spark):
+    edges = spark.createDataFrame([("a", "x\0one"), ("b", "x\0two")], ["source", "target"])
+    assert_rows(connected_components(edges).groupBy("component").count().drop("component"), [(2,), (2,)])
