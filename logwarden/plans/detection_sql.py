@@ -31,7 +31,8 @@ WITH {_REQUESTS}
 SELECT decoded, payload, count(*) AS n_lines, attack_type,
        CASE WHEN attack_type <> 'normal_request'
             THEN concat_ws(' ', decoded, '\N{SYRINGE}', 'Type of attack:', attack_type, '\N{SYRINGE}') END AS notice
-FROM requests LEFT JOIN {verdicts("requests", SPLIT_EXAMPLES)} USING (payload) GROUP BY decoded, payload, attack_type
+FROM requests LEFT JOIN {verdicts("requests", SPLIT_EXAMPLES)} USING (payload)
+WHERE payload IS NOT NULL GROUP BY decoded, payload, attack_type
 """
 
 FIRST_SIGHTINGS = f"""
