@@ -22,6 +22,17 @@ from logwarden.storage.scratch import materialize
 _BATCHES_PER_FOREST = 100
 
 
+def merge_trees(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's ``root``, the lowest node of its tree, after adding the edges in the two rows of ``ends``."""
+    root = root.copy()
+    while (root[ends[0]] != root[ends[1]]).any():
+        # Hang each root under the lowest one that it touches, then point every node at its new root.
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _spanning_forest(edges: pa.Table) -> pa.RecordBatch:
     """Each ``node`` of the edges with the ``root`` of its tree: the node with the lowest draw."""
     endpoints = pa.concat_arrays([*edges["source"].chunks, *edges["target"].chunks]).dictionary_encode()
@@ -30,13 +41,7 @@ def _spanning_forest(edges: pa.Table) -> pa.RecordBatch:
     draws[codes] = np.concatenate([edges["source_draw"], edges["target_draw"]])
     by_draw = np.argsort(draws, kind="stable")
 
-    ends = np.argsort(by_draw)[codes].reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        # Hang each root under the lowest one that it touches, then point every node at its new root.
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_trees(np.arange(len(nodes)), np.argsort(by_draw)[codes].reshape(2, -1))
     return pa.record_batch({"node": nodes.take(by_draw), "root": nodes.take(by_draw[root])})
 
 
@@ -46,16 +51,17 @@ def _spanning_forests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the string edges (``source``, ``target``) with its ``component``.
+    """Label each ``node`` of the edges (``source``, ``target``) with its ``component``.
 
     The label is one of the component's nodes; which one is not defined.
     """
+    node_type = edges.schema["source"].dataType.simpleString()
     levels = []
     for step in count():
         # Sorted, so that a task that is run again after a lost executor builds the same forests.
         arranged = edges.hint("rebalance", "target").sortWithinPartitions("target", "source")
         draws = {f"{end}_draw": F.xxhash64(end, F.lit(step)) for end in ("source", "target")}
-        trees = arranged.withColumns(draws).mapInArrow(_spanning_forests, "node string, root string")
+        trees = arranged.withColumns(draws).mapInArrow(_spanning_forests, f"node {node_type}, root {node_type}")
         # A node has one row per forest that holds it, so this window is small for hubs too.
         forest = materialize(trees.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         levels.append(forest.select("node", "component").distinct())

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.session import broadcast_threshold
+from logwarden.session import broadcast_threshold, shuffle_partitions
 from logwarden.storage.scratch import materialize, scratch_folder
 
 # A key is frequent if it is among this many commonest ones and has at least this many rows.
@@ -74,3 +74,16 @@ def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "l
         whole = F.lit(True)
         return lookup(rows.withColumn("_all", whole), entries.withColumn("_all", whole), ["_all"], how).drop("_all")
     return Lookup(entries, on).join(rows, how)
+
+
+def salted_join(
+    rows: DataFrame, entries: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to entries that are unique by ``on``, dealing each key's rows out by ``spread_by``.
+
+    An entry is copied once for each salt that its rows really have, so rare keys cost nothing extra.
+    The key columns of ``rows`` are read twice; give it a stored table.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(*on, "_salt").distinct().join(entries, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
