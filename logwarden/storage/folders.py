@@ -1,15 +1,23 @@
 """Folder operations on whatever file system Spark itself reads and writes."""
 
 import posixpath
+import string
+import urllib.parse
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def locate_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system and path of a URI as Spark writes it, for tasks that open files themselves."""
+    return FileSystem.from_uri(urllib.parse.quote(uri.replace("s3a://", "s3://", 1), safe=string.punctuation))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""

@@ -73,10 +73,10 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(expected)
 
 
-def run_sql(archive: str, sql: str) -> pa.Table:
+def run_sql(archive: str, sql: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run SQL in DuckDB with the archive's tables as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = table_path(archive, name)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
@@ -88,9 +88,9 @@ def sql_rows(archive: str, sql: str) -> list[tuple]:
     return _tuples(run_sql(archive, sql))
 
 
-def assert_matches_sql(df: DataFrame, archive: str, sql: str) -> None:
+def assert_matches_sql(df: DataFrame, archive: str, sql: str, tables: Iterable[str] = SCHEMAS) -> None:
     """The frame has the columns and rows that the SQL gives."""
-    expected = run_sql(archive, sql)
+    expected = run_sql(archive, sql, tables)
     assert df.columns == expected.column_names
     assert_rows(df, _tuples(expected))
 
