@@ -18,7 +18,6 @@ from typing import BinaryIO
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,7 +27,7 @@ from logwarden.llm.archive_formats import ArcReader, read_warc_records, sha1_dig
 from logwarden.llm.tasks import prepare, stored
 from logwarden.operators.joins import salted_join
 from logwarden.session import shuffle_partitions
-from logwarden.storage.folders import Folder
+from logwarden.storage.folders import Folder, locate_in_task
 from logwarden.storage.scratch import materialize
 
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -45,14 +44,10 @@ _RECORDS = (
 )
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 @contextmanager
 def _reading(uri: str) -> Iterator[BinaryIO]:
     """Open a file, decompressing it if it begins like gzip."""
-    file_system, path = _locate(uri)
+    file_system, path = locate_in_task(uri)
     with file_system.open_input_stream(path, compression=None) as raw:
         stream = io.BufferedReader(raw, 2**20)
         yield gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek().startswith(_GZIP_MAGIC) else stream
@@ -60,7 +55,7 @@ def _reading(uri: str) -> Iterator[BinaryIO]:
 
 def write_members(uri: str, records: Iterable[bytes], level: int) -> None:
     """Write each record as a gzip member. The file appears whole or not at all, so a task may be run again."""
-    file_system, path = _locate(uri)
+    file_system, path = locate_in_task(uri)
     folder = posixpath.dirname(path)
     draft = posixpath.join(folder, f"_draft-{uuid.uuid4().hex}")
     file_system.create_dir(folder)
@@ -165,7 +160,7 @@ def convert_arc_to_warc(
 
     Identifiers depend only on the input, so a repeated run writes the same bytes. Returns one row per
     file with ``n_records``, ``n_revisits``, the ``n_skipped_bytes`` that were no record, and any ``damage``
-    to its compression. An empty file gives an empty file, and an empty folder no rows.
+    to its compression. Empty files are passed over, and an empty folder gives no rows.
     """
     root, folder = Folder(spark, source).uri, Folder(spark, target).create().uri
     precedence = F.col("date") if precedence is None else precedence
