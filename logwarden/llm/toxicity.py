@@ -7,6 +7,7 @@ The marginals give the offending spans, and their mass and density give the docu
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,37 +18,39 @@ from pyspark.sql import functions as F
 
 from logwarden.llm.crf import ForwardBackward, fit_chains, minimize
 from logwarden.llm.documents import annotate, whole_text
-from logwarden.llm.spans import SpanHasher, find_words, grouped, owners, struct_of, text_bytes
+from logwarden.llm.spans import SpanHasher, find_words, grouped, owners, starts_character, struct_of, text_bytes
 from logwarden.llm.tasks import share, stored, text_udf
 from logwarden.storage.scratch import scratch_scope
 
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-_STEM_LENGTHS = (4, 6)
+# A stem is the beginning of a longer word.
+_STEM_LENGTHS = range(4, 9)
 _FEATURE_BITS = 20
 # Feature numbers with a fixed meaning; hashed features follow them.
-_BIAS, _NO_WORD_BEFORE, _NO_WORD_AFTER, _FIRST_HASHED = range(4)
+_BIAS, _NO_STEM, _NO_WORD_BEFORE, _NO_WORD_AFTER, _FIRST_HASHED = range(5)
 _N_FEATURES = _FIRST_HASHED + 2**_FEATURE_BITS
 _PASSAGE_WORDS = 24
-# A cue is at least this many times as common in toxic documents as in clean ones.
-_MIN_CUE_RATIO = 30
+# Per toxic document, a cue is at least this many times as often present, and used, as per clean one.
+_MIN_PRESENCE_RATIO, _MIN_USE_RATIO = 4, 20
+_CUE_ROUNDS = 4
+_CUE_COUNTS = ("toxic", "clean", "toxic_uses", "clean_uses")
 _EVIDENCE = "mass double, n_words long, toxic_spans array<struct<start: long, end: long, probability: double>>"
 
 
-def _token_features(distinct: pa.Array, places: np.ndarray, is_first: np.ndarray) -> np.ndarray:
-    """A column for each token: the numbers of the bias, its word, its stems, and the words before and after it."""
+def _features(distinct: pa.Array, places: np.ndarray, is_first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Columns of feature numbers: per distinct word the bias, itself and its stems, and per token its neighbours."""
+    data, offsets = text_bytes(pc.utf8_lower(distinct))
+    hashes, edges = SpanHasher(data), np.append(np.flatnonzero(starts_character(data)), len(data))
+    starts, ends, first_character = offsets[:-1], offsets[1:], np.searchsorted(edges, offsets[:-1])
 
-    def numbers(strings: pa.Array, *templates: int) -> np.ndarray:
-        data, offsets = text_bytes(strings)
-        hashes = SpanHasher(data)
-        by_template = [hashes(offsets[:-1], offsets[1:], template) >> 64 - _FEATURE_BITS for template in templates]
-        return (np.array(by_template, np.int32) + _FIRST_HASHED).take(places, axis=1)
+    def numbers(up_to: np.ndarray, template: int) -> np.ndarray:
+        return (hashes(starts, up_to, template) >> 64 - _FEATURE_BITS).astype(np.int32) + _FIRST_HASHED
 
-    lowered = pc.utf8_lower(distinct)
-    word, as_previous, as_next = numbers(lowered, 0, 1, 2)
-    stems = [numbers(pc.utf8_slice_codeunits(lowered, 0, length), 2 + length) for length in _STEM_LENGTHS]
-    before = np.where(is_first, _NO_WORD_BEFORE, np.roll(as_previous, 1))
-    after = np.where(np.roll(is_first, -1), _NO_WORD_AFTER, np.roll(as_next, -1))
-    return np.vstack([np.full_like(word, _BIAS), word, *stems, before, after])
+    stem_ends = (edges.take(first_character + length, mode="clip") for length in _STEM_LENGTHS)
+    stems = [np.where(stem_end < ends, numbers(stem_end, 1), _NO_STEM) for stem_end in stem_ends]
+    before = np.where(is_first, _NO_WORD_BEFORE, np.roll(numbers(ends, 2).take(places), 1))
+    after = np.where(np.roll(is_first, -1), _NO_WORD_AFTER, np.roll(numbers(ends, 3).take(places), -1))
+    return np.vstack([np.full(len(ends), _BIAS, np.int32), numbers(ends, 0), *stems]), np.vstack([before, after])
 
 
 def _starts_chain(owner: np.ndarray) -> np.ndarray:
@@ -68,7 +71,9 @@ class SpanTagger:
         """
         words = find_words(texts, _WORD_CHARACTER)
         is_first = _starts_chain(words.owner)
-        potentials = self.weights.take(_token_features(*words.distinct(), is_first)).sum(axis=0)
+        distinct, places = words.distinct()
+        own, context = (self.weights.take(numbers).sum(axis=0) for numbers in _features(distinct, places, is_first))
+        potentials = own.take(places) + context
         marginals = ForwardBackward.run(potentials, self.coupling, is_first).marginals()
         is_toxic = marginals > 0.5
         first, last = words.runs(is_toxic)
@@ -109,49 +114,87 @@ def fit_span_tagger(passages: DataFrame, max_passages: int = 16_000, l2: float =
     words, tags = (column.combine_chunks() for column in _balanced_sample(usable, is_toxic, max_passages).toArrow())
     is_first = _starts_chain(owners(words.value_lengths().to_numpy()))
     tokens = words.flatten().fill_null("").dictionary_encode()
-    features = _token_features(tokens.dictionary, tokens.indices.to_numpy(), is_first)
+    places = tokens.indices.to_numpy()
+    own, context = _features(tokens.dictionary, places, is_first)
+    features = np.vstack([own[:, places], context])
     is_tagged = tags.flatten().fill_null(False).to_numpy(zero_copy_only=False)
     return SpanTagger(*fit_chains(features, is_tagged, is_first, _N_FEATURES, l2))
 
 
 def _cues_of(word: Column) -> list[Column]:
-    return [word, *(F.concat(F.left(word, F.lit(length)), F.lit("*")) for length in _STEM_LENGTHS)]
-
-
-def _toxic_cues(examples: DataFrame, max_cues: int) -> list[str]:
-    """The words and stems (as ``stem*``) whose preference for toxic documents is strong, and no accident."""
-    is_toxic, words = F.col("is_toxic"), F.array_distinct("words")
+    """The word and its stems as ``stem*``, with null for each that it is too short for."""
+    stems = (F.when(F.length(word) > length, F.left(word, F.lit(length))) for length in _STEM_LENGTHS)
+    return [word, *(F.concat(stem, F.lit("*")) for stem in stems)]
+
+
+def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the cues of ``_cues_of``: the documents of each class that hold them, and their uses in each class."""
+    for examples in batches:
+        words = examples["words"].flatten().dictionary_encode()
+        example = owners(examples["words"].value_lengths().to_numpy())
+        is_toxic, n_letters = examples["is_toxic"].to_numpy(zero_copy_only=False), pc.utf8_length(words.dictionary)
+        stems = (
+            pc.if_else(pc.greater(n_letters, length), pc.utf8_replace_slice(words.dictionary, length, 2**31, "*"), None)
+            for length in _STEM_LENGTHS
+        )
+        for cues in map(pc.dictionary_encode, [words.dictionary, *stems]):
+            cue = cues.indices.fill_null(-1).take(words.indices).to_numpy().astype(np.int64)
+            pairs, uses = np.unique((cue * len(examples) + example)[cue >= 0], return_counts=True)
+            cue, toxic = pairs // len(examples), is_toxic[pairs % len(examples)]
+            amounts = toxic, ~toxic, uses * toxic, uses * ~toxic
+            counts = [np.bincount(cue, amount, len(cues.dictionary)).astype(np.int64) for amount in amounts]
+            yield pa.record_batch([cues.dictionary, *counts], names=["cue", *_CUE_COUNTS])
+
+
+def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
+    """The words and stems whose preference for toxic documents is strong, and no accident."""
+    is_toxic = F.col("is_toxic")
     class_counts = F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean")
-    n_toxic, n_clean, n_postings = examples.agg(*class_counts, F.sum(F.size(words))).first()
-    if not (n_toxic and n_clean and n_postings):
+    n_toxic, n_clean, n_candidates = examples.agg(*class_counts, F.sum(F.when(is_toxic, F.size("words")))).first()
+    if not (n_clean and n_candidates):
         return []
-    cues = F.array_distinct(F.flatten(F.transform(words, lambda word: F.array(*_cues_of(word)))))
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(n: Column, of_class: int) -> Column:
         return F.when(n > 0, n * F.log(n / (toxic + clean) * (n_toxic + n_clean) / of_class)).otherwise(0)
 
-    # The more text there is, the more rare words fall into toxic documents alone by chance.
-    log_likelihood_ratio, by_chance = surprise(toxic, n_toxic) + surprise(clean, n_clean), math.log(n_postings / 30)
+    # The more words the toxic documents have, the more of them are in no clean one by chance.
+    log_likelihood_ratio, by_chance = surprise(toxic, n_toxic) + surprise(clean, n_clean), math.log(n_candidates)
     telling = (
-        examples.select("is_toxic", F.explode(cues).alias("cue"))
+        examples.select("is_toxic", "words")
+        .mapInArrow(_count_cues, f"cue string, {', '.join(f'{name} long' for name in _CUE_COUNTS)}")
         .groupBy("cue")
-        .agg(*class_counts)
-        .where((toxic / n_toxic >= _MIN_CUE_RATIO * clean / n_clean) & (log_likelihood_ratio >= by_chance))
+        .agg(*(F.sum(name).alias(name) for name in _CUE_COUNTS))
+        .where(toxic * n_clean >= _MIN_PRESENCE_RATIO * clean * n_toxic)
+        .where(F.col("toxic_uses") * n_clean >= _MIN_USE_RATIO * F.col("clean_uses") * n_toxic)
+        .where(log_likelihood_ratio >= by_chance)
     )
     return [row.cue for row in telling.orderBy(log_likelihood_ratio.desc(), "cue").limit(max_cues).collect()]
 
 
+def _is_cue(word: Column, cues: list[str]) -> Column:
+    return F.array_contains(F.array(*(cue.isin(cues) for cue in _cues_of(word))), True).eqNullSafe(True)
+
+
+def _toxic_cues(examples: DataFrame, max_cues: int) -> list[str]:
+    """Cues found in rounds. Each sets aside the toxic documents explained so far, so rarer kinds stand out."""
+    cues, unexplained = [], examples
+    for _ in range(_CUE_ROUNDS):
+        more = _telling_cues(unexplained, max_cues - len(cues))
+        if not more:
+            break
+        cues += more
+        unexplained = examples.where(~(F.col("is_toxic") & F.exists("words", lambda word: _is_cue(word, cues))))
+    return cues
+
+
 @stored
 def _tagged_passages(examples: DataFrame, cues: list[str]) -> DataFrame:
     words = F.col("words")
     begins = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(_PASSAGE_WORDS))
     passages = F.explode(F.transform(begins, lambda begin: F.slice(words, begin, _PASSAGE_WORDS))).alias("words")
-
-    def tag(word: Column) -> Column:
-        return F.col("is_toxic") & F.array_contains(F.array(*(cue.isin(cues) for cue in _cues_of(word))), True)
-
-    return examples.select("is_toxic", passages).select("words", F.transform(words, tag).alias("tags"))
+    tags = F.transform(words, lambda word: F.col("is_toxic") & _is_cue(word, cues))
+    return examples.select("is_toxic", passages).select("words", tags.alias("tags"))
 
 
 @stored
