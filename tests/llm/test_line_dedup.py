@@ -63,11 +63,12 @@ def test_removed_lines_equal_those_of_all_pairs(spark, max_edits):
     classes = classes_by_all_pairs(places.values(), within(max_edits))
     kept_at = {place: min(p for p in places if places[p] in classes[line]) for place, line in places.items()}
     removed = {place: kept for place, kept in kept_at.items() if place != kept}
-    remaining = ["\n".join(line for j, line in enumerate(text) if (i, j) not in removed) for i, text in enumerate(texts)]
+    remaining = [[line for j, line in enumerate(text) if (i, j) not in removed] for i, text in enumerate(texts)]
 
     cleaned = remove_repeated_lines(documents(spark, map("\n".join, texts)), max_edits, min_chars=12)
-    assert_rows(cleaned.select("doc_id", "text"), enumerate(remaining))
-    assert_rows(cleaned.selectExpr("doc_id", "inline(removed_lines)"), [place + kept for place, kept in removed.items()])
+    assert_rows(cleaned.select("doc_id", "text"), enumerate(map("\n".join, remaining)))
+    reported = cleaned.selectExpr("doc_id", "inline(removed_lines)")
+    assert_rows(reported, [place + kept for place, kept in removed.items()])
 
 
 def test_a_segment_that_all_lines_share_is_tiled_without_losing_a_link(spark):
