@@ -8,10 +8,12 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.cli.declaring import RECEIVER_HELP, Commands, argument, flag
-from logwarden.jobs.histories import clear_request_history, upsert_assets
+from logwarden.jobs.histories import upsert_assets
 from logwarden.jobs.ingest import load_market_replies
 from logwarden.jobs.metric_loader import load_metric_lines
 from logwarden.jobs.quarantine import Quarantine, ensure_model, screen_log
+from logwarden.jobs.request_history import RequestHistory
+from logwarden.jobs.retention import retain_cpu_samples
 from logwarden.operators.metric_lines import CPU_CSV, ONLINE_CSV
 from logwarden.operators.symbols import popular_symbol
 from logwarden.plans.index import available_reports
@@ -64,7 +66,7 @@ def screen(spark: SparkSession, args: Namespace) -> None:
     corpus = files.scan_labelled_corpus(spark, args.corpus, file_format=args.corpus_format)
     model = ensure_model(corpus, posixpath.join(args.output, "model"))
     quarantine = Quarantine(spark, args.output, args.quarantine)
-    screen_log(files.scan_log_text(spark, args.log), model, quarantine)
+    screen_log(files.scan_log_text(spark, args.log, with_origin=True), model, quarantine)
     print(f"{quarantine.table.read_last_load().count()} new suspects")
 
 
@@ -130,13 +132,33 @@ def show(spark: SparkSession, args: Namespace) -> None:
 )
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export a stored history as JSON lines, in order."""
-    export_history_json(open_table(spark, args.output, args.table).read(), args.target, HISTORY_FORMATS[args.table])
+    history = open_table(spark, args.output, args.table).read_numbered()
+    export_history_json(history, args.target, HISTORY_FORMATS[args.table])
 
 
 @commands.add("clear-history", _JOB_FOLDER)
 def clear_history(spark: SparkSession, args: Namespace) -> None:
     """Empty the request history of all hosts; logs and the quarantine stay as they are."""
-    clear_request_history(spark, args.output)
+    RequestHistory(spark, args.output).clear_all()
+
+
+@commands.add(
+    "retain",
+    argument("input", "Parquet table of seq, host, ts and cpu_pct"),
+    argument("--output", "folder for the history", required=True),
+    argument("--recent-days", "days whose samples stay raw", type=int, default=2),
+)
+def retain(spark: SparkSession, args: Namespace) -> None:
+    """Add new CPU samples to a history whose older days are folded into hourly summaries."""
+    retain_cpu_samples(spark.read.parquet(args.input), args.output, args.recent_days)
+
+
+@commands.add("superseded", _JOB_FOLDER)
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that earlier runs left behind and that no table needs any more."""
+    for name in TABLES:
+        for path in open_table(spark, args.output, name).superseded():
+            print(path)
 
 
 @commands.add(

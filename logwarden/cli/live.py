@@ -1,6 +1,7 @@
 """Commands that start live jobs."""
 
 import datetime
+import posixpath
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
@@ -18,9 +19,12 @@ commands = Commands()
 
 _ONCE = flag("--once", "catch up with the input and end")
 _LOG_FEED = argument("--feed", "how lines arrive", choices=FEED_KINDS, default="text")
+_BASE_DATE = argument(
+    "--base-date", "day on which files without a date in their path began", type=datetime.date.fromisoformat
+)
 _METRIC_FEED = (
     argument("--feed", "how lines arrive", choices=["growing", "parquet"], default="growing"),
-    argument("--base-date", "day on which files without a date in their path began", type=datetime.date.fromisoformat),
+    _BASE_DATE,
     argument("--receiver", RECEIVER_HELP),
 )
 
@@ -122,6 +126,15 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
     _run_job(spark, "forecast", args, online_files=files, threshold=args.threshold, receiver=args.receiver)
 
 
+@commands.add("ship", *_job_arguments("shipping"), _BASE_DATE)
+def ship(spark: SparkSession, args: Namespace) -> None:
+    """Pass on each complete new line of growing files once, into one folder per feed=... in their paths."""
+    every = None if args.once else f"{round(args.interval * 1000)} milliseconds"
+    files = Feed(args.input, "growing", args.base_date)
+    if timer := files.start_shipping(spark, posixpath.join(args.output, "shipping"), every):
+        timer.awaitTermination()
+
+
 @commands.add("tail", argument("input", "folder of log files"), _ONCE)
 def tail(spark: SparkSession, args: Namespace) -> None:
     """Print the parsed fields of each line that arrives in a log folder; nothing is kept."""

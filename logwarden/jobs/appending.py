@@ -7,35 +7,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.operators.frames import without_keys
-from logwarden.operators.joins import Lookup
 from logwarden.sinks.files import sink_access_log
-from logwarden.storage.tables import Table
+from logwarden.storage.scratch import materialize_and_measure
+from logwarden.storage.tables import Cycle, Table
 
 
 def append_unseen(
-    table: Table, rows: DataFrame, keys: Sequence[str], clustered_by: str, load: int | None = None
+    table: Table, rows: DataFrame, keys: Sequence[str], clustered_by: str, cycle: Cycle | None = None
 ) -> DataFrame:
-    """Append the rows whose keys are not stored yet, and return them. ``rows`` may be computed twice.
+    """Append the rows whose keys are not stored yet, and return them. ``rows`` is computed once.
 
-    ``clustered_by`` names a number on which rows with equal keys agree and that tends to rise from load
-    to load, so that only the stored files that overlap the new rows in it are read. Few new keys are
-    also broadcast over those files, so a small cycle shuffles nothing of the history but its matches.
+    Rows with equal keys must agree in their partition and in ``clustered_by``, a number that tends to rise
+    from load to load. Only the new rows' own partitions are opened, and of those only the files that
+    overlap them in that number are read. So a late row costs its own day, not the days in between.
     """
-    if table.loads():
+    if table.next_load() and not (cycle and table.has(cycle)):
         position = F.col(clustered_by)
-        new_keys = Lookup(rows.select(*keys, position.alias("_position")).distinct(), keys)
-        least, greatest = new_keys.entries.agg(F.min("_position"), F.max("_position")).first()
-        stored = table.read().where(position.between(F.lit(least), F.lit(greatest)) | position.isNull())
-        rows = without_keys(rows, new_keys.join(stored, "left_semi") if new_keys.is_small else stored, keys)
-    return table.append(rows, load)
+        rows, (least, greatest, partitions) = materialize_and_measure(
+            rows, F.min(position), F.max(position), F.collect_set(table.partition())
+        )
+        nearby = table.read(partitions).where(position.between(F.lit(least), F.lit(greatest)) | position.isNull())
+        rows = without_keys(rows, nearby.join(rows, list(keys), "left_semi"), keys)
+    return table.append(rows, cycle)
 
 
-def export_last_load(table: Table, column: str, folder: str) -> None:
-    """Write one column of a table's last load to a log folder, unless that was done already.
+def export_load(table: Table, load: int, column: str, folder: str) -> None:
+    """Write one column of a table's load to a log folder, unless that was done already or the load is empty.
 
-    Called before an append as well as after it, this makes up for a run that stopped in between. The
-    files are named after the table's location too, so several jobs can feed one folder.
+    The files are named after the table's location too, so several jobs can feed one folder.
     """
     writer = uuid.uuid5(uuid.NAMESPACE_URL, table.folder.uri).hex[:12]
-    for load in table.loads()[-1:]:
-        sink_access_log(table.read_load(load).select(F.col(column).alias("line")), folder, f"{writer}-load-{load}")
+    sink_access_log(table.read_load(load).select(F.col(column).alias("line")), folder, f"{writer}-load-{load}")

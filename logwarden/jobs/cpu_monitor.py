@@ -10,6 +10,7 @@ from logwarden.operators.cpu import READING_KEYS, cpu_alerts
 from logwarden.operators.metric_lines import CPU_CSV
 from logwarden.sinks.outbox import Outbox, sink_anomaly_alerts
 from logwarden.storage.catalog import open_table
+from logwarden.storage.tables import Cycle
 
 
 class CpuMonitor:
@@ -22,15 +23,26 @@ class CpuMonitor:
         self._alerts = open_table(spark, output, "cpu_alerts")
         self.outbox = Outbox(spark, output)
 
-    def poll(self, lines: DataFrame, cycle: int) -> None:
-        """Act on the new lines of one cycle. Running a cycle again completes it and repeats nothing."""
-        self.loader.load_and(lambda samples: self._raise_alerts(samples, cycle), lines, cycle)
+    def poll(self, lines: DataFrame, cycle: Cycle | None = None) -> None:
+        """Load new lines and raise the alerts of all samples not looked at yet, also of backfilled ones.
+
+        A poll that was stopped is completed by the next, and lines that come again repeat nothing.
+        """
+        self.loader.load_and(lambda _: self.raise_alerts(*self.loader.history.unread_by(self._alerts)), lines, cycle)
+
+    def skip(self, lines: DataFrame, cycle: Cycle | None = None) -> None:
+        """Load new lines, and let no sample stored so far raise an alert."""
+        self.loader.load(lines, cycle)
+        samples, progress = self.loader.history.unread_by(self._alerts)
+        self._alerts.append(samples.limit(0), progress)
+
+    def raise_alerts(self, samples: DataFrame, cycle: Cycle | None = None) -> None:
+        """Store each out-of-band reading of typed samples that is not known yet, and put it in the outbox."""
+        alerts = cpu_alerts(samples, self.band).withColumn("second", F.unix_seconds("ts"))
+        append_unseen(self._alerts, alerts, READING_KEYS, clustered_by="second", cycle=cycle)
+        unannounced, progress = self._alerts.unread_by(self.outbox.messages)
+        sink_anomaly_alerts(unannounced, self.outbox, progress)
 
     def alerts(self) -> DataFrame:
         """All alerts raised so far."""
         return self._alerts.read().select(*READING_KEYS)
-
-    def _raise_alerts(self, samples: DataFrame, cycle: int) -> None:
-        alerts = cpu_alerts(samples, self.band).withColumn("second", F.unix_seconds("ts"))
-        new_alerts = append_unseen(self._alerts, alerts, READING_KEYS, clustered_by="second", load=cycle)
-        sink_anomaly_alerts(new_alerts, self.outbox, cycle)

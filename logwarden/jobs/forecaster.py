@@ -15,13 +15,13 @@ from logwarden.operators.metric_lines import ONLINE_CSV
 from logwarden.operators.neighbourhood import Neighbourhood
 from logwarden.sinks.outbox import Outbox, sink_prediction_publish
 from logwarden.storage.catalog import open_table
-from logwarden.storage.tables import Table
+from logwarden.storage.tables import Cycle, Table
 
 
 class Forecaster:
     """Keeps the samples, a summary of each site's hours, the table ``prediction_history`` and an outbox.
 
-    Each numbered cycle adds its input to the history, summarises anew the hours that it touches, fits
+    Each cycle adds its input to the history, summarises anew the hours that it touches, fits
     the lines on the summaries of all hours, and publishes. Running a cycle again completes it and
     publishes nothing twice. ``test`` is as in ``hourly_summaries`` and must stay the same for one folder.
     """
@@ -37,29 +37,32 @@ class Forecaster:
         self.predictions = open_table(spark, output, "prediction_history")
         self.outbox = Outbox(spark, output)
 
-    def refresh_from_lines(self, lines: DataFrame, cycle: int) -> DataFrame:
+    def refresh_from_lines(self, lines: DataFrame, cycle: Cycle | None = None) -> DataFrame:
         """Run a cycle on new lines of the raw files, and return every site's forecast."""
         loader = MetricLoader(self.spark, self.output, ONLINE_CSV)
-        return loader.load_and(lambda _added: self._refresh(loader.history, ["file_id", "seq"], cycle), lines, cycle)
+        return loader.load_and(lambda _added: self._refresh(loader.history, ["file_id", "seq"]), lines, cycle)
 
-    def refresh_from_samples(self, samples: DataFrame, cycle: int) -> DataFrame:
+    def refresh_from_samples(self, samples: DataFrame, cycle: Cycle | None = None) -> DataFrame:
         """Run a cycle on new typed samples, and return every site's forecast."""
         append_online_samples(samples, self.output, "typed", cycle)
-        return self._refresh(open_table(self.spark, self.output, "online_samples"), ["seq"], cycle)
+        return self._refresh(open_table(self.spark, self.output, "online_samples"), ["seq"])
 
     def latest(self) -> DataFrame:
         """The forecasts that the last cycle published."""
         return self.predictions.read_last_load()
 
-    def _refresh(self, history: Table, ids: Sequence[str], cycle: int) -> DataFrame:
-        self.summaries.upsert(self._changed_hours(history, ids, cycle), cycle)
+    def _refresh(self, history: Table, ids: Sequence[str]) -> DataFrame:
+        added, progress = history.unread_by(self.summaries)
+        self.summaries.upsert(self._changed_hours(history, added, ids), progress)
         forecasts = forecast_from_summaries(self.summaries.read(), self.threshold)
-        published = self.predictions.append(forecasts.dropna(subset=["level"]).withColumn("cycle", F.lit(cycle)), cycle)
-        sink_prediction_publish(published, self.outbox, cycle)
+        levels = forecasts.dropna(subset=["level"]).withColumn("cycle", F.lit(self.predictions.next_load()))
+        self.predictions.append(levels, progress)
+        unpublished, publishing = self.predictions.unread_by(self.outbox.messages)
+        sink_prediction_publish(unpublished, self.outbox, publishing)
         return forecasts
 
-    def _changed_hours(self, history: Table, ids: Sequence[str], cycle: int) -> DataFrame:
-        if cycle == 0:
-            return hourly_summaries(history.read(), self.test, ids=ids)
-        touched = Neighbourhood(history.read_load(cycle), ["site"], HOUR, back=1, ahead=1)
-        return touched.affected(hourly_summaries(touched.needed(history.read()), self.test, ids=ids))
+    def _changed_hours(self, history: Table, added: DataFrame, ids: Sequence[str]) -> DataFrame:
+        if not self.summaries.next_load():
+            return hourly_summaries(added, self.test, ids=ids)
+        touched = Neighbourhood(added, ["site"], HOUR, back=1, ahead=1)
+        return touched.affected(hourly_summaries(touched.needed_from(history), self.test, ids=ids))

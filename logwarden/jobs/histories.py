@@ -1,28 +1,15 @@
-"""Stored histories of requests, samples and assets."""
+"""Stored histories of response times, samples and assets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.jobs.appending import append_unseen, export_last_load
-from logwarden.operators.joins import lookup
+from logwarden.jobs.appending import append_unseen
 from logwarden.operators.markets import fetched_quotes
 from logwarden.operators.ranking import latest_row
-from logwarden.operators.requests import price_requests, request_log_lines, timed_requests
+from logwarden.operators.requests import price_requests, timed_requests
 from logwarden.operators.samples import append_history, incremental_new_rows
 from logwarden.storage.catalog import open_table
-
-# The call that empties a host's request history.
-CLEAR_METHOD = "DELETE"
-CLEAR_PATH = "/api/logs"
-
-
-def log_requests(requests: DataFrame, output: str, log_folder: str) -> DataFrame:
-    """Append the log line of each new price request to ``request_log`` and to a folder of text files."""
-    table = open_table(requests.sparkSession, output, "request_log")
-    export_last_load(table, "line", log_folder)
-    added = append_unseen(table, request_log_lines(requests), ["request_id"], clustered_by="request_id")
-    export_last_load(table, "line", log_folder)
-    return added
+from logwarden.storage.tables import Cycle
 
 
 def record_latencies(requests: DataFrame, output: str, digits: int = 2) -> DataFrame:
@@ -32,57 +19,26 @@ def record_latencies(requests: DataFrame, output: str, digits: int = 2) -> DataF
     return append_unseen(table, latencies, ["request_id"], clustered_by="request_id")
 
 
-def update_request_history(requests: DataFrame, output: str) -> None:
-    """Add price requests to ``request_history``, and drop what their hosts were told to clear.
-
-    Each host's last clearing is remembered, so a record that is shipped again cannot come back.
-    """
-    spark = requests.sparkSession
-    history, clears = (open_table(spark, output, name) for name in ("request_history", "history_clears"))
-    is_clearing = (F.col("http_method") == CLEAR_METHOD) & (F.col("url_path") == CLEAR_PATH)
-    clearings = append_history(clears.read(), requests.where(is_clearing).withColumnRenamed("request_id", "cleared_by"))
-    clears.replace(clearings.groupBy("host").agg(F.max("cleared_by").alias("cleared_by")))
-
-    is_kept = F.col("cleared_by").isNull() | (F.col("request_id") > F.col("cleared_by"))
-    candidates = lookup(append_history(history.read(), price_requests(requests)), clears.read(), ["host"])
-    history.replace(candidates.where(is_kept).drop("cleared_by").distinct())
-
-
-def clear_request_history(spark: SparkSession, output: str) -> None:
-    """Empty ``request_history`` for all hosts. It stays readable and accepts new rows."""
-    history = open_table(spark, output, "request_history")
-    history.replace(history.read().limit(0))
-
-
 def load_new_cpu_samples(samples: DataFrame, output: str) -> None:
-    """Append to ``cpu_samples`` the samples beyond the saved position, and move the position.
-
-    The position is always read off what was stored. If a run stops between the two writes, the next
-    one saves the missing position first, so no row is loaded twice.
-    """
-    spark = samples.sparkSession
-    history, position = (open_table(spark, output, name) for name in ("cpu_samples", "cpu_samples_position"))
-
-    def save_position() -> DataFrame:
-        load = history.next_load() - 1
-        return position.append(history.read_load(load).agg(F.max("seq").alias("last_seq")), load)
-
-    saved = save_position().first()
-    new = incremental_new_rows(samples, saved.last_seq if saved else None)
-    if not new.isEmpty():
-        history.append(new)
-        save_position()
+    """Append to ``cpu_samples`` the samples beyond the saved position. Rows and position are saved in one step."""
+    history = open_table(samples.sparkSession, output, "cpu_samples")
+    new = incremental_new_rows(samples, history.last_cycle("seq"))
+    if (position := new.agg(F.max("seq")).first()[0]) is not None:
+        history.append(new, Cycle("seq", position))
 
 
-def append_online_samples(samples: DataFrame, output: str, origin: str, load: int | None = None) -> None:
-    """Append samples, repeats and nulls included, to ``online_samples``."""
+def append_online_samples(samples: DataFrame, output: str, origin: str, cycle: Cycle | None = None) -> None:
+    """Append to ``online_samples`` the samples whose ``seq`` is new for their origin; equal values and nulls stay."""
     history = open_table(samples.sparkSession, output, "online_samples")
-    history.append(samples.withColumns({"origin": F.lit(origin), "second": F.unix_seconds("ts")}), load)
+    labelled = samples.withColumns({"origin": F.lit(origin), "second": F.unix_seconds("ts")})
+    append_unseen(history, labelled, ["origin", "seq"], clustered_by="seq", cycle=cycle)
 
 
 def seed_assets(quotes: DataFrame, output: str) -> None:
     """Start the stored list ``assets`` from a list of quotes, unless it exists already."""
-    open_table(quotes.sparkSession, output, "assets").replace(quotes, load=0)
+    assets = open_table(quotes.sparkSession, output, "assets")
+    if not assets.next_load():
+        assets.replace(quotes)
 
 
 def upsert_assets(replies: DataFrame, output: str) -> None:

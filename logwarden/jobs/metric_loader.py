@@ -8,14 +8,9 @@ from pyspark.sql import functions as F
 from logwarden.concurrency import run_together
 from logwarden.operators.frames import stack
 from logwarden.operators.joins import lookup
-from logwarden.operators.metric_lines import (
-    MetricLayout,
-    classify_lines,
-    filler_kind,
-    infer_layout,
-    parse_sample_time,
-)
+from logwarden.operators.metric_lines import MetricLayout, classify_lines, date_samples, filler_kind, infer_layout
 from logwarden.storage.catalog import open_table
+from logwarden.storage.tables import Cycle
 
 
 def _is_beyond(position: str) -> Column:
@@ -35,58 +30,45 @@ class MetricLoader:
         self.rejects = open_table(spark, output, f"{layout.metric}_rejects")
         self.positions = open_table(spark, output, f"{layout.metric}_positions")
 
-    def load(self, lines: DataFrame, load: int | None = None) -> DataFrame:
-        """Load lines and return the samples added. A stream passes its cycle's number as ``load``."""
-        return self.load_and(lambda samples: samples, lines, load)
+    def load(self, lines: DataFrame, cycle: Cycle | None = None) -> DataFrame:
+        """Load lines and return the samples added, or those that the same ``cycle`` added before."""
+        return self.load_and(lambda samples: samples, lines, cycle)
 
-    def load_and[T](self, use: Callable[[DataFrame], T], lines: DataFrame, load: int | None = None) -> T:
+    def load_and[T](self, use: Callable[[DataFrame], T], lines: DataFrame, cycle: Cycle | None = None) -> T:
         """As ``load``, but pass the added samples to ``use`` while the positions are still being saved."""
-        load = self._resume(load)
-        spark, known = lines.sparkSession, self.positions.read()
-        # Before the first load there are no positions, and joining nothing costs no job.
-        lines = lookup(lines, known, ["file_id"]) if load else lines.join(known, "file_id", "left")
-
-        def store_samples() -> DataFrame:
-            samples = parse_sample_time(lines.where(_is_beyond("last_sample")), self.layout, resume=F.col("last_clock"))
-            return self.history.append(samples.withColumn("second", F.unix_seconds("ts")), load)
-
-        def store_rejects() -> DataFrame:
-            classified = classify_lines(lines.where(_is_beyond("last_reject")), self.layout)
-            return self.rejects.append(classified.where(F.col("line_kind") == "bad"), load)
-
-        added, _ = run_together(spark, store_samples, store_rejects)
+        self._save_positions()
+        is_sample, is_bad = F.col("line_kind") == "sample", F.col("line_kind") == "bad"
+        new = (
+            lookup(classify_lines(lines, self.layout), self.positions.read(), ["file_id"])
+            .where((is_sample & _is_beyond("last_sample")) | (is_bad & _is_beyond("last_reject")))
+            .withColumn("line", F.when(is_bad, F.col("line")))
+        )
+        dated = date_samples(new, resume=F.col("last_clock")).withColumn("second", F.unix_seconds("ts"))
+        added, _ = run_together(
+            lines.sparkSession,
+            lambda: self.history.append(dated.where(is_sample), cycle),
+            lambda: self.rejects.append(dated.where(is_bad), cycle),
+        )
         typed = added.withColumn(self.layout.value, F.col(self.layout.value).cast(self.layout.value_type))
-        result, _ = run_together(spark, lambda: use(typed), lambda: self._save_positions(load))
+        result, _ = run_together(lines.sparkSession, lambda: use(typed), self._save_positions)
         return result
 
-    def _resume(self, load: int | None) -> int:
-        """The number to load under. A load that was interrupted, and is not being repeated, is closed first."""
-        unsaved = self.positions.next_load()
-        if load != unsaved and max(self.history.next_load(), self.rejects.next_load()) > unsaved:
-            self._save_positions(unsaved)
-        return self.positions.next_load() if load is None else load
-
-    def _save_positions(self, load: int) -> None:
-        """Move the positions of the files in a load, going by what was really stored."""
-        clock = F.when(F.col("clock").isNotNull(), F.struct("seq", "clock", "midnights"))
-        evidence = {
-            "known": self.positions.read(),
-            "samples": self.history.read_load(load).select(
-                "file_id", F.col("seq").alias("last_sample"), clock.alias("last_clock")
-            ),
-            "rejects": self.rejects.read_load(load).select("file_id", F.col("seq").alias("last_reject")),
-        }
-        moved = (
-            stack(evidence, "source")
+    def _save_positions(self) -> None:
+        """Move the positions by what was really stored last. This also closes a load that was interrupted."""
+        progress = Cycle("loads", self.history.next_load() + self.rejects.next_load())
+        if not progress.number or self.positions.has(progress):
+            return
+        is_sample, seq = F.col("kind") == "sample", F.col("seq")
+        reached = (
+            stack({"sample": self.history.read_last_load(), "bad": self.rejects.read_last_load()}, "kind")
             .groupBy("file_id")
             .agg(
-                *(F.max(name).alias(name) for name in ("last_sample", "last_reject", "last_clock")),
-                F.bool_or(F.col("source") != "known").alias("has_moved"),
+                F.max(F.when(is_sample, seq)).alias("last_sample"),
+                F.max(F.when(~is_sample, seq)).alias("last_reject"),
+                F.max(F.when(F.col("clock").isNotNull(), F.struct(seq, "clock", "midnights"))).alias("last_clock"),
             )
-            .where("has_moved")
-            .drop("has_moved")
         )
-        self.positions.upsert(moved, load)
+        self.positions.upsert(reached, progress)
 
 
 def load_metric_lines(lines: DataFrame, output: str, layout: MetricLayout, infer_types: bool = False) -> DataFrame:

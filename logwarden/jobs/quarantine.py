@@ -5,18 +5,17 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.logs import logged_time
 from logwarden.functions.text import text_key
-from logwarden.jobs.appending import append_unseen, export_last_load
-from logwarden.models.detection import filter_suspects, label_lines
+from logwarden.jobs.appending import append_unseen, export_load
+from logwarden.models.detection import classify_log, distinct_labelled, first_arrivals
 from logwarden.models.naive_bayes import Classifier, NaiveBayesModel, naive_bayes_fit
 from logwarden.models.splits import SEED, TEST_SHARE, split_exact
 from logwarden.models.vocabulary import labelled_examples
 from logwarden.storage.catalog import open_table
 from logwarden.storage.folders import Folder
-from logwarden.storage.scratch import materialize
 
 
 class Quarantine:
-    """A table of decoded suspects with their label and, optionally, a text folder for the tracker to follow."""
+    """A table of decoded suspects with label, host and place of arrival, and optionally a text folder to follow."""
 
     def __init__(self, spark: SparkSession, output: str, text_folder: str | None = None) -> None:
         self.table = open_table(spark, output, "quarantine")
@@ -24,21 +23,20 @@ class Quarantine:
 
     def adopt(self, lines: DataFrame) -> None:
         """Start from the decoded, unlabelled lines of an existing quarantine, unless it has content already."""
-        self.table.append(_with_lookup_columns(lines.withColumnRenamed("line", "decoded")), load=0)
+        if not self.table.next_load():
+            self.table.append(_with_lookup_columns(lines.withColumnRenamed("line", "decoded")))
 
     def add(self, suspects: DataFrame) -> DataFrame:
         """Add those of the distinct suspects that are not known yet, and return them."""
         self._export()
-        keyed = _with_lookup_columns(suspects)
-        if self.table.loads():
-            keyed = materialize(keyed)
-        added = append_unseen(self.table, keyed, ["line_key"], clustered_by="second")
+        added = append_unseen(self.table, _with_lookup_columns(suspects), ["line_key"], clustered_by="second")
         self._export()
         return added
 
     def _export(self) -> None:
-        if self.text_folder:
-            export_last_load(self.table, "decoded", self.text_folder)
+        """Called before an append as well as after it, this makes up for a run that stopped in between."""
+        if self.text_folder and (n_loads := self.table.next_load()):
+            export_load(self.table, n_loads - 1, "decoded", self.text_folder)
 
 
 def _with_lookup_columns(suspects: DataFrame) -> DataFrame:
@@ -57,6 +55,6 @@ def ensure_model(corpus: DataFrame, path: str, test: float = TEST_SHARE, seed: i
 
 def screen_log(lines: DataFrame, model: NaiveBayesModel, quarantine: Quarantine) -> DataFrame:
     """Label every distinct request of a log, quarantine the new suspects, and return all labelled requests."""
-    labelled = label_lines(lines, Classifier(model))
-    quarantine.add(filter_suspects(labelled).select("decoded", "attack_type"))
-    return labelled
+    classified = classify_log(lines, Classifier(model))
+    quarantine.add(first_arrivals(classified))
+    return distinct_labelled(classified)

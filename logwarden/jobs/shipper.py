@@ -1,80 +1,150 @@
 """Following files that grow.
 
 Spark's file streams read each file once, but the service appends to its logs and metric files. The
-shipper copies every new line once into the table ``shipped_lines``, which a stream can follow.
+shipper passes every complete new line on exactly once, as Parquet files that a stream can follow.
 """
 
-import datetime
-import re
+import hashlib
+import logging
 import urllib.parse
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from logwarden.operators.joins import Lookup
-from logwarden.sources.files import scan_metric_lines
-from logwarden.storage.catalog import open_table
+from logwarden.sources.files import DEFAULT_FEED, file_identity, with_path_labels
+from logwarden.storage.catalog import SHIPPED_LINE, open_table
+from logwarden.storage.folders import Folder, locate_in_task
 
+log = logging.getLogger(__name__)
 
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path for Spark's readers, which would take some characters for wildcards."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", urllib.parse.unquote(uri))
+_CHUNK_BYTES = 4 * 2**20
+# A task reports each new line, and then in a row without a line how far it has come in the file.
+_FINDINGS = pa.schema(
+    {
+        "file_path": pa.string(),
+        "generation": pa.int32(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "seq": pa.int64(),
+        "line": pa.string(),
+        "n_bytes": pa.int64(),
+        "checksum": pa.string(),
+        "listed_as": pa.string(),
+    }
+)
+_NOTHING_SHIPPED = {"generation": 1, "seq": 0, "n_bytes": 0, "checksum": hashlib.sha1().hexdigest()}
+
+
+def _findings(n_rows: int, same: dict, **varying: Iterable) -> pa.RecordBatch:
+    return pa.record_batch({name: varying.get(name, [same.get(name)] * n_rows) for name in _FINDINGS.names}, _FINDINGS)
+
+
+def _chunks(stream: pa.NativeFile, end: int) -> Iterator[bytes]:
+    while chunk := stream.read(min(_CHUNK_BYTES, end - stream.tell())):
+        yield chunk
+
+
+def _read_on(stream: pa.NativeFile, size: int, progress: dict) -> Iterator[pa.RecordBatch]:
+    """The complete lines beyond the ``progress`` made in a file, or all of them if it no longer starts as it did."""
+    checksum = hashlib.sha1()
+    for chunk in _chunks(stream, min(progress["n_bytes"], size)):
+        checksum.update(chunk)
+    if checksum.hexdigest() != progress["checksum"]:
+        stream.seek(0)
+        checksum, progress = hashlib.sha1(), progress | _NOTHING_SHIPPED | {"generation": progress["generation"] + 1}
+
+    unfinished = b""
+    for chunk in _chunks(stream, size):
+        complete, line_feed, unfinished = (unfinished + chunk).rpartition(b"\n")
+        if line_feed:
+            checksum.update(complete + line_feed)
+            lines = [line.removesuffix("\r") for line in complete.decode(errors="replace").split("\n")]
+            numbers = range(progress["seq"] + 1, progress["seq"] + 1 + len(lines))
+            progress |= {"seq": numbers[-1], "n_bytes": progress["n_bytes"] + len(complete) + 1}
+            yield _findings(len(lines), progress, seq=numbers, line=lines)
+    yield _findings(1, progress | {"checksum": checksum.hexdigest()})
+
+
+def _examine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for progress in (row for batch in batches for row in batch.to_pylist()):
+        file_system, path = locate_in_task(progress["file_path"])
+        try:
+            stream = file_system.open_input_file(path)
+        except FileNotFoundError:
+            yield _findings(1, progress)
+        except OSError as error:
+            log.warning("%s cannot be read now and will be tried again: %s", path, error)
+        else:
+            with stream:
+                # The time is taken after the size, so that no line that is read is newer than it.
+                size, modified_at = stream.size(), file_system.get_file_info(path).mtime
+                yield from _read_on(stream, size, progress | {"modified_at": modified_at})
 
 
 class LineShipper:
     """Ships the lines that were appended to the uncompressed text files at a path.
 
-    Only files whose size has changed are read. A last line without a line feed may still be in the
-    making, so it waits until its file has been quiet for ``settle_s`` seconds. A file that shrinks
-    has been rotated, and starts again under a new ``file_id``.
+    A line is shipped when its line feed has been written, however long that takes. A file that no longer
+    starts with the bytes already shipped has been rotated, whatever its size: its next ``generation``
+    begins at line 1, under a new ``file_id``. Each changed file is streamed by one task, without a shuffle.
+
+    A file whose size and time of last write are unchanged is not opened, unless ``opens_all`` is set.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, output: str, base_date: datetime.date | None = None, settle_s: int = 60
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, output: str, opens_all: bool = False) -> None:
         self.spark = spark
         self.path = path
         self.output = output
-        self.base_date = base_date
-        self.settle_s = settle_s
-        self.lines = open_table(spark, output, "shipped_lines")
-        self.files = open_table(spark, output, "shipped_files")
-
-    def ship(self) -> None:
-        """Ship what is new since the last call. If no file has changed, nothing is written."""
-        self._save_progress()
-        known = Lookup(self.files.read().select("file_path", F.struct("*").alias("known")), ["file_path"])
-        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
-        changed = known.join(listing.select("_metadata.file_path", "length")).where(
-            F.col("length") != F.coalesce("known.n_bytes", F.lit(0))
+        self.opens_all = opens_all
+        self._last_poll = open_table(spark, output, "last_poll")
+        self._files = open_table(spark, output, "shipped_files")
+
+    def folder(self, feed: str | None = DEFAULT_FEED) -> Folder:
+        """Where the lines of a feed appear, or with ``None`` those of all feeds. ``seq`` is the line's number."""
+        lines = Folder(self.spark, self.output) / "shipped_lines"
+        return (lines if feed is None else lines / f"feed-{urllib.parse.quote(feed, safe='')}").create()
+
+    def shipped(self) -> DataFrame:
+        """All lines shipped so far."""
+        return self.spark.read.schema(SHIPPED_LINE).parquet(self.folder(None).path, recursiveFileLookup=True)
+
+    def ship(self, describe: Callable[[DataFrame], DataFrame] = with_path_labels, poll_no: int | None = None) -> None:
+        """Ship what is new since the last call. A poll without new lines passes nothing on.
+
+        ``describe`` adds ``feed``, ``host`` and ``file_date`` to each ``file_path``. That date is when the first
+        generation was begun; later ones have none. Polls are numbered from 0 unless ``poll_no`` is given.
+        """
+        self._finish_poll()
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True).select(
+            "_metadata.file_path", F.concat_ws(" ", "length", F.unix_micros("modificationTime")).alias("listed_as")
         )
-        paths = [_literal_path(row.file_path) for row in changed.select("file_path").collect()]
-        if not paths:
+        # Spark does not list empty files, so a file that has left the listing is looked at once more.
+        files = listing.join(self._files.read().withColumnRenamed("listed_as", "last_listed_as"), "file_path", "full")
+        due = files.where(F.lit(self.opens_all) | ~F.col("listed_as").eqNullSafe(F.col("last_listed_as")))
+        if due.isEmpty():
             return
+        spread = due.fillna(_NOTHING_SHIPPED).repartition(self.spark.sparkContext.defaultParallelism, "file_path")
+        generation = F.col("generation")
+        labels = {
+            "poll_no": F.lit(self._last_poll.next_load() if poll_no is None else poll_no),
+            "file_id": file_identity(generation),
+            "file_date": F.when(generation == 1, F.col("file_date")),
+        }
+        findings = spread.mapInArrow(_examine, from_arrow_schema(_FINDINGS))
+        self._last_poll.replace(describe(findings).withColumns(labels))
+        self._last_poll.expire()
+        self._finish_poll()
 
-        size, path = F.col("file_size"), F.col("file_path")
-        continues = size >= F.col("known.n_bytes")
-        is_quiet = F.unix_seconds(F.current_timestamp()) - F.unix_seconds("modified_at") >= self.settle_s
-        is_complete = F.col("end_byte") <= size + is_quiet.cast("int")
-        self.lines.append(
-            known.join(scan_metric_lines(self.spark, paths, self.base_date))
-            .where(is_complete & (F.col("seq") > F.when(continues, F.col("known.n_lines")).otherwise(0)))
-            .withColumns(
-                {
-                    "file_id": F.when(continues, F.col("known.file_id")).otherwise(F.xxhash64(path, "known.file_id")),
-                    "file_date": F.when(continues, F.col("known.file_date")).otherwise(F.col("file_date")),
-                    "end_byte": F.least("end_byte", size),
-                }
-            )
-        )
-        self._save_progress()
-
-    def _save_progress(self) -> None:
-        """Record how far the last load reached; this also makes up for a run that stopped before doing so."""
-        load = self.lines.next_load() - 1
-        progress = (
-            self.lines.read_load(load)
-            .groupBy("file_path", "file_id", "file_date")
-            .agg(F.max("seq").alias("n_lines"), F.max("end_byte").alias("n_bytes"))
-        )
-        self.files.upsert(progress, load)
+    def _finish_poll(self) -> None:
+        """Pass on the lines of the stored poll and then record its progress, unless that has been done."""
+        findings, poll = self._last_poll.unread_by(self._files)
+        if not poll.number or self._files.has(poll):
+            return
+        lines = findings.where(F.col("line").isNotNull()).drop("n_bytes", "checksum", "listed_as")
+        for feed in lines.agg(F.collect_set("feed")).first()[0]:
+            target = self.folder(feed) / f"poll-{poll.number}"
+            if not target.exists():
+                target.publish(lines.where(F.col("feed") == feed).write.parquet)
+        self._files.upsert(findings.where(F.col("line").isNull()), poll)

@@ -16,6 +16,10 @@ from logwarden.storage.scratch import materialize
 
 # The one class label that is no attack.
 NORMAL_CLASS = "normal_request"
+# What a line may have of these says, in this order, when and where it arrived.
+_ARRIVAL = ("origin", "seq", "host")
+# The start of a log record after the start of a request. Clients cannot forge it, since their spaces are encoded.
+_SECOND_RECORD = r'(?s)symbol=.* - - \[[^\]]*\] "'
 
 
 def filter_suspects(classified: DataFrame, normal: str = NORMAL_CLASS) -> DataFrame:
@@ -23,32 +27,33 @@ def filter_suspects(classified: DataFrame, normal: str = NORMAL_CLASS) -> DataFr
     return classified.where(F.col("attack_type") != normal)
 
 
-def suspect_lines(lines: DataFrame, classifier: Classifier, normal: str = NORMAL_CLASS) -> DataFrame:
-    """The raw lines whose payload is classed as an attack, with ``decoded``, ``payload`` and ``attack_type``."""
-    return filter_suspects(naive_bayes_predict(logged_payloads(lines), classifier), normal)
+def classify_log(lines: DataFrame, classifier: Classifier) -> DataFrame:
+    """The raw lines that have a payload, as ``decoded``, ``payload`` and ``attack_type``. The log is read once.
 
+    Lines without a ``seq`` get one that rises in the order in which they are read.
+    """
+    numbered = lines if "seq" in lines.columns else lines.withColumn("seq", F.monotonically_increasing_id())
+    kept = [name for name in _ARRIVAL if name in numbered.columns]
+    return naive_bayes_predict(logged_payloads(numbered).select("decoded", "payload", *kept), classifier)
 
-def detect_attacks(lines: DataFrame, classifier: Classifier) -> DataFrame:
-    """Each distinct suspect of a raw log once: its ``decoded`` line and ``attack_type``."""
-    return suspect_lines(lines, classifier).select("decoded", "attack_type").distinct()
 
+def first_arrivals(classified: DataFrame) -> DataFrame:
+    """Each distinct suspect of a classified log, with the place and the host of its first arrival."""
+    arrival = F.struct(*(name for name in _ARRIVAL if name in classified.columns))
+    first = filter_suspects(classified).groupBy("decoded", "attack_type").agg(F.min(arrival).alias("first"))
+    return first.select("decoded", "attack_type", "first.*")
 
-def first_sightings(lines: DataFrame, classifier: Classifier) -> DataFrame:
-    """As ``detect_attacks``, with the ``seq`` and ``host`` of each suspect's first arrival."""
-    return (
-        suspect_lines(lines, classifier)
-        .groupBy("decoded", "attack_type")
-        .agg(F.min(F.struct("seq", "host")).alias("first"))
-        .select("decoded", "attack_type", "first.*")
-    )
+
+def detect_attacks(lines: DataFrame, classifier: Classifier) -> DataFrame:
+    """Each distinct suspect of a raw log once: its ``decoded`` line, ``attack_type`` and first arrival."""
+    return first_arrivals(classify_log(lines, classifier))
 
 
-def label_lines(lines: DataFrame, classifier: Classifier, normal: str = NORMAL_CLASS) -> DataFrame:
-    """Each distinct decoded line that has a payload, with its count, class and, if suspect, its ``notice``."""
+def distinct_labelled(classified: DataFrame, normal: str = NORMAL_CLASS) -> DataFrame:
+    """Each distinct line of a classified log, with its count, class and, if suspect, its ``notice``."""
     attack_type = F.col("attack_type")
     return (
-        naive_bayes_predict(logged_payloads(lines), classifier)
-        .groupBy("decoded", "payload", "attack_type")
+        classified.groupBy("decoded", "payload", "attack_type")
         .agg(F.count("*").alias("n_lines"))
         .withColumn("notice", F.when(attack_type != normal, annotate_attack(F.col("decoded"), attack_type)))
         .select("decoded", "payload", "n_lines", "attack_type", "notice")
@@ -57,10 +62,10 @@ def label_lines(lines: DataFrame, classifier: Classifier, normal: str = NORMAL_C
 
 def attack_timeline(lines: DataFrame, classifier: Classifier) -> DataFrame:
     """Lines, clients and share of each class in each clock hour."""
-    classified = naive_bayes_predict(logged_payloads(lines).select("line", "payload"), classifier)
+    requests = well_formed(logged_payloads(lines)).select(slot_start("ts", HOUR).alias("hour_start"), "ip", "payload")
     return (
-        well_formed(classified)
-        .groupBy(slot_start("ts", HOUR).alias("hour_start"), "attack_type")
+        naive_bayes_predict(requests, classifier)
+        .groupBy("hour_start", "attack_type")
         .agg(F.count("*").alias("n_lines"), F.count_distinct("ip").alias("n_clients"))
         .withColumn("share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy("hour_start")))
     )
@@ -71,7 +76,7 @@ def attacker_profiles(lines: DataFrame, classifier: Classifier, normal: str = NO
     is_suspect = F.col("attack_type") != normal
     # A client's harmless lines are only counted, so they share one row whatever their host.
     tallies = materialize(
-        well_formed(naive_bayes_predict(decode_payloads(lines), classifier))
+        naive_bayes_predict(well_formed(decode_payloads(lines)).select("ip", "host", "ts", "payload"), classifier)
         .groupBy("ip", "attack_type", F.when(is_suspect, F.col("host")).alias("host"))
         .agg(F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
@@ -99,7 +104,7 @@ def audit_quarantine(quarantined: DataFrame, classifier: Classifier) -> DataFram
     """How the model classes each host's quarantined lines; those classed normal were likely false alarms."""
     payloads = with_column_once(quarantined, "payload", extract_payload(F.col("line"))).dropna(subset=["payload"])
     return (
-        naive_bayes_predict(payloads, classifier)
+        naive_bayes_predict(payloads.select("host", "payload"), classifier)
         .groupBy("host", "attack_type")
         .agg(F.count("*").alias("n_lines"))
         .withColumn("share", F.col("n_lines") / F.sum("n_lines").over(Window.partitionBy("host")))
@@ -128,7 +133,12 @@ def _payload_sightings(lines: DataFrame) -> DataFrame:
         logged_payloads(lines)
         .where(F.col("payload") != "")
         .groupBy("payload")
-        .agg(F.count("*").alias("n_lines"), F.count_distinct("host").alias("n_hosts"), F.min("seq").alias("first_seq"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_distinct("host").alias("n_hosts"),
+            F.min("seq").alias("first_seq"),
+            F.bool_and(F.col("line").rlike(_SECOND_RECORD)).alias("is_doubled_line"),
+        )
     )
 
 
@@ -151,12 +161,16 @@ def unusual_payloads(
     What is usual is learned from the normal examples and from the passed payloads themselves, so common
     habits of clients that the corpus lacks do not crowd the top. Each payload counts once, so an attack
     cannot become usual by being repeated.
+
+    A payload that is only ever the middle of two log records run together is flagged ``is_doubled_line``. It
+    is a fault of the logger and no request, so it teaches nothing and is ranked after all the others.
     """
     payloads = _payload_sightings(lines)
     passed = classifier.verdicts(payloads).where(F.col("attack_type") == normal).select("payload_key", "is_informed")
     candidates = materialize(with_payload_key(payloads).join(passed, "payload_key").drop("payload_key"))
-    ordinary = examples.where(F.col("class_label") == normal).select("payload").union(candidates.select("payload"))
-    scored = with_surprise(candidates, fit_spelling_model(ordinary))
-    return number_all_rows(scored, [F.desc("surprise"), "payload"], "place").select(
-        "place", "payload", "surprise", F.col("is_informed").alias("has_known_term"), "n_lines", "n_hosts", "first_seq"
+    ordinary = examples.where(F.col("class_label") == normal).select("payload")
+    ordinary = ordinary.union(candidates.where(~F.col("is_doubled_line")).select("payload"))
+    scored = with_surprise(candidates, fit_spelling_model(ordinary)).withColumnRenamed("is_informed", "has_known_term")
+    return number_all_rows(materialize(scored), ["is_doubled_line", F.desc("surprise"), "payload"], "place").select(
+        "place", "payload", "surprise", "has_known_term", "is_doubled_line", "n_lines", "n_hosts", "first_seq"
     )

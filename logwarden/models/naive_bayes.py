@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.text import WORD_TOKENS, text_key, tokenize_payload
-from logwarden.operators.joins import Lookup
+from logwarden.operators.joins import lookup
 from logwarden.storage.folders import Folder
-from logwarden.storage.scratch import scratch_folder
+from logwarden.storage.scratch import materialize, scratch_folder
 
 # Scores this close are a tie, which the lowest label wins.
 TIE_TOLERANCE = 1e-9
@@ -179,7 +179,7 @@ class Classifier:
         self.labels = list(model.classes)
         log_weights = [F.log(model.weight(label, F.col("counts")[i])) for i, label in enumerate(self.labels)]
         weights = model.counts_by_term().select("term", F.array(*log_weights).cast("array<double>").alias("weights"))
-        self._weights = Lookup(weights, ["term"])
+        self._weights = materialize(weights)
 
     def verdicts(self, payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Judge distinct payloads: ``payload_key``, ``scores`` by label, ``is_informed`` and ``attack_type``.
@@ -192,8 +192,9 @@ class Classifier:
             self.model.log_prior(label) + F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0))
             for i, label in enumerate(self.labels)
         ]
+        tokens = with_payload_key(payloads).select("payload_key", *keep, terms.alias("term"))
         return (
-            self._weights.join(with_payload_key(payloads).select("payload_key", *keep, terms.alias("term")))
+            lookup(tokens, self._weights, ["term"])
             .groupBy("payload_key", *keep)
             .agg(F.array(*scores).cast("array<double>").alias("scores"), (F.count("weights") > 0).alias("is_informed"))
             .withColumn("attack_type", best_label(self.labels, F.col("scores")))
@@ -215,8 +216,10 @@ def with_payload_key(rows: DataFrame) -> DataFrame:
 
 
 def naive_bayes_predict(rows: DataFrame, classifier: Classifier) -> DataFrame:
-    """Add the likeliest ``attack_type``, null for a row without ``payload``. Each distinct one is scored once."""
-    payloads = rows.groupBy("payload").agg(F.count("*").alias("_n_rows"))
-    verdicts = classifier.verdicts(payloads, keep=["_n_rows"]).select("payload_key", "attack_type", "_n_rows")
-    by_payload = Lookup(verdicts, ["payload_key"], frequency="_n_rows")
-    return by_payload.join(with_payload_key(rows)).select(*rows.columns, "attack_type")
+    """Add the likeliest ``attack_type``, null for a row without ``payload``.
+
+    The rows are computed once and stored, so give it only the columns needed. Each distinct payload is scored once.
+    """
+    rows = materialize(rows)
+    verdicts = materialize(classifier.verdicts(rows.select("payload").distinct()).select("payload_key", "attack_type"))
+    return lookup(with_payload_key(rows), verdicts, ["payload_key"]).select(*rows.columns, "attack_type")

@@ -66,7 +66,7 @@ def with_surprise(payloads: DataFrame, spelling_model: DataFrame) -> DataFrame:
     """
     keyed = with_payload_key(payloads)
     surprise = (
-        lookup(_steps(keyed, "payload_key"), spelling_model, ["kind"])
+        lookup(_steps(keyed, "payload_key"), F.broadcast(spelling_model), ["kind"])
         .groupBy("payload_key")
         .agg(F.round(F.sum(_step_surprise()) / F.sqrt(F.count("*")), 6).alias("surprise"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.metrics import signed_log
-from logwarden.operators.joins import Lookup, lookup
+from logwarden.operators.joins import lookup
 from logwarden.storage.scratch import materialize
 
 _CELLS_PER_AXIS = 128
@@ -89,11 +89,11 @@ def _initial_grids(points: DataFrame) -> DataFrame:
     )
 
 
-def _solve_on_cells(points: DataFrame, grids: Lookup, quantile: float) -> DataFrame:
+def _solve_on_cells(points: DataFrame, grids: DataFrame, quantile: float) -> DataFrame:
     """Per key, the best line for the centroids of its cells, and that line's loss there: the ``bound``."""
     sides = F.transform("tried", lambda line: F.signum(_residual(line)))
     return (
-        grids.join(points, "inner")
+        lookup(points, grids, ["key"], "inner")
         .groupBy("key", _cell("x"), _cell("y"), sides)
         .agg(_centroid("x"), _centroid("y"), F.sum("weight").alias("weight"))
         .select("key", "x", "y", "weight")
@@ -137,10 +137,10 @@ def fit_quantile_lines(
 
     unfinished, finished = _initial_grids(points), []
     while not finished or not unfinished.isEmpty():
-        grids = Lookup(unfinished, ["key"])
+        grids = materialize(unfinished)
         lines = _solve_on_cells(points, grids, quantile)
-        judged = materialize(_with_true_loss(points, lines, quantile).join(grids.entries, "key"))
+        judged = materialize(_with_true_loss(points, lines, quantile).join(grids, "key"))
         finished.append(judged.where(is_finished))
         refined = judged.where(~is_finished).withColumn("tried", F.array_append("tried", line))
-        unfinished = refined.select(*grids.entries.columns)
+        unfinished = refined.select(*grids.columns)
     return reduce(DataFrame.union, finished).select(F.col("key").alias(key), "n", "slope", "intercept", "mean_loss")

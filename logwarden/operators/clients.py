@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logwarden.functions.logs import extract_symbol_regex
 from logwarden.functions.times import MINUTE
 from logwarden.operators.access_log import well_formed
-from logwarden.operators.joins import Lookup
+from logwarden.operators.joins import lookup
 from logwarden.operators.windows import range_sum, run_times, to_spans, with_range_windows, with_run_bounds
 from logwarden.storage.scratch import materialize
 
@@ -69,10 +69,10 @@ def estimate_clients(sketches: DataFrame) -> DataFrame:
 def blocklist_impact(lines: DataFrame, suspect_lines: DataFrame) -> DataFrame:
     """What each quarantined address would have been refused, had it been blocked after its first offence."""
     offences = well_formed(suspect_lines).groupBy("ip")
-    blocklist = Lookup(offences.agg(F.count("*").alias("n_suspect"), F.min("ts").alias("blocked_from")), ["ip"])
+    blocklist = materialize(offences.agg(F.count("*").alias("n_suspect"), F.min("ts").alias("blocked_from")))
     is_blocked = F.col("ts") > F.col("blocked_from")
     traffic = (
-        blocklist.join(well_formed(lines).select("ip", "host", "ts"), "inner")
+        lookup(well_formed(lines).select("ip", "host", "ts"), blocklist, ["ip"], "inner")
         .groupBy("ip")
         .agg(
             F.count("*").alias("n_requests"),
@@ -80,4 +80,4 @@ def blocklist_impact(lines: DataFrame, suspect_lines: DataFrame) -> DataFrame:
             F.count_distinct(F.when(is_blocked, F.col("host"))).alias("n_hosts_blocked"),
         )
     )
-    return blocklist.entries.join(traffic, "ip", "left").fillna(0)
+    return blocklist.join(traffic, "ip", "left").fillna(0)

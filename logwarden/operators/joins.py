@@ -5,75 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.session import broadcast_threshold, shuffle_partitions
-from logwarden.storage.scratch import materialize, scratch_folder
-
-# A key is frequent if it is among this many commonest ones and has at least this many rows.
-_MAX_FREQUENT_KEYS = 20_000
-_MIN_FREQUENT_ROWS = 1_000
-_MAX_FREQUENT_BYTES = 32 * 2**20
-_KEY_SAMPLE = 0.01
-
-
-class Lookup:
-    """A table with at most one row per key, stored once so that other frames can be joined to it.
-
-    If its measured size is within the session's broadcast threshold, it is broadcast and the other
-    frame is not shuffled at all. Otherwise only the entries of the other frame's most frequent keys are
-    broadcast, and the remaining rows, among which no key is heavy, take a shuffle join.
-
-    Frequent keys are found in a sample, unless the entries were counted from the other frame and
-    ``frequency`` names the column with those counts. Either way this decides only which of the two
-    joins a row takes, never whether it is kept.
-    """
-
-    def __init__(self, entries: DataFrame, on: Sequence[str], frequency: str | None = None) -> None:
-        spark = entries.sparkSession
-        folder = scratch_folder(spark, "lookup")
-        # Without compression or dictionaries, the size of the files is the size of the data.
-        entries.write.option("parquet.enable.dictionary", "false").parquet(folder.path, compression="none")
-        self.on = list(on)
-        self.frequency = frequency
-        self.entries = spark.read.schema(entries.schema).parquet(folder.path)
-        self.n_bytes = folder.size()
-        self.is_small = self.n_bytes <= broadcast_threshold(spark)
-
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the entries; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
-        if self.is_small:
-            return rows.join(F.broadcast(self.entries), self.on, how)
-        frequent = F.broadcast(self._frequent_key_hashes(rows))
-        if frequent.isEmpty():
-            return rows.join(self.entries, self.on, how)
-
-        is_frequent = F.xxhash64(*self.on) == F.col("_hash")
-        few = Lookup(self.entries.join(frequent, is_frequent, "left_semi"), self.on)
-        few_entries = F.broadcast(few.entries) if few.n_bytes <= _MAX_FREQUENT_BYTES else few.entries
-        head = rows.join(frequent, is_frequent, "left_semi").join(few_entries, self.on, how)
-        tail = rows.join(frequent, is_frequent, "left_anti").join(self.entries, self.on, how)
-        return head.unionByName(tail)
-
-    def _frequent_key_hashes(self, rows: DataFrame) -> DataFrame:
-        if rows.select(*self.on).dtypes != self.entries.select(*self.on).dtypes:
-            raise TypeError(f"the key columns {self.on} must have the same types on both sides to hash alike")
-        key_hash = F.xxhash64(*self.on).alias("_hash")
-        if self.frequency:
-            counts = self.entries.select(key_hash, F.col(self.frequency).alias("_rows"))
-        else:
-            counts = rows.sample(_KEY_SAMPLE, seed=0).groupBy(key_hash).agg((F.count("*") / _KEY_SAMPLE).alias("_rows"))
-        commonest = counts.where(F.col("_rows") >= _MIN_FREQUENT_ROWS).orderBy(F.desc("_rows"))
-        return materialize(commonest.limit(_MAX_FREQUENT_KEYS))
+from logwarden.operators.frames import with_column_once
+from logwarden.session import shuffle_partitions
 
 
 def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to entries that are unique by ``on``; see ``Lookup``.
+    """Join rows to entries that are unique by ``on``. Without keys, the one entry applies to every row.
 
-    Without keys there is at most one entry, which applies to every row.
+    This is a plain join: adaptive execution broadcasts entries that prove small, and otherwise splits the
+    partitions of heavy keys. It can split them only if the entries are shuffled for the join itself, so
+    their key is passed through a generator, which hides any partitioning that they already have.
     """
     if not on:
         whole = F.lit(True)
         return lookup(rows.withColumn("_all", whole), entries.withColumn("_all", whole), ["_all"], how).drop("_all")
-    return Lookup(entries, on).join(rows, how)
+    return rows.join(with_column_once(entries, on[0], F.col(on[0])), list(on), how)
 
 
 def salted_join(

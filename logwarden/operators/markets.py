@@ -1,12 +1,13 @@
 """Market quotes: reading replies of the price source, and answering requests from them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from logwarden.functions.logs import query_parameter
+from logwarden.functions.metrics import is_finite
 from logwarden.functions.strict_json import members
-from logwarden.functions.times import MICROS_PER_SECOND
+from logwarden.functions.times import HOUR, MICROS_PER_SECOND, slot_start
 from logwarden.operators.as_of import as_of_join
 from logwarden.operators.frames import with_column_once
 from logwarden.operators.joins import lookup
@@ -111,3 +112,21 @@ def quotes_at_request_time(lines: DataFrame, quotes: DataFrame) -> DataFrame:
     return lookup(requests, answers.dropna(subset=["quote"]), ["symbol", "second"]).select(
         "seq", "symbol", F.timestamp_seconds("second").alias("ts"), "quote.asset_id", "quote.price_usd", age
     )
+
+
+def price_bars(quotes: DataFrame) -> DataFrame:
+    """The open, high, low and close of each asset and clock hour with a finite price among ``fetched_quotes``."""
+    price, order = F.col("price_usd"), F.struct("fetched_at", "seq", "pos")
+    by_hour = Window.partitionBy("asset_id").orderBy("hour_start")
+    return (
+        quotes.where(is_finite(price))
+        .groupBy("asset_id", slot_start("fetched_at", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("n_quotes"),
+            F.min_by(price, order).alias("open_usd"),
+            F.max(price).alias("high_usd"),
+            F.min(price).alias("low_usd"),
+            F.max_by(price, order).alias("close_usd"),
+        )
+        .withColumn("previous_close_usd", F.lag("close_usd").over(by_hour))
+    )

@@ -79,4 +79,5 @@ def prediction_messages(forecasts: DataFrame) -> DataFrame:
         F.lit(PREDICTION_TOPIC).alias("topic"),
         F.col("site").alias("host"),
         F.to_json(F.struct(F.col("level").alias(PREDICTION_MEMBER))).alias("body"),
+        "cycle",
     )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.times import DATE_TIME_PATTERN, DAY, HOUR
 from logwarden.operators.frames import with_column_once
-from logwarden.operators.ordering import count_breaks, quantile_block
+from logwarden.operators.joins import lookup
+from logwarden.operators.ordering import count_breaks, position_block
 from logwarden.operators.samples import valid_samples
 
 _TIME_PATTERN = rf"(?:\d\d:\d\d(?::\d\d)?|{DATE_TIME_PATTERN})"
@@ -97,33 +98,54 @@ def classify_lines(lines: DataFrame, layout: MetricLayout) -> DataFrame:
     )
 
 
-def parse_sample_time(lines: DataFrame, layout: MetricLayout, resume: Column | None = None) -> DataFrame:
-    """The samples among the lines, with their value and ``ts``, dated across midnight.
+def date_samples(classified: DataFrame, resume: Column | None = None) -> DataFrame:
+    """Add each sample's ``ts``, dated across midnight; it is null for other classified lines.
 
     A time without date falls on ``file_date`` plus ``midnights``: the number of steps back of more
     than twelve hours so far between consecutive dateless samples of its ``file_id``, in ``seq`` order.
     Smaller steps are clock jitter. For a file whose earlier lines were dated before, ``resume`` is a
     struct with the ``clock`` and ``midnights`` of the last dateless sample among them.
+
+    Lines without a ``file_date`` are dated backwards from ``modified_at``, the file's last write when they
+    were read. The last gets the latest moment with its time of day up to then. Each earlier one gets the
+    next one's date, or the day before if it would lie after that write or over twelve hours after the next.
     """
     if resume is None:
         resume = F.lit(None).cast("struct<clock: bigint, midnights: bigint>")
-    clock = F.col("clock")
+    knows_writes = "modified_at" in classified.columns
+    clock, goes_forwards, written = F.col("clock"), F.col("file_date").isNotNull(), F.col("_written")
+    direction, resumed = F.when(goes_forwards, 1).otherwise(-1), F.when(goes_forwards, resume)
 
     def passes_midnight(previous: Column, current: Column) -> Column:
         return F.coalesce(previous.clock, current.resumed_clock) - current.clock > _MIDNIGHT_STEP
 
+    last_write = F.when(goes_forwards, 0).otherwise(F.unix_seconds("modified_at")) if knows_writes else F.lit(0)
+    clocks = F.struct((direction * clock).alias("clock"), resumed.clock.alias("resumed_clock"))
     counted = count_breaks(
-        classify_lines(lines, layout).where(F.col("line_kind") == "sample").drop("line", "line_kind"),
-        keys=["file_id"],
-        order=["seq"],
-        block=quantile_block(lines, F.col("seq")),
-        state=F.when(clock.isNotNull(), F.struct(clock, resume.clock.alias("resumed_clock"))),
+        classified.withColumns({"_written": last_write, "_place": direction * F.col("seq")}),
+        keys=["file_id", "_written"],
+        order=["_place"],
+        block=position_block(F.col("_place")),
+        state=F.when(clock.isNotNull(), clocks),
         is_break=passes_midnight,
         name="midnights",
     )
-    midnights = F.col("midnights") + F.coalesce(resume.midnights, F.lit(0))
-    dated = F.timestamp_seconds((F.unix_date("file_date") + midnights) * DAY + clock)
-    return counted.withColumns({"midnights": midnights, "ts": F.coalesce("stated_ts", dated)}).drop("stated_ts")
+    midnights = F.col("midnights") + F.coalesce(resumed.midnights, F.lit(0))
+    day = F.unix_date("file_date") + midnights
+    if knows_writes:
+        too_late = counted.where(~goes_forwards & (midnights == 0) & (clock > F.pmod(written, F.lit(DAY))))
+        last_too_late = too_late.groupBy("file_id", "_written").agg(F.max("seq").alias("_too_late"))
+        counted = lookup(counted, last_too_late, ["file_id", "_written"])
+        days_back = midnights + F.when(F.col("seq") <= F.col("_too_late"), 1).otherwise(0)
+        day = F.coalesce(day, F.floor(written / DAY) - days_back)
+    ts = F.coalesce("stated_ts", F.timestamp_seconds(day * DAY + clock))
+    return counted.withColumns({"midnights": midnights, "ts": ts}).drop("stated_ts", "_written", "_place", "_too_late")
+
+
+def parse_sample_time(lines: DataFrame, layout: MetricLayout, resume: Column | None = None) -> DataFrame:
+    """The samples among the lines, with their value and the ``ts`` that ``date_samples`` gives them."""
+    samples = classify_lines(lines, layout).where(F.col("line_kind") == "sample")
+    return date_samples(samples.drop("line", "line_kind"), resume)
 
 
 def infer_layout(lines: DataFrame, layout: MetricLayout) -> MetricLayout:

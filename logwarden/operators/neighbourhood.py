@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.times import time_slot
-from logwarden.operators.joins import Lookup
+from logwarden.operators.joins import lookup
+from logwarden.storage.scratch import materialize
+from logwarden.storage.tables import Table
 
 
 class Neighbourhood:
@@ -21,16 +23,21 @@ class Neighbourhood:
         self._width = width
         self._slot = time_slot(F.col("second"), width)
         shift, reach = F.col("_shift"), back + ahead
-        self._slots = Lookup(
+        self._keys = [*keys, "_slot"]
+        self._slots = materialize(
             new_rows.withColumn("_shift", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
             .groupBy(*keys, (self._slot + shift).alias("_slot"))
-            .agg(F.bool_or(shift.between(-ahead, back)).alias("_is_affected")),
-            [*keys, "_slot"],
+            .agg(F.bool_or(shift.between(-ahead, back)).alias("_is_affected"))
         )
 
+    def needed_from(self, table: Table) -> DataFrame:
+        """The ``needed`` rows of a table that is partitioned by time; other partitions are not opened."""
+        starts = self._slots.select((F.col("_slot") * self._width).alias("second"))
+        return self.needed(table.read(starts.agg(F.collect_set(table.partition())).first()[0]))
+
     def needed(self, history: DataFrame) -> DataFrame:
         """The rows on which the affected results draw. Stored files of other periods are not read."""
-        first, last = self._slots.entries.agg(F.min("_slot"), F.max("_slot")).first()
+        first, last = self._slots.agg(F.min("_slot"), F.max("_slot")).first()
         if first is None:
             return history.limit(0)
         period = history.where(F.col("second").between(first * self._width, (last + 1) * self._width))
@@ -41,4 +48,4 @@ class Neighbourhood:
         return self._join(rows).where("_is_affected").select(*rows.columns)
 
     def _join(self, rows: DataFrame) -> DataFrame:
-        return self._slots.join(rows.withColumn("_slot", self._slot), "inner")
+        return lookup(rows.withColumn("_slot", self._slot), self._slots, self._keys, "inner")

@@ -2,8 +2,7 @@
 
 A plain window sorts each key in a single task. Here the order is cut into blocks: the window runs
 within each key and block, and a second, small window over one summary row per block supplies what
-precedes it. ``block`` is any column that never falls along the order, or ``None`` for a frame that was
-counted and found too small to be worth cutting. Keys must not be null.
+precedes it. ``block`` is any column that never falls along the order. Keys must not be null.
 """
 
 import json
@@ -16,7 +15,7 @@ from logwarden.operators.joins import lookup
 from logwarden.session import shuffle_partitions
 from logwarden.storage.scratch import materialize
 
-MIN_BLOCK_ROWS = 50_000
+POSITIONS_PER_BLOCK = 2**18
 _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 16_384
 _SAMPLES_PER_BLOCK = 20
@@ -31,10 +30,6 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _or_single(block: Column | None) -> Column:
-    return F.lit(0) if block is None else block
-
-
 def _number_array(numbers: Sequence[float], element_type: str = "double") -> Column:
     return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{element_type}>")
 
@@ -42,17 +37,12 @@ def _number_array(numbers: Sequence[float], element_type: str = "double") -> Col
 def quantile_cuts(df: DataFrame, position: Column, blocks: int | None = None) -> list[float]:
     """Values that cut a numeric column into blocks of about equally many rows, however it is spread.
 
-    By default there are a few blocks per shuffle partition, or fewer if they would be tiny. The cuts
-    come from a sample of bounded size; they affect balance only, never results.
+    By default there are a few blocks per shuffle partition. The cuts come from a sample of bounded
+    size; they affect balance only, never results.
     """
-    n_rows = df.count()
-    if blocks is None:
-        for_all_tasks = _BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession)
-        blocks = min(for_all_tasks, n_rows // MIN_BLOCK_ROWS, _MAX_BLOCKS)
-    if blocks <= 1:
-        return []
+    blocks = blocks or min(_BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_BLOCKS)
     wanted = max(_SAMPLES_PER_BLOCK * blocks, _MIN_SAMPLES)
-    sampled = df.select(position.cast("double")).sample(wanted / max(n_rows, wanted), seed=0)
+    sampled = df.select(position.cast("double")).sample(wanted / max(df.count(), wanted), seed=0)
     values = sorted(value for (value,) in sampled.dropna().collect())
     return [values[len(values) * i // blocks] for i in range(1, blocks)] if values else []
 
@@ -69,27 +59,25 @@ def block_number(position: Column, cuts: Sequence[float]) -> Column:
     return F.aggregate(strides, F.lit(0), advance)
 
 
-def quantile_block(df: DataFrame, position: Column) -> Column | None:
-    """The ``block_number`` of a column among its own ``quantile_cuts``; ``None`` if one block is enough."""
-    cuts = quantile_cuts(df, position)
-    return block_number(position, cuts) if cuts else None
+def quantile_block(df: DataFrame, position: Column) -> Column:
+    """The ``block_number`` of a column among its own ``quantile_cuts``."""
+    return block_number(position, quantile_cuts(df, position))
+
+
+def position_block(position: Column) -> Column:
+    """Blocks of fixed width, for whole numbers that occur once per key. They need no look at the data."""
+    return F.floor(position / POSITIONS_PER_BLOCK)
 
 
 def running_total(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    block: Column | None,
+    block: Column,
     amounts: Mapping[str, Column],
 ) -> DataFrame:
     """Add, under each name in ``amounts``, that amount's sum over the key's rows up to this one."""
-
-    def sums_within(*partition: str) -> dict[str, Column]:
-        window = _so_far(Window.partitionBy(*partition).orderBy(*order))
-        return {name: F.sum(amount).over(window) for name, amount in amounts.items()}
-
-    if block is None:
-        return df.withColumns(sums_within(*keys))
+    within = _so_far(Window.partitionBy(*keys, "_block").orderBy(*order))
     blocked = df.withColumn("_block", block)
     earlier_blocks = _before(Window.partitionBy(*keys).orderBy("_block"))
     offset = F.struct(*(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(name) for name in amounts))
@@ -98,22 +86,22 @@ def running_total(
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(*keys, "_block", offset.alias("_offset"))
     )
-    totals = {name: F.col("_offset")[name] + total for name, total in sums_within(*keys, "_block").items()}
+    totals = {name: F.col("_offset")[name] + F.sum(amount).over(within) for name, amount in amounts.items()}
     return blocked.join(offsets, [*keys, "_block"], "left").withColumns(totals).select(*df.columns, *amounts)
 
 
 def number_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column | None, name: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column, name: str
 ) -> DataFrame:
     """Add each row's position, from 1, among its key's rows."""
     return running_total(df, keys, order, block, {name: F.lit(1)})
 
 
-def number_all_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add each row's position, from 1, in an order of any type over the whole frame."""
+def number_all_rows(df: DataFrame, order: Sequence[Column | str], name: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add each row's position, from 1, in an order of any type over the whole frame or within each key."""
     # Range boundaries come from a sample, so the ranges are stored before they are used twice.
-    ranged = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    return number_rows(ranged, [], order, F.col("_range"), name).drop("_range")
+    ranged = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    return number_rows(ranged, keys, order, F.col("_range"), name).drop("_range")
 
 
 def carry_forward(
@@ -136,7 +124,7 @@ def count_breaks(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column | None,
+    block: Column,
     state: Column,
     is_break: Callable[[Column, Column], Column],
     name: str,
@@ -152,12 +140,9 @@ def count_breaks(
 
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
     current, previous = F.col("_state"), F.col("_previous")
-    paired = df.withColumns({"_block": _or_single(block), "_state": state}).withColumn(
+    paired = df.withColumns({"_block": block, "_state": state}).withColumn(
         "_previous", F.last(current, ignorenulls=True).over(_before(within))
     )
-    if block is None:
-        return paired.select(*df.columns, F.sum(breaks(previous, current)).over(_so_far(within)).alias(name))
-
     # A block's first row cannot see its predecessor, so whether it is a break is settled between summaries.
     inner_break = F.when(previous.isNotNull(), breaks(previous, current)).otherwise(0)
     counted = materialize(paired.withColumn("_inner", F.sum(inner_break).over(_so_far(within))))
@@ -176,14 +161,14 @@ def count_breaks(
     )
     has_opened = F.coalesce(current, previous).isNotNull()
     total = F.coalesce("_earlier", F.lit(0)) + F.when(has_opened, opening).otherwise(0) + inner
-    return lookup(counted, offsets, [*keys, "_block"]).select(*df.columns, total.alias(name))
+    return counted.join(offsets, [*keys, "_block"], "left").select(*df.columns, total.alias(name))
 
 
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    block: Column | None,
+    block: Column,
     percents: Mapping[str, int],
     weight: Column | int = 1,
 ) -> DataFrame:
@@ -192,7 +177,7 @@ def exact_percentiles(
     Counting the rows of each block shows which blocks hold the wanted positions. Only their values
     are then sorted.
     """
-    blocked = df.select(*keys, value, _or_single(block).alias("_block"), F.lit(weight).alias("_weight"))
+    blocked = df.select(*keys, value, block.alias("_block"), F.lit(weight).alias("_weight"))
     n, passed = F.col("n"), F.col("_passed")
 
     def reaches(count: Column, percent: int) -> Column:

@@ -13,10 +13,14 @@ from logwarden.functions.metrics import CPU_BAND, Band, request_latency
 from logwarden.functions.times import MINUTE
 from logwarden.operators.as_of import recent_as_of_join
 from logwarden.operators.frames import stack
-from logwarden.operators.ordering import exact_percentiles, quantile_block, quantile_cuts
+from logwarden.operators.joins import lookup
+from logwarden.operators.ordering import exact_percentiles, position_block, quantile_block, quantile_cuts, running_total
 from logwarden.operators.samples import valid_samples
 from logwarden.storage.scratch import materialize
 
+# A GET to this path lists the host's request history, and a DELETE empties it.
+HISTORY_PATH = "/api/logs"
+_LINES_PER_PAGE = 256
 _REPORTED_PERCENTILES = {"p50_s": 50, "p95_s": 95, "p99_s": 99}
 
 
@@ -31,9 +35,46 @@ def price_requests(requests: DataFrame, path: str = PRICE_PATH) -> DataFrame:
 
 
 def request_log_lines(requests: DataFrame) -> DataFrame:
-    """The access log ``line`` of each price request."""
-    fields = map(F.col, ("ip", "started_at", "http_method", "url_path", "url_query"))
-    return distinct_requests(price_requests(requests).withColumn("line", format_access_log(*fields)), "host", "line")
+    """Each price request with its access log ``line``."""
+    fields = ("ip", "started_at", "http_method", "url_path", "url_query")
+    distinct = distinct_requests(price_requests(requests), "host", *fields)
+    return distinct.withColumn("line", format_access_log(*map(F.col, fields)))
+
+
+def history_calls(requests: DataFrame, method: str) -> DataFrame:
+    """The ``request_id`` and ``host`` of each call of the history endpoint with this method."""
+    is_call = (F.col("url_path") == HISTORY_PATH) & (F.col("http_method") == method)
+    return distinct_requests(requests.where(is_call), "host")
+
+
+def answer_listings(history: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each listing among the requests, its host's lines since the last clearing among them, by ``pos`` from 1.
+
+    An empty answer is one row with ``pos`` 0. Lines are numbered along each host's timeline, so an answer is
+    a range of numbers, which is fetched page by page without pairing a listing with any other line.
+    """
+    calls = {"listing": history_calls(requests, "GET"), "clearing": history_calls(requests, "DELETE")}
+    events = stack({"line": history.select("request_id", "host", "line"), **calls}, "kind")
+    kind, n_lines, n_cleared = F.col("kind"), F.col("n_lines"), F.col("n_cleared")
+    amounts = {"n_lines": (kind == "line").cast("int"), "n_clearings": (kind == "clearing").cast("int")}
+    counted = materialize(running_total(events, ["host"], ["request_id"], position_block(F.col("request_id")), amounts))
+
+    clearings = counted.where(kind == "clearing").select("host", "n_clearings", n_lines.alias("n_cleared"))
+    listings = lookup(counted.where(kind == "listing"), clearings, ["host", "n_clearings"]).select(
+        F.col("request_id").alias("listing_id"), "host", n_lines, F.coalesce(n_cleared, F.lit(0)).alias("n_cleared")
+    )
+    first_page, page = (F.floor(number / _LINES_PER_PAGE) for number in (n_cleared, n_lines))
+    lines = counted.where(kind == "line").select(
+        "host", page.alias("page"), n_lines.alias("number"), F.col("request_id").alias("logged_id"), "line"
+    )
+    filled = (
+        listings.withColumn("page", F.explode(F.sequence(first_page, page)))
+        .join(lines, ["host", "page"])
+        .where(F.col("number").between(n_cleared + 1, n_lines))
+        .select("listing_id", "host", (F.col("number") - n_cleared).alias("pos"), "logged_id", "line")
+    )
+    empty = listings.where(n_lines == n_cleared).select("listing_id", "host", F.lit(0).alias("pos"))
+    return filled.unionByName(empty, allowMissingColumns=True)
 
 
 def with_latency(requests: DataFrame, digits: int | None = None) -> DataFrame:

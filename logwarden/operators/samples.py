@@ -2,16 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.metrics import is_finite
 from logwarden.operators.windows import occupied_slots
 
 
+def is_valid_sample(value: str) -> Column:
+    """Whether a sample has a ``ts`` and a finite value; never null."""
+    return F.col("ts").isNotNull() & F.col(value).isNotNull() & is_finite(F.col(value))
+
+
 def valid_samples(samples: DataFrame, value: str) -> DataFrame:
     """The samples that have a ``ts`` and a finite value."""
-    return samples.where(F.col("ts").isNotNull() & is_finite(F.col(value)))
+    return samples.where(is_valid_sample(value))
 
 
 def count_samples(samples: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

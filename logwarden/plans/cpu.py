@@ -8,13 +8,13 @@ from logwarden.jobs.cpu_monitor import CpuMonitor
 from logwarden.jobs.histories import load_new_cpu_samples
 from logwarden.jobs.ingest import load_anomaly_posts
 from logwarden.jobs.metric_loader import load_metric_lines
+from logwarden.jobs.retention import retain_cpu_samples
 from logwarden.models.kmeans import cluster
 from logwarden.operators import cpu
 from logwarden.operators.messages import ingest_anomaly_json, unpack_anomaly_messages
 from logwarden.operators.metric_lines import CPU_CSV
 from logwarden.operators.ranking import tail_rows
 from logwarden.operators.samples import count_samples
-from logwarden.sinks.outbox import Outbox, sink_anomaly_alerts
 from logwarden.sinks.senders import MESSAGE_SCHEMA, FolderSender, RetryDrill
 from logwarden.sources.archive import load_table
 from logwarden.sources.replay import BATCH_PORTIONS, STREAM_PORTIONS, Replay, backfill, portion_filters
@@ -50,6 +50,17 @@ def cpu_incremental_load(
     )
 
 
+def cpu_history_retention(
+    spark: SparkSession, archive: str, output: str | None = None, portions: int = BATCH_PORTIONS, recent_days: int = 2
+) -> DataFrame:
+    """Backfill a CPU history whose old days are folded into hourly summaries, and return it."""
+    output = output_or_scratch(spark, output)
+    samples = load_table(spark, archive, "cpu_samples")
+    for within in portion_filters(samples, portions):
+        retain_cpu_samples(samples.where(within), output, recent_days)
+    return open_table(spark, output, "cpu_retained").read()
+
+
 def cpu_alert_monitor(
     spark: SparkSession, archive: str, output: str | None = None, portions: int = BATCH_PORTIONS
 ) -> DataFrame:
@@ -88,9 +99,9 @@ def stream_cpu_alerts_bounded_state(
 def alert_delivery(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Rehearse an outage: deliver all alerts to a folder although each first attempt fails, and return what arrived."""
     output = output_or_scratch(spark, output)
-    outbox, receiver = Outbox(spark, output), (Folder(spark, output) / "received").create()
-    sink_anomaly_alerts(cpu_alert_list(spark, archive), outbox)
-    outbox.deliver(RetryDrill(FolderSender(receiver.uri)), max_passes=5, pause_s=0)
+    monitor, receiver = CpuMonitor(spark, output), (Folder(spark, output) / "received").create()
+    monitor.raise_alerts(load_table(spark, archive, "cpu_samples"))
+    monitor.outbox.deliver(RetryDrill(FolderSender(receiver.uri)), max_passes=5, pause_s=0)
     return unpack_anomaly_messages(spark.read.schema(MESSAGE_SCHEMA).json(receiver.path))
 
 

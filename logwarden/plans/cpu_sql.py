@@ -76,3 +76,11 @@ SELECT host, date_trunc('hour', ts) AS hour_start, min(cpu_pct) AS min_pct, avg(
        max(cpu_pct) AS max_pct
 FROM {CPU_SAMPLES} GROUP BY ALL
 """
+
+RETAINED_HISTORY = f"""
+WITH aged AS (SELECT *, ts::DATE >= max(ts::DATE) OVER () - 1 AS is_recent FROM {CPU_SAMPLES})
+SELECT if(is_recent, 'raw', 'hourly') AS tier, host, min(if(is_recent, ts, date_trunc('hour', ts))) AS ts,
+       min(seq) AS first_seq, count(*) AS n_samples, count(*) FILTER (cpu_pct NOT BETWEEN 3 AND 50) AS n_out_of_band,
+       min(cpu_pct) AS min_pct, avg(cpu_pct) AS mean_pct, max(cpu_pct) AS max_pct
+FROM aged GROUP BY is_recent, host, date_trunc('hour', aged.ts), if(is_recent, seq, NULL)
+"""

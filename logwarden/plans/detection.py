@@ -14,6 +14,7 @@ from logwarden.models import detection
 from logwarden.models.naive_bayes import Classifier, naive_bayes_fit
 from logwarden.models.vocabulary import count_vectorize, fit_vocabulary
 from logwarden.operators.access_log import decode_payloads, logged_payloads
+from logwarden.sinks.files import HISTORY_FORMATS, export_history_json
 from logwarden.sources.archive import load_examples, load_table, table_path
 from logwarden.sources.files import scan_labelled_corpus, scan_log_text, stream_text_dir
 from logwarden.sources.replay import STREAM_PORTIONS, Replay, backfill, restore_log_files
@@ -27,13 +28,13 @@ def _classifier(spark: SparkSession, archive: str, pattern: str = WORD_TOKENS) -
     return Classifier(naive_bayes_fit(load_examples(spark, archive), pattern=pattern))
 
 
-def _model_and_log(spark: SparkSession, archive: str, portions: int) -> tuple[str, Replay]:
+def _model_and_log(spark: SparkSession, archive: str, portions: int, as_text: bool = True) -> tuple[str, Replay]:
     """Where a model fitted on all examples is saved, and the log made ready for a backfill."""
     model_path = scratch_folder(spark, "model").path
     _, log = run_together(
         spark,
         lambda: naive_bayes_fit(load_examples(spark, archive), model_path),
-        lambda: Replay(load_table(spark, archive, "access_log"), portions, as_text=True),
+        lambda: Replay(load_table(spark, archive, "access_log"), portions, as_text=as_text),
     )
     return model_path, log
 
@@ -59,7 +60,7 @@ def attack_detection(spark: SparkSession, archive: str, output: str | None = Non
         lambda: restore_log_files(load_table(spark, archive, "access_log")),
     )
     quarantine = Quarantine(spark, output, posixpath.join(output, "suspect_log"))
-    return screen_log(scan_log_text(spark, log_folder), model, quarantine)
+    return screen_log(scan_log_text(spark, log_folder, with_origin=True), model, quarantine)
 
 
 def quarantine_merge(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
@@ -68,14 +69,14 @@ def quarantine_merge(spark: SparkSession, archive: str, output: str | None = Non
     _, suspects = run_together(
         spark,
         lambda: quarantine.adopt(load_table(spark, archive, "suspect_log")),
-        lambda: detection.first_sightings(load_table(spark, archive, "access_log"), _classifier(spark, archive)),
+        lambda: detection.detect_attacks(load_table(spark, archive, "access_log"), _classifier(spark, archive)),
     )
     return quarantine.add(suspects).select("decoded", "attack_type", "seq", "host")
 
 
 def distinct_suspects(spark: SparkSession, archive: str) -> DataFrame:
     """Each distinct suspect request of the log, with its class and first arrival; nothing is stored."""
-    return detection.first_sightings(load_table(spark, archive, "access_log"), _classifier(spark, archive))
+    return detection.detect_attacks(load_table(spark, archive, "access_log"), _classifier(spark, archive))
 
 
 def quarantine_audit(spark: SparkSession, archive: str) -> DataFrame:
@@ -130,6 +131,19 @@ def stream_attack_detection(
     return quarantined.select("decoded", extract_payload(F.col("decoded")).alias("payload"), "attack_type")
 
 
+def suspect_list_export(
+    spark: SparkSession, archive: str, output: str | None = None, portions: int = STREAM_PORTIONS
+) -> DataFrame:
+    """Backfill the live detector, export each host's suspects as JSON in order of arrival, and return the export."""
+    output = output_or_scratch(spark, output)
+    model_path, log = _model_and_log(spark, archive, portions, as_text=False)
+    backfill(lambda lines: live.stream_attack_detection(lines, model_path, output, every=None), log)
+    quarantine = open_table(spark, output, "quarantine")
+    path = posixpath.join(output, "json", f"quarantine-{quarantine.next_load()}")
+    exported = export_history_json(quarantine.read_numbered(), path, HISTORY_FORMATS["quarantine"])
+    return exported.select("host", F.col("position").alias("pos"), "seq", F.col("record").alias("notice"))
+
+
 def detect_and_track(
     spark: SparkSession, archive: str, output: str | None = None, portions: int = STREAM_PORTIONS
 ) -> DataFrame:

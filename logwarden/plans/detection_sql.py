@@ -40,6 +40,12 @@ WITH {_CLASSIFIED}
 SELECT decoded, attack_type, min(seq) AS seq, arg_min(host, seq) AS host FROM suspects GROUP BY decoded, attack_type
 """
 
+SUSPECT_LISTS = f"""
+SELECT host, row_number() OVER (PARTITION BY host ORDER BY seq) AS pos, seq,
+       concat_ws(' ', decoded, '\N{SYRINGE}', 'Type of attack:', attack_type, '\N{SYRINGE}') AS notice
+FROM ({FIRST_SIGHTINGS})
+"""
+
 UNKNOWN_SUSPECTS = f"SELECT * FROM ({FIRST_SIGHTINGS}) WHERE decoded NOT IN (SELECT line FROM suspect_log)"
 
 QUARANTINE_BY_CLASS = f"""

@@ -21,7 +21,7 @@ def activity_forecast(spark: SparkSession, archive: str, output: str | None = No
     """Run one cycle of the forecaster on the raw files: load them, fit, score and publish each site's level."""
     forecaster = Forecaster(spark, output_or_scratch(spark, output))
     lines = load_table(spark, archive, "online_csv_lines")
-    return forecaster.refresh_from_lines(lines, cycle=forecaster.outbox.messages.next_load())
+    return forecaster.refresh_from_lines(lines)
 
 
 def stream_forecast_refresh(

@@ -11,6 +11,7 @@ from logwarden.plans import (
     cpu,
     detection,
     forecast,
+    growing_files,
     markets,
     operations,
     requests,
@@ -18,7 +19,9 @@ from logwarden.plans import (
     traffic,
 )
 
-_MODULES = (traffic, requests, markets, attack_model, detection, suspects, cpu, activity, forecast, operations)
+_MODULES = (
+    traffic, requests, markets, attack_model, detection, suspects, cpu, activity, forecast, growing_files, operations
+)
 
 
 def available_reports() -> dict[str, Callable[..., DataFrame]]:

@@ -40,6 +40,11 @@ def market_quote_upsert(
     return open_table(spark, output, "assets").read().select(*markets.QUOTE_COLUMNS, "fetched_at")
 
 
+def market_price_bars(spark: SparkSession, archive: str) -> DataFrame:
+    """Each asset's hourly open, high, low and close, for price charts."""
+    return markets.price_bars(markets.fetched_quotes(load_table(spark, archive, "market_snapshots")))
+
+
 def symbol_demand_vs_market(spark: SparkSession, archive: str) -> DataFrame:
     """Demand for each symbol against its market size, including symbols without a quote."""
     return markets.demand_against_market(

@@ -45,3 +45,11 @@ WITH prices AS (
 SELECT seq, symbol, ts, asset_id, price_usd, (epoch_us(ts) - epoch_us(fetched_at)) // 1000000 AS age_s
 FROM {TIMED_SYMBOLS} ASOF LEFT JOIN prices ON ticker = symbol AND fetched_at <= ts
 """
+
+HOURLY_PRICE_BARS = f"""
+SELECT *, lag(close_usd) OVER (PARTITION BY asset_id ORDER BY hour_start) AS previous_close_usd
+FROM (SELECT asset_id, date_trunc('hour', fetched_at) AS hour_start, count(*) AS n_quotes,
+             first(price_usd ORDER BY fetched_at, seq, pos) AS open_usd, max(price_usd) AS high_usd,
+             min(price_usd) AS low_usd, last(price_usd ORDER BY fetched_at, seq, pos) AS close_usd
+      FROM {FETCHED_QUOTES} WHERE isfinite(price_usd) GROUP BY ALL)
+"""

@@ -1,6 +1,7 @@
 """The service as a whole: dashboards, exports and the monitoring service."""
 
 import posixpath
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,14 @@ from logwarden.operators import health
 from logwarden.operators.metric_lines import CPU_CSV, ONLINE_CSV, MetricLayout
 from logwarden.sinks.files import sink_access_log, sink_metric_csv
 from logwarden.sources.archive import load_table, table_path
-from logwarden.sources.replay import Replay
+from logwarden.sources.replay import STREAM_PORTIONS, Replay
 from logwarden.storage.catalog import open_table
 from logwarden.storage.scratch import output_or_scratch
 from logwarden.streaming.feeds import Feed
 from logwarden.streaming.service import DEFAULT_INTERVALS, MonitoringService, ServiceConfig
 
-# A backfill has no reason to wait between cycles.
-_BACKFILL_INTERVALS = dict.fromkeys(DEFAULT_INTERVALS, 0.25)
+# A backfill runs each job's own timer this many times as fast.
+_BACKFILL_SPEED = 100
 
 
 def latest_readings(spark: SparkSession, archive: str) -> DataFrame:
@@ -66,9 +67,16 @@ def metric_csv_export(spark: SparkSession, archive: str, output: str | None = No
 
 
 def monitoring_service_run(
-    spark: SparkSession, archive: str, output: str | None = None, portions: int = 1
+    spark: SparkSession,
+    archive: str,
+    output: str | None = None,
+    portions: int = STREAM_PORTIONS,
+    interrupted: Sequence[str] = ("live_counts", "cpu_alerts"),
 ) -> DataFrame:
-    """Backfill all six jobs of the monitoring service side by side, and return the status of each."""
+    """Backfill all six jobs of the monitoring service side by side, and return the status of each.
+
+    The ``interrupted`` jobs are stopped between portions, to rehearse their restart by the service.
+    """
     output = output_or_scratch(spark, output)
     quarantine = posixpath.join(output, "suspect_log")
     log, cpu, online, _ = run_together(
@@ -85,13 +93,15 @@ def monitoring_service_run(
         online_files=Feed(online.inbox.path, "parquet"),
         corpus=table_path(archive, "payload_corpus"),
         quarantine=quarantine,
-        intervals=_BACKFILL_INTERVALS,
+        intervals={job: seconds / _BACKFILL_SPEED for job, seconds in DEFAULT_INTERVALS.items()},
         tracker_files=None,
         print_suspects=False,
         max_failures=3,
     )
     with MonitoringService(spark, config) as service:
         for portion in range(portions):
+            for name in interrupted if portion else ():
+                service.jobs[name].query.stop()
             for replay in (log, cpu, online):
                 replay.deliver(portion)
             service.run(until=service.has_caught_up)

@@ -4,30 +4,48 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.jobs.histories import log_requests, record_latencies, update_request_history
+from logwarden.jobs.histories import record_latencies
+from logwarden.jobs.request_history import RequestHistory
 from logwarden.operators import requests as operators
+from logwarden.sinks.files import HISTORY_FORMATS, export_history_json
 from logwarden.sources.archive import load_table
-from logwarden.sources.replay import STREAM_PORTIONS, Replay, backfill, portion_filters
+from logwarden.sources.replay import BATCH_PORTIONS, STREAM_PORTIONS, Replay, backfill, portion_filters
 from logwarden.storage.catalog import open_table
 from logwarden.storage.scratch import output_or_scratch
 from logwarden.streaming.traffic import stream_response_times
 
 
 def request_logging(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
-    """Append the price requests as log lines to the folder ``access_log`` and the request log table."""
+    """Append the price requests as log lines to the folder ``access_log`` and to the request history."""
     output = output_or_scratch(spark, output)
-    return log_requests(load_table(spark, archive, "api_requests"), output, posixpath.join(output, "access_log"))
+    history = RequestHistory(spark, output, posixpath.join(output, "access_log"))
+    return history.log(load_table(spark, archive, "api_requests")).select("request_id", "host", "line")
 
 
 def request_history_clear(
     spark: SparkSession, archive: str, output: str | None = None, portions: int = STREAM_PORTIONS
 ) -> DataFrame:
     """Backfill each host's request history, emptying it whenever the host was told to."""
+    history = RequestHistory(spark, output_or_scratch(spark, output))
+    requests = load_table(spark, archive, "api_requests")
+    for within in portion_filters(requests, portions, order="request_id"):
+        history.log(requests.where(within))
+        history.clear(requests.where(within))
+    return history.table.read().drop("line")
+
+
+def request_history_service(
+    spark: SparkSession, archive: str, output: str | None = None, portions: int = BATCH_PORTIONS
+) -> DataFrame:
+    """Log to, list and clear each host's request history, export what is left, and return the listings' answers."""
     output = output_or_scratch(spark, output)
+    history = RequestHistory(spark, output, posixpath.join(output, "access_log"))
     requests = load_table(spark, archive, "api_requests")
     for within in portion_filters(requests, portions, order="request_id"):
-        update_request_history(requests.where(within), output)
-    return open_table(spark, output, "request_history").read()
+        history.serve(requests.where(within))
+    export = posixpath.join(output, "json", f"request_history-{history.table.next_load()}")
+    export_history_json(history.table.read(), export, HISTORY_FORMATS["request_history"])
+    return history.answers.read()
 
 
 def request_latencies(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:

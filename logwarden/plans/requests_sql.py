@@ -19,6 +19,18 @@ WHERE NOT EXISTS (
       AND clearing.host = kept.host AND clearing.request_id > kept.request_id)
 """
 
+LISTING_ANSWERS = f"""
+WITH calls AS (SELECT * FROM {REQUESTS} WHERE url_path = '/api/logs'),
+listings AS (
+    SELECT request_id AS listing_id, host,
+           max(request_id) FILTER (http_method = 'DELETE') OVER (PARTITION BY host ORDER BY request_id) AS cleared_by
+    FROM calls QUALIFY http_method = 'GET')
+SELECT listing_id, listings.host, count(request_id) OVER (PARTITION BY listing_id ORDER BY request_id) AS pos,
+       request_id AS logged_id, line
+FROM listings LEFT JOIN ({REQUEST_LOG_LINES}) logged
+  ON logged.host = listings.host AND request_id < listing_id AND request_id > coalesce(cleared_by, request_id - 1)
+"""
+
 ROUNDED_LATENCIES = f"""
 SELECT request_id, host, sign(latency_us) * ((abs(latency_us) + 5000) // 10000) / 100 AS latency_s
 FROM {_PRICE_REQUESTS}

@@ -12,6 +12,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object may repeat a member; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A heavy key's partition is split for a join even if the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 STARTUP_SETTINGS = {
@@ -66,11 +68,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The bytes that the session allows a broadcast table; negative if it allows none."""
-    return spark._jconf.autoBroadcastJoinThreshold()
-
-
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the whole application runs in one local process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,27 +1,25 @@
 """Printing rows."""
 
 import sys
-from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.storage.scratch import scratch_folder, scratch_scope
 
-def _print(texts: Iterable[Row]) -> None:
-    for (text,) in texts:
-        sys.stdout.write(f"{text}\n")
-    sys.stdout.flush()
+_ROWS_PER_PAGE = 1_000
 
 
-def print_rows(rows: DataFrame, label: str, max_fetched: int = 1_000) -> None:
+def print_rows(rows: DataFrame, label: str) -> None:
     """Print every row as the label and a JSON object, so that no control character reaches a terminal.
 
-    Up to ``max_fetched`` rows are printed by this process. More than that nobody can watch, so they are
-    not fetched: each task prints its own, which on a cluster puts them in the executors' output.
+    The tasks write the text in small pages, which this process prints one by one, however many there are.
     """
-    texts = rows.select(F.concat(F.lit(f"{label} "), F.to_json(F.struct("*"))))
-    fetched = texts.take(max_fetched + 1)
-    if len(fetched) <= max_fetched:
-        _print(fetched)
-    else:
-        texts.foreachPartition(_print)
+    with scratch_scope(rows.sparkSession):
+        pages = scratch_folder(rows.sparkSession, "pages")
+        texts = rows.select(F.concat(F.lit(f"{label} "), F.to_json(F.struct("*"))))
+        texts.write.option("maxRecordsPerFile", _ROWS_PER_PAGE).text(pages.path, compression="none")
+        for name in sorted(pages.names()):
+            if name.startswith("part-"):
+                sys.stdout.write(pages.read_text(name))
+    sys.stdout.flush()

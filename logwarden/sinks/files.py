@@ -11,7 +11,7 @@ from logwarden.functions.logs import annotate_attack, escape_line_breaks
 from logwarden.functions.times import DATE_TIME_FORMAT
 from logwarden.operators.messages import CPU_MEMBER, TIME_MEMBER
 from logwarden.operators.metric_lines import MetricLayout, format_metric_lines
-from logwarden.operators.ordering import number_rows, quantile_block
+from logwarden.operators.ordering import number_all_rows
 from logwarden.session import shuffle_partitions
 from logwarden.storage.folders import Folder
 
@@ -21,10 +21,10 @@ KEEP_NULL_MEMBERS = {"ignoreNullFields": "false"}
 def sink_access_log(lines: DataFrame, folder: str, name: str | None = None) -> None:
     """Add each ``line`` to a log folder as exactly one line of text.
 
-    The files appear together, in a subfolder. If that is given a ``name`` and exists, nothing is added.
+    The files appear together, in a subfolder. Nothing is added without lines, or if one of that ``name`` exists.
     """
     target = Folder(lines.sparkSession, folder) / (name or f"lines-{uuid.uuid4().hex}")
-    if not target.exists():
+    if not (target.exists() or lines.isEmpty()):
         target.publish(lines.select(escape_line_breaks(F.col("line"))).write.text)
 
 
@@ -49,7 +49,7 @@ def sink_metric_csv(samples: DataFrame, folder: str, layout: MetricLayout) -> Da
 
 @dataclass(frozen=True)
 class HistoryFormat:
-    """How a history is exported: whose it is, its order (led by a number) and the JSON of a row."""
+    """How a history is exported: whose it is, its order of arrival and the JSON of a row."""
 
     key: str
     order: tuple[str, ...]
@@ -68,9 +68,9 @@ def _suspect_record() -> Column:
 HISTORY_FORMATS = {
     "online_samples": HistoryFormat("site", ("seq",), _timed_record("HH:mm", "online", "users_online")),
     "anomalies": HistoryFormat("host", ("seq", "pos"), _timed_record(DATE_TIME_FORMAT, "cpu_pct", CPU_MEMBER)),
-    "request_log": HistoryFormat("host", ("request_id",), lambda: F.col("line")),
+    "request_history": HistoryFormat("host", ("request_id",), lambda: F.col("line")),
     "latencies": HistoryFormat("host", ("request_id",), lambda: F.col("latency_s")),
-    "quarantine": HistoryFormat("host", ("second", "seq", "line_key"), _suspect_record),
+    "quarantine": HistoryFormat("host", ("load", "origin", "seq"), _suspect_record),
 }
 
 
@@ -82,6 +82,6 @@ def export_history_json(history: DataFrame, path: str, history_format: HistoryFo
     """
     key, order = history_format.key, history_format.order
     records = history.select(key, *order, history_format.record().alias("record")).fillna({key: ""})
-    numbered = number_rows(records, [key], order, quantile_block(history, F.col(order[0])), "position")
+    numbered = number_all_rows(records, order, "position", keys=[key])
     numbered.write.options(**KEEP_NULL_MEMBERS).json(path)
     return history.sparkSession.read.schema(numbered.schema).json(path)

@@ -1,11 +1,13 @@
 """Reliable delivery: a message is stored before it is sent, and counts as sent only after success.
 
 A stop between sending and recording sends a message again under the same id, so delivery is at
-least once and nothing is lost.
+least once and nothing is lost. Messages with a ``cycle`` are ordered: a host's later ones are held back
+until its earlier ones have been accepted, so the receiver always ends up with the newest.
 """
 
 import logging
 import time
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -14,20 +16,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.operators.messages import anomaly_messages, prediction_messages
-from logwarden.sinks.senders import MESSAGE_SCHEMA, Message, Sender
+from logwarden.sinks.senders import Message, Sender
 from logwarden.storage.catalog import open_table
+from logwarden.storage.tables import Cycle
 
 log = logging.getLogger(__name__)
 
 
+def _in_queues(messages: DataFrame) -> DataFrame:
+    """Sort the messages into one ``queue`` per topic and host; those without a cycle are queues of their own."""
+    queue = F.xxhash64("topic", "host", F.when(F.col("cycle").isNull(), F.col("message_id")))
+    return messages.withColumn("queue", queue).repartition("queue").sortWithinPartitions("queue", "cycle")
+
+
+def _offer(rows: list[dict], sender: Sender) -> list[bool]:
+    try:
+        return list(sender([Message(*(row[field] for field in Message._fields)) for row in rows]))
+    except OSError as error:
+        log.warning("%d messages were not sent: %s", len(rows), error)
+        return [False] * len(rows)
+
+
 def _send(batches: Iterable[pa.RecordBatch], sender: Sender) -> Iterator[pa.RecordBatch]:
+    """Offer the heads of all queues together, again and again, until each queue is empty or refused."""
+    refused = set()
     for batch in batches:
-        try:
-            outcomes = sender([Message(**row) for row in batch.to_pylist()])
-        except OSError as error:
-            log.warning("%d messages were not sent: %s", len(batch), error)
-            outcomes = [False] * len(batch)
-        yield batch.append_column("is_sent", pa.array(outcomes, pa.bool_()))
+        rows, queues = batch.to_pylist(), defaultdict(deque)
+        for row in rows:
+            queues[row["queue"]].append(row)
+        refused &= set(queues)
+        while heads := [queue.popleft() for name, queue in queues.items() if queue and name not in refused]:
+            for row, is_sent in zip(heads, _offer(heads, sender), strict=True):
+                row["is_sent"] = is_sent
+            refused |= {row["queue"] for row in heads if not row["is_sent"]}
+        for held_back in (row for queue in queues.values() for row in queue):
+            held_back["attempt"] -= 1
+        yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
 
 class Outbox:
@@ -49,9 +73,9 @@ class Outbox:
         last_pass = self.deliveries.read_last_load()
         any_receipt = last_pass.select("next_outbox_load").first()
         start = any_receipt.next_outbox_load if any_receipt else 0
-        new = self.messages.read_numbered().where(F.col("load").between(start, end - 1)).drop("load")
+        new = self.messages.read_numbered(start).where(F.col("load") < end).drop("load")
         failed = last_pass.where("not is_sent").withColumn("attempt", F.col("attempt") + 1)
-        return new.withColumn("attempt", F.lit(1)).unionByName(failed.select(*Message._fields))
+        return new.withColumn("attempt", F.lit(1)).unionByName(failed.select(*Message._fields, "cycle"))
 
     def deliver(self, sender: Sender, max_passes: int = 1, pause_s: float = 1.0) -> int:
         """Offer the pending messages to the sender, in parallel, and return how many remain unsent.
@@ -67,7 +91,8 @@ class Outbox:
                 break
             if finished_passes:
                 time.sleep(pause_s * 2 ** (finished_passes - 1))
-            receipts = pending.mapInArrow(partial(_send, sender=sender), f"{MESSAGE_SCHEMA}, is_sent boolean")
+            queued = _in_queues(pending).withColumn("is_sent", F.lit(False))
+            receipts = queued.mapInArrow(partial(_send, sender=sender), queued.schema)
             stored = self.deliveries.append(
                 receipts.withColumns({"next_outbox_load": F.lit(end), "body": F.when(~F.col("is_sent"), F.col("body"))})
             )
@@ -77,11 +102,11 @@ class Outbox:
         return n_unsent
 
 
-def sink_anomaly_alerts(alerts: DataFrame, outbox: Outbox, load: int | None = None) -> None:
+def sink_anomaly_alerts(alerts: DataFrame, outbox: Outbox, cycle: Cycle | None = None) -> None:
     """Store distinct alerts in the outbox as JSON arrays. No alerts give no message."""
-    outbox.messages.append(anomaly_messages(alerts), load)
+    outbox.messages.append(anomaly_messages(alerts), cycle)
 
 
-def sink_prediction_publish(forecasts: DataFrame, outbox: Outbox, load: int | None = None) -> None:
+def sink_prediction_publish(forecasts: DataFrame, outbox: Outbox, cycle: Cycle | None = None) -> None:
     """Store each forecast's level in the outbox as a JSON object."""
-    outbox.messages.append(prediction_messages(forecasts), load)
+    outbox.messages.append(prediction_messages(forecasts), cycle)

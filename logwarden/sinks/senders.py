@@ -9,9 +9,10 @@ import urllib.request
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 from typing import NamedTuple
 
-from pyarrow import fs
+from logwarden.storage.folders import locate_in_task
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ class FolderSender:
 
     def __call__(self, messages: Sequence[Message]) -> list[bool]:
         if messages:
-            file_system, folder = fs.FileSystem.from_uri(self.uri)
+            file_system, folder = locate_in_task(self.uri)
             name = f"messages-{uuid.uuid4().hex}.json"
             draft = posixpath.join(folder, f"_{name}")
             file_system.create_dir(folder)
@@ -89,4 +90,6 @@ class RetryDrill:
 
 def sender_for(target: str) -> Sender:
     """The sender for an ``http(s)`` base URL, or else for a folder's URI or absolute path."""
-    return HttpSender(target) if target.startswith(("http://", "https://")) else FolderSender(target)
+    if target.startswith(("http://", "https://")):
+        return HttpSender(target)
+    return FolderSender(Path(target).as_uri() if target.startswith("/") else target)

@@ -26,6 +26,9 @@ SCHEMAS = {
     "prediction_posts": "seq bigint, site string, received_at timestamp, body string",
     "market_snapshots": "seq bigint, fetched_at timestamp, body string",
     "market_quotes": "asset_id bigint, symbol string, asset_name string, price_usd double, market_cap bigint",
+    "file_states": (
+        "seq bigint, file_id bigint, host string, poll_no int, modified_at timestamp, feed string, content string"
+    ),
 }
 
 

@@ -1,28 +1,54 @@
 """Raw files as the service writes them: logs, metric CSVs, saved price replies and the labelled corpus."""
 
 import datetime
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.logs import percent_decode
 from logwarden.operators.metric_lines import CPU_CSV, ONLINE_CSV, MetricLayout
-from logwarden.operators.ordering import running_total
+from logwarden.operators.ordering import number_rows
 
-# The host of a file whose path names none.
+# The host and the feed of a file whose path names none.
 DEFAULT_HOST = "default"
+DEFAULT_FEED = "default"
 
 
-def scan_log_text(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a text file, or of all text files below a folder."""
-    return spark.read.text(path, recursiveFileLookup=True).toDF("line")
+def _path_label(path: Column, *names: str) -> Column:
+    """The value of a ``name=value`` folder in a file's URI, or null."""
+    escaped = F.regexp_extract(path, rf"/(?:{'|'.join(names)})=([^/]+)/", 1)
+    # Escaped once as a folder name and once more as part of a URI.
+    return F.when(escaped != "", percent_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))))
+
+
+def _path_host(path: Column) -> Column:
+    return F.coalesce(F.when(path.contains("="), _path_label(path, "host", "site")), F.lit(DEFAULT_HOST))
+
+
+def file_origin(modified_at: Column, path: Column, first_byte: Column) -> Column:
+    """The stretch of a file that a line was read from. Origins sort in order of arrival."""
+    return F.struct(modified_at.alias("modified_at"), path.alias("file_path"), first_byte.alias("first_byte"))
 
 
-def stream_text_dir(spark: SparkSession, folder: str, max_files: int | None = 1) -> DataFrame:
-    """Each ``line`` of the text files that appear below a folder, at most ``max_files`` files per cycle."""
+def _log_lines(text: DataFrame, with_origin: bool) -> DataFrame:
+    if not with_origin:
+        return text.toDF("line")
+    file = F.col("_metadata")
+    origin = file_origin(file["file_modification_time"], file["file_path"], file["file_block_start"])
+    return text.select("value", _path_host(file["file_path"]), origin).toDF("line", "host", "origin")
+
+
+def scan_log_text(spark: SparkSession, path: str, with_origin: bool = False) -> DataFrame:
+    """Each ``line`` of a text file or of all text files below a folder, optionally with ``host`` and ``origin``."""
+    return _log_lines(spark.read.text(path, recursiveFileLookup=True), with_origin)
+
+
+def stream_text_dir(
+    spark: SparkSession, folder: str, max_files: int | None = 1, with_origin: bool = False
+) -> DataFrame:
+    """As ``scan_log_text``, for the files that appear below a folder, at most ``max_files`` per cycle."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
-    return reader.text(folder, recursiveFileLookup=True).toDF("line")
+    return _log_lines(reader.text(folder, recursiveFileLookup=True), with_origin)
 
 
 def stream_parquet_dir(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -30,51 +56,51 @@ def stream_parquet_dir(spark: SparkSession, folder: str, schema: str) -> DataFra
     return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
-def scan_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Each ``line`` with its file's path, size and ``modified_at``, its number ``seq`` and its ``end_byte``.
+def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` with its ``file_path``, that file's ``modified_at``, and its number ``seq`` in it.
 
     Lines are counted within each file split and the splits are then chained, so a large file is still
-    read by many tasks. ``end_byte`` includes the line feed: it exceeds the size if that is missing.
+    read by many tasks.
     """
-    raw = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        "value",
+    raw = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
         "_metadata.file_path",
-        "_metadata.file_size",
         "_metadata.file_block_start",
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.monotonically_increasing_id().alias("read_order"),
     )
-    amounts = {"seq": F.lit(1), "end_byte": F.octet_length("value") + 1}
-    return running_total(raw, ["file_path"], ["read_order"], F.col("file_block_start"), amounts).select(
-        "file_path", "file_size", "modified_at", "seq", "end_byte", F.regexp_replace("value", r"\r\z", "").alias("line")
-    )
+    numbered = number_rows(raw, ["file_path"], ["read_order"], F.col("file_block_start"), "seq")
+    return numbered.select("file_path", "modified_at", "seq", "line")
 
 
-def _path_label(*names: str) -> Column:
-    """The value of a ``name=value`` folder in ``file_path``, or null."""
-    escaped = F.regexp_extract("file_path", rf"/(?:{'|'.join(names)})=([^/]+)/", 1)
-    # Escaped once as a folder name and once more as part of a URI.
-    return F.when(escaped != "", percent_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))))
-
+def with_path_labels(files: DataFrame, base_date: datetime.date | None = None) -> DataFrame:
+    """Add the ``feed``, ``host`` and ``file_date`` that folders such as ``host=...`` in ``file_path`` name.
 
-def scan_metric_lines(
-    spark: SparkSession, paths: str | Sequence[str], base_date: datetime.date | None = None
-) -> DataFrame:
-    """``scan_numbered_lines`` with the ``file_id``, ``host`` and ``file_date`` that the metric jobs need.
-
-    Host and date come from folders named ``host=...`` (or ``site=...``) and ``file_date=...``. Failing
-    that, the date is ``base_date``, or else the day on which the file was last written.
+    A ``site=...`` folder names the host too. Failing a folder, the date is ``base_date``, which may be unknown.
     """
-    stated_date = _path_label("file_date").try_cast("date")
-    return scan_numbered_lines(spark, paths).withColumns(
+    path = F.col("file_path")
+    return files.withColumns(
         {
-            "file_id": F.xxhash64("file_path"),
-            "host": F.coalesce(_path_label("host", "site"), F.lit(DEFAULT_HOST)),
-            "file_date": F.coalesce(stated_date, F.lit(base_date).cast("date"), F.to_date("modified_at")),
+            "feed": F.coalesce(_path_label(path, "feed"), F.lit(DEFAULT_FEED)),
+            "host": _path_host(path),
+            "file_date": F.coalesce(_path_label(path, "file_date").try_cast("date"), F.lit(base_date).cast("date")),
         }
     )
 
 
+def file_identity(generation: Column) -> Column:
+    """The ``file_id`` of one generation of the file at ``file_path``."""
+    return F.xxhash64("file_path", generation)
+
+
+def scan_metric_lines(spark: SparkSession, path: str, base_date: datetime.date | None = None) -> DataFrame:
+    """``scan_numbered_lines`` of finished files, with the ``file_id`` and the labels that the metric jobs need.
+
+    Samples of a file without a known date are dated backwards from its last write.
+    """
+    return with_path_labels(scan_numbered_lines(spark, path), base_date).withColumn("file_id", file_identity(F.lit(1)))
+
+
 def scan_metric_csv(
     spark: SparkSession, path: str, layout: MetricLayout, header: bool = True, infer: bool = False
 ) -> DataFrame:
@@ -126,10 +152,11 @@ def scan_labelled_corpus(
 def scan_market_json(spark: SparkSession, path: str) -> DataFrame:
     """Saved replies of the price source, one per file: ``seq``, ``fetched_at`` and ``body``.
 
-    A reply counts as fetched when its file was written. ``seq`` only tells files apart.
+    A reply counts as fetched when its file was written. ``seq`` only tells replies apart, also
+    those that were saved under one name in turn.
     """
     return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("seq"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("seq"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),
     )

@@ -1,15 +1,19 @@
 """Backfilling: feeding an archived table to a live job in its order of arrival."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.operators.ordering import quantile_cuts
+from logwarden.operators.ranking import latest_row
 from logwarden.sources.files import stream_parquet_dir, stream_text_dir
-from logwarden.storage.scratch import scratch_folder
+from logwarden.storage.folders import locate_in_task
+from logwarden.storage.scratch import materialize, scratch_folder
 
 # Into how many portions a backfill is cut by default: for streams, and for jobs that run once per portion.
 STREAM_PORTIONS = 2
@@ -50,7 +54,7 @@ class Replay:
     def stream(self) -> DataFrame:
         """The arriving rows as a stream that takes all waiting files in each cycle."""
         if self._schema is None:
-            return stream_text_dir(self.inbox.spark, self.inbox.path, max_files=None)
+            return stream_text_dir(self.inbox.spark, self.inbox.path, max_files=None, with_origin=True)
         return stream_parquet_dir(self.inbox.spark, self.inbox.path, self._schema)
 
     def deliver(self, portion: int) -> None:
@@ -76,3 +80,44 @@ def restore_log_files(lines: DataFrame) -> str:
     folder = scratch_folder(lines.sparkSession, "log")
     lines.select("line").write.text(folder.path)
     return folder.path
+
+
+def _write_contents(batches: Iterable[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    file_system, folder = locate_in_task(folder_uri)
+    for batch in batches:
+        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"], strict=True):
+            with file_system.open_output_stream(f"{folder}/{file_id}") as stream:
+                stream.write(content.as_buffer())
+        yield batch.select(["file_id"])
+
+
+class FileStateReplay:
+    """Archived states of growing files as real files in a scratch ``folder``, one poll after the other.
+
+    A state without content changes nothing, and of several in one poll the last to arrive counts.
+    """
+
+    def __init__(self, states: DataFrame) -> None:
+        self.folder = scratch_folder(states.sparkSession, "watched").create()
+        self._states = materialize(latest_row(states.dropna(subset=["content"]), ["file_id", "poll_no"], order=["seq"]))
+        self.polls: list[int] = sorted(self._states.agg(F.collect_set("poll_no")).first()[0])
+
+    @staticmethod
+    def archived_id() -> Column:
+        """The archive's id of the file at ``file_path``."""
+        return F.substring_index("file_path", "/", -1).cast("long")
+
+    def deliver(self, poll_no: int, with_times: bool = False) -> None:
+        """Give the files their contents of one poll and, if asked, their times of last write."""
+        states = self._states.where(F.col("poll_no") == poll_no)
+        write = partial(_write_contents, folder_uri=self.folder.uri)
+        states.select("file_id", "content").mapInArrow(write, "file_id long").write.format("noop").mode("append").save()
+        if with_times:
+            for file_id, millis in states.select("file_id", F.unix_millis("modified_at")).toLocalIterator():
+                self.folder.set_modified(str(file_id), millis)
+
+    def describe(self, files: DataFrame, poll_no: int) -> DataFrame:
+        """Add to each ``file_path`` its ``host`` and ``feed`` in a poll, and an unknown ``file_date``."""
+        labels = self._states.where(F.col("poll_no") == poll_no).select("file_id", "host", "feed")
+        described = files.withColumn("file_id", self.archived_id()).join(labels, "file_id", "left")
+        return described.withColumn("file_date", F.lit(None).cast("date"))

@@ -14,11 +14,12 @@ from logwarden.storage.tables import KeyedTable, Table
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns. With ``keys``, it holds one current row per key."""
+    """A table's columns, and its options as ``Table`` and, if it has ``keys``, ``KeyedTable`` take them."""
 
     schema: str
     keys: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    keeps_greatest: bool = False
+    partition_by: str | None = None
 
 
 _QUOTE = "asset_id bigint, symbol string, asset_name string, price_usd double, market_cap bigint"
@@ -27,6 +28,13 @@ _FILE_POSITION = TableSpec(
     "file_id bigint, last_sample bigint, last_reject bigint, "
     "last_clock struct<seq: bigint, clock: bigint, midnights: bigint>",
     keys=("file_id",),
+    keeps_greatest=True,
+)
+_DAY = "to_date(timestamp_seconds(second))"
+_SHIPPING_PROGRESS = "n_bytes bigint, checksum string, listed_as string"
+SHIPPED_LINE = (
+    "seq bigint, file_id bigint, host string, file_date date, line string, modified_at timestamp, "
+    "file_path string, generation int, poll_no int, feed string"
 )
 
 TABLES = {
@@ -34,12 +42,15 @@ TABLES = {
     "requests": TableSpec(
         "seq bigint, host string, ip string, ts timestamp, http_method string, url_path string, "
         "url_query string, status_code int, log_date date",
-        partition_by=("log_date",),
+        partition_by="log_date",
     ),
     "rejected_log_lines": TableSpec("seq bigint, host string, line string"),
-    "request_log": TableSpec("request_id bigint, host string, line string"),
-    "request_history": TableSpec("request_id bigint, host string, ip string, url_query string, started_at timestamp"),
-    "history_clears": TableSpec("host string, cleared_by bigint"),
+    "request_history": TableSpec(
+        "request_id bigint, host string, ip string, url_query string, started_at timestamp, line string",
+        partition_by="pmod(xxhash64(host), 16)",
+    ),
+    "history_clears": TableSpec("host string, cleared_by bigint", keys=("host",), keeps_greatest=True),
+    "history_listings": TableSpec("listing_id bigint, host string, pos bigint, logged_id bigint, line string"),
     "symbol_counts": TableSpec("symbol string, n bigint", keys=("symbol",)),
     "symbol_slots": TableSpec("slot_start timestamp, symbol string, n bigint", keys=("slot_start", "symbol")),
     "symbol_leaders": TableSpec("symbol string, n bigint"),
@@ -53,7 +64,9 @@ TABLES = {
     ),
     # Security
     "quarantine": TableSpec(
-        "decoded string, attack_type string, seq bigint, host string, second bigint, line_key string"
+        "decoded string, attack_type string, seq bigint, host string, second bigint, line_key string, "
+        "origin struct<modified_at: timestamp, file_path: string, first_byte: bigint>",
+        partition_by=_DAY,
     ),
     "tracked_suspects": TableSpec(
         "line string, is_valid boolean, ip_address string, ts timestamp, request string, status_code int"
@@ -67,30 +80,34 @@ TABLES = {
         keys=("ip", "first_second", "last_second", "host"),
     ),
     "load_events": TableSpec(
-        "feed string, seq bigint, host string, ip string, ts timestamp, cpu_pct double, second bigint"
+        "feed string, seq bigint, host string, ip string, ts timestamp, cpu_pct double, second bigint",
+        partition_by=_DAY,
     ),
     "load_matches": TableSpec(
         "seq bigint, host string, ip string, ts timestamp, n_high bigint, peak_pct double", keys=("seq",)
     ),
     "vocabulary": TableSpec("term string, term_index bigint, n bigint, n_examples bigint"),
     "holdout_predictions": TableSpec("example_id bigint, payload string, class_label string, attack_type string"),
-    # Raw metric files
-    "shipped_lines": TableSpec(
-        "seq bigint, file_id bigint, host string, file_date date, line string, file_path string, end_byte bigint"
-    ),
+    # Raw files
+    "last_poll": TableSpec(f"{SHIPPED_LINE}, {_SHIPPING_PROGRESS}"),
     "shipped_files": TableSpec(
-        "file_path string, file_id bigint, file_date date, n_lines bigint, n_bytes bigint", keys=("file_path",)
+        f"file_path string, generation int, seq bigint, {_SHIPPING_PROGRESS}", keys=("file_path",)
     ),
     "cpu_history": TableSpec(f"host string, ts timestamp, cpu_pct double, {_SAMPLE_ORIGIN}"),
     "cpu_rejects": TableSpec("host string, file_id bigint, seq bigint, line string"),
     "cpu_positions": _FILE_POSITION,
-    "online_history": TableSpec(f"site string, ts timestamp, online bigint, {_SAMPLE_ORIGIN}"),
+    "online_history": TableSpec(f"site string, ts timestamp, online bigint, {_SAMPLE_ORIGIN}", partition_by=_DAY),
     "online_rejects": TableSpec("site string, file_id bigint, seq bigint, line string"),
     "online_positions": _FILE_POSITION,
     # CPU
     "cpu_samples": TableSpec("seq bigint, host string, ts timestamp, cpu_pct double"),
-    "cpu_samples_position": TableSpec("last_seq bigint"),
-    "cpu_alerts": TableSpec("host string, ts timestamp, cpu_pct double, second bigint"),
+    "cpu_retained": TableSpec(
+        "tier string, host string, ts timestamp, first_seq bigint, n_samples bigint, n_out_of_band bigint, "
+        "min_pct double, mean_pct double, max_pct double",
+        partition_by="concat(tier, '_', to_date(ts))",
+    ),
+    "unusable_cpu_samples": TableSpec("seq bigint, host string, ts timestamp, cpu_pct double"),
+    "cpu_alerts": TableSpec("host string, ts timestamp, cpu_pct double, second bigint", partition_by=_DAY),
     "sample_alerts": TableSpec("host string, ts timestamp, cpu_pct double"),
     "anomalies": TableSpec("seq bigint, pos int, host string, ts timestamp, cpu_pct double"),
     "rejected_anomaly_posts": TableSpec("seq bigint, host string, received_at timestamp, body string"),
@@ -99,7 +116,9 @@ TABLES = {
         "mean_cpu_pct double, n_out_of_band bigint, n_suspect bigint, mean_online double"
     ),
     # Activity
-    "online_samples": TableSpec("origin string, seq bigint, site string, ts timestamp, online bigint, second bigint"),
+    "online_samples": TableSpec(
+        "origin string, seq bigint, site string, ts timestamp, online bigint, second bigint", partition_by=_DAY
+    ),
     "activity_hours": TableSpec(
         "site string, second bigint, n_usable bigint, latest struct<second: bigint, avg_last: double>, mass bigint, "
         "x_mean double, y_mean double, x_variance double, covariance double, x_min double, x_max double",
@@ -118,9 +137,9 @@ TABLES = {
     "rejected_quotes": TableSpec("seq bigint, pos int, fetched_at timestamp, refusal string, refused_text string"),
     "assets": TableSpec(f"{_QUOTE}, fetched_at timestamp, seq bigint, pos int"),
     # Outgoing messages
-    "outbox": TableSpec("message_id string, topic string, host string, body string"),
+    "outbox": TableSpec("message_id string, topic string, host string, body string, cycle bigint"),
     "deliveries": TableSpec(
-        "message_id string, topic string, host string, body string, attempt int, is_sent boolean, "
+        "message_id string, topic string, host string, body string, cycle bigint, attempt int, is_sent boolean, "
         "next_outbox_load bigint"
     ),
 }

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyarrow.fs import FileSystem
@@ -25,8 +26,8 @@ class Folder:
     spark: SparkSession
     path: str
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, posixpath.join(self.path, name))
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, posixpath.join(self.path, name))
 
     def _jvm_class(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)
@@ -88,6 +89,10 @@ class Folder:
         finally:
             stream.close()
 
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Set the time of last write of a file of the folder."""
+        self._file_system.setTimes(self._location.suffix(f"/{name}"), epoch_millis, -1)
+
     def move_to(self, target: "Folder") -> None:
         """Give the folder a new path, which must be free."""
         if target.exists():
@@ -95,7 +100,7 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def publish(self, write: Callable[[str], object]) -> None:
+    def publish(self, write: Callable[[str], object]) -> "OwnFolder":
         """Create the folder whole or not at all.
 
         ``write`` fills a sibling whose leading underscore hides it from Spark's readers, and one
@@ -106,13 +111,16 @@ class Folder:
         draft = Folder(self.spark, self._location.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
         write(draft.path)
         draft.move_to(self)
+        return OwnFolder(self.spark, self.path)
 
 
-class TemporaryFolder(Folder):
-    """A uniquely named folder made by this process; the only kind that the library ever removes."""
+class OwnFolder(Folder):
+    """A folder that this process made, or a part of one; the only kind that the library ever removes."""
 
-    def __init__(self, parent: Folder, prefix: str) -> None:
-        super().__init__(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
+    @classmethod
+    def temporary(cls, parent: Folder, prefix: str) -> Self:
+        """A folder with a new, unique name."""
+        return cls(parent.spark, (parent / f"{prefix}-{uuid.uuid4().hex}").path)
 
     def remove(self) -> None:
         """Remove the folder now."""

@@ -10,10 +10,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from logwarden.session import is_single_machine
-from logwarden.storage.folders import Folder, TemporaryFolder
+from logwarden.storage.folders import Folder, OwnFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -35,7 +35,7 @@ def _application_folder(spark: SparkSession) -> Folder:
     root = shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
     if owner not in _application_folders:
-        folder = TemporaryFolder(Folder(spark, root), "logwarden")
+        folder = OwnFolder.temporary(Folder(spark, root), "logwarden")
         folder.remove_on_exit()
         _application_folders[owner] = folder.path
     return Folder(spark, _application_folders[owner])
@@ -51,7 +51,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove on leaving the scratch data made inside, so that an endless job does not pile it up."""
-    folder = TemporaryFolder(_application_folder(spark), "scope")
+    folder = OwnFolder.temporary(_application_folder(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:
         yield
@@ -67,6 +67,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_and_measure(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """As ``materialize``, and return too the values of some small aggregates over the rows."""
+    stored = materialize(df)
+    return stored, list(stored.agg(*aggregates).first())
+
+
 def output_or_scratch(spark: SparkSession, output: str | None) -> str:
     """The given output folder, or else a new scratch folder."""
     return output or scratch_folder(spark, "output").path

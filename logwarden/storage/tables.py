@@ -1,132 +1,236 @@
-"""Parquet tables that grow by numbered loads, so that repeating a write is harmless.
+"""Parquet tables that change by numbered loads, each of which appears whole or not at all.
 
-The layout is ``<table>/version=<v>/load=<n>/``. A load appears whole or not at all, and writing a
-number that is already stored does nothing: a job that numbers its loads by micro-batch can be
-stopped anywhere and started again. Replacing the content begins a new version; stored files are
-never changed or removed. Each table has one writer at a time.
+A load is a folder, ``load=<n>``, with its rows and a manifest that lists the table's current parts. Once a
+partition has many small parts, the next load takes their rows along, so a table is as quick to open after
+months as after a minute. Each table has one writing process at a time. That process removes the parts
+that it wrote itself some loads after they were superseded; those of earlier runs it leaves alone.
 """
 
-from collections.abc import Callable, Sequence
+import json
+import math
+import posixpath
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logwarden.storage.folders import Folder
-from logwarden.storage.scratch import materialize
+from logwarden.storage.folders import Folder, OwnFolder
 
+MAX_SMALL_PARTS = 12
+# For so many loads a superseded part stays readable to frames that were opened earlier.
+GRACE_LOADS = 16
+_FILE_BYTES = 128 * 2**20
+_MANIFEST = "_manifest.json"
+# By table: the folders that this process made, each with the last load that needed it.
+_own_folders: defaultdict[str, dict[OwnFolder, int]] = defaultdict(dict)
 
-def _numbers(folder: Folder, name: str) -> list[int]:
-    prefix = f"{name}="
-    return sorted(int(child.removeprefix(prefix)) for child in folder.names() if child.startswith(prefix))
+
+class Cycle(NamedTuple):
+    """One of a writer's steps, whose numbers rise. A table stores each step at most once."""
+
+    writer: str
+    number: int
+
+
+class _Part(NamedTuple):
+    load: int
+    partition: str
+    n_bytes: int
+
+
+class _Manifest(NamedTuple):
+    load: int
+    parts: list[_Part]
+    # For each writer, the number of its last cycle and the load which that became.
+    cycles: dict[str, tuple[int, int]]
 
 
 class Table:
-    """A table to which loads are appended, or whose whole content is replaced.
+    """A table to which loads are appended, or whose content is replaced wholly or by partition.
 
     Rows are fitted to the schema by name: other columns are dropped, and missing ones are null.
+    ``partition_by`` is an SQL expression with values that are fit for folder names, such as dates.
     """
 
-    def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()) -> None:
+    _large_part_bytes: float = 8 * _FILE_BYTES
+
+    def __init__(self, folder: Folder, schema: str, partition_by: str | None = None) -> None:
         self.folder = folder
-        self.schema = StructType.fromDDL(schema)
-        self.partition_by = list(partition_by)
+        self.partition_by = partition_by
+        self._schema = StructType.fromDDL(f"{schema}, load bigint")
 
-    def loads(self) -> list[int]:
-        """The numbers of the loads that make up the current content."""
-        return _numbers(self._version(), "load")
+    def partition(self) -> Column:
+        """The name of a row's partition; empty if the table has none."""
+        return F.coalesce(F.expr(self.partition_by or "''").cast("string"), F.lit("none"))
+
+    def partitions(self) -> set[str]:
+        """The names of the partitions that hold rows."""
+        return {part.partition for part in self._manifest().parts}
 
     def next_load(self) -> int:
-        """The lowest load number that is still free."""
-        return max(self.loads(), default=-1) + 1
+        """The number that the next load will get; 0 while nothing has been written."""
+        numbers = [int(name.removeprefix("load=")) for name in self.folder.names() if name.startswith("load=")]
+        return max(numbers, default=-1) + 1
+
+    def last_cycle(self, writer: str) -> int | None:
+        """The number of the last cycle that a writer stored, if any."""
+        return self._manifest().cycles.get(writer, [None])[0]
 
-    def read(self) -> DataFrame:
-        """The current content. Later writes do not change the returned frame."""
-        return self.read_numbered().drop("load")
+    def has(self, cycle: Cycle) -> bool:
+        """Whether this cycle has been stored already."""
+        last = self.last_cycle(cycle.writer)
+        return last is not None and cycle.number <= last
 
-    def read_numbered(self) -> DataFrame:
-        """The current content, with the ``load`` that added each row."""
-        return self._scan(self._version())
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current content, or that of some partitions; the files of the others are not even listed."""
+        parts = [part for part in self._manifest().parts if partitions is None or part.partition in partitions]
+        return self._scan(parts).drop("load")
+
+    def read_numbered(self, first_load: int = 0) -> DataFrame:
+        """The current rows from a load on, with the ``load`` that added each."""
+        parts = [part for part in self._manifest().parts if part.load >= first_load]
+        return self._scan(parts).where(F.col("load") >= first_load)
 
     def read_load(self, load: int) -> DataFrame:
-        """The rows that one load added."""
-        return self._scan(self._version() / f"load={load}").drop("load")
+        """The current rows that one load added."""
+        return self.read_numbered(load).where(F.col("load") == load).drop("load")
 
     def read_last_load(self) -> DataFrame:
         """The rows that the latest load added; none if there is no load."""
         return self.read_load(self.next_load() - 1)
 
-    def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
-        """Add rows as the given load, by default the next, and return that load as it is stored."""
-        load, is_new = self._claim(load)
-        folder = self._version() / f"load={load}"
-        if is_new:
-            folder.publish(lambda draft: self._write(rows, draft))
-        return self._scan(folder).drop("load")
-
-    def replace(self, rows: DataFrame, load: int | None = None) -> None:
-        """Make ``rows`` the whole content. They may be computed from the present content."""
-        load, is_new = self._claim(load)
-        if is_new:
-            # A first append that stopped half-way may have left version 0 behind, without a load.
-            version = self.folder / f"version={load + 1}"
-            version.publish(lambda draft: self._write(rows, f"{draft}/load={load}"))
-
-    def _claim(self, load: int | None) -> tuple[int, bool]:
-        free = self.next_load()
-        return (free, True) if load is None else (load, load >= free)
-
-    def _version(self) -> Folder:
-        return self.folder / f"version={max(_numbers(self.folder, 'version'), default=0)}"
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(path)
-
-    def _scan(self, folder: Folder) -> DataFrame:
-        spark = folder.spark
-        schema = StructType(list(self.schema)).add("load", "long")
-        if not folder.exists():
-            return spark.range(0).limit(0).to(schema)
-        return spark.read.schema(schema).parquet(folder.path).select(*schema.names)
-
-
-class KeyedTable:
-    """A table with one current row per key.
-
-    An upsert stores only the rows that changed, and reading takes the newest row of each key. After
-    ``max_loads`` upserts the current rows are written out as a new version, which bounds that work.
+    def unread_by(self, follower: "Table") -> tuple[DataFrame, Cycle]:
+        """The rows added since another table last drew on this one, and the cycle to store their outcome under."""
+        progress = Cycle(posixpath.basename(self.folder.path), self.next_load())
+        return self.read_numbered(follower.last_cycle(progress.writer) or 0).drop("load"), progress
+
+    def append(self, rows: DataFrame, cycle: Cycle | None = None) -> DataFrame:
+        """Add rows, unless their cycle is stored already, and return them as they are stored."""
+        return self.read_load(self.replace(rows, cycle, partitions=()))
+
+    def replace(self, rows: DataFrame, cycle: Cycle | None = None, partitions: Collection[str] | None = None) -> int:
+        """In one load, whose number is returned, drop some partitions or all and add ``rows``, which may read them."""
+        before = self._manifest()
+        if cycle and self.has(cycle):
+            return before.cycles[cycle.writer][1]
+        load = before.load + 1
+        cycles = before.cycles | ({cycle.writer: (cycle.number, load)} if cycle else {})
+        kept = [part for part in before.parts if partitions is not None and part.partition not in partitions]
+        merged = self._due_for_merging(kept)
+        parts = [part for part in kept if part not in merged]
+        content = rows.withColumn("load", F.lit(load)).to(self._schema)
+        if merged:
+            carried = self._condense(self._scan(merged), is_everything=not parts).to(self._schema)
+            content = content.union(carried.coalesce(math.ceil(sum(part.n_bytes for part in merged) / _FILE_BYTES)))
+
+        def write(draft: str) -> None:
+            parts.extend(self._write_parts(content, Folder(self.folder.spark, draft), load))
+            Folder(self.folder.spark, draft).write_text(_MANIFEST, json.dumps({"parts": parts, "cycles": cycles}))
+
+        made = (self.folder / f"load={load}").publish(write)
+        subfolders = [made / f"part={part.partition}" for part in parts if part.load == load and part.partition]
+        _own_folders[self.folder.path] |= dict.fromkeys([*subfolders, made], load)
+        self.expire(GRACE_LOADS)
+        return load
+
+    def expire(self, grace_loads: int = 0) -> None:
+        """Remove the folders that this process wrote and that were superseded ``grace_loads`` or more loads ago."""
+        manifest, own = self._manifest(), _own_folders[self.folder.path]
+        needed = self._needed_paths(manifest)
+        for folder, last_needed in list(own.items()):
+            if folder.path in needed:
+                own[folder] = manifest.load
+            elif last_needed < manifest.load - grace_loads:
+                folder.remove()
+                del own[folder]
+
+    def superseded(self) -> list[str]:
+        """The stored folders that the current content does not need, for an operator to delete."""
+        needed = self._needed_paths(self._manifest())
+        loads = [self.folder / name for name in self.folder.names() if name.startswith("load=")]
+        within = [load / name for load in loads if load.path in needed for name in load.names() if "=" in name]
+        return sorted(folder.path for folder in [*loads, *within] if folder.path not in needed)
+
+    def _needed_paths(self, manifest: _Manifest) -> set[str]:
+        loads = {manifest.load, *(part.load for part in manifest.parts)}
+        return {*map(self._path, manifest.parts), *(self._path(_Part(load, "", 0)) for load in loads)}
+
+    def _path(self, part: _Part) -> str:
+        load = self.folder / f"load={part.load}"
+        return (load / f"part={part.partition}" if part.partition else load).path
+
+    def _manifest(self) -> _Manifest:
+        load = self.next_load() - 1
+        stored = json.loads((self.folder / f"load={load}").read_text(_MANIFEST)) if load >= 0 else {}
+        return _Manifest(load, [_Part(*part) for part in stored.get("parts", [])], stored.get("cycles", {}))
+
+    def _due_for_merging(self, parts: Sequence[_Part]) -> list[_Part]:
+        """An old part is merged again only once the newer ones outweigh it, so a row is rewritten only a few times."""
+        small_parts, due = defaultdict(list), []
+        for part in parts:
+            if part.n_bytes < self._large_part_bytes:
+                small_parts[part.partition].append(part)
+        for small in small_parts.values():
+            if len(small) >= MAX_SMALL_PARTS:
+                while len(small) > 2 and small[0].n_bytes > sum(part.n_bytes for part in small[1:]):
+                    del small[0]
+                due += small
+        return due
+
+    def _condense(self, rows: DataFrame, is_everything: bool) -> DataFrame:
+        """What has to be kept of the rows of merged parts."""
+        return rows
+
+    def _write_parts(self, rows: DataFrame, draft: Folder, load: int) -> list[_Part]:
+        if not self.partition_by:
+            rows.write.parquet(draft.path)
+            return [_Part(load, "", draft.size())]
+        rows.withColumn("part", self.partition()).write.partitionBy("part").parquet(draft.path)
+        names = [name for name in draft.names() if name.startswith("part=")]
+        return [_Part(load, name.removeprefix("part="), (draft / name).size()) for name in names]
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        spark = self.folder.spark
+        if not parts:
+            return spark.range(0).limit(0).to(self._schema)
+        return spark.read.schema(self._schema).parquet(*map(self._path, parts))
+
+
+class KeyedTable(Table):
+    """A table with one current row per key. An upsert stores only the rows that changed.
+
+    The current row is the newest one or, with ``keeps_greatest``, holds each column's greatest value so far.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], max_loads: int = 64) -> None:
+    _large_part_bytes = math.inf
+
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], keeps_greatest: bool = False) -> None:
+        super().__init__(folder, f"{schema}, is_deleted boolean")
         self.keys = list(keys)
-        self.max_loads = max_loads
-        self._changes = Table(folder, f"{schema}, is_deleted boolean")
+        self.keeps_greatest = keeps_greatest
 
-    def next_load(self) -> int:
-        """The lowest load number that is still free; 0 while nothing has been written."""
-        return self._changes.next_load()
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` may pick rows by their key columns before they are shuffled."""
-        changes = self._changes.read_numbered()
-        if narrow:
-            changes = narrow(changes)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("load"))
-        return (
-            changes.withColumn("recency", F.row_number().over(newest_first))
-            .where((F.col("recency") == 1) & ~F.col("is_deleted"))
-            .drop("recency", "is_deleted", "load")
-        )
-
-    def upsert(self, rows: DataFrame, load: int | None = None, deleted: DataFrame | None = None) -> None:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows; there is only one partition."""
+        return self.read_some(lambda rows: rows)
+
+    def read_some(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``narrow`` picks by their key columns, before they are shuffled."""
+        return self._condense(narrow(self.read_numbered()), is_everything=True).drop("is_deleted", "load")
+
+    def upsert(self, rows: DataFrame, cycle: Cycle | None = None, deleted: DataFrame | None = None) -> None:
         """Set ``rows`` and drop the keys in ``deleted``, as one step. A key may occur only once."""
         changes = rows.withColumn("is_deleted", F.lit(False))
         if deleted is not None:
             deletions = deleted.select(*self.keys, F.lit(True).alias("is_deleted"))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        if len(self._changes.loads()) < self.max_loads:
-            self._changes.append(changes, load)
-            return
-        changes = materialize(changes)
-        unchanged = self.read().join(changes, self.keys, "left_anti").withColumn("is_deleted", F.lit(False))
-        self._changes.replace(unchanged.unionByName(changes.where(~F.col("is_deleted"))), load)
+        self.replace(changes, cycle, partitions=())
+
+    def _condense(self, rows: DataFrame, is_everything: bool) -> DataFrame:
+        if self.keeps_greatest:
+            return rows.groupBy(*self.keys).agg(*(F.max(name).alias(name) for name in rows.drop(*self.keys).columns))
+        recency = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("load")))
+        newest = rows.withColumn("_recency", recency).where(F.col("_recency") == 1).drop("_recency")
+        return newest.where(~F.col("is_deleted")) if is_everything else newest

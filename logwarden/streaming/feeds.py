@@ -2,12 +2,15 @@
 
 import datetime
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.jobs.shipper import LineShipper
-from logwarden.sources.files import stream_parquet_dir, stream_text_dir
+from logwarden.sources.files import file_origin, stream_parquet_dir, stream_text_dir, with_path_labels
+from logwarden.storage.catalog import SHIPPED_LINE
 from logwarden.streaming.runner import start_timer
 
 FEED_KINDS = ("text", "growing", "parquet")
@@ -20,6 +23,9 @@ class Feed:
     ``text``: complete text files appear in a folder. Such lines have no order, so metric jobs cannot
     use them. ``growing``: text files are appended to, and a shipper passes their new lines on through
     a ``spool`` folder. ``parquet``: Parquet files of numbered lines appear in a folder.
+
+    ``base_date`` is the day on which the growing files were begun. Without it, and after a rotation, their
+    samples are dated backwards from each file's last write.
     """
 
     path: str
@@ -32,17 +38,20 @@ class Feed:
 
     def stream(self, spark: SparkSession, spool: str, key: str = "host", max_files: int | None = None) -> DataFrame:
         """The arriving lines. ``key`` names their host column; ``max_files`` limits a cycle of a text feed."""
-        schema = "seq bigint, file_id bigint, {} string, file_date date, line string"
         if self.kind == "text":
-            return stream_text_dir(spark, self.path, max_files)
+            return stream_text_dir(spark, self.path, max_files, with_origin=True)
         if self.kind == "parquet":
-            return stream_parquet_dir(spark, self.path, schema.format(key))
-        shipped = self._shipper(spark, spool).lines.folder.create()
-        return stream_parquet_dir(spark, shipped.path, schema.format("host")).withColumnRenamed("host", key)
+            schema = f"seq bigint, file_id bigint, {key} string, file_date date, line string"
+            return stream_parquet_dir(spark, self.path, schema)
+        return stream_shipped_lines(LineShipper(spark, self.path, spool), feed=None).withColumnRenamed("host", key)
 
     def start_shipping(self, spark: SparkSession, spool: str, every: str | None) -> StreamingQuery | None:
         """Ship what a growing feed holds now and, given ``every``, return a timer that keeps shipping."""
-        return start_timer(spark, spool, "shipper", self._shipper(spark, spool).ship, every)
+        describe = partial(with_path_labels, base_date=self.base_date)
+        return start_timer(spark, spool, "shipper", partial(LineShipper(spark, self.path, spool).ship, describe), every)
+
 
-    def _shipper(self, spark: SparkSession, spool: str) -> LineShipper:
-        return LineShipper(spark, self.path, spool, self.base_date)
+def stream_shipped_lines(shipper: LineShipper, feed: str | None) -> DataFrame:
+    """The lines that a shipper passes on for one feed, or for all, each with its ``origin``."""
+    lines = stream_parquet_dir(shipper.spark, shipper.folder(feed).path, SHIPPED_LINE)
+    return lines.withColumn("origin", file_origin(F.col("modified_at"), F.col("file_path"), F.lit(0)))

@@ -14,12 +14,11 @@ from logwarden.functions.times import MINUTE
 from logwarden.operators.access_log import well_formed
 from logwarden.operators.cpu import load_after_requests, to_readings
 from logwarden.operators.frames import stack
-from logwarden.operators.joins import lookup
 from logwarden.operators.neighbourhood import Neighbourhood
 from logwarden.operators.windows import run_times, to_spans, with_run_bounds
 from logwarden.storage.catalog import open_table
 from logwarden.storage.scratch import materialize
-from logwarden.storage.tables import KeyedTable
+from logwarden.storage.tables import Cycle, KeyedTable
 from logwarden.streaming.runner import start_job
 
 
@@ -27,7 +26,7 @@ def _spans_within_reach(stored: KeyedTable, spans: DataFrame, gap: int) -> DataF
     """The stored spans that new ones could extend: those of the same addresses and period."""
     earliest, latest = spans.agg(F.min("first_second") - gap, F.max("last_second") + gap).first()
     overlaps = (F.col("last_second") >= F.lit(earliest)) & (F.col("first_second") <= F.lit(latest))
-    return stored.read(lambda rows: lookup(rows.where(overlaps), spans.select("ip").distinct(), ["ip"], "left_semi"))
+    return stored.read_some(lambda rows: rows.where(overlaps).join(spans, "ip", "left_semi"))
 
 
 def stream_suspect_bursts(
@@ -40,9 +39,9 @@ def stream_suspect_bursts(
     """
     bursts, stored_spans = (open_table(lines.sparkSession, output, name) for name in ("suspect_bursts", "burst_spans"))
 
-    def merge(batch: DataFrame, cycle: int) -> None:
+    def merge(batch: DataFrame, cycle: Cycle) -> None:
         new = materialize(to_spans(batch, ["ip", "host"], gap))
-        old = _spans_within_reach(stored_spans, new, gap) if cycle else new.limit(0)
+        old = _spans_within_reach(stored_spans, new, gap) if stored_spans.next_load() else new.limit(0)
         placed = with_run_bounds(stack({"old": old, "new": new}, "age"), ["ip"], gap)
         has_grown = (F.col("first_second") != F.col("run_first")) | (F.col("last_second") != F.col("run_last"))
         outgrown = placed.where((F.col("age") == "old") & has_grown)
@@ -68,11 +67,11 @@ def stream_load_matches(
     """Keep in ``load_matches`` the quarantined lines that a load above ``high`` follows within ``seconds``."""
     history, matches = (open_table(lines.sparkSession, output, name) for name in ("load_events", "load_matches"))
 
-    def rematch(batch: DataFrame, cycle: int) -> None:
+    def rematch(batch: DataFrame, cycle: Cycle) -> None:
         events = affected = history.append(batch.withColumn("second", F.unix_seconds("ts")), cycle)
-        if cycle:
+        if history.next_load() > 1:
             touched = Neighbourhood(events, ["host"], seconds, back=0, ahead=1)
-            events = touched.needed(history.read())
+            events = touched.needed_from(history)
             affected = touched.affected(events)
         is_request = F.col("feed") == "requests"
         requests = affected.where(is_request).select("seq", "host", "ip", "ts")

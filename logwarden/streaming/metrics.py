@@ -7,8 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from logwarden.functions.metrics import CPU_BAND, Band
 from logwarden.jobs.cpu_monitor import CpuMonitor
 from logwarden.jobs.forecaster import Forecaster
+from logwarden.jobs.metric_loader import MetricLoader
 from logwarden.operators.cpu import READING_KEYS, filter_out_of_band, to_readings
 from logwarden.operators.messages import ingest_prediction_json
+from logwarden.operators.metric_lines import MetricLayout
 from logwarden.operators.ranking import latest_row
 from logwarden.storage.folders import Folder
 from logwarden.streaming.dedup import first_occurrences
@@ -37,25 +39,33 @@ def stream_cpu_monitor(
     With ``skip_existing``, the lines present at the very first start are loaded, so that later ones are
     dated rightly, but raise no alert.
     """
-    has_started = Folder(lines.sparkSession, monitor.output) / "checkpoints" / "cpu_monitor_started"
+    has_started = Folder(lines.sparkSession, monitor.output) / "started" / "cpu_alerting"
     if skip_existing and not has_started.exists():
-        start_job(lines, monitor.output, "cpu_monitor", monitor.loader.load, every=None).awaitTermination()
+        start_job(lines, monitor.output, "cpu_monitor", monitor.skip, None, knows_repeats=True).awaitTermination()
     has_started.create()
-    return start_job(lines, monitor.output, "cpu_monitor", monitor.poll, every)
+    return start_job(lines, monitor.output, "cpu_monitor", monitor.poll, every, knows_repeats=True)
+
+
+def stream_metric_history(
+    lines: DataFrame, output: str, layout: MetricLayout, every: str | None = "5 seconds"
+) -> StreamingQuery:
+    """Append the samples of a stream of raw metric lines to their dated history, and set bad lines aside."""
+    loader = MetricLoader(lines.sparkSession, output, layout)
+    return start_job(lines, output, f"{layout.metric}_history", loader.load, every, knows_repeats=True)
 
 
 def stream_forecast_refresh(
     samples: DataFrame, forecaster: Forecaster, every: str | None = "300 seconds"
 ) -> StreamingQuery:
     """Refit and publish the forecast in each cycle that brings typed samples."""
-    return start_job(samples, forecaster.output, "forecast", forecaster.refresh_from_samples, every)
+    return start_job(samples, forecaster.output, "forecast", forecaster.refresh_from_samples, every, knows_repeats=True)
 
 
 def stream_file_forecasts(
     lines: DataFrame, forecaster: Forecaster, every: str | None = "300 seconds"
 ) -> StreamingQuery:
     """Refit and publish the forecast in each cycle that brings lines of the raw files."""
-    return start_job(lines, forecaster.output, "forecast", forecaster.refresh_from_lines, every)
+    return start_job(lines, forecaster.output, "forecast", forecaster.refresh_from_lines, every, knows_repeats=True)
 
 
 def stream_latest_prediction(posts: DataFrame, output: str, every: str | None = "5 seconds") -> StreamingQuery:

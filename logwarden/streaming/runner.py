@@ -1,5 +1,6 @@
 """Starting streaming jobs in one consistent way."""
 
+import json
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -11,10 +12,10 @@ from logwarden.session import is_single_machine
 from logwarden.sinks.console import print_rows
 from logwarden.storage.catalog import open_table
 from logwarden.storage.folders import Folder
-from logwarden.storage.scratch import materialize, scratch_scope
-from logwarden.storage.tables import KeyedTable
+from logwarden.storage.scratch import scratch_scope
+from logwarden.storage.tables import Cycle, KeyedTable
 
-type BatchHandler = Callable[[DataFrame, int], object]
+type BatchHandler = Callable[[DataFrame, Cycle], object]
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # Clients choose symbols and request ids never expire, so state must be able to outgrow the heap.
@@ -57,17 +58,28 @@ def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: Folder, ev
         return timed.start(queryName=checkpoint.path, checkpointLocation=checkpoint.path)
 
 
-def start_job(stream: DataFrame, output: str, name: str, handle: BatchHandler, every: str | None) -> StreamingQuery:
-    """Pass each cycle's new or changed rows and its number to ``handle``, which may get the last one again."""
+def start_job(
+    stream: DataFrame, output: str, name: str, handle: BatchHandler, every: str | None, knows_repeats: bool = False
+) -> StreamingQuery:
+    """Pass each cycle's new or changed rows to ``handle``, which may get the last cycle again.
+
+    The cycle's writer is the id of the stream's checkpoint, so loads of backfills and of earlier checkpoints
+    are never taken for it. Without its checkpoint a job gets all its input again. Unless it ``knows_repeats``
+    by their content, it would then count them twice, and so refuses to start on its old tables.
+    """
     spark = stream.sparkSession
+    checkpoint, has_started = Folder(spark, output) / "checkpoints" / name, Folder(spark, output) / "started" / name
+    if has_started.exists() and not ((checkpoint / "metadata").exists() or knows_repeats):
+        raise RuntimeError(f"{output} holds results of the job {name} but not its checkpoint; use a new output folder")
 
-    def run_cycle(batch: DataFrame, cycle: int) -> None:
+    def run_cycle(batch: DataFrame, number: int) -> None:
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
         with scratch_scope(spark):
-            handle(batch, cycle)
+            handle(batch, Cycle(json.loads(checkpoint.read_text("metadata"))["id"], number))
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(run_cycle)
-    return _start(spark, writer, Folder(spark, output) / "checkpoints" / name, every)
+    query = _start(spark, stream.writeStream.outputMode("update").foreachBatch(run_cycle), checkpoint, every)
+    has_started.create()
+    return query
 
 
 def drain(batch: DataFrame) -> None:
@@ -80,8 +92,8 @@ def stream_to_table(stream: DataFrame, output: str, name: str, every: str | None
     table = open_table(stream.sparkSession, output, name)
     store = table.upsert if isinstance(table, KeyedTable) else table.append
 
-    def handle(batch: DataFrame, cycle: int) -> None:
-        if cycle < table.next_load():
+    def handle(batch: DataFrame, cycle: Cycle) -> None:
+        if table.has(cycle):
             drain(batch)
         else:
             store(batch, cycle)
@@ -98,13 +110,13 @@ def start_timer(
     if every is None:
         return None
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start_job(ticks, output, name, lambda _ticks, _cycle: action(), every)
+    return start_job(ticks, output, name, lambda _ticks, _cycle: action(), every, knows_repeats=True)
 
 
 def sink_console(stream: DataFrame, output: str, every: str | None = "5 seconds") -> StreamingQuery:
     """Print the new or changed rows of any stream."""
 
-    def show(batch: DataFrame, cycle: int) -> None:
-        print_rows(materialize(batch), f"cycle {cycle}")
+    def show(batch: DataFrame, cycle: Cycle) -> None:
+        print_rows(batch, f"cycle {cycle.number}")
 
-    return start_job(stream, output, "console", show, every)
+    return start_job(stream, output, "console", show, every, knows_repeats=True)

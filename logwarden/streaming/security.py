@@ -12,6 +12,7 @@ from logwarden.operators.access_log import suspect_fields
 from logwarden.sinks.console import print_rows
 from logwarden.storage.catalog import open_table
 from logwarden.storage.folders import Folder
+from logwarden.storage.tables import Cycle
 from logwarden.streaming.runner import start_job
 
 
@@ -27,7 +28,7 @@ def stream_attack_detection(
     classifier = Classifier(NaiveBayesModel.load(spark, model_path))
     quarantine = Quarantine(spark, output, text_folder)
 
-    def screen(batch: DataFrame, _cycle: int) -> None:
+    def screen(batch: DataFrame, _cycle: Cycle) -> None:
         quarantine.add(detect_attacks(batch, classifier))
 
     return start_job(lines, output, "attack_detection", screen, every)
@@ -39,7 +40,7 @@ def stream_suspect_fields(
     """Append the sender, time and request of each quarantined line to ``tracked_suspects``, and print it."""
     tracked = open_table(lines.sparkSession, output, "tracked_suspects")
 
-    def track(batch: DataFrame, cycle: int) -> None:
+    def track(batch: DataFrame, cycle: Cycle) -> None:
         added = tracked.append(batch, cycle)
         if echo:
             print_rows(added, "suspect")
@@ -64,8 +65,8 @@ def stream_model_updates(
     """Save a new version of the attack model in each cycle: the last one plus the counts of new examples."""
     spark = corpus.sparkSession
 
-    def update(examples: DataFrame, cycle: int) -> None:
-        version = _model_versions(spark, output) / str(cycle)
+    def update(examples: DataFrame, cycle: Cycle) -> None:
+        version = _model_versions(spark, output) / str(cycle.number)
         if version.exists():
             return
         counts = count_terms(examples, pattern)

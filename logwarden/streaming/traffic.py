@@ -16,6 +16,7 @@ from logwarden.operators.symbols import (
     verbatim_symbols,
 )
 from logwarden.storage.catalog import open_table
+from logwarden.storage.tables import Cycle
 from logwarden.streaming.dedup import first_occurrences
 from logwarden.streaming.runner import drain, start_job, stream_to_table
 
@@ -43,10 +44,10 @@ def stream_top_symbol(lines: DataFrame, output: str, every: str | None = "10 sec
     """
     reports = open_table(lines.sparkSession, output, "symbol_leaders")
 
-    def report(changed: DataFrame, cycle: int) -> None:
-        if cycle < reports.next_load():
+    def report(changed: DataFrame, cycle: Cycle) -> None:
+        if reports.has(cycle):
             drain(changed)
-        contenders = top_symbols(changed, k).unionByName(reports.read_load(cycle - 1))
+        contenders = top_symbols(changed, k).unionByName(reports.read_last_load())
         leaders = reports.append(top_symbols(contenders.groupBy("symbol").agg(F.max("n").alias("n")), k), cycle)
         for leader in top_symbols(leaders, k).collect():
             log.info("most requested symbol: %s with %d requests", leader.symbol, leader.n)
@@ -63,8 +64,8 @@ def stream_response_times(requests: DataFrame, output: str, every: str | None =
     """Keep in ``response_times`` the figures of each host and path, counting each request once."""
     figures = open_table(requests.sparkSession, output, "response_times")
 
-    def add(new_requests: DataFrame, cycle: int) -> None:
-        if cycle < figures.next_load():
+    def add(new_requests: DataFrame, cycle: Cycle) -> None:
+        if figures.has(cycle):
             drain(new_requests)
         else:
             added = latency_stats(new_requests, figures.keys)

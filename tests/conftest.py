@@ -29,8 +29,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session", autouse=True)
 def tiny_blocks() -> Iterator[None]:
-    """Cut even the tests' archives into blocks; only frames of a few rows take the single-block way."""
-    with mock.patch.object(ordering, "MIN_BLOCK_ROWS", 20):
+    """Cut even the tests' short files into several blocks."""
+    with mock.patch.object(ordering, "POSITIONS_PER_BLOCK", 4):
         yield
 
 

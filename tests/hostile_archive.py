@@ -14,6 +14,7 @@ from logwarden.sources.archive import SCHEMAS, table_path
 from tests.support import START, at, log_line
 
 _ARROW_TYPES = {
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
@@ -219,6 +220,27 @@ def _market_snapshots(rng: random.Random) -> list[tuple]:
     return replies
 
 
+def _file_states(rng: random.Random) -> list[tuple]:
+    """Files that grow by whole and half lines, stand still, cannot be read, and are rotated to any size."""
+    times = ["00:00", "00:01:30", "05:00", "11:59", "12:00:01", "17:00:00", "23:59", "2025-01-04 08:00:00", "25:00"]
+    values = ["1", "7", "90"]
+    new_line = {
+        "cpu": lambda: f"{rng.choice(values)}, {rng.choice(times)}",
+        "online": lambda: f"{rng.choice(times)}, {rng.choice(values)}",
+        "access": lambda: rng.choice([log_line("é😀"), "", "a\rb\r", "\u2028\x00"]),
+    }
+    states = []
+    for file_id in range(-1, 40):
+        feed, host, text = rng.choice(["cpu", *new_line]), rng.choice(HOSTS), ""
+        for poll_no in (0, 1, 3, 4):
+            more = "".join(new_line[feed]() + rng.choice(["\n", "\r\n"]) for _ in range(rng.randrange(7)))
+            text = rng.choice([text + more, text + more, text + more[:-3], text, more, "", text.replace("7", "1")])
+            modified_at = at(rng.choice([0, 18_000.5, 43_200, 86_399]))
+            for content in rng.choice([[text], [text], [text], [None], ["overtaken\n", text, None], []]):
+                states.append((file_id, host, poll_no, modified_at, feed, content))
+    return states
+
+
 MARKET_QUOTES = [
     (1, "eth", "Small", 1.0, 10),
     (2, "ETH", "Large, second", 2.0, 900),
@@ -258,6 +280,7 @@ def write_hostile_archive(folder: str, seed: int = 7) -> str:
         "anomaly_posts": _anomaly_posts(rng, cpu_samples),
         "prediction_posts": _prediction_posts(rng),
         "market_snapshots": _market_snapshots(rng),
+        "file_states": _file_states(random.Random(seed)),
     }
     tables = {name: [(i**3 - 50, *row) for i, row in enumerate(rows)] for name, rows in feeds.items()}
     tables |= {"api_requests": _requests(rng), "payload_corpus": _corpus(rng), "market_quotes": list(MARKET_QUOTES)}

@@ -4,7 +4,7 @@ import datetime
 import io
 import math
 import os
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from unittest import mock
 
@@ -95,22 +95,6 @@ def assert_matches_sql(df: DataFrame, archive: str, sql: str, tables: Iterable[s
     assert_rows(df, _tuples(expected))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the duration."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -1,11 +1,12 @@
 """The outbox and its senders. The address is made up, and no connection is opened."""
 
 import urllib.error
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from logwarden.sinks.outbox import Outbox
+from logwarden.sinks.outbox import Outbox, sink_prediction_publish
 from logwarden.sinks.senders import MESSAGE_SCHEMA, FolderSender, HttpSender, Message, RetryDrill, sender_for
 from tests.support import assert_rows, stopping_before
 
@@ -47,6 +48,22 @@ def test_a_stop_before_the_receipt_sends_again_under_the_same_id(spark, output,
     assert Outbox(spark, output).pending().isEmpty()
 
 
+def test_a_site_s_levels_arrive_in_order_after_any_refusals(spark, output, tmp_path):
+    journal = str(tmp_path / "journal")
+
+    def note_arrivals(messages):
+        with open(journal, "a") as file:
+            file.writelines(f"{message.host} {message.body} {message.attempt}\n" for message in messages)
+        return [True] * len(messages)
+
+    outbox = Outbox(spark, output)
+    for cycle, level in enumerate(["low", "high"]):
+        sink_prediction_publish(spark.createDataFrame([(cycle, "web", level)], ["cycle", "site", "level"]), outbox)
+        assert outbox.deliver(RetryDrill(note_arrivals, refusals=2)) == cycle + 1
+    assert outbox.deliver(note_arrivals) == 0
+    assert Path(journal).read_text().splitlines() == ['web {"prediction":"low"} 3', 'web {"prediction":"high"} 1']
+
+
 def test_only_status_200_counts_as_accepted():
     def reply(status):
         return mock.MagicMock(**{"__enter__.return_value.status": status})

@@ -1,18 +1,20 @@
 """Reading and writing raw files. Their contents are made up for the tests."""
 
 import json
+import os
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from logwarden.jobs.shipper import LineShipper
 from logwarden.operators.markets import fetched_quotes
 from logwarden.operators.metric_lines import CPU_CSV, ONLINE_CSV, parse_sample_time
+from logwarden.session import settings
 from logwarden.sinks.files import HISTORY_FORMATS, export_history_json, sink_metric_csv
 from logwarden.sources import files
 from logwarden.sources.archive import SCHEMAS
 from logwarden.storage.catalog import TABLES
-from tests.support import START, assert_rows, at, column, rows, settings, stopping_before
+from tests.support import assert_rows, at, column, stopping_before
 
 
 def test_metric_csv_with_declared_or_inferred_types_and_with_or_without_header(spark, tmp_path):
@@ -49,7 +51,7 @@ def test_exported_samples_read_back_with_host_and_date(spark, tmp_path, layout,
 @pytest.mark.parametrize(
     ("table", "history", "records"),
     [
-        ("request_log", [(2, "web", "second"), (1, "web", "first")], ["first", "second"]),
+        ("request_history", [(2, "web", None, None, None, "new"), (1, "web", None, None, None, "old")], ["old", "new"]),
         ("latencies", [(1, "web", 0.21), (2, "web", None)], [0.21, None]),
         ("online_samples", [("typed", 1, "web", at(60), None, 60)], [{"time": "00:01", "users_online": None}]),
         (
@@ -57,11 +59,6 @@ def test_exported_samples_read_back_with_host_and_date(spark, tmp_path, layout,
             [(1, 1, "web", None, 2.0), (1, 0, "web", at(3), 71.5)],
             [{"time": "2025-01-05 00:00:03", "Cpu_data": 71.5}, {"time": None, "Cpu_data": 2.0}],
         ),
-        (
-            "quarantine",
-            [("new", "xss", None, None, 2, "new"), ("old", None, None, None, 1, "old")],
-            ["old", "new \U0001f489 Type of attack: xss \U0001f489"],
-        ),
     ],
 )
 def test_each_history_exports_in_order(spark, tmp_path, table, history, records):
@@ -85,21 +82,63 @@ def test_each_saved_reply_is_one_snapshot(spark, tmp_path):
     assert_rows(quotes.select("asset_id", "asset_name"), [(1, "One"), (2, None)])
 
 
-def test_the_shipper_follows_growth_half_written_lines_stops_and_rotation(spark, tmp_path, output):
-    path = tmp_path / "raw data" / "cpu [1].txt"
-    path.parent.mkdir()
-    shipper = LineShipper(spark, str(path.parent), output, START.date(), settle_s=3_600)
+def test_a_reply_saved_again_under_one_name_is_a_new_snapshot(spark, tmp_path):
+    positions = set()
+    for second in (0, 60):
+        write_at(tmp_path / "reply.json", "[]", second)
+        positions.update(column(files.scan_market_json(spark, str(tmp_path)), "seq"))
+    assert len(positions) == 2
 
-    path.write_text("1, 10:00:00\n2, 10:00")
-    with stopping_before("shipped_files"):
-        shipper.ship()
-    path.write_text("1, 10:00:00\n2, 10:00:03\n")
+
+def write_at(path, text, second):
+    path.write_text(text)
+    os.utime(path, (0, at(second).timestamp()))
+
+
+@pytest.mark.parametrize(
+    ("text", "last_write", "seconds"),
+    [
+        ("23:59, 6\n00:01, 7\n", 60, [-60, 60]),
+        ("23:58, 6\n23:59, 7\n", 60, [-120, -60]),
+        ("00:02, 6\n00:01, 7\n", 120, [120, 60]),
+        ("00:03, 6\n00:01, 7\n", 120, [180 - 86_400, 60]),
+    ],
+)
+def test_a_file_without_a_date_is_dated_backwards_from_its_last_write(spark, tmp_path, text, last_write, seconds):
+    write_at(tmp_path / "online.txt", text, last_write)
+    dated = parse_sample_time(files.scan_metric_lines(spark, str(tmp_path)), ONLINE_CSV)
+    assert column(dated, "ts") == list(map(at, seconds))
+
+
+@pytest.fixture
+def watched(tmp_path):
+    (tmp_path / "raw dätä").mkdir()
+    return tmp_path / "raw dätä"
+
+
+def test_rotation_to_a_shorter_an_equal_or_a_longer_file_loses_no_line(spark, watched, output):
+    shipper = LineShipper(spark, str(watched), output)
+    successors = {"short [1]": ["head"], "equal": ["head", "new"], "long": ["head", "new", "newer"]}
+    for name in successors:
+        write_at(watched / name, "head\nold\n", 0)
     shipper.ship()
+    for name, lines in successors.items():
+        write_at(watched / name, "\n".join(lines) + "\n", 1)
     shipper.ship()
-    assert shipper.lines.loads() == [0, 1]
-    assert column(shipper.lines.read(), "line") == ["1, 10:00:00", "2, 10:00:03"]
+    expected = [(2, *numbered) for lines in successors.values() for numbered in enumerate(lines, 1)]
+    assert_rows(shipper.shipped().select("generation", "seq", "line"), expected + [(1, 1, "head"), (1, 2, "old")] * 3)
+    assert shipper.shipped().select("file_id").distinct().count() == 6
 
-    path.write_text("3, 11:00")
-    LineShipper(spark, str(path.parent), output, settle_s=0).ship()
-    per_file = shipper.lines.read().groupBy("file_id").agg(F.sort_array(F.collect_list("line"))).drop("file_id")
-    assert sorted(rows(per_file)) == [(["1, 10:00:00", "2, 10:00:03"],), (["3, 11:00"],)]
+
+@pytest.mark.parametrize("stopped_at", ["last_poll", "shipped_lines", "shipped_files"])
+def test_a_line_is_shipped_once_and_whole_after_any_pause_or_stop(spark, watched, output, stopped_at):
+    shipper = LineShipper(spark, str(watched), output)
+    write_at(watched / "online.txt", "10:29, 4\n10:30, 5", 0)
+    with stopping_before(stopped_at):
+        shipper.ship()
+    write_at(watched / "online.txt", "10:29, 4\n10:30, 571\r\n", 86_400)
+    shipper.ship()
+    stored_files = set(Path(output).rglob("*"))
+    shipper.ship()
+    assert column(shipper.shipped(), "line") == ["10:29, 4", "10:30, 571"]
+    assert set(Path(output).rglob("*")) == stored_files

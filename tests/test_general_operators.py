@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from logwarden.operators import ordering
 from logwarden.operators.as_of import as_of_join, recent_as_of_join
 from logwarden.operators.graph import connected_components
-from logwarden.operators.joins import lookup
+from logwarden.operators.joins import lookup, salted_join
 from logwarden.operators.neighbourhood import Neighbourhood
 from logwarden.operators.ranking import latest_row, tail_rows, with_falling_rank
 from logwarden.operators.windows import range_sum, with_range_windows, with_run_bounds
-from tests.support import assert_rows, at, physical_plan, rows, settings
+from logwarden.session import settings
+from tests.support import assert_rows, at, physical_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -143,16 +144,36 @@ def test_as_of_joins(spark, max_age):
     assert_rows(joined.select("key", "second", "value"), [(*probe, latest(*probe)) for probe in probes])
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_joins_like_any_other(spark, how):
+@pytest.fixture
+def facts(spark):
+    """Rows of which a third have one key, and some none."""
     key = F.when(F.col("id") % 3 == 0, 8).when(F.col("id") % 100 != 1, F.col("id"))
-    facts = spark.range(6_000).select("id", key.alias("key"))
-    entries = spark.range(0, 20_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("answer"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+    return spark.range(6_000, numPartitions=8).select("id", key.alias("key"))
+
+
+@pytest.fixture
+def entries(spark):
+    return spark.range(0, 20_000, 2).groupBy((F.col("id") % 9_000).alias("key")).agg(F.min("id").alias("answer"))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_too_large_to_broadcast_splits_the_heavy_key(spark, facts, entries, how):
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 16,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    }
+    with settings(spark, scaled_down):
         joined = lookup(facts, entries, ["key"], how)
-        assert ") Union" in physical_plan(joined)
-        assert physical_plan(joined).count(") SortMergeJoin") == 1
-        assert_rows(joined, rows(facts.join(entries, "key", how)))
+        assert Counter(joined.collect()) == Counter(facts.join(entries, "key", how).collect())
+        assert "skew=true" in physical_plan(joined)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_join_gives_the_rows_of_a_plain_one(facts, entries, how):
+    assert_rows(salted_join(facts, entries, ["key"], "id", how), rows(facts.join(entries, "key", how)))
 
 
 def test_a_small_lookup_does_not_shuffle_the_other_side(spark):

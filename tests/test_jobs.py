@@ -9,11 +9,15 @@ from logwarden.jobs.cpu_monitor import CpuMonitor
 from logwarden.jobs.forecaster import Forecaster
 from logwarden.jobs.metric_loader import MetricLoader, load_metric_lines
 from logwarden.jobs.quarantine import Quarantine
+from logwarden.jobs.request_history import RequestHistory
+from logwarden.jobs.retention import retain_cpu_samples
 from logwarden.operators.metric_lines import CPU_CSV
-from logwarden.plans import detection
+from logwarden.plans import activity, cpu, detection
+from logwarden.sinks.files import HISTORY_FORMATS, export_history_json
 from logwarden.sources.archive import SCHEMAS, load_table
 from logwarden.sources.files import scan_log_text
 from logwarden.storage.catalog import open_table
+from logwarden.storage.tables import Cycle
 from tests.support import assert_rows, at, column, cpu_lines_frame, lines_frame, log_line, rows, stopping_before
 
 DAY = 86_400
@@ -56,30 +60,81 @@ def test_a_late_line_joins_its_day_and_a_malformed_one_is_kept_unchanged(spark,
 
 def test_logged_requests_reach_the_folder_once_although_a_run_stopped(spark, output, tmp_path):
     folder = tmp_path / "text"
-    histories.log_requests(requests_frame(spark, [price_call(1)]), output, str(folder))
+    history = RequestHistory(spark, output, str(folder))
+    history.log(requests_frame(spark, [price_call(1)]))
     earlier_files = {path: path.read_bytes() for path in folder.rglob("part-*")}
     with stopping_before("text"):
-        histories.log_requests(requests_frame(spark, [price_call(2)]), output, str(folder))
-    histories.log_requests(requests_frame(spark, map(price_call, [1, 2, 3])), output, str(folder))
+        history.log(requests_frame(spark, [price_call(2)]))
+    history.log(requests_frame(spark, map(price_call, [1, 2, 3])))
     assert_rows(scan_log_text(spark, str(folder)), [(log_line(ip="::1"),)] * 3)
     assert all(path.read_bytes() == content for path, content in earlier_files.items())
 
 
-def test_cleared_requests_stay_away_and_the_history_goes_on(spark, output):
-    def history_after(*calls):
-        histories.update_request_history(requests_frame(spark, calls), output)
-        return column(stored(spark, output, "request_history"), "request_id", "request_id")
-
-    assert history_after(price_call(1), price_call(2, "b")) == [1, 2]
-    assert history_after((3, "a", "DELETE", "/api/logs")) == [2]
-    histories.clear_request_history(spark, output)
-    assert history_after(price_call(1), price_call(4)) == [4]
+def test_the_logged_history_is_exported_until_it_is_cleared_and_does_not_come_back(spark, output, tmp_path):
+    def exported(name):
+        records = export_history_json(history.table.read(), str(tmp_path / name), HISTORY_FORMATS["request_history"])
+        return column(records, "request_id", "request_id")
+
+    history = RequestHistory(spark, output, str(tmp_path / "text"))
+    calls = [price_call(1), price_call(2, "b")]
+    history.log(requests_frame(spark, calls))
+    assert exported("logged") == [1, 2]
+    history.clear_all()
+    assert exported("cleared") == []
+    assert not list(Path(output, "request_history").rglob("*.parquet"))
+    history.log(requests_frame(spark, [*calls, price_call(3)]))
+    assert exported("shipped again") == [3]
+    assert scan_log_text(spark, history.log_folder).count() == 3
+
+
+def test_only_a_new_clearing_rewrites_files_and_only_those_of_its_bucket(spark, output):
+    def files_after(*calls):
+        history.serve(requests_frame(spark, calls))
+        return set(history.table.read().inputFiles())
+
+    history, clearing = RequestHistory(spark, output), (4, "a", "DELETE", "/api/logs")
+    of_other_host = files_after(price_call(1, "b"))
+    assert files_after(price_call(2), (3, "a", "GET", "/api/logs")) > of_other_host
+    with stopping_before("request_history"):
+        history.clear(requests_frame(spark, [clearing]))
+    assert files_after(price_call(2), (3, "a", "GET", "/api/logs"), (5, "a", "GET", "/api/logs")) == of_other_host
+    assert_rows(history.answers.read().drop("host", "line"), [(3, 1, 2), (5, 0, None)])
+
+
+def test_old_days_are_folded_once_and_untouched_days_stay_as_they_are(spark, output):
+    records = [(1, 60, 10.0), (2, DAY, 1.0), (3, 2 * DAY, 2.0), (4, 3 * DAY, 4.0), (5, 5, 70.0), (6, 9, None)]
+    samples = spark.createDataFrame([(seq, "web", at(s), load) for seq, s, load in records], SCHEMAS["cpu_samples"])
+    retain_cpu_samples(samples.where("seq <= 2"), output)
+    retain_cpu_samples(samples.where("seq <= 4"), output)
+    untouched = {path for path in Path(output, "cpu_retained").rglob("*.parquet") if "01-05" not in path.parent.name}
+    with stopping_before("cpu_retained"):
+        retain_cpu_samples(samples, output)
+    for _ in range(2):
+        retain_cpu_samples(samples, output)
+
+    expected = [("hourly", 1, 2, 1, 40.0), ("hourly", 2, 1, 1, 1.0), ("raw", 3, 1, 1, 2.0), ("raw", 4, 1, 0, 4.0)]
+    everything_on_disk = spark.read.parquet(f"{output}/cpu_retained", recursiveFileLookup=True)
+    assert_rows(everything_on_disk.select("tier", "first_seq", "n_samples", "n_out_of_band", "mean_pct"), expected)
+    assert len(untouched) == 3
+    assert all(path.exists() for path in untouched)
+    assert column(stored(spark, output, "unusable_cpu_samples"), "seq") == [6]
+
+
+def test_a_second_run_appends_no_sample_and_sends_no_alert_again(spark, hostile_archive, output):
+    def run():
+        cpu.alert_delivery(spark, hostile_archive, output)
+        n_messages = spark.read.text(f"{output}/received").count()
+        return n_messages, activity.online_history_append(spark, hostile_archive, output).count()
+
+    first = run()
+    assert all(first)
+    assert run() == first
 
 
 def test_incremental_load_survives_a_stop_and_writes_nothing_when_idle(spark, output):
     samples = spark.createDataFrame([(seq, "web", at(-seq), 9.0) for seq in range(6)], SCHEMAS["cpu_samples"])
     histories.load_new_cpu_samples(samples.where("seq < 2"), output)
-    with stopping_before("cpu_samples_position"):
+    with stopping_before("cpu_samples"):
         histories.load_new_cpu_samples(samples.where("seq < 4"), output)
     histories.load_new_cpu_samples(samples, output)
     files = set(Path(output).rglob("*"))
@@ -144,10 +199,10 @@ def test_metric_lines_load_once_and_may_have_their_type_inferred(spark, output):
 def test_the_monitor_sends_each_alert_once_and_nothing_for_a_quiet_poll(spark, output):
     first = cpu_lines_frame(spark, ["90, 10:00:00"])
     with stopping_before("outbox"):
-        CpuMonitor(spark, output).poll(first, 0)
+        CpuMonitor(spark, output).poll(first)
     monitor = CpuMonitor(spark, output)
-    monitor.poll(first, 0)
-    monitor.poll(cpu_lines_frame(spark, ["90.0, 10:00:00", "10, 10:00:03"], first_seq=1), 1)
+    monitor.poll(first)
+    monitor.poll(cpu_lines_frame(spark, ["90.0, 10:00:00", "10, 10:00:03"], first_seq=1))
     [(body,)] = rows(monitor.outbox.pending().select("body"))
     assert body.startswith('[{"time":"2025-01-05 10:00:00","Cpu_data":90.0,')
 
@@ -157,7 +212,7 @@ def test_a_forecast_cycle_is_published_once_and_only_for_sites_with_a_forecast(s
     samples = spark.createDataFrame(records, SCHEMAS["online_samples"])
     forecaster = Forecaster(spark, output, test=0)
     with stopping_before("outbox"):
-        forecaster.refresh_from_samples(samples, 0)
-    forecaster.refresh_from_samples(samples, 0)
+        forecaster.refresh_from_samples(samples, Cycle("test", 0))
+    forecaster.refresh_from_samples(samples, Cycle("test", 0))
     assert_rows(forecaster.predictions.read().select("cycle", "site", "n_usable", "level"), [(0, "busy", 4, "high")])
     assert_rows(forecaster.outbox.pending().select("host", "body"), [("busy", '{"prediction":"high"}')])

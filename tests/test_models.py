@@ -20,8 +20,9 @@ from logwarden.models.quantile_line import fit_quantile_lines
 from logwarden.models.regression import assemble_features, linear_regression_fit, linear_regression_predict
 from logwarden.models.splits import split_exact, split_random
 from logwarden.models.trend_forecast import trend_features
+from logwarden.session import settings
 from logwarden.sources.archive import SCHEMAS, load_examples
-from tests.support import assert_rows, at, column, rows, settings
+from tests.support import assert_rows, at, column, rows
 
 
 def corpus(spark, examples):

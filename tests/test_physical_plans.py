@@ -1,10 +1,17 @@
 """Properties of the physical plans that decide the cost at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from logwarden.models.naive_bayes import naive_bayes_fit
 from logwarden.plans import activity, cpu, detection, markets, requests, traffic
+from logwarden.session import settings
+from logwarden.sources.archive import load_examples, load_table
+from logwarden.sources.files import stream_text_dir
+from logwarden.sources.replay import restore_log_files
+from logwarden.streaming.security import stream_attack_detection
 from tests.support import physical_plan
 
 
@@ -39,17 +46,49 @@ def test_repeated_readings_are_merged_before_they_meet_the_sent_alerts(spark, sm
     assert "HashAggregate" not in plan[plan.index(join) :]
 
 
-@pytest.mark.parametrize(
-    "report",
-    [
-        markets.top_markets,
-        detection.payload_decode,
-        detection.payload_term_counts,
-        activity.activity_window_means_pooled,
-    ],
-    ids=lambda report: report.__name__,
-)
+@pytest.mark.parametrize("report", [markets.top_markets, detection.payload_decode], ids=lambda report: report.__name__)
 def test_the_large_input_is_neither_shuffled_nor_passed_to_python(spark, small_archive, report):
     plan = nodes(report(spark, small_archive))
     assert "Exchange" not in plan
     assert not [node for node in plan if re.search("Python|Pandas|Cartesian|NestedLoop", node)]
+
+
+def test_one_pooled_series_is_never_gathered_in_a_single_partition(spark, small_archive):
+    plan = physical_plan(activity.activity_window_means_pooled(spark, small_archive))
+    assert "Window" in plan
+    assert "SinglePartition" not in plan
+
+
+@pytest.fixture(params=["10m", -1], ids=["with broadcasts", "without"])
+def any_broadcast_threshold(spark, request):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
+@pytest.mark.usefixtures("any_broadcast_threshold")
+def test_all_jobs_of_a_screening_together_read_the_log_once(spark, hostile_archive):
+    n_read, scan = spark.sparkContext.accumulator(0), detection.scan_log_text
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def counting_scan(*args, **options):
+        lines = scan(*args, **options)
+        return lines.mapInArrow(counted, lines.schema)
+
+    with mock.patch.object(detection, "scan_log_text", counting_scan):
+        assert detection.attack_detection(spark, hostile_archive).collect()
+    assert n_read.value == load_table(spark, hostile_archive, "access_log").count()
+
+
+@pytest.mark.usefixtures("any_broadcast_threshold")
+def test_a_detector_cycle_reads_its_lines_once(spark, hostile_archive, output):
+    log = load_table(spark, hostile_archive, "access_log")
+    naive_bayes_fit(load_examples(spark, hostile_archive), f"{output}/model")
+    lines = stream_text_dir(spark, restore_log_files(log.repartition(2)), with_origin=True)
+    query = stream_attack_detection(lines, f"{output}/model", output, every=None)
+    query.awaitTermination()
+    # Spark counts a cycle's input anew for every scan of it.
+    assert sum(cycle.numInputRows for cycle in query.recentProgress) == log.count()

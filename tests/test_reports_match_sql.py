@@ -15,6 +15,8 @@ from logwarden.plans import (
     detection_sql,
     forecast,
     forecast_sql,
+    growing_files,
+    growing_files_sql,
     markets,
     markets_sql,
     operations,
@@ -26,8 +28,9 @@ from logwarden.plans import (
     traffic,
     traffic_sql,
 )
+from logwarden.session import settings
 from tests.hostile_archive import write_archive
-from tests.support import assert_matches_sql, log_line, settings
+from tests.support import assert_matches_sql, log_line
 
 SQL_OF = {
     traffic.popular_symbol: traffic_sql.POPULAR_SYMBOL,
@@ -112,6 +115,12 @@ SQL_OF = {
     operations.host_health_panel: operations_sql.HEALTH_PANEL,
     operations.latest_readings: operations_sql.LATEST_READINGS,
     operations.sample_gaps: operations_sql.SAMPLE_GAPS,
+    requests.request_history_service: requests_sql.LISTING_ANSWERS,
+    markets.market_price_bars: markets_sql.HOURLY_PRICE_BARS,
+    detection.suspect_list_export: detection_sql.SUSPECT_LISTS,
+    cpu.cpu_history_retention: cpu_sql.RETAINED_HISTORY,
+    growing_files.growing_file_shipping: growing_files_sql.SHIPPED_LINES,
+    growing_files.metric_file_monitor: growing_files_sql.DATED_FILE_SAMPLES,
     operations.metric_csv_export: operations_sql.METRIC_CSV_LINES,
     operations.raw_line_quality: operations_sql.LINE_QUALITY,
 }
@@ -150,6 +159,8 @@ def test_report_matches_its_sql(comparisons, report, data):
     detection.attack_detection,
     suspects.attack_campaigns,
     cpu.cpu_incremental_load,
+    cpu.cpu_history_retention,
+    growing_files.metric_file_monitor,
     forecast.activity_forecast,
 )
 def test_report_copes_with_empty_tables(spark, empty_archive, report):
@@ -167,7 +178,8 @@ def test_report_copes_with_a_corpus_of_one_attack(spark, tmp_path, report):
     suspects.stream_suspect_bursts,
     suspects.stream_suspect_cpu_matches,
     forecast.stream_forecast_refresh,
-    requests.request_history_clear,
+    requests.request_history_service,
+    cpu.cpu_history_retention,
 )
 def test_backfill_does_not_depend_on_its_portions(spark, hostile_archive, report):
     assert_matches_sql(report(spark, hostile_archive, portions=5), hostile_archive, SQL_OF[report])

@@ -19,21 +19,25 @@ def received_bodies(folder):
     return [json.loads(json.loads(line)["body"]) for path in folder.iterdir() for line in path.read_text().splitlines()]
 
 
-def test_all_six_jobs_side_by_side_give_the_results_of_their_sql(spark, hostile_archive):
-    def count(sql):
-        return len(sql_rows(hostile_archive, sql))
-
-    n_suspects = count(f"SELECT * FROM ({detection_sql.LABELLED_REQUESTS}) WHERE notice IS NOT NULL")
-    expected = {
-        "live_counts": count(traffic_sql.VERBATIM_SYMBOL_COUNTS),
-        "popularity": 1,
-        "cpu_alerts": count(cpu_sql.FILE_ALERTS),
-        "forecast": count(f"SELECT * FROM ({forecast_sql.FILE_FORECASTS}) WHERE level IS NOT NULL"),
-        "detection": n_suspects,
-        "tracking": n_suspects + count("SELECT * FROM suspect_log"),
-    }
-    assert_rows(operations.monitoring_service_run(spark, hostile_archive).select("job", "n_rows"), expected.items())
+def test_all_six_jobs_keep_their_timers_are_restarted_and_give_the_rows_of_their_sql(spark, hostile_archive, output):
+    status = {row.job: row for row in operations.monitoring_service_run(spark, hostile_archive, output).collect()}
     assert not spark.streams.active
+    assert len({row.interval_s for row in status.values()}) == 4
+    assert {job for job, row in status.items() if row.n_starts > 1} == {"live_counts", "cpu_alerts"}
+
+    table = {job: open_table(spark, f"{output}/{job}", row.result_table) for job, row in status.items()}
+    suspects = f"(SELECT decoded, attack_type FROM ({detection_sql.LABELLED_REQUESTS}) WHERE notice IS NOT NULL)"
+    levels = f"SELECT site, ts, prediction, level FROM ({forecast_sql.FILE_FORECASTS}) WHERE level IS NOT NULL"
+    tracked = f"SELECT decoded FROM {suspects} UNION ALL SELECT line FROM suspect_log"
+    for result, sql in [
+        (table["live_counts"].read(), traffic_sql.VERBATIM_SYMBOL_COUNTS),
+        (table["popularity"].read_last_load(), traffic_sql.POPULAR_SYMBOL),
+        (table["cpu_alerts"].read().drop("second"), cpu_sql.FILE_ALERTS),
+        (table["forecast"].read_last_load().select("site", "ts", "prediction", "level"), levels),
+        (table["detection"].read().select("decoded", "attack_type"), suspects),
+        (table["tracking"].read().select("line"), tracked),
+    ]:
+        assert_rows(result, sql_rows(hostile_archive, sql))
 
 
 def test_stopped_jobs_are_restarted_and_go_on_following_a_growing_file(spark, tmp_path, output):

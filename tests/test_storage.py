@@ -1,17 +1,19 @@
 """Tables, scratch space and concurrent actions."""
 
 import os
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
 from logwarden.concurrency import run_together
 from logwarden.jobs.appending import append_unseen
+from logwarden.storage import tables
 from logwarden.storage.catalog import TABLES, open_table
-from logwarden.storage.folders import Folder
+from logwarden.storage.folders import Folder, OwnFolder
 from logwarden.storage.scratch import materialize, scratch_folder, scratch_scope, shared_root
-from logwarden.storage.tables import KeyedTable, Table
-from tests.support import assert_rows, stopping_before
+from logwarden.storage.tables import Cycle, KeyedTable, Table
+from tests.support import Stopped, assert_rows, stopping_before
 
 SCHEMA = "key bigint, value string"
 
@@ -30,17 +32,67 @@ def test_every_catalog_table_reads_as_empty_before_its_first_load(spark, output)
     assert all(open_table(spark, output, name).read().isEmpty() for name in TABLES)
 
 
-def test_a_numbered_load_is_stored_only_once(table, frame):
-    table.append(frame((1, "first")), load=0)
-    assert_rows(table.append(frame((2, "again")), load=0), [(1, "first")])
-    table.append(frame((1, "first")))
-    assert_rows(table.read(), [(1, "first")] * 2)
-
-
-def test_an_appended_table_is_plain_parquet(spark, table, frame):
-    table.append(frame((1, "a")))
-    table.append(frame((2, "b")))
-    assert_rows(spark.read.parquet(table.folder.path).select("key", "load"), [(1, 0), (2, 1)])
+@pytest.fixture
+def eager_upkeep():
+    """Merge and expire after a few loads instead of some dozens."""
+    with mock.patch.multiple(tables, MAX_SMALL_PARTS=3, GRACE_LOADS=1):
+        yield
+
+
+def test_only_the_same_cycle_of_the_same_writer_is_passed_over(table, frame):
+    table.append(frame((0, "backfill")))
+    table.append(frame((1, "first")), Cycle("stream", 0))
+    table.append(frame((2, "other")), Cycle("new stream", 0))
+    assert_rows(table.append(frame((3, "again")), Cycle("stream", 0)), [(1, "first")])
+    assert_rows(table.read(), [(0, "backfill"), (1, "first"), (2, "other")])
+
+
+@pytest.mark.usefixtures("eager_upkeep")
+def test_the_number_of_folders_does_not_grow_with_the_loads(spark, table):
+    table.append(spark.range(5_000).selectExpr("-1 - id AS key", "uuid() AS value"))
+    large_files = set(table.read().inputFiles())
+    for key in range(20):
+        table.append(spark.range(key, key + 1, numPartitions=1).toDF("key"))
+        assert len(table.folder.names()) <= 7
+    assert large_files < set(table.read().inputFiles())
+    assert_rows(table.read_numbered(1), [(key, None, key + 1) for key in range(20)])
+
+
+@pytest.mark.usefixtures("eager_upkeep")
+@pytest.mark.parametrize("step", ["move_to", "remove"])
+def test_a_merge_that_is_stopped_half_way_loses_nothing(table, frame, step):
+    n_stops = 0
+    for key in range(7):
+        try:
+            with mock.patch.object(Folder if step == "move_to" else OwnFolder, step, side_effect=Stopped):
+                table.append(frame((key, "kept")), Cycle("test", key))
+        except Stopped:
+            n_stops += 1
+        table.append(frame((key, "kept")), Cycle("test", key))
+        assert_rows(table.read(), [(stored, "kept") for stored in range(key + 1)])
+    assert n_stops
+
+
+def test_superseded_parts_are_removed_only_by_the_run_that_made_them(table, frame):
+    with mock.patch.dict(tables._own_folders):
+        table.replace(frame((1, "of an earlier run")))
+    table.replace(frame((2, "superseded")))
+    table.replace(frame((3, "current")))
+    table.expire()
+    assert sorted(table.folder.names()) == ["load=0", "load=2"]
+    assert table.superseded() == [(table.folder / "load=0").path]
+
+
+def test_a_late_row_opens_only_its_own_day(spark, output):
+    def alerts_of(*days):
+        return spark.createDataFrame([("web", 86_400 * day) for day in days], ["host", "second"])
+
+    alerts = open_table(spark, output, "cpu_alerts")
+    alerts.append(alerts_of(0, 1, 2))
+    [day_between] = Path(output).rglob("part=1970-01-02")
+    for path in day_between.glob("*.parquet"):
+        path.write_text("made unreadable for the test")
+    assert_rows(append_unseen(alerts, alerts_of(0, 2, 3), ["second"], "second").select("second"), [(3 * 86_400,)])
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.replace])
@@ -66,13 +118,14 @@ def test_unseen_rows_are_found_with_and_without_a_clustering_value(table, frame)
     assert_rows(added, [(2, "d")])
 
 
-@pytest.mark.parametrize("max_loads", [2, 64])
-def test_upserts_and_deletions_give_the_same_rows_with_or_without_compaction(spark, output, frame, max_loads):
-    table = KeyedTable(Folder(spark, output), SCHEMA, ["key"], max_loads)
+@pytest.mark.parametrize("max_parts", [2, 64])
+def test_upserts_and_deletions_give_the_same_rows_with_or_without_merging(spark, output, frame, max_parts, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_PARTS", max_parts)
+    table = KeyedTable(Folder(spark, output), SCHEMA, ["key"])
     table.upsert(frame((1, "a"), (2, "b"), (3, "c")))
     table.upsert(frame((1, "A")), deleted=frame((2, None)))
-    table.upsert(frame((4, "d")), deleted=frame((3, None)))
-    table.upsert(frame((4, "repeated load")), load=2)
+    table.upsert(frame((4, "d")), Cycle("test", 0), deleted=frame((3, None)))
+    table.upsert(frame((4, "repeated cycle")), Cycle("test", 0))
     table.upsert(frame((2, "back")))
     assert_rows(table.read(), [(1, "A"), (2, "back"), (4, "d")])
 

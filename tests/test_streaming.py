@@ -1,19 +1,23 @@
 """Live jobs under restarts and late rows. All lines and payloads are made up for the tests."""
 
 import json
+import shutil
 import uuid
 from pathlib import Path
 
 import pytest
 
 from logwarden.jobs.cpu_monitor import CpuMonitor
-from logwarden.models.naive_bayes import NaiveBayesModel
+from logwarden.jobs.forecaster import Forecaster
+from logwarden.jobs.histories import append_online_samples
+from logwarden.models.naive_bayes import NaiveBayesModel, naive_bayes_fit
+from logwarden.sinks.files import HISTORY_FORMATS, export_history_json
 from logwarden.sources.archive import SCHEMAS
 from logwarden.sources.files import stream_parquet_dir, stream_text_dir
 from logwarden.storage.catalog import open_table
 from logwarden.streaming import incidents, metrics, security, traffic
 from logwarden.streaming.runner import sink_console
-from tests.support import START, assert_rows, at, log_line, stopping_before
+from tests.support import START, assert_rows, at, column, cpu_lines_frame, log_line, stopping_before
 
 
 class Inbox:
@@ -112,6 +116,55 @@ def test_lines_present_at_the_first_start_can_be_skipped_yet_date_later_ones(spa
     assert_rows(monitor.alerts(), [("web", at(86_460), 91.0)])
 
 
+def copy_without_checkpoints(output):
+    return shutil.copytree(output, f"{output}-copy", ignore=shutil.ignore_patterns("checkpoints"))
+
+
+def test_no_alert_is_lost_or_repeated_after_a_backfill_or_a_lost_checkpoint(spark, inbox, output):
+    lines = inbox("cpu_csv_lines")
+    CpuMonitor(spark, output).loader.load(cpu_lines_frame(spark, ["90, 10:00"]))
+    lines.add((1, 1, "web", START.date(), "91, 10:01"))
+    metrics.stream_cpu_monitor(lines.stream(), CpuMonitor(spark, output), None).awaitTermination()
+    monitor = CpuMonitor(spark, copy_without_checkpoints(output))
+    lines.add((2, 1, "web", START.date(), "92, 10:02"))
+    metrics.stream_cpu_monitor(lines.stream(), monitor, None).awaitTermination()
+    assert column(monitor.alerts(), "cpu_pct", "ts") == column(monitor.loader.history.read(), "cpu_pct") == [90, 91, 92]
+    assert sum(body.count("alert_id") for body in column(monitor.outbox.pending(), "body", "body")) == 3
+
+
+def test_the_forecast_covers_backfilled_and_streamed_samples_once(spark, inbox, output):
+    samples = inbox("online_samples")
+    records = [(minute, "web", at(60 * minute), 40) for minute in range(6)]
+    append_online_samples(spark.createDataFrame(records[:3], samples.schema), output, "typed")
+    samples.add(*records[2:])
+    forecaster = Forecaster(spark, output, test=0)
+    metrics.stream_forecast_refresh(samples.stream(), forecaster, None).awaitTermination()
+    assert_rows(forecaster.latest().select("n_usable", "level"), [(5, "high")])
+
+
+def test_a_job_that_would_count_twice_refuses_old_tables_without_their_checkpoint(inbox, output):
+    log = inbox("access_log")
+    log.add((1, "web", log_line()))
+    traffic.stream_symbol_counts(log.stream(), output, None).awaitTermination()
+    with pytest.raises(RuntimeError, match="not its checkpoint"):
+        traffic.stream_symbol_counts(log.stream(), copy_without_checkpoints(output), None)
+
+
+def test_a_late_suspect_is_exported_under_its_host_where_it_arrived(spark, tmp_path, output):
+    corpus = spark.createDataFrame([(1, "alert", "xss"), (2, "eth", "normal_request")], SCHEMAS["payload_corpus"])
+    naive_bayes_fit(corpus, str(tmp_path / "model"))
+    (folder := tmp_path / "log" / "host=web-1").mkdir(parents=True)
+    suspects = [log_line("alert", second) for second in (500, 100, 900, -90_000)]
+    for name, lines in {"z.txt": suspects[:3], "a.txt": [suspects[3], log_line("eth"), suspects[0]]}.items():
+        (folder / name).write_text("\n".join(lines))
+        arriving = stream_text_dir(spark, str(folder.parent), with_origin=True)
+        security.stream_attack_detection(arriving, str(tmp_path / "model"), output, None).awaitTermination()
+    quarantine = open_table(spark, output, "quarantine").read_numbered()
+    exported = export_history_json(quarantine, str(tmp_path / "json"), HISTORY_FORMATS["quarantine"])
+    notices = [f"{line} \U0001f489 Type of attack: xss \U0001f489" for line in suspects]
+    assert_rows(exported.select("host", "position", "record"), [("web-1", *row) for row in enumerate(notices, 1)])
+
+
 def test_a_late_line_unites_two_bursts(spark, inbox, output):
     log = inbox("suspect_log")
     log.add((1, "a", log_line(second=0)), (2, "b", log_line(second=600)), (3, "a", log_line(second=901)))
@@ -152,14 +205,14 @@ def test_a_restart_counts_no_example_twice(spark, inbox, output):
 def test_the_tracker_takes_one_file_per_cycle_and_prints_every_row(spark, tmp_path, output, capsys):
     folder = tmp_path / "quarantine"
     folder.mkdir()
-    lines = [log_line(f"\x1b[2J {number}") for number in range(30)]
+    lines = [log_line(f"\x1b[2J {number}") for number in range(5_000)]
     (folder / "first.txt").write_text("\n".join(lines))
     (folder / "second.txt").write_text("cut\n")
     security.stream_suspect_fields(stream_text_dir(spark, str(folder)), output, None).awaitTermination()
     printed = capsys.readouterr().out
     assert sorted(json.loads(row)["line"] for row in printed.split("suspect ")[1:]) == sorted([*lines, "cut"])
     assert "\x1b" not in printed
-    assert open_table(spark, output, "tracked_suspects").loads() == [0, 1]
+    assert open_table(spark, output, "tracked_suspects").next_load() == 2
 
 
 def test_any_stream_can_be_shown_on_the_console(inbox, output, capsys):
