@@ -211,11 +211,11 @@ def _score_inputs(evidence: Column) -> list[Column]:
     return [F.lit(1.0), F.log1p(mass), F.log1p(100 * mass / F.greatest(evidence["n_words"], F.lit(1)))]
 
 
-def _calibrate(examples: DataFrame, tagger: SpanTagger, toxic_share: float) -> tuple[float, ...]:
+def _calibrate(examples: DataFrame, tagger: SpanTagger, toxic_share: float, max_rows: int) -> tuple[float, ...]:
     """Logistic weights for the score inputs, with the two classes weighted back to their real shares."""
     inputs = annotate(examples, tagger.evidence(examples), lambda found: {"inputs": F.array(*_score_inputs(found))})
     # One clean example without evidence makes a model that saw nothing call everything clean.
-    rows = sorted([*inputs.select("is_toxic", "inputs").collect(), (False, [1.0, 0.0, 0.0])])
+    rows = sorted([*inputs.select("is_toxic", "inputs").take(max_rows), (False, [1.0, 0.0, 0.0])])
     is_toxic, x = map(np.array, zip(*rows, strict=True))
     importance = np.where(is_toxic, toxic_share, 1 - toxic_share) * len(rows) / np.bincount(is_toxic)[1 * is_toxic]
 
@@ -248,7 +248,7 @@ def fit_toxicity_model(
     with scratch_scope(docs.sparkSession):
         examples = _labelled_examples(docs, known, max_documents)
         tagger = fit_span_tagger(_tagged_passages(examples, _toxic_cues(examples, max_cues)), max_passages)
-        return ToxicityModel(tagger, _calibrate(examples.limit(max_documents), tagger, n_toxic / (n_known + 1)))
+        return ToxicityModel(tagger, _calibrate(examples, tagger, n_toxic / (n_known + 1), max_documents))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,6 +1,8 @@
 """Licence notices in their usual wordings. The holders and the surrounding texts are made up for the tests."""
 
+from logwarden.llm.__main__ import main
 from logwarden.llm.licenses import RULES, SENTENCES, Rule, scan_licenses
+from logwarden.llm.reports import read_corpus_table
 from tests.llm.support import documents
 from tests.support import assert_rows, physical_plan
 
@@ -59,3 +61,8 @@ def test_own_sentences_and_rules_can_be_given(spark):
     sentences, rules = {"Keep": "keep this notice", "Tea": "buy me tea"}, [Rule("Tea", "permissive", ("Keep", "Tea"))]
     scanned = scan_licenses(documents(spark, ["Keep this notice. Buy me tea."]), sentences, rules, ["notice", "tea"])
     assert_rows(scanned.select("sentence_ids", "licenses"), [(["Keep", "Tea"], ["Tea"])])
+
+
+def test_the_command_line_saves_a_row_for_every_document(spark, small_archive, output):
+    main(["licenses", small_archive, output])
+    assert spark.read.parquet(output).count() == read_corpus_table(spark, small_archive).count()

@@ -16,7 +16,7 @@ TOXIC, COPY, SHARES_A_LINE, REWRAPPED, LEAK = range(N_LABELLED, N_LABELLED + 5)
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
-    rng, folder = random.Random(1), tmp_path_factory.mktemp("corpus")
+    rng, folder = random.Random("corpus"), tmp_path_factory.mktemp("corpus")
     item = prose(rng, 15)
 
     def text(is_toxic=False):
