@@ -1,92 +1,16 @@
-"""Removing lines that repeat an earlier line of the corpus up to a few edits.
+"""Removing lines that repeat an earlier line of the corpus up to a few edits, found by ``edit_join``."""
 
-Close lines are found by a segment-partition join (Li, Deng, Wang and Feng, "Pass-Join", 2011). A line
-that is cut into ``max_edits + 1`` segments keeps one of them intact under that many edits. So each
-line's segments are indexed under its length and their number, and each line probes the indexes of its
-own and the next shorter lengths with the few substrings at which an intact segment can lie. Only
-hashes are shuffled for that; texts are fetched for the lines that meet, and verified.
-"""
-
-from collections.abc import Iterable, Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm.documents import join_findings, numbered_lines, without_lines
-from logwarden.llm.edit_distance import MAX_EDITS, CodePoints
-from logwarden.llm.postings import PairTest, deal_into_tiles, earliest_linked, link_tiles
-from logwarden.llm.spans import SpanHasher
-from logwarden.llm.tasks import prepare, stored, text_slices
+from logwarden.llm.edit_join import link_lines
+from logwarden.llm.postings import earliest_linked
+from logwarden.llm.tasks import stored
 from logwarden.operators.joins import salted_join
 from logwarden.storage.scratch import materialize
 
 
-def _substring_places(max_edits: int) -> list[tuple[int, int, int]]:
-    """Each (shortfall, segment, shift) at which a line must look for a segment of a line that much shorter.
-
-    Some intact segment has no more edits before it than segments, and no more after it than segments.
-    That bounds its shift from both ends.
-    """
-    return [
-        (shortfall, segment, shift)
-        for shortfall in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shortfall - shift) <= max_edits - segment
-    ]
-
-
-def _substring_keys(lines: DataFrame, places: Sequence[tuple[int, int, int]], n_segments: int) -> DataFrame:
-    """For each line's ``node`` and place, a ``key`` of the substring, the indexed length and the segment number."""
-    shortfall, segment, shift = np.array(places, np.int64).reshape(-1, 3).T
-
-    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["line"])):
-            strings = CodePoints(rows["line"])
-            length, origin = strings.lengths[:, None] - shortfall, strings.starts[:, None] + shift
-            starts, ends = origin + length * segment // n_segments, origin + length * (segment + 1) // n_segments
-            hashes = SpanHasher(strings.codes)(starts, ends, seed=length * n_segments + segment)
-            nodes = np.repeat(rows["node"].to_numpy(), len(places))
-            yield pa.record_batch({"key": hashes.ravel().view(np.int64), "node": nodes})
-
-    return lines.select("node", "line").mapInArrow(keys, "key long, node long")
-
-
-def link_lines(lines: DataFrame, max_edits: int = 3, block_size: int = 512) -> DataFrame:
-    """Edges that connect stored, distinct lines (``node``, ``line``) as all pairs within ``max_edits`` would."""
-    if not 0 <= max_edits <= MAX_EDITS:
-        raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
-    prepare(lines.sparkSession)
-    n_segments = max_edits + 1
-    own_places = [(0, segment, 0) for segment in range(n_segments)]
-    other_places = [place for place in _substring_places(max_edits) if place not in own_places]
-
-    segments = materialize(_substring_keys(lines, own_places, n_segments))
-    index = materialize(segments.groupBy("key").agg((F.count("*") > 1).alias("is_shared")))
-    probes = _substring_keys(lines, other_places, n_segments)
-    hits = materialize(probes.join(index.hint("shuffle_hash"), "key", "left_semi"))
-    wanted = materialize(index.where("is_shared").select("key").union(hits.select("key")).distinct())
-    met = segments.join(wanted.hint("shuffle_hash"), "key", "left_semi").withColumn("is_indexed", F.lit(True))
-    postings = materialize(met.unionByName(hits.withColumn("is_indexed", F.lit(False))))
-
-    def verifier(rows: pa.RecordBatch) -> PairTest:
-        strings = CodePoints(rows["line"])
-        parities, is_indexed = strings.bigram_parities(), rows["is_indexed"].to_numpy(zero_copy_only=False)
-
-        def is_link(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            may_be_close = np.bitwise_count(parities[left] ^ parities[right]) <= 4 * max_edits
-            retained = may_be_close & (is_indexed[left] | is_indexed[right])
-            retained[retained] = strings.within_edits(left[retained], right[retained], max_edits)
-            return retained
-
-        return is_link
-
-    tiles = deal_into_tiles(postings, block_size).hint("shuffle_hash")
-    return link_tiles(lines.select("node", "line").join(tiles, "node"), verifier)
-
-
 @stored
 def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Each ``document`` that has lines to remove, with the list of these ``repeats``."""

@@ -1,13 +1,15 @@
 """The edit join removes the lines that a full distance table over every pair would."""
 
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from logwarden.llm.edit_distance import CodePoints
-from logwarden.llm.line_dedup import link_lines, remove_repeated_lines
+from logwarden.llm.edit_join import candidate_postings, link_lines
+from logwarden.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import DOCUMENTS, classes_by_all_pairs, documents, prose
 from tests.support import assert_rows, rows
 
@@ -80,6 +82,21 @@ def test_a_segment_that_all_lines_share_is_tiled_without_losing_a_link(spark):
     assert 1 < len(set(found.values())) < len(lines)
 
 
+def test_lines_of_one_template_are_told_apart_and_close_ones_still_meet(spark):
+    rng = random.Random(7)
+    originals = [f"this order was placed in our shop and has the number {rng.getrandbits(64):x}" for _ in range(2_000)]
+    variants = [edited(rng, line[:50], n) + edited(rng, line[50:], 3 - n) for line in originals for n in (0, 1)]
+    lines = originals + variants
+    frame = spark.createDataFrame(enumerate(lines), "node long, line string")
+    postings = rows(candidate_postings(frame, max_edits=3, crowd_size=64).select("key", "node"))
+    keys_of = defaultdict(set)
+    for key, node in postings:
+        keys_of[node].add(key)
+    assert all(keys_of[number // 2] & keys_of[len(originals) + number] for number in range(2 * len(originals)))
+    n_pairs = sum(size * (size - 1) // 2 for size in Counter(key for key, *_ in postings).values())
+    assert n_pairs < 30 * len(lines)
+
+
 def test_long_lines_repeated_rows_and_missing_ids(spark):
     long_line, line = prose(random.Random(5), 3_000), prose(random.Random(6), 10)
     near, far = f"X{long_line[1:9_000]}{long_line[9_001:]}X", f"YY{long_line[2:]}YY"
