@@ -28,7 +28,8 @@ def test_all_six_jobs_keep_their_timers_are_restarted_and_give_the_rows_of_their
     table = {job: open_table(spark, f"{output}/{job}", row.result_table) for job, row in status.items()}
     suspects = f"(SELECT decoded, attack_type FROM ({detection_sql.LABELLED_REQUESTS}) WHERE notice IS NOT NULL)"
     levels = f"SELECT site, ts, prediction, level FROM ({forecast_sql.FILE_FORECASTS}) WHERE level IS NOT NULL"
-    tracked = f"SELECT decoded FROM {suspects} UNION ALL SELECT line FROM suspect_log"
+    on_one_line = "replace(replace(decoded, chr(13), '%0D'), chr(10), '%0A')"
+    tracked = f"SELECT {on_one_line} FROM {suspects} UNION ALL SELECT line FROM suspect_log"
     for result, sql in [
         (table["live_counts"].read(), traffic_sql.VERBATIM_SYMBOL_COUNTS),
         (table["popularity"].read_last_load(), traffic_sql.POPULAR_SYMBOL),
