@@ -190,11 +190,14 @@ def _toxic_cues(examples: DataFrame, max_cues: int) -> list[str]:
 
 @stored
 def _tagged_passages(examples: DataFrame, cues: list[str]) -> DataFrame:
-    words = F.col("words")
-    begins = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(_PASSAGE_WORDS))
-    passages = F.explode(F.transform(begins, lambda begin: F.slice(words, begin, _PASSAGE_WORDS))).alias("words")
-    tags = F.transform(words, lambda word: F.col("is_toxic") & _is_cue(word, cues))
-    return examples.select("is_toxic", passages).select("words", tags.alias("tags"))
+    # Cut as text, because each slice of an array would copy the whole of a long document.
+    pattern = rf"\S+(?: \S+){{0,{_PASSAGE_WORDS - 1}}}"
+    passages = F.explode(F.regexp_extract_all(F.array_join("words", " "), F.lit(pattern), 0)).alias("passage")
+    return (
+        examples.select("is_toxic", passages)
+        .withColumn("words", F.split("passage", " "))
+        .select("words", F.transform("words", lambda word: F.col("is_toxic") & _is_cue(word, cues)).alias("tags"))
+    )
 
 
 @stored
