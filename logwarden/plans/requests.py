@@ -3,6 +3,7 @@
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwarden.jobs.histories import record_latencies
 from logwarden.jobs.request_history import RequestHistory
@@ -81,6 +82,8 @@ def stream_response_time_stats(
 ) -> DataFrame:
     """Backfill the live request counts and response times of each host and path."""
     output = output_or_scratch(spark, output)
-    records = Replay(load_table(spark, archive, "api_requests"), portions, order="request_id")
+    # The archive does not say when a record was shipped again, so its copies may fall into any portions.
+    arrival = F.hash("_metadata.file_name", "_metadata.row_index")
+    records = Replay(load_table(spark, archive, "api_requests").withColumn("seq", arrival), portions)
     backfill(lambda requests: stream_response_times(requests, output, every=None), records)
     return open_table(spark, output, "response_times").read()

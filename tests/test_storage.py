@@ -58,6 +58,17 @@ def test_the_number_of_folders_does_not_grow_with_the_loads(spark, table):
     assert_rows(table.read_numbered(1), [(key, None, key + 1) for key in range(20)])
 
 
+def test_a_day_of_loads_keeps_few_parts_and_rewrites_each_row_only_a_few_times(table):
+    parts, n_rewritten, n_loads = [], 0, 17_280
+    for load in range(n_loads):
+        merged = table._due_for_merging(parts)
+        carried = sum(part.n_bytes for part in merged)
+        parts = [*(part for part in parts if part not in merged), tables._Part(load, "", 1 + carried)]
+        n_rewritten += carried
+        assert len(parts) <= tables.MAX_SMALL_PARTS
+    assert n_rewritten <= 10 * n_loads
+
+
 @pytest.mark.usefixtures("eager_upkeep")
 @pytest.mark.parametrize("step", ["move_to", "remove"])
 def test_a_merge_that_is_stopped_half_way_loses_nothing(table, frame, step):
