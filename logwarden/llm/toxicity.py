@@ -33,7 +33,7 @@ _PASSAGE_WORDS = 24
 # Per toxic document, a cue is at least this many times as often present, and used, as per clean one.
 _MIN_PRESENCE_RATIO, _MIN_USE_RATIO = 4, 20
 _CUE_ROUNDS = 4
-_CUE_COUNTS = ("toxic", "clean", "toxic_uses", "clean_uses")
+_CUE_COUNTS = [f"{label}_{count}" for count in ("holders", "repeaters", "uses") for label in ("toxic", "clean")]
 _EVIDENCE = "mass double, n_words long, toxic_spans array<struct<start: long, end: long, probability: double>>"
 
 
@@ -128,7 +128,7 @@ def _cues_of(word: Column) -> list[Column]:
 
 
 def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the cues of ``_cues_of``: the documents of each class that hold them, and their uses in each class."""
+    """For the cues of ``_cues_of`` and each class: the documents that hold them, those that repeat them, and uses."""
     for examples in batches:
         words = examples["words"].flatten().dictionary_encode()
         example = owners(examples["words"].value_lengths().to_numpy())
@@ -141,7 +141,7 @@ def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cue = cues.indices.fill_null(-1).take(words.indices).to_numpy().astype(np.int64)
             pairs, uses = np.unique((cue * len(examples) + example)[cue >= 0], return_counts=True)
             cue, toxic = pairs // len(examples), is_toxic[pairs % len(examples)]
-            amounts = toxic, ~toxic, uses * toxic, uses * ~toxic
+            amounts = [amount * in_class for amount in (1, uses > 1, uses) for in_class in (toxic, ~toxic)]
             counts = [np.bincount(cue, amount, len(cues.dictionary)).astype(np.int64) for amount in amounts]
             yield pa.record_batch([cues.dictionary, *counts], names=["cue", *_CUE_COUNTS])
 
@@ -153,19 +153,22 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> list[str]:
     n_toxic, n_clean, n_candidates = examples.agg(*class_counts, F.sum(F.when(is_toxic, F.size("words")))).first()
     if not (n_clean and n_candidates):
         return []
-    toxic, clean = F.col("toxic"), F.col("clean")
 
-    def surprise(n: Column, of_class: int) -> Column:
-        return F.when(n > 0, n * F.log(n / (toxic + clean) * (n_toxic + n_clean) / of_class)).otherwise(0)
+    def surprise(count: str) -> Column:
+        """The log-likelihood ratio of how some documents divide between the classes, against chance."""
+        shares = {"toxic": n_toxic / (n_toxic + n_clean), "clean": n_clean / (n_toxic + n_clean)}
+        n = {label: F.col(f"{label}_{count}") for label in shares}
+        terms = (n[label] * F.log(F.try_divide(n[label], sum(n.values()) * shares[label])) for label in shares)
+        return sum(F.coalesce(term, F.lit(0)) for term in terms)
 
     # The more words the toxic documents have, the more of them are in no clean one by chance.
-    log_likelihood_ratio, by_chance = surprise(toxic, n_toxic) + surprise(clean, n_clean), math.log(n_candidates)
+    log_likelihood_ratio, by_chance = F.greatest(surprise("holders"), surprise("repeaters")), math.log(n_candidates)
     telling = (
         examples.select("is_toxic", "words")
         .mapInArrow(_count_cues, f"cue string, {', '.join(f'{name} long' for name in _CUE_COUNTS)}")
         .groupBy("cue")
         .agg(*(F.sum(name).alias(name) for name in _CUE_COUNTS))
-        .where(toxic * n_clean >= _MIN_PRESENCE_RATIO * clean * n_toxic)
+        .where(F.col("toxic_holders") * n_clean >= _MIN_PRESENCE_RATIO * F.col("clean_holders") * n_toxic)
         .where(F.col("toxic_uses") * n_clean >= _MIN_USE_RATIO * F.col("clean_uses") * n_toxic)
         .where(log_likelihood_ratio >= by_chance)
     )

@@ -81,11 +81,11 @@ def test_without_toxic_examples_nothing_is_rejected(spark, labels):
     assert drop_toxic(docs, fit_toxicity_model(docs, spark.createDataFrame(labels, LABELS))).count() == 3
 
 
-def test_held_out_accuracy(spark):
-    # The largest sample corpus; the next smaller one holds out only six toxic documents.
-    corpus = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.mark.parametrize(("sample", "max_false_alarms", "min_recall"), [("sf0.01", 0.02, 0.8), ("sf0.1", 0.005, 0.9)])
+def test_held_out_accuracy(spark, sample, max_false_alarms, min_recall):
+    corpus = os.path.join(os.environ["TEST_DATA_DIR"], sample)
     labels = reports.read_corpus_table(spark, corpus, "labels")
     held_out = reports.toxicity_scores(spark, corpus).where("held_out").join(labels, "doc_id")
     rejected_share = dict(rows(held_out.groupBy("toxic").agg(F.avg("predicted"))))
-    assert rejected_share[0] <= 0.005
-    assert rejected_share[1] >= 0.9
+    assert rejected_share[0] <= max_false_alarms
+    assert rejected_share[1] >= min_recall
