@@ -1,5 +1,8 @@
 """Removing lines that repeat an earlier line of the corpus up to a few edits, found by ``edit_join``."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +13,22 @@ from logwarden.llm.tasks import stored
 from logwarden.operators.joins import salted_join
 from logwarden.storage.scratch import materialize
 
+_PADDING = " \t\r"
+
+
+def _trimmed(line: Column) -> Column:
+    """Trimming a set of characters walks the whole line, so it is done only where an end calls for it."""
+    ends = [has_end(line, F.lit(character)) for has_end in (F.startswith, F.endswith) for character in _PADDING]
+    return F.when(reduce(or_, ends), F.btrim(line, F.lit(_PADDING))).otherwise(line)
+
 
 @stored
 def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Each ``document`` that has lines to remove, with the list of these ``repeats``."""
     lines = (
         numbered_lines(docs)
-        .select(F.struct("document", "line_no").alias("place"), F.btrim("line", F.lit(" \t\r")).alias("line"))
-        .where(F.length("line") >= min_chars)
+        .select(F.struct("document", "line_no").alias("place"), _trimmed(F.col("line")).alias("line"))
+        .where(F.substring("line", min_chars, 1) != "")
         .withColumn("digest", F.unhex(F.md5("line")))
     )
     # Copies of a line are merged before the shuffle, and take part in the join as one node.
