@@ -19,7 +19,9 @@ from logwarden.llm.tasks import share, text_slices
 
 TOKEN_TYPE = np.dtype("<u4")
 _SLICE_BYTES = 4 * 2**20
-_STRINGS_PER_CALL = 500
+_STRINGS_PER_CALL = 20
+_WORDS_PER_STRING = 50
+_SEPARATOR = "\x01"
 _WORD_BY_WORD_PROBE = " It's  a\tcafé,\r\n12 34 -- - New York.\x0b\x0cEnd \n"
 
 
@@ -55,6 +57,16 @@ class CachingEncoder:
         encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
         return pa.array([encoding.ids for encodings in encoded for encoding in encodings], self._ids.type)
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A string costs the tokenizer more than a short word, so words are joined and their ids split again."""
+        separator = self._encode_each([_SEPARATOR]).flatten().to_numpy()
+        joined = [f" {_SEPARATOR} ".join([*group, ""]) for group in batched(words, _WORDS_PER_STRING)]
+        ids = self._encode_each(joined).flatten().to_numpy()
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
     def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
         wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_as >= 0)
@@ -62,7 +74,7 @@ class CachingEncoder:
         slots[wanted_as[known]] = known
         new_words = words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new_words))
-        all_ids = pa.concat_arrays([self._ids, self._encode_each(new_words.to_pylist())])
+        all_ids = pa.concat_arrays([self._ids, self._encode_words(new_words.to_pylist())])
         n_cached = len(all_ids) if len(all_ids) <= self._max_words else self._max_words // 2
         self._words, self._ids = pa.concat_arrays([self._words, new_words])[:n_cached], all_ids[:n_cached]
         return all_ids.take(slots)

@@ -42,8 +42,9 @@ def test_cached_encoding_equals_the_tokenizer_also_after_evictions(name):
     rng, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file(name))
     encoder = CachingEncoder(Path(tokenizer_file(name)).read_text(encoding="utf-8"), max_words=50)
     parts = [*" \n\t\r\x0b\x0c\x1c\x00\x85  ́.,'aB1ΣİßÉ字😀", " the", "'s", "<|endoftext|>", "  "]
-    for _ in range(20):
+    for number in range(20):
         texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(15)]
+        texts += [] if number % 5 else [f"a word that ends in the separator{number}\x01"]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
