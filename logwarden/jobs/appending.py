@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.operators.frames import without_keys
 from logwarden.sinks.files import sink_access_log
 from logwarden.storage.scratch import materialize_and_measure
 from logwarden.storage.tables import Cycle, Table
@@ -27,7 +26,7 @@ def append_unseen(
             rows, F.min(position), F.max(position), F.collect_set(table.partition())
         )
         nearby = table.read(partitions).where(position.between(F.lit(least), F.lit(greatest)) | position.isNull())
-        rows = without_keys(rows, nearby.join(rows, list(keys), "left_semi"), keys)
+        rows = rows.join(nearby, list(keys), "left_anti")
     return table.append(rows, cycle)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from logwarden.session import is_single_machine
 from logwarden.storage.folders import Folder, OwnFolder
@@ -68,9 +68,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-    """As ``materialize``, and return too the values of some small aggregates over the rows."""
-    stored = materialize(df)
-    return stored, list(stored.agg(*aggregates).first())
+    """As ``materialize``, and return too the values of some small aggregates, taken while the rows are written."""
+    observation, named = Observation(), [aggregate.alias(f"value_{i}") for i, aggregate in enumerate(aggregates)]
+    return materialize(df.observe(observation, *named)), list(observation.get.values())
 
 
 def output_or_scratch(spark: SparkSession, output: str | None) -> str:
