@@ -138,3 +138,16 @@ class TestCommandLine:
         assert all(part in printed for part in ('"url_query":"symbol=eth"', "|23:59|", "1 new quotes, 1 refused"))
         history = open_table(spark, output, "online_history").read()
         assert_rows(history.select("ts", "online"), [(at(-60), 57), (at(0), 58)])
+
+    def test_lines_are_shipped_by_feed_and_a_history_is_kept_small(self, tmp_path, small_archive, output, capsys):
+        for feed in ("cpu", "access"):
+            (tmp_path / "raw" / f"feed={feed}").mkdir(parents=True)
+            (tmp_path / "raw" / f"feed={feed}" / "file.txt").write_text("whole\nhalf")
+        main(["ship", str(tmp_path / "raw"), "--output", output, "--once"])
+        shipped = Path(output, "shipping", "shipped_lines")
+        assert sorted(path.name for path in shipped.iterdir()) == ["feed-access", "feed-cpu"]
+
+        main(["retain", table_path(small_archive, "cpu_samples"), "--output", output, "--recent-days", "1"])
+        main(["superseded", output])
+        assert len(list(Path(output).glob("cpu_retained/*/part=raw_*"))) == 1
+        assert capsys.readouterr().out == ""
