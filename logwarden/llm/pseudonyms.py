@@ -7,8 +7,9 @@ table, and the key's holder can restore them.
 """
 
 import datetime
+import ipaddress
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -28,7 +29,14 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serials that US social security numbers are issued with.
 _SSN_PARTS = ((*range(1, 666), *range(667, 900)), range(1, 100), range(1, 10_000))
 _DAYS = range(datetime.date(1900, 1, 1).toordinal(), datetime.date(2100, 1, 1).toordinal())
-_DATE_FORMATS = ("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y")
+# How dates are written. Of two possible readings, as for 03/04/2020, the earlier form counts.
+_DATE_FORMS = (
+    *("%Y-%m-%d", "%Y/%m/%d", "%d.%m.%Y", "%m/%d/%Y", "%d/%m/%Y", "%d-%m-%Y", "%m-%d-%Y"),
+    *("%d %b %Y", "%d/%b/%Y", "%d-%b-%Y", "%b %d, %Y", "%d %B %Y", "%B %d, %Y"),
+)
+_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
+_NUMERIC_DATE = r"\d{4}[-/]\d\d?[-/]\d\d?|(?<!\d\.)\d\d?[./-]\d\d?[./-]\d{4}"
+_WORDED_DATE = rf"\d\d?[ /-]{_MONTH}[ /-]\d{{4}}|{_MONTH} \d\d?, \d{{4}}"
 
 
 def _refill(template: str, alphabet: str, characters: Sequence[str]) -> str:
@@ -50,7 +58,7 @@ def _email(value: str, cycle: KeyedCycle) -> str:
     return "".join(cased) + dot + top_level
 
 
-def _hex_key(value: str, cycle: KeyedCycle) -> str:
+def _hexadecimal(value: str, cycle: KeyedCycle) -> str:
     return _move_characters(value, cycle, digits, "abcdef", "ABCDEF")
 
 
@@ -99,27 +107,51 @@ def _ipv4(value: str, cycle: KeyedCycle) -> str | None:
     return ".".join(map(str, cycle.move_all(octets, choices)))
 
 
-def _date(value: str, cycle: KeyedCycle) -> str | None:
-    for form in _DATE_FORMATS:
+def _ipv6(value: str, cycle: KeyedCycle) -> str | None:
+    """The first group stays, since it only says what kind of address this is."""
+    try:
+        ipaddress.IPv6Address(value)
+    except ValueError:
+        return None
+    return value[:4] + _hexadecimal(value[4:], cycle)
+
+
+def _read_date(value: str) -> tuple[int, str] | None:
+    """The day that a text names, and the form in which it is written."""
+    for form in _DATE_FORMS:
         try:
             day = datetime.datetime.strptime(value, form).toordinal()
         except ValueError:
             continue
-        if day in _DAYS:
-            return datetime.date.fromordinal(*cycle.move_all([day], [_DAYS])).strftime(form)
+        return (day, form) if day in _DAYS else None
     return None
 
 
+def _date(value: str, cycle: KeyedCycle) -> str | None:
+    """The next day on the cycle that fits the original's fields, and that is read back in the same form."""
+    if not (reading := _read_date(value)):
+        return None
+    day, form = reading
+    widths = [len(field) for field in re.findall(r"\w+|\W+", value)]
+    while True:
+        (day,) = cycle.move_all([day], [_DAYS])
+        padded = zip(re.findall(r"\w+|\W+", datetime.date.fromordinal(day).strftime(form)), widths, strict=True)
+        fields = [field.lstrip("0").zfill(width) if field.isdecimal() else field for field, width in padded]
+        if list(map(len, fields)) == widths and _read_date(written := "".join(fields)) == (day, form):
+            return written
+
+
 # Each kind of value: how it is written, and the function that gives its pseudonym, or None if it is invalid.
 _FORMATS = {
     "email": (r"[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "hex_key": (r"[0-9A-Fa-f]{32,128}", _hex_key),
+    "hex_key": (r"[0-9A-Fa-f]{32,128}", _hexadecimal),
     "iban": (r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}", _card),
     "ssn": (r"\d{3}-\d{2}-\d{4}", _ssn),
     "phone": (r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+[1-9](?:[ .-]?\d){7,14}", _phone),
     "ipv4": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
-    "date": (r"\d{4}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]\d{4}", _date),
+    "ipv6": (r"(?i:(?:[23][0-9a-f]{3}|fe80)(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4})(?!\.\d)", _ipv6),
+    "date": (f"{_NUMERIC_DATE}|{_WORDED_DATE}", _date),
 }
 _ANY_FORMAT = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in _FORMATS.items())
 # A value stands apart from ASCII letters and digits, but for the T that joins a time to its date.
@@ -130,18 +162,31 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _FINDING = "struct<text: string, spans: array<struct<kind: string, start: long, end: long>>>"
 
 
-def _replace_in_line(line: str, key: bytes, step: int) -> tuple[str, list[tuple[str, int, int]]]:
-    spans = []
+def _valid_values(line: str, key: bytes, step: int) -> Iterator[tuple[re.Match, str]]:
+    """Each value of a line with its pseudonym.
+
+    A candidate may be invalid only because it took in a neighbouring number or word. So it is tried
+    again without its last groups, and then the search goes on from within it.
+    """
+    position = 0
+    while match := _CANDIDATE.search(line, position):
+        position = match.start() + 1
+        while match:
+            _, pseudonym_of = _FORMATS[match.lastgroup]
+            if pseudonym := pseudonym_of(match[0], KeyedCycle(key, match.lastgroup, step)):
+                yield match, pseudonym
+                position = match.end()
+                break
+            match = _CANDIDATE.match(line, match.start(), line.rfind(" ", *match.span()))
 
-    def replacement(match: re.Match) -> str:
-        kind = match.lastgroup
-        _, pseudonym_of = _FORMATS[kind]
-        pseudonym = pseudonym_of(match[0], KeyedCycle(key, kind, step))
-        if pseudonym:
-            spans.append((kind, *match.span()))
-        return pseudonym or match[0]
 
-    return _CANDIDATE.sub(replacement, line), spans
+def _replace_in_line(line: str, key: bytes, step: int) -> tuple[str, list[tuple[str, int, int]]]:
+    parts, spans, position = [], [], 0
+    for match, pseudonym in _valid_values(line, key, step):
+        parts += [line[position : match.start()], pseudonym]
+        spans.append((match.lastgroup, *match.span()))
+        position = match.end()
+    return "".join([*parts, line[position:]]), spans
 
 
 def _replace_values(texts: pa.Array, key: bytes, step: int) -> pa.StructArray:
@@ -172,14 +217,21 @@ def _with_moved_values(docs: DataFrame, key: bytes, step: int) -> DataFrame:
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal values in ``text``, and add ``n_pii`` and ``pii_spans`` (``kind``, ``start``, ``end``).
 
-    Replaced are card numbers, IBANs, US social security numbers, phone numbers, IPv4 addresses, dates
-    from 1900 to 2099, long hexadecimal keys and the ASCII part of e-mail addresses. Separators stay, and
-    a value links however it is separated or its date is written. Invalid candidates are left alone. A
-    text without values is unchanged, also a null one; offsets hold for the old and the new text alike.
+    Replaced are card numbers, IBANs, US social security numbers, phone numbers, IP addresses, dates from
+    1900 to 2099 in digits or with an English month, long hexadecimal keys and the ASCII part of e-mail
+    addresses. Separators stay, and a value links however it is separated. A date links across all forms
+    that can hold any day. One that cannot, such as ``3/5/2020``, ``25/12/2020`` or ``5 March 2020``, links
+    with the dates written like it, and still shows the widths of its fields.
+
+    Invalid candidates are left alone. A text without values is unchanged, also a null one; offsets hold
+    for the old and the new text alike.
     """
     return _with_moved_values(docs, key, 1)
 
 
 def restore_pseudonyms(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo ``pseudonymize`` with the same key, adding the same columns."""
+    """Undo ``pseudonymize`` with the same key, adding the same columns.
+
+    This is exact unless a pseudonym and the number or word beside it happen to make a valid value together.
+    """
     return _with_moved_values(docs, key, -1)

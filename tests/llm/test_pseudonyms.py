@@ -34,7 +34,12 @@ VALUES = [
     ("phone", "+1 (202) 555-0143", lambda number: number.startswith("+1 (")),
     ("phone", "+44 20 7946 0958", lambda number: number.startswith("+4")),
     ("ipv4", "192.0.2.255", ipaddress.ip_address),
+    ("ipv6", "2001:db8::8a2e:370:7334", ipaddress.ip_address),
     ("date", "2024-02-29", datetime.date.fromisoformat),
+    ("date", "25/12/2020", lambda date: datetime.datetime.strptime(date, "%d/%m/%Y").day > 12),
+    ("date", "3/15/1987", lambda date: datetime.datetime.strptime(date, "%m/%d/%Y")),
+    ("date", "30/Dec/2024", lambda date: datetime.datetime.strptime(date, "%d/%b/%Y")),
+    ("date", "March 5, 1961", lambda date: datetime.datetime.strptime(date, "%B %d, %Y")),
     ("email", "Jo.Doe7@mail.example.com", lambda address: address.endswith(".com")),
     ("hex_key", "0123456789abcdef" * 2, lambda key: int(key, 16)),
 ]
@@ -69,7 +74,7 @@ def test_each_kind_keeps_its_format_and_validity(spark):
 
 def test_invalid_candidates_and_ordinary_numbers_stay(spark):
     texts = ["2023-02-29", "256.1.1.1", "1.2.3.4.5", "000-12-3456", "2019 2020 2021 2022", "GB00WEST12345698765432"]
-    texts += ["1700000000001 ms", "version 2.0 of 1999", "", None]
+    texts += ["1700000000001 ms", "version 2.0 of 1999", "31 June 2020", "Mayor 5, 2020", "2020:10:30:15", "", None]
     assert replaced(spark, texts) == texts
 
 
@@ -82,6 +87,24 @@ def test_a_value_links_in_any_spelling_but_only_under_one_key(spark):
     assert not set(replaced(spark, texts)) & set(replaced(spark, texts, b"another made-up key"))
 
 
+def test_dates_in_any_form_stay_distinct_and_are_restored(spark):
+    forms = ["{0:%d/%m/%Y}", "{0:%m-%d-%Y}", "{0.day}.{0.month}.{0.year}", "{0.day} {0:%B %Y}", "{0:%b %d, %Y}"]
+    days = [datetime.date(2000, 1, 1) + datetime.timedelta(number) for number in range(366)]
+    texts = [form.format(day) for form in forms for day in days]
+    new = replaced(spark, texts)
+    assert all(after != before and shape(after) == shape(before) for before, after in zip(texts, new, strict=True))
+    assert len(set(new)) == len(set(texts))
+    assert column(restore_pseudonyms(documents(spark, new), KEY), "text", "doc_id") == texts
+
+
+def test_a_neighbouring_number_or_word_does_not_hide_a_value(spark):
+    card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    contexts = ["in 2020 {card}", "AB12 {card}", "{iban} FROM", "{iban} 100 EUR", "{iban} {card}"]
+    texts = [context.format(card=card, iban=iban) for context in contexts]
+    new_card, new_iban, *new_texts = replaced(spark, [card, iban, *texts])
+    assert new_texts == [context.format(card=new_card, iban=new_iban) for context in contexts]
+
+
 def test_the_sample_corpus_loses_its_values_and_is_restored_exactly(spark, medium_archive):
     original = rows(reports.read_corpus_table(spark, medium_archive).select("doc_id", "text"))
     with settings(spark, {reports.PSEUDONYM_KEY_SETTING: KEY.decode()}):
