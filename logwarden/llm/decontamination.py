@@ -147,11 +147,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     return _found_beside(docs, benchmark, window_words).where(~F.col("contaminated")).select("row.*")
 
 
+def _without_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+    """Each text without its spans, in one pass over it; null if it has none."""
+    remaining = [None] * len(texts)
+    for row in np.flatnonzero(spans.value_lengths()):
+        text, hits = texts[row].as_py(), spans[row].values
+        gaps = zip([0, *hits.field("end").to_pylist()], [*hits.field("start").to_pylist(), len(text)], strict=True)
+        remaining[row] = "".join(text[start:end] for start, end in gaps)
+    return pa.array(remaining, pa.string())
+
+
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """All rows, with each span that ``find_contamination`` hits cut out of the ``text``. Nulls stay null."""
-    text, spans = whole_text(), F.col("hit_spans")
-    gap_starts, gap_ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.substr(text, start + 1, end - start))
-    remaining = F.when(F.col("contaminated"), F.array_join(gaps, "")).otherwise(F.col("text"))
+    without_spans = text_udf(docs.sparkSession, _without_spans, "string")
+    remaining = F.coalesce(without_spans(whole_text(), F.col("hit_spans")), "text")
     found = _found_beside(docs, benchmark, window_words)
     return found.select(F.col("row").withField("text", remaining).alias("row")).select("row.*")

@@ -59,6 +59,12 @@ def test_spans_or_documents_can_be_removed(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 3
 
 
+def test_a_long_text_loses_each_of_its_many_spans(spark):
+    docs = documents(spark, ["é字 keep the answer; " * 100_000])
+    benchmark = spark.createDataFrame([(1, "the answer")], ITEMS)
+    assert column(cut_contaminated_spans(docs, benchmark), "text", "doc_id") == ["é字 keep ; " * 100_000]
+
+
 def test_the_report_matches_its_sql(spark, small_archive):
     overlap = reports.benchmark_overlap(spark, small_archive)
     assert_matches_sql(overlap, small_archive, reports_sql.BENCHMARK_OVERLAP, CORPUS_TABLES)
