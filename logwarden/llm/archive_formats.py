@@ -13,7 +13,8 @@ from gzip import BadGzipFile
 from typing import BinaryIO
 
 # The header line of an ARC record in each version. Real files have spaces in URLs and content types.
-_ARC_FIELDS = r"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{8,14}) (?P<content_type>.*?)"
+# Only the first possible date is tried, so a long line of numbers is refused in linear time.
+_ARC_FIELDS = r"(?>(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{8,14}) )(?P<content_type>.*?)"
 _ARC_V2_FIELDS = r"(?P<result_code>\S+) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\S+) (?P<filename>\S+)"
 _ARC_HEADERS = {
     1: re.compile(rf"{_ARC_FIELDS} (?P<length>\d{{1,18}})\r?\n", re.ASCII),
@@ -23,6 +24,7 @@ _VERSION_BLOCK_URL = "filedesc:"
 _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
+_CHECKED_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 2**20
 
 
@@ -31,6 +33,15 @@ def sha1_digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def contradicts(declared: str, data: bytes) -> bool:
+    """Whether a header's digest, in base32 or hexadecimal, is not that of the data. An unknown kind says nothing."""
+    label, _, value = declared.partition(":")
+    if (algorithm := label.lower().replace("-", "")) not in _CHECKED_DIGESTS:
+        return False
+    digest = hashlib.new(algorithm, data, usedforsecurity=False).digest()
+    return value.upper().rstrip("=") not in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+
+
 def split_http(block: bytes) -> tuple[bytes, bytes]:
     """The HTTP headers, with their blank line, and the payload. What is no HTTP response is all payload."""
     if not block.startswith(b"HTTP/"):

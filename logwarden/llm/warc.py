@@ -13,7 +13,6 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from itertools import batched
 from typing import BinaryIO
 from urllib.parse import quote, unquote, urlsplit
 
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logwarden.llm.archive_formats import ArcReader, read_warc_records, sha1_digest, split_http
+from logwarden.llm.archive_formats import ArcReader, contradicts, read_warc_records, split_http
 from logwarden.llm.tasks import prepare, stored
 from logwarden.operators.joins import salted_join
 from logwarden.session import shuffle_partitions
@@ -32,6 +31,7 @@ from logwarden.storage.scratch import materialize
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _RECORDS_PER_BATCH = 256
+_BYTES_PER_BATCH = 8 * 2**20
 _INDEX = (
     "file string, offset long, record_id string, url string, date string, http_headers string, "
     "payload_bytes long, payload_digest string"
@@ -71,12 +71,25 @@ def _list_files(spark: SparkSession, path: str, extension: str) -> DataFrame:
     return prepare(spark).read.load(path, "binaryFile", **options).select(F.col("_metadata.file_path").alias("file"))
 
 
+def bounded_portions(records: Iterable[dict], max_bytes: int = _BYTES_PER_BATCH) -> Iterator[list[dict]]:
+    """Group records for transfer. A portion ends once it holds ``max_bytes``, so large captures never pile up."""
+    portion, n_bytes = [], 0
+    for record in records:
+        portion.append(record)
+        n_bytes += len(record["http_headers"]) + len(record.get("payload") or b"")
+        if n_bytes >= max_bytes or len(portion) == _RECORDS_PER_BATCH:
+            yield portion
+            portion, n_bytes = [], 0
+    if portion:
+        yield portion
+
+
 def _rows_of_files(files: DataFrame, read: Callable[[str], Iterator[dict]], columns: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for file in batch["file"].to_pylist() for record in read(file))
-        for portion in batched(records, _RECORDS_PER_BATCH):
+        for portion in bounded_portions(records):
             yield pa.RecordBatch.from_pylist(portion, schema)
 
     return files.mapInArrow(rows, columns)
@@ -171,7 +184,7 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
     """One row per record of the ``.warc`` and ``.warc.gz`` files below a path; missing headers are null.
 
     ``payload_bytes`` counts what the record itself holds, which for a revisit is nothing. ``is_intact``
-    says that its content has the SHA-1 digests that its headers declare. A malformed file raises.
+    says that its content has the MD5 or SHA digests that its headers declare. A malformed file raises.
     """
 
     def records(file: str) -> Iterator[dict]:
@@ -191,7 +204,7 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
                     "ip": headers.get("warc-ip-address"),
                     "refers_to": headers.get("warc-refers-to"),
                     "payload_digest": headers.get("warc-payload-digest"),
-                    "is_intact": all(sha1_digest(data) == said for said, data in declared if said.startswith("sha1:")),
+                    "is_intact": not any(contradicts(digest, data) for digest, data in declared),
                     "is_truncated": "warc-truncated" in headers,
                     "http_headers": http_headers.decode("latin-1"),
                     "payload_bytes": len(payload),
