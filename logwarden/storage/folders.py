@@ -6,10 +6,10 @@ import urllib.parse
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, reduce
 from typing import Self
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -19,6 +19,12 @@ def locate_in_task(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(urllib.parse.quote(uri.replace("s3a://", "s3://", 1), safe=string.punctuation))
 
 
+@cache
+def _jvm_callable(jvm: JVMView, *names: str) -> Callable[..., JavaObject]:
+    """A class or one of its static methods. Looking it up costs as much as calling it, so that is done once."""
+    return reduce(getattr, names, jvm)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -29,12 +35,9 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, posixpath.join(self.path, name))
 
-    def _jvm_class(self, name: str) -> JavaClass:
-        return getattr(self.spark._jvm, name)
-
     @cached_property
     def _location(self) -> JavaObject:
-        return self._jvm_class("org.apache.hadoop.fs.Path")(self.path)
+        return _jvm_callable(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self) -> JavaObject:
@@ -65,8 +68,8 @@ class Folder:
             return []
         # Joined in the JVM, because a table can have thousands of children and each call to it is slow.
         children = self._file_system.listStatus(self._location)
-        paths = self._jvm_class("org.apache.hadoop.fs.FileUtil").stat2Paths(children)
-        listing = self._jvm_class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        paths = _jvm_callable(self.spark._jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(children)
+        listing = _jvm_callable(self.spark._jvm, "scala.Predef", "genericWrapArray")(paths).mkString("\n")
         return [posixpath.basename(path) for path in listing.splitlines()]
 
     def size(self) -> int:

@@ -61,6 +61,7 @@ class Table:
         self.folder = folder
         self.partition_by = partition_by
         self._schema = StructType.fromDDL(f"{schema}, load bigint")
+        self._last_read = _Manifest(-1, [], {})
 
     def partition(self) -> Column:
         """The name of a row's partition; empty if the table has none."""
@@ -163,9 +164,13 @@ class Table:
         return (load / f"part={part.partition}" if part.partition else load).path
 
     def _manifest(self) -> _Manifest:
-        load = self.next_load() - 1
-        stored = json.loads((self.folder / f"load={load}").read_text(_MANIFEST)) if load >= 0 else {}
-        return _Manifest(load, [_Part(*part) for part in stored.get("parts", [])], stored.get("cycles", {}))
+        """That of the latest load. A load never changes, so its file is read only once."""
+        load, manifest = self.next_load() - 1, self._last_read
+        if manifest.load != load:
+            stored = json.loads(self.folder.read_text(f"load={load}/{_MANIFEST}")) if load >= 0 else {}
+            manifest = _Manifest(load, [_Part(*part) for part in stored.get("parts", [])], stored.get("cycles", {}))
+            self._last_read = manifest
+        return manifest
 
     def _due_for_merging(self, parts: Sequence[_Part]) -> list[_Part]:
         """An old part is merged again only once the newer ones outweigh it, so a row is rewritten only a few times."""
