@@ -43,15 +43,15 @@ class CodePoints:
             running = running[~stops & (agreed[running] < limit[running])]
         return np.minimum(agreed, limit)
 
-    def within_edits(self, left: np.ndarray, right: np.ndarray, max_edits: int) -> np.ndarray:
-        """Whether the Levenshtein distance of each pair of string numbers is at most ``max_edits``."""
+    def within_edits(self, left: np.ndarray, right: np.ndarray, max_edits: int | np.ndarray) -> np.ndarray:
+        """Whether the Levenshtein distance of each pair of string numbers is at most its ``max_edits``."""
         rows, columns = self.starts[left], self.starts[right]
         n_rows, n_columns = self.lengths[left], self.lengths[right]
         shorter = np.minimum(n_rows, n_columns)
         prefix = self._agreement(rows, columns, shorter, backwards=False)
         suffix = self._agreement(rows + n_rows, columns + n_columns, shorter - prefix, backwards=True)
-        remaining = n_columns - prefix - suffix
-        return self._banded(rows + prefix, columns + prefix, remaining, n_rows - n_columns, max_edits) <= max_edits
+        remaining, band = n_columns - prefix - suffix, int(np.max(max_edits, initial=0))
+        return self._banded(rows + prefix, columns + prefix, remaining, n_rows - n_columns, band) <= max_edits
 
     def _banded(
         self, rows: np.ndarray, columns: np.ndarray, n_columns: np.ndarray, surplus: np.ndarray, band: int

@@ -5,6 +5,8 @@ line's segments are indexed under its length and their number, and each line pro
 own and the next shorter lengths with the few substrings at which an intact segment can lie. Only
 hashes are shuffled for that; texts are fetched for the lines that meet, and verified.
 
+Short lines may be allowed fewer edits. The shorter line of a pair decides, as it is the one that is cut.
+
 Lines made from one template all meet under its fixed segments. Any partition keeps the guarantee, so such
 a crowd is joined again among itself, with segments that divide the characters in which its lines differ.
 """
@@ -12,6 +14,7 @@ a crowd is joined again among itself, with segments that divide the characters i
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,56 +36,71 @@ _MAX_MEETING_SHARE = 0.25
 _MAX_RECUTS = 4
 
 
-def _substring_places(max_edits: int) -> list[tuple[int, int, int]]:
-    """Each (shortfall, segment, shift) at which a line must look for a segment of a line that much shorter.
+class _Tolerance(NamedTuple):
+    """Lines of ``full_chars`` or more are allowed ``max_edits``, and shorter ones their share, rounded down."""
+
+    max_edits: int
+    full_chars: int
+
+    def edits(self, lengths: np.ndarray | int) -> np.ndarray:
+        return np.minimum(lengths * self.max_edits // self.full_chars, self.max_edits)
+
+
+def _substring_places(max_edits: int) -> list[tuple[int, int, int, int]]:
+    """Each (edits, shortfall, segment, shift) at which to look for a segment of a shorter line allowed those edits.
 
     Some intact segment has no more edits before it than segments, and no more after it than segments.
     That bounds its shift from both ends.
     """
     return [
-        (shortfall, segment, shift)
-        for shortfall in range(max_edits + 1)
-        for segment in range(max_edits + 1)
+        (edits, shortfall, segment, shift)
+        for edits in range(max_edits + 1)
+        for shortfall in range(edits + 1)
+        for segment in range(edits + 1)
         for shift in range(-segment, segment + 1)
-        if abs(shortfall - shift) <= max_edits - segment
+        if abs(shortfall - shift) <= edits - segment
     ]
 
 
-def _substring_keys(lines: DataFrame, places: Sequence[tuple[int, int, int]], n_segments: int) -> DataFrame:
+def _substring_keys(lines: DataFrame, places: Sequence[tuple[int, int, int, int]], tolerance: _Tolerance) -> DataFrame:
     """For each line's ``node`` and place, a ``key`` of the substring, the indexed length and the segment number.
 
     Segments are equally long, unless the lines come with the ``key`` of their crowd and its ``cuts``.
     """
-    shortfall, segment, shift = np.array(places, np.int64).reshape(-1, 3).T
+    edits, shortfalls, segments, shifts = np.array(places, np.int64).reshape(-1, 4).T
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in text_slices(batch["line"])):
             strings = CodePoints(rows["line"])
-            length, origin = strings.lengths[:, None] - shortfall, strings.starts[:, None] + shift
-            if "cuts" in rows.schema.names:
-                crowd, cuts = rows["key"].to_numpy()[:, None], rows["cuts"].flatten().to_numpy().reshape(len(rows), -1)
-                start, end = (np.minimum(cuts[:, cut], length) for cut in (segment, segment + 1))
-                is_wanted = (crowd - length) % 2**_LENGTH_BITS == 0
+            lengths = strings.lengths[:, None] - shortfalls
+            is_wanted, is_recut = tolerance.edits(lengths) == edits, "cuts" in rows.schema.names
+            if is_recut:
+                is_wanted &= (rows["key"].to_numpy()[:, None] - lengths) % 2**_LENGTH_BITS == 0
+            row, place = np.nonzero(is_wanted)
+            length, origin = lengths[is_wanted], strings.starts[row] + shifts[place]
+            segment, n_segments = segments[place], edits[place] + 1
+            if is_recut:
+                crowd, cuts = rows["key"].to_numpy()[row], rows["cuts"].flatten().to_numpy().reshape(len(rows), -1)
+                start, end = (np.minimum(cuts[row, cut], length) for cut in (segment, segment + 1))
             else:
-                start, end = (length * cut // n_segments for cut in (segment, segment + 1))
-                crowd, is_wanted = 0, np.ones_like(length, bool)
-            hashes = SpanHasher(strings.codes)(origin + start, origin + end, seed=crowd + length * n_segments + segment)
+                crowd, start, end = 0, length * segment // n_segments, length * (segment + 1) // n_segments
+            seed = crowd + length * (tolerance.max_edits + 1) + segment
+            hashes = SpanHasher(strings.codes)(origin + start, origin + end, seed=seed)
             found = (hashes.view(np.int64) & -(2**_LENGTH_BITS)) + length % 2**_LENGTH_BITS
-            nodes = np.repeat(rows["node"].to_numpy(), is_wanted.sum(axis=1))
-            yield pa.record_batch({"key": found[is_wanted], "node": nodes})
+            yield pa.record_batch({"key": found, "node": rows["node"].to_numpy()[row]})
 
     return lines.mapInArrow(keys, "key long, node long")
 
 
-def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
+def _meetings(lines: DataFrame, tolerance: _Tolerance) -> DataFrame:
     """Each ``node`` under each ``key`` that two lines have, as a segment (``is_indexed``) or as a probe."""
-    n_segments = max_edits + 1
-    own_places = [(0, segment, 0) for segment in range(n_segments)]
-    other_places = [place for place in _substring_places(max_edits) if place not in own_places]
+    places = _substring_places(tolerance.max_edits)
+    own_places = [(edits, 0, segment, 0) for edits, shortfall, segment, shift in places if shortfall == shift == 0]
+    other_places = [place for place in places if place not in own_places]
 
-    segments = materialize(_substring_keys(lines, own_places, n_segments))
+    segments = materialize(_substring_keys(lines, own_places, tolerance))
     index = materialize(segments.groupBy("key").agg((F.count("*") > 1).alias("is_shared")))
-    probes = _substring_keys(lines, other_places, n_segments)
+    probes = _substring_keys(lines, other_places, tolerance)
     hits = materialize(probes.join(index.hint("shuffle_hash"), "key", "left_semi"))
     wanted = materialize(index.where("is_shared").select("key").union(hits.select("key")).distinct())
     met = segments.join(wanted.hint("shuffle_hash"), "key", "left_semi").withColumn("is_indexed", F.lit(True))
@@ -111,14 +129,18 @@ def _telling_cuts(sample: pa.Array, n_segments: int) -> list[int] | None:
     return cuts if meeting_share <= _MAX_MEETING_SHARE else None
 
 
-def _cuts_of_crowds(postings: DataFrame, n_segments: int, crowd_size: int) -> DataFrame:
+def _cuts_of_crowds(postings: DataFrame, tolerance: _Tolerance, crowd_size: int) -> DataFrame:
     """New ``cuts`` for each ``key`` with over ``crowd_size`` lines that can be told apart. They affect only cost."""
     crowds = materialize(postings.groupBy("key").count().where(F.col("count") > crowd_size))
     if crowds.isEmpty():
         return crowds
 
     def choose(sample: pa.Table) -> pa.Table:
-        cuts = _telling_cuts(sample.sort_by("draw")["line"].combine_chunks(), n_segments)
+        key, length = sample["key"][0].as_py(), len(sample["line"][0].as_py())
+        indexed_length = length - (length - key) % 2**_LENGTH_BITS
+        edits = int(tolerance.edits(indexed_length))
+        if cuts := _telling_cuts(sample.sort_by("draw")["line"].combine_chunks(), edits + 1):
+            cuts += cuts[-1:] * (tolerance.max_edits - edits)
         return pa.table({"key": sample["key"][:1], "cuts": pa.array([cuts], pa.list_(pa.int64()))})
 
     drawn = postings.join(crowds, "key").withColumn("draw", F.pmod(F.xxhash64("line"), F.col("count")))
@@ -126,35 +148,40 @@ def _cuts_of_crowds(postings: DataFrame, n_segments: int, crowd_size: int) -> Da
     return materialize(samples.applyInArrow(choose, "key long, cuts array<long>").dropna())
 
 
-def candidate_postings(lines: DataFrame, max_edits: int, crowd_size: int) -> DataFrame:
-    """Postings (``key``, ``node``, ``is_indexed``, ``line``) in which all lines within ``max_edits`` share a key."""
+def candidate_postings(lines: DataFrame, max_edits: int, crowd_size: int, full_chars: int = 1) -> DataFrame:
+    """Postings (``key``, ``node``, ``is_indexed``, ``line``) in which all lines within their edits share a key."""
     prepare(lines.sparkSession)
-    texts, settled = lines, []
+    texts, settled, tolerance = lines, [], _Tolerance(max_edits, full_chars)
     while True:
-        postings = materialize(_meetings(lines, max_edits).hint("shuffle_hash").join(texts, "node"))
-        if len(settled) == _MAX_RECUTS or (cuts := _cuts_of_crowds(postings, max_edits + 1, crowd_size)).isEmpty():
+        postings = materialize(_meetings(lines, tolerance).hint("shuffle_hash").join(texts, "node"))
+        if len(settled) == _MAX_RECUTS or (cuts := _cuts_of_crowds(postings, tolerance, crowd_size)).isEmpty():
             return reduce(DataFrame.unionByName, settled, postings)
         settled.append(postings.join(cuts, "key", "left_anti"))
         lines = materialize(postings.drop("is_indexed").join(cuts, "key").distinct())
         texts = lines.select("node", "line").distinct()
 
 
-def link_lines(lines: DataFrame, max_edits: int = 3, block_size: int = 512) -> DataFrame:
-    """Edges that connect stored, distinct lines (``node``, ``line``) as all pairs within ``max_edits`` would."""
+def link_lines(lines: DataFrame, max_edits: int = 3, block_size: int = 512, full_chars: int = 1) -> DataFrame:
+    """Edges that connect stored, distinct lines (``node``, ``line``) as all pairs within ``max_edits`` would.
+
+    A pair whose shorter line has less than ``full_chars`` is allowed that share of the edits, rounded down.
+    """
     if not 0 <= max_edits <= MAX_EDITS:
         raise ValueError(f"max_edits must be from 0 to {MAX_EDITS}")
 
     def verifier(rows: pa.RecordBatch) -> PairTest:
         strings = CodePoints(rows["line"])
         parities, is_indexed = strings.bigram_parities(), rows["is_indexed"].to_numpy(zero_copy_only=False)
+        allowed = _Tolerance(max_edits, full_chars).edits(strings.lengths).astype(np.uint8)
 
         def is_link(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            may_be_close = np.bitwise_count(parities[left] ^ parities[right]) <= 4 * max_edits
+            may_be_close = np.bitwise_count(parities[left] ^ parities[right]) <= 4 * allowed[left]
             retained = may_be_close & (is_indexed[left] | is_indexed[right])
-            retained[retained] = strings.within_edits(left[retained], right[retained], max_edits)
+            left, right = left[retained], right[retained]
+            retained[retained] = strings.within_edits(left, right, np.minimum(allowed[left], allowed[right]))
             return retained
 
         return is_link
 
-    postings = candidate_postings(lines.select("node", "line"), max_edits, crowd_size=4 * block_size)
+    postings = candidate_postings(lines.select("node", "line"), max_edits, 4 * block_size, full_chars)
     return link_tiles(deal_into_tiles(postings, block_size), verifier)

@@ -28,27 +28,34 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     lines = (
         numbered_lines(docs)
         .select(F.struct("document", "line_no").alias("place"), _trimmed(F.col("line")).alias("line"))
-        .where(F.substring("line", min_chars, 1) != "")
+        .where(F.col("line") != "")
         .withColumn("digest", F.unhex(F.md5("line")))
     )
     # Copies of a line are merged before the shuffle, and take part in the join as one node.
     distinct = materialize(
         lines.groupBy("digest")
         .agg(F.first("line").alias("line"), F.min("place").alias("first"), F.count("*").alias("n_copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"node": F.monotonically_increasing_id(), "n_chars": F.length("line")})
+    )
+    classes = earliest_linked(distinct.drop("line"), link_lines(distinct, max_edits, full_chars=min_chars))
+    n_repeats = F.col("n_copies") - (F.col("first") == F.col("earliest")).cast("long")
+    repeated = materialize(classes.where(n_repeats > 0).select("digest", "earliest", "n_chars", n_repeats.alias("n")))
+    class_sizes = repeated.groupBy("earliest").agg(F.sum("n").alias("n_in_class"))
+    judged = salted_join(repeated, class_sizes, ["earliest"], "digest").select(
+        "digest", "earliest", (F.col("n_in_class") * F.col("n_chars") < min_chars).alias("may_be_chance")
     )
-    classes = earliest_linked(distinct.drop("line"), link_lines(distinct, max_edits))
-    repeated = classes.where((F.col("n_copies") > 1) | (F.col("first") != F.col("earliest")))
     repeat = F.struct(
         "place.line_no",
         F.col("earliest.document.doc_id").alias("kept_doc_id"),
         F.col("earliest.line_no").alias("kept_line_no"),
     )
     return (
-        salted_join(materialize(lines.drop("line")), repeated.select("digest", "earliest"), ["digest"], "place")
+        salted_join(materialize(lines.drop("line")), judged, ["digest"], "place")
         .where(F.col("place") != F.col("earliest"))
         .groupBy("place.document")
-        .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
+        .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"), F.every("may_be_chance").alias("is_clean"))
+        .where(~F.col("is_clean"))
+        .drop("is_clean")
     )
 
 
@@ -56,8 +63,12 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 3, min_chars: int =
     """Keep in ``text`` only the earliest line of each class of close lines, over the whole corpus.
 
     Lines are split at line feeds and compared by code point, without surrounding spaces, tabs and
-    carriage returns. Those under ``min_chars`` repeat by chance and always stay. A class holds all lines
-    reachable in steps of at most ``max_edits``; its first line in its earliest document stays.
+    carriage returns; blank ones stay. Two lines are close within ``max_edits``, or, if the shorter has less
+    than ``min_chars``, within that share of the edits, rounded down, so the shortest must be equal. A class
+    holds all lines reachable in such steps; its first line in its earliest document stays.
+
+    A repeat may be chance if its length times the number of repeats of its class in the corpus is under
+    ``min_chars``. A document that has only such repeats is clean and keeps them; any other loses all its repeats.
 
     Adds ``n_removed_lines`` and ``removed_lines``: each one's ``line_no`` from 0, and its class as the
     ``kept_doc_id`` and ``kept_line_no`` of the line that stays. Every row is returned. A text that loses

@@ -29,6 +29,10 @@ def within(max_edits):
     return lambda left, right: abs(len(left) - len(right)) <= max_edits and distance(left, right) <= max_edits
 
 
+def within_share(max_edits, min_chars):
+    return lambda left, right: within(min(len(left), len(right), min_chars) * max_edits // min_chars)(left, right)
+
+
 def edited(rng, text, n_edits):
     for _ in range(n_edits):
         place, (n_removed, n_added) = rng.randrange(len(text) + 1), rng.choice([(0, 1), (1, 0), (1, 1)])
@@ -49,11 +53,11 @@ def test_the_band_and_the_sketch_agree_with_the_full_table(max_edits):
     assert flipped[expected].max() <= 4 * max_edits
 
 
-@pytest.mark.parametrize("max_edits", [0, 1, 3])
-def test_removed_lines_equal_those_of_all_pairs(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "min_chars", "shortest"), [(0, 12, 12), (1, 12, 12), (3, 12, 12), (3, 30, 1)])
+def test_removed_lines_equal_those_of_all_pairs(spark, max_edits, min_chars, shortest):
     rng, lines = random.Random(max_edits), ["short"] * 5 + [""] * 5
     for _ in range(60):
-        line = "".join(rng.choices(ALPHABET, k=rng.randint(12, 45)))
+        line = "".join(rng.choices(ALPHABET, k=rng.randint(shortest, 45)))
         for _ in range(4):
             lines.append(rng.choice(["", " "]) + line + rng.choice(["", "\r"]))
             line = edited(rng, line, rng.choice([0, max_edits, max_edits, max_edits + 2]))
@@ -61,18 +65,49 @@ def test_removed_lines_equal_those_of_all_pairs(spark, max_edits):
     texts = [lines[start : start + 5] for start in range(0, len(lines), 5)]
 
     places = {(i, j): line.strip() for i, text in enumerate(texts) for j, line in enumerate(text)}
-    places = {place: line for place, line in places.items() if len(line) >= 12}
-    classes = classes_by_all_pairs(places.values(), within(max_edits))
+    places = {place: line for place, line in places.items() if line}
+    classes = classes_by_all_pairs(places.values(), within_share(max_edits, min_chars))
     kept_at = {place: min(p for p in places if places[p] in classes[line]) for place, line in places.items()}
-    removed = {place: kept for place, kept in kept_at.items() if place != kept}
+    repeats = {place: kept for place, kept in kept_at.items() if place != kept}
+    n_repeats = Counter(repeats.values())
+    unclean = {place[0] for place, kept in repeats.items() if n_repeats[kept] * len(places[place]) >= min_chars}
+    removed = {place: kept for place, kept in repeats.items() if place[0] in unclean}
     remaining = [[line for j, line in enumerate(text) if (i, j) not in removed] for i, text in enumerate(texts)]
 
-    cleaned = remove_repeated_lines(documents(spark, map("\n".join, texts)), max_edits, min_chars=12)
+    cleaned = remove_repeated_lines(documents(spark, map("\n".join, texts)), max_edits, min_chars)
     assert_rows(cleaned.select("doc_id", "text"), enumerate(map("\n".join, remaining)))
     reported = cleaned.selectExpr("doc_id", "inline(removed_lines)")
     assert_rows(reported, [place + kept for place, kept in removed.items()])
 
 
+def test_short_lines_are_removed_and_chance_repeats_stay_in_clean_documents(spark):
+    # The texts and their misspellings are made up for the test.
+    article = f"{prose(random.Random(3), 10)}\nEnd"
+    cases = [
+        ("Share this with your friends\nYes.", "Share this with your friends\nYes."),
+        ("Share this with your friends", ""),
+        ("Shore this with your friend", ""),
+        ("\n".join(["Buy!"] * 40), "Buy!"),
+        ("Is it raining?\n\nYes.", "Is it raining?\n\nYes."),
+        ("Bun!", "Bun!"),
+        (article, article),
+        (article, ""),
+    ]
+    texts, expected = zip(*cases, strict=True)
+    assert_rows(remove_repeated_lines(documents(spark, texts)).select("doc_id", "text"), enumerate(expected))
+
+
+def test_crowds_of_short_lines_are_cut_anew_without_losing_a_link(spark):
+    rng, starts = random.Random(8), ("order no. ", "your order is no. ")
+    originals = [f"{start}{rng.getrandbits(32):08x}" for start in starts for _ in range(80)]
+    lines = sorted({*originals, *(edited(rng, line, rng.randint(1, 3)) for line in originals)})
+    frame = spark.createDataFrame(enumerate(lines), "node long, line string")
+    edges = set(rows(link_lines(frame, 3, block_size=8, full_chars=30)))
+    found = classes_by_all_pairs(range(len(lines)), lambda i, j: bool({(i, j), (j, i)} & edges))
+    assert found == classes_by_all_pairs(range(len(lines)), lambda i, j: within_share(3, 30)(lines[i], lines[j]))
+    assert len(originals) < len(set(found.values())) < len(lines)
+
+
 def test_a_segment_that_all_lines_share_is_tiled_without_losing_a_link(spark):
     rng = random.Random(4)
     lines = sorted({f"posted by {rng.randrange(10**5)}" for _ in range(150)})
