@@ -21,7 +21,8 @@ UNKNOWN_SENTENCE = "Unknown"
 
 # Only sentences that hold one of these in lower case are looked at; every known sentence does.
 KEYWORDS = (
-    "licen", "right", "permi", "warrant", "distribut", "software", "gpl", "commons", "domain", "cc by", "cc-by", "cc0"
+    *("licen", "right", "permi", "warrant", "distribut", "software", "domain", "provided", "basis", "later"),
+    *("apache", "gpl", "mpl", "commons", "cc"),
 )
 
 # Rewritings of a lower-case sentence, in order, that remove differences of layout and spelling.
@@ -98,6 +99,8 @@ SENTENCES = {
         for terms, version in _CC_LICENSES
     },
 }
+# Wordings that everyday language has too, each with a pattern that its sentence must hold as well.
+_CONTEXTS = {SENTENCES["OrLater"]: r"gpl|licens|any later version|at your option"}
 
 
 @dataclass(frozen=True)
@@ -143,10 +146,14 @@ def _sentence_ids(lowered: Column, sentences: Mapping[str, str], keywords: Seque
     def normalised(sentence: Column) -> Column:
         return reduce(lambda text, form: F.regexp_replace(text, *form), _NORMAL_FORMS, sentence)
 
+    def place(sentence: Column, pattern: str) -> Column:
+        found = F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b"))
+        return F.when(sentence.rlike(_CONTEXTS[pattern]), found).otherwise(0) if pattern in _CONTEXTS else found
+
     def identifiers(sentence: Column) -> Column:
         # A heading or a missing full stop can join several known sentences; their places give their order.
         places = (
-            F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("place"), F.lit(name).alias("name"))
+            F.struct(place(sentence, pattern).alias("place"), F.lit(name).alias("name"))
             for name, pattern in sentences.items()
         )
         known = F.sort_array(F.filter(F.array(*places), lambda found: found["place"] > 0))["name"]

@@ -40,12 +40,41 @@ EXPECTED = {
     "This is free and unencumbered software released into the public domain.": (["Unlicense"], "public_domain"),
     "All rights reserved. All rights reserved.": (["LicenseRef-All-Rights-Reserved"], "reserved"),
     "All rights reserved. GPLv3.": (["LicenseRef-All-Rights-Reserved", "GPL-3.0-only"], "copyleft"),
+    "Released under Apache 2.0.": (["Apache-2.0"], "permissive"),
+    "Available under MPL-2.0.": (["MPL-2.0"], "copyleft"),
+    "Photo: CC_BY_SA 4.0": (["CC-BY-SA-4.0"], "copyleft"),
+    "Sooner or later a simple example occurs.": ([], "none"),
     "This file is not licensed under the MIT License.": ([], "unknown"),
     "Er kam mit dem Auto. She was right about MIT.": ([], "none"),
     "": ([], "none"),
     None: ([], "none"),
 }
 
+SHORTEST_WORDINGS = {
+    "AllRightsReserved": "all rights reserved",
+    "ApacheNotice": "apache 2",
+    "BoostNotice": "boost software license",
+    "BsdGrant": "redistribution and use in source and binary forms with or without modification are permitted",
+    "BsdSource": "redistributions of source code must retain the above copyright notice",
+    "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",
+    "BsdAdvertising": "all advertising materials mentioning features or use of this software",
+    "BsdEndorsement": "be used to endorse or promote products derived from this software",
+    "Bsd2Notice": "bsd 2 clause license",
+    "Bsd3Notice": "new bsd license",
+    "IscGrant": "use copy modify and distribute this software for any purpose with or without fee",
+    "IscNotice": "isc license",
+    "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
+    "MitCondition": "the above copyright notice and this permission notice shall be included",
+    "MitNotice": "mit license",
+    "MozillaNotice": "mpl 2",
+    "NoWarranty": "provided as is|without any warranty|on an as is basis",
+    "PublicDomain": "placed in the public domain",
+    "UnlicenseNotice": "free and unencumbered software|the unlicense",
+    "ZeroNotice": "cc0|creative commons zero",
+    "OrLater": "gpl or later|or any later version|or at your option later",
+    **{name: name.replace("-", " ") for name in SENTENCES if "-" in name},
+}
+
 
 def test_notices_are_recognised_by_their_sentences_in_order(spark):
     scanned = scan_licenses(documents(spark, EXPECTED))
@@ -53,6 +82,23 @@ def test_notices_are_recognised_by_their_sentences_in_order(spark):
     assert not any(node in physical_plan(scanned) for node in ("Exchange", "EvalPython"))
 
 
+def test_the_keywords_hide_no_known_sentence(spark):
+    assert set(SHORTEST_WORDINGS) == set(SENTENCES)
+    names = {
+        wording.replace(" ", gap): name
+        for name, wordings in SHORTEST_WORDINGS.items()
+        for wording in wordings.split("|")
+        for gap in (" ", "_", "\n * ")
+    }
+    docs = documents(spark, names)
+    filtered, unfiltered = (
+        dict(scanned.select("text", "sentence_ids").collect())
+        for scanned in (scan_licenses(docs), scan_licenses(docs, keywords=[""]))
+    )
+    assert filtered == unfiltered
+    assert all(name in filtered[text] for text, name in names.items())
+
+
 def test_every_rule_uses_known_sentences():
     assert {name for rule in RULES for name in rule.sentences} <= set(SENTENCES)
 
