@@ -3,21 +3,25 @@
 A word that any language knows is scored by its log relative frequency in each language, with a floor
 where a language lacks it. An unknown word gets the mean score of its known longest n-grams; if none is
 known, of the next shorter ones, and so on down to single letters. A text's words weigh equally.
+
+The model is a table of every word and n-gram seen. Its common words are also broadcast and scored where
+the texts are read; all other words are joined to the table.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.llm.documents import annotate, whole_text
+from logwarden.llm.documents import document_key, join_findings, whole_text
 from logwarden.llm.spans import cut, find_words, offsets_of, owners, ranges, starts_character, struct_of, text_bytes
 from logwarden.llm.tasks import share, stored, text_slices, text_udf
+from logwarden.operators.frames import with_column_once
 from logwarden.storage.scratch import materialize
 
 UNDETERMINED = "und"
@@ -26,6 +30,7 @@ _WORD_CHARACTER = r"[\p{L}\p{M}]"
 _WHOLE_WORD = 0
 _COUNTING_SLICE_BYTES = 4 * 2**20
 _COUNTS = "lang string, size int, feature string, n long"
+_PARTLY_SCORED = "n_words long, has_letter boolean, gains array<double>, other_words array<string>"
 
 
 def _character_grams(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
@@ -64,87 +69,123 @@ def _count_grams(batches: Iterable[pa.RecordBatch], max_gram: int) -> Iterator[p
 
 
 @stored
-def _feature_gains(labelled: DataFrame, max_gram: int, max_entries: int) -> DataFrame:
-    """Each language's frequent features, with the ``gain`` of their log frequency over the floor."""
+def _feature_counts(labelled: DataFrame, max_gram: int) -> DataFrame:
+    """How often each language has each word and n-gram."""
 
     def total(counts: DataFrame) -> DataFrame:
-        return materialize(counts.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n")))
+        return counts.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n"))
 
     texts = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    words = total(texts.mapInArrow(_count_words, _COUNTS))
-    counts = words.union(total(words.mapInArrow(partial(_count_grams, max_gram=max_gram), _COUNTS)))
-    totals = materialize(counts.groupBy("lang", "size").agg(F.sum("n").alias("total")))
-    # The frequencies of one language and size add up to 1, so at most max_entries reach this cut-off.
-    cut_off = totals.count() / max_entries
-    frequency = F.col("n") / F.col("total")
-    frequent = counts.join(totals, ["lang", "size"]).where(frequency >= cut_off)
-    return frequent.select("lang", "size", "feature", F.log(frequency / (cut_off / 10)).alias("gain"))
+    words = materialize(total(texts.mapInArrow(_count_words, _COUNTS)))
+    return words.union(total(words.mapInArrow(partial(_count_grams, max_gram=max_gram), _COUNTS)))
 
 
 @dataclass(frozen=True)
-class _Level:
-    """The known features of one size. Feature ``f`` has the entries from ``bounds[f]`` up to ``bounds[f + 1]``."""
+class LanguageModel:
+    """The stored ``counts`` of all features, and their ``totals`` by language and size."""
+
+    counts: DataFrame
+    totals: dict[tuple[str, int], int]
+    max_entries: int
+
+    @property
+    def languages(self) -> list[str]:
+        """The languages in code-point order, which is the order of every array of ``gains``."""
+        return sorted({lang for lang, _ in self.totals})
+
+    def by_language(self, value: Callable[[int], Column]) -> Column:
+        """The ``gains`` made of a value for each language's number."""
+        return F.array(*map(value, range(len(self.languages)))).cast("array<double>").alias("gains")
+
+    def _entries(self, size: int) -> DataFrame:
+        """Each ``feature`` of a size by ``language``, with the ``gain`` of its log ``frequency`` over the floor."""
+        totals = [self.totals.get((lang, size), 0) for lang in self.languages]
+        language = (F.array_position(F.lit(self.languages), F.col("lang")) - 1).cast("int")
+        frequency = F.col("n") / F.lit(totals)[language]
+        # A tenth of one occurrence in the largest language, so that whatever was seen lies above it.
+        floor = 0.1 / max(totals)
+        return self.counts.where(F.col("size") == size).select(
+            "feature", language.alias("language"), frequency.alias("frequency"), F.log(frequency / floor).alias("gain")
+        )
 
-    size: int
-    features: pa.Array
-    bounds: np.ndarray
-    languages: np.ndarray
-    gains: np.ndarray
+    def _gains(self, size: int, among: DataFrame) -> DataFrame:
+        """The ``gains`` of each known ``feature`` of a size among some."""
+        gains = self.by_language(lambda i: F.max(F.when(F.col("language") == i, F.col("gain")).otherwise(0.0)))
+        return self._entries(size).join(among, "feature", "left_semi").groupBy("feature").agg(gains)
+
+    def common_words(self) -> pa.Table:
+        """The words that are frequent in some language, each ``feature`` with its ``gains`` in all of them."""
+        # A language's frequencies add up to 1, so the words that reach this have at most max_entries gains.
+        least = len(self.languages) ** 2 / self.max_entries
+        return self._gains(_WHOLE_WORD, self._entries(_WHOLE_WORD).where(F.col("frequency") >= least)).toArrow()
+
+    def word_scores(self, words: DataFrame) -> DataFrame:
+        """The ``gain`` by ``language`` of each known ``word``, and of each unknown one among some lower-case words.
+
+        An unknown word is scored at the first size that knows any part of it. Gains of 0 have no row.
+        """
+        known = self._entries(_WHOLE_WORD).select(F.col("feature").alias("word"), "language", "gain")
+        scores, unscored = [known], words.select("word").distinct()
+        for size in sorted({size for _, size in self.totals} - {_WHOLE_WORD}, reverse=True):
+            unscored = materialize(unscored.join(scores[-1].select("word"), "word", "left_anti"))
+            if unscored.isEmpty():
+                break
+            grams = materialize(unscored.mapInArrow(partial(_list_grams, size=size), "word string, feature string"))
+            found = grams.join(self._gains(size, grams.select("feature").distinct()), "feature")
+            means = found.groupBy("word").agg(self.by_language(lambda i: F.avg(F.col("gains")[i])))
+            scored = means.select("word", F.posexplode("gains").alias("language", "gain"))
+            scores.append(materialize(scored.where(F.col("gain") > 0)))
+        return reduce(DataFrame.union, scores)
+
+
+def _list_grams(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grams, word = _character_grams(batch["word"], size)
+        yield pa.record_batch({"word": batch["word"].take(word), "feature": grams.cast(pa.string())})
+
+
+def _score_common_words(texts: pa.Array, common: pa.Array, gains: np.ndarray) -> pa.StructArray:
+    """For each text, the summed ``gains`` of its common words, and all its ``other_words``."""
+    words = find_words(pc.utf8_lower(texts), _WORD_CHARACTER)
+    distinct, places = words.distinct()
+    entry = pc.index_in(distinct, common).fill_null(-1).to_numpy()[places]
+    totals = np.column_stack([words.totals(np.append(gain, 0.0)[entry]) for gain in gains.T])
+    others = np.flatnonzero(entry < 0)
+    return struct_of(
+        n_words=words.counts,
+        has_letter=pc.match_substring_regex(texts, r"\p{L}"),
+        gains=pa.ListArray.from_arrays(np.arange(len(texts) + 1) * gains.shape[1], totals.ravel()),
+        other_words=pa.ListArray.from_arrays(np.searchsorted(others, words.bounds), distinct.take(places[others])),
+    )
 
 
-class LanguageModel:
-    """The scores of words and n-grams, from a table of ``lang``, ``size``, ``feature`` and ``gain``."""
-
-    def __init__(self, gains: pa.Table) -> None:
-        self.languages = pc.unique(gains["lang"]).sort()
-        self._levels = []
-        for size in sorted(pc.unique(gains["size"]).to_pylist(), key=lambda size: (size != _WHOLE_WORD, -size)):
-            entries = gains.filter(pc.field("size") == size).sort_by("feature")
-            features, n_entries = entries["feature"].cast(pa.large_string()).value_counts().flatten()
-            languages = pc.index_in(entries["lang"], self.languages).to_numpy()
-            self._levels.append(_Level(size, features, offsets_of(n_entries), languages, entries["gain"].to_numpy()))
-
-    def word_scores(self, words: pa.Array) -> np.ndarray:
-        """For each language and lower-case word, its gain at the first level that knows any part of it."""
-        scores = np.zeros((len(self.languages), len(words)))
-        unscored = np.arange(len(words))
-        for level in self._levels:
-            if not len(unscored):
-                break
-            parts, word = words.take(unscored), np.arange(len(unscored))
-            if level.size != _WHOLE_WORD:
-                parts, word = _character_grams(parts, level.size)
-            feature = pc.index_in(parts, level.features).fill_null(-1).to_numpy()
-            word, feature = unscored[word[feature >= 0]], feature[feature >= 0]
-            n_known, n_entries = np.bincount(word, minlength=len(words)), np.diff(level.bounds)[feature]
-            entry, word = ranges(level.bounds[feature], n_entries), np.repeat(word, n_entries)
-            np.add.at(scores, (level.languages[entry], word), level.gains[entry] / n_known[word])
-            unscored = unscored[n_known[unscored] == 0]
-        return scores
-
-    def identify(self, texts: pa.Array) -> pa.StructArray:
-        """The ``lang_pred`` and ``score`` of each non-null text."""
-        if not len(self.languages):
-            return struct_of(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
-        words = find_words(pc.utf8_lower(texts), _WORD_CHARACTER)
-        distinct, places = words.distinct()
-        totals = np.stack([words.totals(scores[places]) for scores in self.word_scores(distinct)]).round(9)
-        # The words of a text are far from independent, so their evidence counts as its square root.
-        odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(words.counts, 1)))
-        has_letter = pc.match_substring_regex(texts, r"\p{L}")
-        return struct_of(
-            lang_pred=pc.if_else(has_letter, self.languages.take(totals.argmax(axis=0)), UNDETERMINED),
-            score=pc.if_else(has_letter, 1 / odds.sum(axis=0), 0.0),
-        )
+@stored
+def _document_gains(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``n_words`` and their summed ``gains`` of each ``document`` that has a letter."""
+    spark, common = docs.sparkSession, model.common_words()
+    gains = pc.list_flatten(common["gains"]).to_numpy().reshape(-1, len(model.languages))
+    shared = share(spark, (common["feature"].combine_chunks().cast(pa.large_string()), gains))
+    score = text_udf(spark, lambda texts: _score_common_words(texts, *shared.value), _PARTLY_SCORED)
+    scored = with_column_once(docs.select(document_key().alias("document"), "text"), "found", score(whole_text()))
+    texts = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "document", "found.*"))
+
+    uses = texts.select("row", F.explode("other_words").alias("word"))
+    sums = model.by_language(lambda i: F.sum(F.when(F.col("language") == i, F.col("gain"))))
+    others = uses.join(model.word_scores(uses), "word").groupBy("row").agg(sums.alias("others"))
+    total = model.by_language(lambda i: F.round(F.col("gains")[i] + F.coalesce(F.col("others")[i], F.lit(0.0)), 9))
+    summed = texts.where("has_letter").join(others, "row", "left").select("document", "n_words", total)
+    return summed.dropDuplicates(["document"])
 
 
 def fit_language_model(labelled: DataFrame, max_gram: int = 5, max_entries: int = 4_000_000) -> LanguageModel:
     """Count the words and n-grams of all rows that have a ``lang``; a repeated row counts each time.
 
-    Words are lower-cased runs of letters and marks. The model keeps the features above one relative
-    frequency, which is set so that it cannot exceed ``max_entries``, however large the corpus is.
+    Words are lower-cased runs of letters and marks. The model keeps every feature, however rare.
+    ``max_entries`` bounds the part of it that is broadcast, and so affects only cost.
     """
-    return LanguageModel(_feature_gains(labelled, max_gram, max_entries).toArrow())
+    counts = _feature_counts(labelled, max_gram)
+    totals = counts.groupBy("lang", "size").agg(F.sum("n")).collect()
+    return LanguageModel(counts, {(lang, size): total for lang, size, total in totals}, max_entries)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -153,6 +194,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tie, as for a script that the model never saw, goes to the first language in code-point order.
     A text that is null or has no letter is ``und`` with score 0, as is every text under an empty model.
     """
-    shared = share(docs.sparkSession, model)
-    identify = text_udf(docs.sparkSession, lambda texts: shared.value.identify(texts), "lang_pred string, score double")
-    return annotate(docs, identify(whole_text()))
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+
+    def results(found: Column) -> dict[str, Column]:
+        gains, best = found["gains"], F.array_max(found["gains"])
+        winner = F.get(F.lit(model.languages), (F.array_position(gains, best) - 1).cast("int"))
+        # The words of a text are far from independent, so their evidence counts as its square root.
+        weight = F.sqrt(F.greatest(found["n_words"], F.lit(1)))
+        odds = F.aggregate(gains, F.lit(0.0), lambda so_far, gain: so_far + F.exp((gain - best) / weight))
+        return {"lang_pred": F.coalesce(winner, F.lit(UNDETERMINED)), "score": F.coalesce(1 / odds, F.lit(0.0))}
+
+    return join_findings(docs, _document_gains(docs, model), results)

@@ -4,7 +4,6 @@ import math
 import random
 from collections import Counter
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,13 +33,16 @@ def model(spark, training):
     return fit_language_model(spark.createDataFrame(training + unusable, ["lang", "text"]), 3, max_entries=1_000)
 
 
-def test_scores_equal_those_of_a_plain_backoff(training, model):
-    cut_off, gains = 8 / 1_000, {size: {} for size in (0, 3, 2, 1)}
+def test_scores_equal_those_of_a_plain_backoff(spark, training, model):
+    gains = {size: {} for size in (0, 3, 2, 1)}
     for size, by_lang in gains.items():
-        for lang in SYLLABLES:
-            counts = Counter(g for own, text in training if own == lang for w in text.split() for g in grams(w, size))
-            shares = {gram: n / counts.total() for gram, n in counts.items()}
-            by_lang[lang] = {gram: math.log(10 * share / cut_off) for gram, share in shares.items() if share >= cut_off}
+        counted = {
+            lang: Counter(g for own, text in training if own == lang for w in text.split() for g in grams(w, size))
+            for lang in SYLLABLES
+        }
+        floor = 0.1 / max(counts.total() for counts in counted.values())
+        for lang, counts in counted.items():
+            by_lang[lang] = {gram: math.log(n / counts.total() / floor) for gram, n in counts.items()}
 
     def plain_scores(word):
         for size, by_lang in gains.items():
@@ -49,8 +51,23 @@ def test_scores_equal_those_of_a_plain_backoff(training, model):
         return [0, 0]
 
     words = [*training[0][1].split(), *training[-1][1].split(), "kakakakalé", "xkax", "xéx", "字"]
-    for word, scores in zip(words, model.word_scores(pa.array(words, pa.large_string())).T, strict=True):
-        assert scores == pytest.approx(plain_scores(word))
+    scores = model.word_scores(spark.createDataFrame(zip(words), "word string"))
+    found = {(word, language): gain for word, language, gain in scores.collect()}
+    for word in words:
+        assert [found.get((word, language), 0) for language in (0, 1)] == pytest.approx(plain_scores(word))
+
+    texts = [*words, *(" ".join(words[start::20] * 2) for start in range(20))]
+    for text, score in identify_languages(documents(spark, texts), model).select("text", "score").collect():
+        first, second = map(sum, zip(*map(plain_scores, text.split()), strict=True))
+        assert score == pytest.approx(1 / (1 + math.exp(-abs(first - second) / math.sqrt(len(text.split())))))
+
+
+def test_a_word_too_rare_to_be_broadcast_still_decides(spark):
+    # The rare word of "bb" is spelt like the words of "aa".
+    texts = [("aa", "kaka kakaka " * 50), ("bb", "momo lélé " * 50 + "kakakaka")]
+    training = spark.createDataFrame(texts, ["lang", "text"])
+    identified = identify_languages(documents(spark, ["kakakaka"]), fit_language_model(training, 3, max_entries=100))
+    assert_rows(identified.select("lang_pred"), [("bb",)])
 
 
 def test_unseen_words_ties_and_texts_without_letters(spark, model):
