@@ -25,10 +25,10 @@ def _watch(spark: SparkSession, archive: str, output: str) -> tuple[FileStateRep
     return replay, LineShipper(spark, replay.folder.path, output, opens_all=True)
 
 
-def _polls(replay: FileStateReplay, shipper: LineShipper, with_times: bool) -> Iterator[int]:
+def _polls(replay: FileStateReplay, shipper: LineShipper) -> Iterator[int]:
     """Restore and ship each poll's files, and give its number when that is done."""
     for poll_no in replay.polls:
-        replay.deliver(poll_no, with_times)
+        replay.deliver(poll_no)
         shipper.ship(partial(replay.describe, poll_no=poll_no), poll_no)
         yield poll_no
 
@@ -36,7 +36,7 @@ def _polls(replay: FileStateReplay, shipper: LineShipper, with_times: bool) -> I
 def growing_file_shipping(spark: SparkSession, archive: str, output: str | None = None) -> DataFrame:
     """Follow the archived files poll by poll, and return each complete line of each generation as it was shipped."""
     replay, shipper = _watch(spark, archive, output_or_scratch(spark, output))
-    list(_polls(replay, shipper, with_times=False))
+    list(_polls(replay, shipper))
     shipped = shipper.shipped().withColumns({"file_id": replay.archived_id(), "line_no": F.col("seq")})
     return shipped.select("file_id", "generation", "line_no", "poll_no", "host", "feed", "line")
 
@@ -52,7 +52,7 @@ def metric_file_monitor(
     (replay, shipper), monitor = _watch(spark, archive, output), CpuMonitor(spark, output, band)
     cpu_lines = stream_shipped_lines(shipper, CPU_CSV.metric)
     online_lines = stream_shipped_lines(shipper, ONLINE_CSV.metric).withColumnRenamed("host", ONLINE_CSV.key)
-    for _ in _polls(replay, shipper, with_times=True):
+    for _ in _polls(replay, shipper):
         cpu_job = stream_cpu_monitor(cpu_lines, monitor, every=None)
         stream_metric_history(online_lines, output, ONLINE_CSV, every=None).awaitTermination()
         cpu_job.awaitTermination()

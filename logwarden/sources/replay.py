@@ -107,17 +107,17 @@ class FileStateReplay:
         """The archive's id of the file at ``file_path``."""
         return F.substring_index("file_path", "/", -1).cast("long")
 
-    def deliver(self, poll_no: int, with_times: bool = False) -> None:
-        """Give the files their contents of one poll and, if asked, their times of last write."""
+    def deliver(self, poll_no: int) -> None:
+        """Give the files their contents of one poll."""
         states = self._states.where(F.col("poll_no") == poll_no)
         write = partial(_write_contents, folder_uri=self.folder.uri)
         states.select("file_id", "content").mapInArrow(write, "file_id long").write.format("noop").mode("append").save()
-        if with_times:
-            for file_id, millis in states.select("file_id", F.unix_millis("modified_at")).toLocalIterator():
-                self.folder.set_modified(str(file_id), millis)
 
     def describe(self, files: DataFrame, poll_no: int) -> DataFrame:
-        """Add to each ``file_path`` its ``host`` and ``feed`` in a poll, and an unknown ``file_date``."""
-        labels = self._states.where(F.col("poll_no") == poll_no).select("file_id", "host", "feed")
-        described = files.withColumn("file_id", self.archived_id()).join(labels, "file_id", "left")
+        """Give each ``file_path`` its ``host``, ``feed`` and ``modified_at`` in a poll, and an unknown ``file_date``.
+
+        The archived time of last write replaces that of the restored file, which only says when it was restored.
+        """
+        labels = self._states.where(F.col("poll_no") == poll_no).select("file_id", "host", "feed", "modified_at")
+        described = files.drop("modified_at").withColumn("file_id", self.archived_id()).join(labels, "file_id", "left")
         return described.withColumn("file_date", F.lit(None).cast("date"))

@@ -92,10 +92,6 @@ class Folder:
         finally:
             stream.close()
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set the time of last write of a file of the folder."""
-        self._file_system.setTimes(self._location.suffix(f"/{name}"), epoch_millis, -1)
-
     def move_to(self, target: "Folder") -> None:
         """Give the folder a new path, which must be free."""
         if target.exists():

@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from logwarden.session import settings
 from logwarden.sinks.files import HISTORY_FORMATS, export_history_json, sink_metric_csv
 from logwarden.sources import files
 from logwarden.sources.archive import SCHEMAS
+from logwarden.sources.replay import FileStateReplay
 from logwarden.storage.catalog import TABLES
 from tests.support import assert_rows, at, column, stopping_before
 
@@ -116,6 +118,20 @@ def watched(tmp_path):
     return tmp_path / "raw dätä"
 
 
+def test_replayed_lines_get_their_archived_time_whatever_time_their_file_has(spark, output):
+    states = [
+        (1, 7, "web", 0, at(10), "cpu", "a\n"),
+        (2, 8, "web", 0, at(20.5), "cpu", "b\n"),
+        (3, 7, "web", 1, at(30), "cpu", "a\nc\n"),
+    ]
+    replay = FileStateReplay(spark.createDataFrame(states, SCHEMAS["file_states"]))
+    shipper = LineShipper(spark, replay.folder.path, output, opens_all=True)
+    for poll_no in replay.polls:
+        replay.deliver(poll_no)
+        shipper.ship(partial(replay.describe, poll_no=poll_no), poll_no)
+    assert_rows(shipper.shipped().select("line", "modified_at"), [("a", at(10)), ("b", at(20.5)), ("c", at(30))])
+
+
 def test_rotation_to_a_shorter_an_equal_or_a_longer_file_loses_no_line(spark, watched, output):
     shipper = LineShipper(spark, str(watched), output)
     successors = {"short [1]": ["head"], "equal": ["head", "new"], "long": ["head", "new", "newer"]}
