@@ -12,6 +12,7 @@ from logwarden.operators.access_log import decode_payloads, logged_payloads, wel
 from logwarden.operators.frames import with_column_once
 from logwarden.operators.joins import lookup
 from logwarden.operators.ordering import number_all_rows
+from logwarden.operators.sizing import count_copies
 from logwarden.storage.scratch import materialize
 
 # The one class label that is no attack.
@@ -53,8 +54,7 @@ def distinct_labelled(classified: DataFrame, normal: str = NORMAL_CLASS) -> Data
     """Each distinct line of a classified log, with its count, class and, if suspect, its ``notice``."""
     attack_type = F.col("attack_type")
     return (
-        classified.groupBy("decoded", "payload", "attack_type")
-        .agg(F.count("*").alias("n_lines"))
+        count_copies(classified.select("decoded", "payload", "attack_type"), "decoded", "n_lines")
         .withColumn("notice", F.when(attack_type != normal, annotate_attack(F.col("decoded"), attack_type)))
         .select("decoded", "payload", "n_lines", "attack_type", "notice")
     )

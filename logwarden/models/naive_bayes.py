@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.text import WORD_TOKENS, text_key, tokenize_payload
-from logwarden.operators.joins import lookup
+from logwarden.operators.joins import lookup, weighted_lookup
+from logwarden.operators.sizing import row_bytes
 from logwarden.storage.folders import Folder
 from logwarden.storage.scratch import materialize, scratch_folder
 
@@ -221,5 +222,7 @@ def naive_bayes_predict(rows: DataFrame, classifier: Classifier) -> DataFrame:
     The rows are computed once and stored, so give it only the columns needed. Each distinct payload is scored once.
     """
     rows = materialize(rows)
-    verdicts = materialize(classifier.verdicts(rows.select("payload").distinct()).select("payload_key", "attack_type"))
-    return lookup(with_payload_key(rows), verdicts, ["payload_key"]).select(*rows.columns, "attack_type")
+    payloads = rows.groupBy("payload").agg(F.sum(row_bytes(rows)).alias("_n_bytes"))
+    verdicts = classifier.verdicts(payloads, keep=["_n_bytes"]).select("payload_key", "attack_type", "_n_bytes")
+    labelled = weighted_lookup(with_payload_key(rows), verdicts, "payload_key", weight="_n_bytes")
+    return labelled.select(*rows.columns, "attack_type")

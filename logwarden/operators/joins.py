@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.operators.frames import with_column_once
+from logwarden.operators.sizing import deal_out
 from logwarden.session import shuffle_partitions
+from logwarden.storage.scratch import materialize, materialize_and_measure
+
+MAX_BROADCAST_ENTRIES = 2**16
 
 
 def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,6 +26,25 @@ def lookup(rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "l
     return rows.join(with_column_once(entries, on[0], F.col(on[0])), list(on), how)
 
 
+def weighted_lookup(rows: DataFrame, entries: DataFrame, key: str, weight: str) -> DataFrame:
+    """A left ``lookup`` of short entries, one for each key, whose ``weight`` sums the ``row_bytes`` of its rows.
+
+    The entries of the heaviest keys, never more than ``MAX_BROADCAST_ENTRIES``, are broadcast, so their rows
+    are neither shuffled nor sorted. All other keys are light, and are joined in tasks of bounded size.
+    ``entries`` is computed once, but ``rows`` is read twice; give it a stored table.
+    """
+    entries, (n_entries, n_bytes) = materialize_and_measure(entries, F.count("*"), F.sum(weight))
+    if n_entries <= MAX_BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(entries.drop(weight)), key, "left")
+    is_heavy = F.col(weight) > n_bytes // MAX_BROADCAST_ENTRIES
+    heavy, light = (entries.where(condition).drop(weight) for condition in (is_heavy, ~is_heavy))
+    tried = rows.join(F.broadcast(heavy.withColumn("_is_heavy", F.lit(True))), key, "left")
+    is_settled = F.col("_is_heavy").isNotNull() | F.col(key).isNull()
+    unsettled = deal_out(tried.where(~is_settled).select(*rows.columns), key, n_bytes)
+    joined = materialize(unsettled.join(deal_out(light, key, n_bytes), key, "left"))
+    return tried.where(is_settled).drop("_is_heavy").unionByName(joined)
+
+
 def salted_join(
     rows: DataFrame, entries: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
