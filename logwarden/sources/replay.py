@@ -47,9 +47,11 @@ class Replay:
         self.inbox = (folder / "inbox").create()
         self._waiting = folder / "waiting"
         self._schema = None if as_text else rows.schema.toDDL()
-        number = F.coalesce(*(F.when(within, i) for i, within in enumerate(portion_filters(rows, portions, order))))
-        numbered = rows.select("line" if as_text else "*", number.alias("portion"))
-        numbered.write.partitionBy("portion").save(self._waiting.path, "text" if as_text else "parquet")
+        # One write per portion, since a partitioned write would make each task sort all the rows that it reads.
+        for portion, within in enumerate(portion_filters(rows, portions, order)):
+            content = rows.where(within).select("line" if as_text else "*")
+            if not content.isEmpty():
+                content.write.save((self._waiting / f"portion={portion}").path, "text" if as_text else "parquet")
 
     def stream(self) -> DataFrame:
         """The arriving rows as a stream that takes all waiting files in each cycle."""

@@ -3,6 +3,7 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from logwarden.jobs.quarantine import Quarantine
@@ -10,7 +11,13 @@ from logwarden.models.detection import distinct_labelled
 from logwarden.operators import joins, sizing
 from logwarden.plans import detection, detection_sql
 from logwarden.session import settings
-from tests.support import assert_matches_sql, assert_rows, log_line, physical_plan, rows
+from logwarden.sources.archive import load_table, table_path
+from logwarden.sources.files import scan_log_text
+from logwarden.sources.replay import Replay, restore_log_files
+from logwarden.storage.catalog import open_table
+from logwarden.streaming.feeds import Feed
+from logwarden.streaming.service import MonitoringService, ServiceConfig
+from tests.support import assert_matches_sql, assert_rows, lines_frame, log_line, physical_plan, rows
 
 
 @pytest.fixture
@@ -64,3 +71,25 @@ def test_a_screening_does_not_sort_the_log_by_payload(spark, hostile_archive, su
     labelled = detection.attack_detection(spark, hostile_archive)
     assert_no_sorting_join([*suspect_plans, physical_plan(labelled)])
     assert_matches_sql(labelled, hostile_archive, detection_sql.LABELLED_REQUESTS)
+
+
+def test_the_service_does_not_sort_arriving_lines_by_payload(spark, hostile_archive, output, suspect_plans):
+    log = Feed(restore_log_files(load_table(spark, hostile_archive, "access_log")))
+    config = ServiceConfig(output, log, corpus=table_path(hostile_archive, "payload_corpus"), jobs=["detection"])
+    with MonitoringService(spark, config) as service:
+        service.run_once()
+    assert_no_sorting_join(suspect_plans)
+    quarantined = open_table(spark, f"{output}/detection", "quarantine").read().select("decoded", "attack_type")
+    suspects = f"SELECT decoded, attack_type FROM ({detection_sql.LABELLED_REQUESTS}) WHERE notice IS NOT NULL"
+    assert_matches_sql(quarantined, hostile_archive, suspects)
+
+
+def test_a_replay_is_cut_without_a_sorting_write_and_an_empty_portion_brings_no_file(spark):
+    lines = [log_line("eth"), log_line("btc")]
+    with mock.patch.object(DataFrameWriter, "partitionBy", side_effect=AssertionError("this write sorts its rows")):
+        replay = Replay(lines_frame(spark, lines), portions=3, as_text=True)
+    replay.deliver(0)
+    assert not replay.inbox.names()
+    for portion in (1, 2):
+        replay.deliver(portion)
+        assert_rows(scan_log_text(spark, replay.inbox.path), [(line,) for line in lines[:portion]])
