@@ -11,22 +11,32 @@ from logwarden.storage.scratch import materialize_and_measure
 from logwarden.storage.tables import Cycle, Table
 
 
-def append_unseen(
-    table: Table, rows: DataFrame, keys: Sequence[str], clustered_by: str, cycle: Cycle | None = None
+def unseen_rows(
+    table: Table, rows: DataFrame, keys: Sequence[str], clustered_by: str, repeats_keys: bool = False
 ) -> DataFrame:
-    """Append the rows whose keys are not stored yet, and return them. ``rows`` is computed once.
+    """The rows whose keys the table does not hold. ``rows`` is stored first, unless the table has no load yet.
 
     Rows with equal keys must agree in their partition and in ``clustered_by``, a number that tends to rise
     from load to load. Only the new rows' own partitions are opened, and of those only the files that
     overlap them in that number are read. So a late row costs its own day, not the days in between.
+    If the table ``repeats_keys`` in many rows, they are merged before the comparison.
     """
-    if table.next_load() and not (cycle and table.has(cycle)):
-        position = F.col(clustered_by)
-        rows, (least, greatest, partitions) = materialize_and_measure(
-            rows, F.min(position), F.max(position), F.collect_set(table.partition())
-        )
-        nearby = table.read(partitions).where(position.between(F.lit(least), F.lit(greatest)) | position.isNull())
-        rows = rows.join(nearby, list(keys), "left_anti")
+    if not table.next_load():
+        return rows
+    position = F.col(clustered_by)
+    rows, (least, greatest, partitions) = materialize_and_measure(
+        rows, F.min(position), F.max(position), F.collect_set(table.partition())
+    )
+    nearby = table.read(partitions).where(position.between(F.lit(least), F.lit(greatest)) | position.isNull())
+    return rows.join(nearby.select(*keys).distinct() if repeats_keys else nearby, list(keys), "left_anti")
+
+
+def append_unseen(
+    table: Table, rows: DataFrame, keys: Sequence[str], clustered_by: str, cycle: Cycle | None = None
+) -> DataFrame:
+    """Append the ``unseen_rows``, and return them. ``rows`` is computed once."""
+    if not (cycle and table.has(cycle)):
+        rows = unseen_rows(table, rows, keys, clustered_by)
     return table.append(rows, cycle)
 
 

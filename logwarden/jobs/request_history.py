@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.jobs.appending import append_unseen, export_load
+from logwarden.jobs.appending import append_unseen, export_load, unseen_rows
 from logwarden.operators.joins import lookup
-from logwarden.operators.requests import answer_listings, history_calls, request_log_lines
+from logwarden.operators.requests import HISTORY_PATH, answer_listings, history_calls, request_log_lines
 from logwarden.storage.catalog import open_table
 from logwarden.storage.tables import Cycle
 
@@ -40,8 +40,14 @@ class RequestHistory:
         return added
 
     def answer(self, requests: DataFrame) -> None:
-        """Add to ``history_listings`` what each new listing among requests that were logged, but not cleared, shows."""
-        append_unseen(self.answers, answer_listings(self.table.read(), requests), ["listing_id"], "listing_id")
+        """Add to ``history_listings`` what each new listing among requests that were logged, but not cleared, shows.
+
+        An answer may be as long as a host's whole history. So listings that come again are dropped before
+        they are answered, and the answers go straight to the table, without a shuffle or a stored copy.
+        """
+        calls = requests.where(F.col("url_path") == HISTORY_PATH).withColumn("listing_id", F.col("request_id"))
+        unanswered = unseen_rows(self.answers, calls, ["listing_id"], clustered_by="listing_id", repeats_keys=True)
+        self.answers.append(answer_listings(self.table.read(), unanswered))
 
     def clear(self, requests: DataFrame) -> None:
         """Empty the history of each host up to its last clearing among the requests."""

@@ -67,9 +67,10 @@ def answer_listings(history: DataFrame, requests: DataFrame) -> DataFrame:
     lines = counted.where(kind == "line").select(
         "host", page.alias("page"), n_lines.alias("number"), F.col("request_id").alias("logged_id"), "line"
     )
+    wanted_pages = listings.withColumn("page", F.explode(F.sequence(first_page, page)))
+    # A merge join with the lines on the left puts each line's copies side by side, where they compress best.
     filled = (
-        listings.withColumn("page", F.explode(F.sequence(first_page, page)))
-        .join(lines, ["host", "page"])
+        lines.join(wanted_pages.hint("merge"), ["host", "page"])
         .where(F.col("number").between(n_cleared + 1, n_lines))
         .select("listing_id", "host", (F.col("number") - n_cleared).alias("pos"), "logged_id", "line")
     )

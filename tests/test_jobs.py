@@ -1,8 +1,10 @@
 """Batch jobs repeat nothing and lose nothing, also when stopped. Hostile inputs are made up for the tests."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from logwarden.jobs import histories, ingest
 from logwarden.jobs.cpu_monitor import CpuMonitor
@@ -101,6 +103,24 @@ def test_only_a_new_clearing_rewrites_files_and_only_those_of_its_bucket(spark,
     assert_rows(history.answers.read().drop("host", "line"), [(3, 1, 2), (5, 0, None)])
 
 
+def test_each_answer_is_written_once_even_if_its_listing_comes_again(spark, output):
+    n_written, write = [], DataFrameWriter.parquet
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        if any(Path(path.removeprefix("file:")).glob("*.parquet")):
+            written = spark.read.parquet(path)
+            n_written.append(written.count() if "logged_id" in written.columns else 0)
+
+    history, listings = RequestHistory(spark, output), [(number, "a", "GET", "/api/logs") for number in (3, 4)]
+    history.log(requests_frame(spark, [price_call(1), price_call(2)]))
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_count):
+        history.answer(requests_frame(spark, listings[:1]))
+        history.answer(requests_frame(spark, listings))
+    assert_rows(history.answers.read().drop("host", "line"), [(3, 1, 1), (3, 2, 2), (4, 1, 1), (4, 2, 2)])
+    assert sum(n_written) == 4
+
+
 def test_old_days_are_folded_once_and_untouched_days_stay_as_they_are(spark, output):
     records = [(1, 60, 10.0), (2, DAY, 1.0), (3, 2 * DAY, 2.0), (4, 3 * DAY, 4.0), (5, 5, 70.0), (6, 9, None)]
     samples = spark.createDataFrame([(seq, "web", at(s), load) for seq, s, load in records], SCHEMAS["cpu_samples"])
