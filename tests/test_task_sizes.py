@@ -93,3 +93,9 @@ def test_a_replay_is_cut_without_a_sorting_write_and_an_empty_portion_brings_no_
     for portion in (1, 2):
         replay.deliver(portion)
         assert_rows(scan_log_text(spark, replay.inbox.path), [(line,) for line in lines[:portion]])
+
+
+def test_the_live_detector_does_not_sort_a_cycle_by_payload(spark, hostile_archive, suspect_plans):
+    quarantined = detection.stream_attack_detection(spark, hostile_archive)
+    assert_no_sorting_join(suspect_plans)
+    assert_matches_sql(quarantined, hostile_archive, detection_sql.DISTINCT_SUSPECTS)
