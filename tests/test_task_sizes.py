@@ -99,3 +99,9 @@ def test_the_live_detector_does_not_sort_a_cycle_by_payload(spark, hostile_archi
     quarantined = detection.stream_attack_detection(spark, hostile_archive)
     assert_no_sorting_join(suspect_plans)
     assert_matches_sql(quarantined, hostile_archive, detection_sql.DISTINCT_SUSPECTS)
+
+
+def test_the_tracker_gets_the_suspects_of_common_and_rare_payloads(spark, hostile_archive, suspect_plans):
+    tracked = detection.detect_and_track(spark, hostile_archive)
+    assert_no_sorting_join(suspect_plans)
+    assert_matches_sql(tracked, hostile_archive, detection_sql.TRACKED_DETECTIONS)
