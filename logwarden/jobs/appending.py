@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.operators.joins import sized_anti_join
+from logwarden.operators.sizing import total_bytes
 from logwarden.sinks.files import sink_access_log
 from logwarden.storage.scratch import materialize_and_measure
 from logwarden.storage.tables import Cycle, Table
@@ -24,11 +26,12 @@ def unseen_rows(
     if not table.next_load():
         return rows
     position = F.col(clustered_by)
-    rows, (least, greatest, partitions) = materialize_and_measure(
-        rows, F.min(position), F.max(position), F.collect_set(table.partition())
+    rows, (least, greatest, partitions, n_bytes) = materialize_and_measure(
+        rows, F.min(position), F.max(position), F.collect_set(table.partition()), total_bytes(rows)
     )
     nearby = table.read(partitions).where(position.between(F.lit(least), F.lit(greatest)) | position.isNull())
-    return rows.join(nearby.select(*keys).distinct() if repeats_keys else nearby, list(keys), "left_anti")
+    known = nearby.select(*keys)
+    return sized_anti_join(rows, known.distinct() if repeats_keys else known, n_bytes)
 
 
 def append_unseen(

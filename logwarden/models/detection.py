@@ -12,7 +12,7 @@ from logwarden.operators.access_log import decode_payloads, logged_payloads, wel
 from logwarden.operators.frames import with_column_once
 from logwarden.operators.joins import lookup
 from logwarden.operators.ordering import number_all_rows
-from logwarden.operators.sizing import count_copies
+from logwarden.operators.sizing import count_copies, merge_copies
 from logwarden.storage.scratch import materialize
 
 # The one class label that is no attack.
@@ -39,9 +39,13 @@ def classify_log(lines: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def first_arrivals(classified: DataFrame) -> DataFrame:
-    """Each distinct suspect of a classified log, with the place and the host of its first arrival."""
+    """Each distinct suspect of a classified log, with the place and the host of its first arrival.
+
+    The log is read several times; ``classify_log`` returns a stored one.
+    """
+    suspects = filter_suspects(classified)
     arrival = F.struct(*(name for name in _ARRIVAL if name in classified.columns))
-    first = filter_suspects(classified).groupBy("decoded", "attack_type").agg(F.min(arrival).alias("first"))
+    first = merge_copies(suspects, "decoded", ["decoded", "attack_type"], F.min(arrival).alias("first"))
     return first.select("decoded", "attack_type", "first.*")
 
 

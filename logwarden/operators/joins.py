@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.operators.frames import with_column_once
-from logwarden.operators.sizing import deal_out
+from logwarden.operators.sizing import deal_out, fits_one_task, total_bytes
 from logwarden.session import shuffle_partitions
 from logwarden.storage.scratch import materialize, materialize_and_measure
 
@@ -45,6 +45,21 @@ def weighted_lookup(rows: DataFrame, entries: DataFrame, key: str, weight: str)
     return tried.where(is_settled).drop("_is_heavy").unionByName(joined)
 
 
+def sized_anti_join(rows: DataFrame, known: DataFrame, n_bytes: int) -> DataFrame:
+    """Those of ``n_bytes`` of rows whose keys are not ``known``, found and returned in tasks of bounded size.
+
+    The keys are the columns of ``known``, and have no heavy values. It is read twice; give it a stored table.
+    """
+    keys = known.columns
+    n_bytes += known.agg(total_bytes(known)).first()[0]
+    if fits_one_task(n_bytes):
+        return rows.join(known, keys, "left_anti")
+    # An outer join, since Spark would move an anti join ahead of the shuffle that deals the rows out.
+    marked = deal_out(known, keys, n_bytes).withColumn("_is_known", F.lit(True))
+    joined = deal_out(rows, keys, n_bytes).join(marked, keys, "left")
+    return joined.where(F.col("_is_known").isNull()).drop("_is_known")
+
+
 def salted_join(
     rows: DataFrame, entries: DataFrame, on: Sequence[str], spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:

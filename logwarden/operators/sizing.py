@@ -5,9 +5,11 @@ Log lines compress well, so a task that sorts or groups them would hold many tim
 """
 
 import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 BYTES_PER_TASK = 64 * 2**20
 # What a sort or a hash table needs for a row besides its texts.
@@ -17,31 +19,56 @@ _BUCKETS = 4096
 _CROWDING = 16
 
 
+def _texts(record: DataFrame | Column, schema: StructType) -> Iterator[Column]:
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            yield record[field.name]
+        elif isinstance(field.dataType, StructType):
+            yield from _texts(record[field.name], field.dataType)
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """An estimate of the memory that a row of this frame takes in a task."""
-    texts = [F.octet_length(rows[name]) for name, kind in rows.dtypes if kind == "string"]
+    texts = map(F.octet_length, _texts(rows, rows.schema))
     return sum((F.coalesce(size, F.lit(0)) for size in texts), F.lit(_ROW_OVERHEAD).cast("bigint"))
 
 
-def deal_out(rows: DataFrame, key: str, n_bytes: int) -> DataFrame:
+def total_bytes(rows: DataFrame) -> Column:
+    """The aggregate that sums ``row_bytes``; 0 without rows."""
+    return F.coalesce(F.sum(row_bytes(rows)), F.lit(0))
+
+
+def fits_one_task(n_bytes: int) -> bool:
+    """Whether rows of this size need no dealing out, however Spark divides them."""
+    return n_bytes <= BYTES_PER_TASK
+
+
+def deal_out(rows: DataFrame, key: str | Sequence[str], n_bytes: int) -> DataFrame:
     """Shuffle rows by a key without heavy values, to enough tasks for ``n_bytes`` of ``row_bytes``."""
     n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / BYTES_PER_TASK))
-    return rows.repartition(n_tasks, key)
+    return rows.repartition(n_tasks, *([key] if isinstance(key, str) else key))
 
 
-def count_copies(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Each distinct row with its number of copies under ``name``, for rows that mostly differ in ``key``.
+def merge_copies(rows: DataFrame, key: str, alike: Sequence[str], aggregate: Column) -> DataFrame:
+    """Group rows that mostly differ in ``key`` by the columns ``alike``, which include it, and aggregate them.
 
     Merging such rows before the shuffle saves little and makes each task hold all that it reads, so they
     are dealt out first. Only those in crowded hash buckets are merged beforehand, which keeps the copies
     of a very frequent row from meeting in one task. The rows are read several times; give it a stored table.
     """
     bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
-    sizes = dict(rows.groupBy(bucket).agg(F.sum(row_bytes(rows))).collect())
+    sizes = dict(rows.groupBy(bucket).agg(total_bytes(rows)).collect())
     n_bytes = sum(sizes.values())
+    if fits_one_task(n_bytes):
+        return rows.groupBy(*alike).agg(aggregate)
     is_crowded = bucket.isin([number for number, size in sizes.items() if size * _BUCKETS > _CROWDING * n_bytes])
     ordinary, crowded = (
-        part.groupBy(*rows.columns).agg(F.count("*").alias(name))
+        part.groupBy(*alike).agg(aggregate)
         for part in (deal_out(rows.where(~is_crowded), key, n_bytes), rows.where(is_crowded))
     )
     return ordinary.union(crowded)
+
+
+def count_copies(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Each distinct row with its number of copies under ``name``, by way of ``merge_copies``."""
+    return merge_copies(rows, key, rows.columns, F.count("*").alias(name))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from logwarden.jobs.appending import unseen_rows
 from logwarden.jobs.quarantine import Quarantine
-from logwarden.models.detection import distinct_labelled
+from logwarden.models.detection import distinct_labelled, first_arrivals
 from logwarden.operators import joins, sizing
 from logwarden.plans import detection, detection_sql
 from logwarden.session import settings
@@ -15,6 +16,8 @@ from logwarden.sources.archive import load_table, table_path
 from logwarden.sources.files import scan_log_text
 from logwarden.sources.replay import Replay, restore_log_files
 from logwarden.storage.catalog import open_table
+from logwarden.storage.folders import Folder
+from logwarden.storage.tables import Table
 from logwarden.streaming.feeds import Feed
 from logwarden.streaming.service import MonitoringService, ServiceConfig
 from tests.support import assert_matches_sql, assert_rows, lines_frame, log_line, physical_plan, rows
@@ -37,6 +40,10 @@ def suspect_plans(spark):
         yield plans
 
 
+def task_sizes(frame):
+    return [n for _, n in rows(frame.groupBy(F.spark_partition_id()).count())]
+
+
 def assert_no_sorting_join(plans):
     assert plans
     assert not [plan for plan in plans if "SortMergeJoin" in plan]
@@ -105,3 +112,68 @@ def test_the_tracker_gets_the_suspects_of_common_and_rare_payloads(spark, hostil
     tracked = detection.detect_and_track(spark, hostile_archive)
     assert_no_sorting_join(suspect_plans)
     assert_matches_sql(tracked, hostile_archive, detection_sql.TRACKED_DETECTIONS)
+
+
+def test_the_size_of_a_row_includes_the_texts_in_its_structs(spark):
+    lines = [("abc", ("/logs/a", 0)), ("abc", None)]
+    frame = spark.createDataFrame(lines, "line string, origin struct<file_path: string, first_byte: bigint>")
+    [(without_origin,), (with_origin,)] = sorted(rows(frame.select(sizing.row_bytes(frame))))
+    assert with_origin - without_origin == len("/logs/a")
+
+
+def test_first_arrivals_are_found_in_as_many_tasks_as_their_size_needs(spark):
+    lines = [log_line(second=second) for second in range(2000)] * 2 + [log_line("btc")] * 1000
+    arrivals = [(line, "xss", -i, f"web-{i % 7}") for i, line in enumerate(lines)]
+    classified = spark.createDataFrame(
+        [*arrivals, (log_line("sol"), "normal_request", 1, "web-0")],
+        "decoded string, attack_type string, seq bigint, host string",
+    )
+    with mock.patch.object(sizing, "BYTES_PER_TASK", 25_000):
+        first = first_arrivals(classified)
+    assert_rows(first, {arrival[0]: arrival for arrival in arrivals}.values())
+    assert max(task_sizes(first)) <= 100
+
+
+@pytest.mark.parametrize(("n_stored", "n_new"), [(10, 3000), (3000, 300)])
+def test_unseen_rows_are_found_in_as_many_tasks_as_both_sides_need(spark, output, n_stored, n_new):
+    schema = "host string, seq bigint"
+    table = Table(Folder(spark, output), schema)
+    stored = [("web-1", seq) for seq in range(n_stored)]
+    table.append(spark.createDataFrame([*stored, stored[0], (None, 1)], schema))
+    new = [*(("web-2", seq) for seq in range(n_new)), ("web-2", 0), (None, 1), ("web-1", None)]
+    arriving = spark.createDataFrame([*new, stored[0], stored[0], stored[-1]], schema)
+    with mock.patch.object(sizing, "BYTES_PER_TASK", 10_000):
+        unseen = unseen_rows(table, arriving, ["host", "seq"], clustered_by="seq")
+    assert_rows(unseen, new)
+    assert len(task_sizes(unseen)) >= 45
+
+
+@pytest.fixture
+def quarantine_loads():
+    """For each load of a quarantine, the rows that each task writes, when a task may hold only a few."""
+    loads, append = [], Table.append
+
+    def note_and_append(table, added, cycle=None):
+        if "line_key" in added.columns:
+            loads.append(task_sizes(added))
+        return append(table, added, cycle)
+
+    with mock.patch.object(sizing, "BYTES_PER_TASK", 25_000), mock.patch.object(Table, "append", note_and_append):
+        yield loads
+
+
+@pytest.fixture
+def flood(spark, tmp_path):
+    """An archive, and its 3,000 distinct attacks. The second half of its log repeats half of the first."""
+    attacks = [log_line("<script>", second=second) for second in range(3000)]
+    lines_frame(spark, attacks[:2000] + attacks[1000:]).write.parquet(table_path(str(tmp_path), "access_log"))
+    examples = [(1, "eth", "normal_request"), (2, "<script>", "xss")]
+    corpus = spark.createDataFrame(examples, "example_id bigint, payload string, class_label string")
+    corpus.write.parquet(table_path(str(tmp_path), "payload_corpus"))
+    return str(tmp_path), attacks
+
+
+def test_the_live_detector_quarantines_a_flood_in_small_tasks(spark, flood, quarantine_loads):
+    archive, attacks = flood
+    assert_rows(detection.stream_attack_detection(spark, archive), [(line, "<script>", "xss") for line in attacks])
+    assert [max(sizes) <= 100 for sizes in quarantine_loads] == [True, True]
