@@ -20,7 +20,7 @@ from logwarden.storage.folders import Folder
 from logwarden.storage.tables import Table
 from logwarden.streaming.feeds import Feed
 from logwarden.streaming.service import MonitoringService, ServiceConfig
-from tests.support import assert_matches_sql, assert_rows, lines_frame, log_line, physical_plan, rows
+from tests.support import assert_matches_sql, assert_rows, at, lines_frame, log_line, physical_plan, rows
 
 
 @pytest.fixture
@@ -177,3 +177,10 @@ def test_the_live_detector_quarantines_a_flood_in_small_tasks(spark, flood, quar
     archive, attacks = flood
     assert_rows(detection.stream_attack_detection(spark, archive), [(line, "<script>", "xss") for line in attacks])
     assert [max(sizes) <= 100 for sizes in quarantine_loads] == [True, True]
+
+
+def test_a_flood_reaches_the_tracker_once_through_small_tasks(spark, flood, quarantine_loads):
+    archive, attacks = flood
+    expected = [(line, "10.0.0.1", at(second), 200) for second, line in enumerate(attacks)]
+    assert_rows(detection.detect_and_track(spark, archive), expected)
+    assert [max(sizes) <= 100 for sizes in quarantine_loads] == [True, True]
