@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.text import WORD_TOKENS, text_key, tokenize_payload
-from logwarden.operators.joins import lookup, weighted_lookup
-from logwarden.operators.sizing import row_bytes
+from logwarden.operators.joins import sized_lookup, weighted_lookup
+from logwarden.operators.sizing import deal_out, fits_one_task, row_bytes, total_bytes
 from logwarden.storage.folders import Folder
-from logwarden.storage.scratch import materialize, scratch_folder
+from logwarden.storage.scratch import materialize, materialize_and_measure, scratch_folder
 
 # Scores this close are a tie, which the lowest label wins.
 TIE_TOLERANCE = 1e-9
@@ -186,7 +186,8 @@ class Classifier:
         """Judge distinct payloads: ``payload_key``, ``scores`` by label, ``is_informed`` and ``attack_type``.
 
         A payload without a known token is not informed; the class sizes alone decide it. The columns
-        in ``keep`` are passed on, and should be small, since each token carries them.
+        in ``keep`` are passed on, and should be small, since each token carries them. The tokens are
+        stored, and then weighted and added up in as many tasks as their size needs.
         """
         terms = F.explode_outer(tokenize_payload("payload", self.model.pattern))
         scores = [
@@ -194,9 +195,12 @@ class Classifier:
             for i, label in enumerate(self.labels)
         ]
         tokens = with_payload_key(payloads).select("payload_key", *keep, terms.alias("term"))
+        tokens, (n_bytes,) = materialize_and_measure(tokens, total_bytes(tokens))
+        weighted = sized_lookup(tokens, self._weights, "term", self.model.n_terms)
+        if not fits_one_task(n_bytes):
+            weighted = deal_out(weighted, "payload_key", n_bytes)
         return (
-            lookup(tokens, self._weights, ["term"])
-            .groupBy("payload_key", *keep)
+            weighted.groupBy("payload_key", *keep)
             .agg(F.array(*scores).cast("array<double>").alias("scores"), (F.count("weights") > 0).alias("is_informed"))
             .withColumn("attack_type", best_label(self.labels, F.col("scores")))
         )

@@ -45,6 +45,18 @@ def weighted_lookup(rows: DataFrame, entries: DataFrame, key: str, weight: str)
     return tried.where(is_settled).drop("_is_heavy").unionByName(joined)
 
 
+def sized_lookup(rows: DataFrame, entries: DataFrame, key: str, n_entries: int) -> DataFrame:
+    """A left ``lookup`` of ``n_entries`` short entries, which sorts the rows in tasks of bounded size or not at all.
+
+    Few entries are broadcast; many go through ``weighted_lookup``. ``rows`` should be a stored table.
+    """
+    if n_entries <= MAX_BROADCAST_ENTRIES:
+        return rows.join(F.broadcast(entries), key, "left")
+    # Keys without an entry are weighed too, since they can be as heavy as any other.
+    weighed = rows.groupBy(key).agg(total_bytes(rows).alias("_weight")).join(entries, key, "left")
+    return weighted_lookup(rows, weighed, key, "_weight")
+
+
 def sized_anti_join(rows: DataFrame, known: DataFrame, n_bytes: int) -> DataFrame:
     """Those of ``n_bytes`` of rows whose keys are not ``known``, found and returned in tasks of bounded size.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logwarden.jobs.appending import unseen_rows
 from logwarden.jobs.quarantine import Quarantine
 from logwarden.models.detection import distinct_labelled, first_arrivals
+from logwarden.models.naive_bayes import Classifier, naive_bayes_fit
 from logwarden.operators import joins, sizing
 from logwarden.plans import detection, detection_sql
 from logwarden.session import settings
@@ -184,3 +185,29 @@ def test_a_flood_reaches_the_tracker_once_through_small_tasks(spark, flood, quar
     expected = [(line, "10.0.0.1", at(second), 200) for second, line in enumerate(attacks)]
     assert_rows(detection.detect_and_track(spark, archive), expected)
     assert [max(sizes) <= 100 for sizes in quarantine_loads] == [True, True]
+
+
+@pytest.mark.parametrize("broadcast_limit", [8, 1000])
+def test_payloads_are_scored_in_as_many_tasks_as_their_tokens_need(spark, broadcast_limit):
+    tags = [f"tag{i}" for i in range(20)]
+    examples = [("eth " * 20, "normal_request")] * 2 + [(" ".join(["script", *tags] * 2), "xss")]
+    classifier = Classifier(naive_bayes_fit(spark.createDataFrame(examples, "payload string, class_label string")))
+    expected = [
+        *((f"script id{i}", True, "xss") for i in range(500)),
+        *((f"unknown id{i}", False, "normal_request") for i in range(500)),
+        *((tag, True, "xss") for tag in tags),
+        ("eth script", True, "normal_request"),
+        ("eth" + " script tag0" * 3, True, "xss"),
+        ("", False, "normal_request"),
+        (None, False, "normal_request"),
+    ]
+    payloads = spark.createDataFrame([row[:1] for row in expected], "payload string")
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+        mock.patch.object(joins, "MAX_BROADCAST_ENTRIES", broadcast_limit),
+        mock.patch.object(sizing, "BYTES_PER_TASK", 15_000),
+    ):
+        verdicts = classifier.verdicts(payloads)
+        assert_rows(verdicts.select("payload_key", "is_informed", "attack_type"), expected)
+        assert max(task_sizes(verdicts)) <= 100
+        assert_no_sorting_join([physical_plan(verdicts)])
